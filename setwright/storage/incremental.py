@@ -1,0 +1,99 @@
+"""A Parquet table that is kept current by merging increments into it."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from setwright.literals import local_table
+from setwright.storage.files import literal_path
+from setwright.storage.workspace import Workspace, parquet_writer
+
+_SNAPSHOT = "snapshot"
+_FEWEST_TO_COMPACT = 3
+_MOST_UNCOMPACTED = 200
+
+
+class _Commit(NamedTuple):
+    label: str
+    path: str
+
+
+class IncrementalTable:
+    """A table whose increments are merged by ``fold``; without a ``fold`` they are appended.
+
+    ``fold`` turns any number of rows per key into the key's current row, or into none to delete it. Merging an
+    increment writes that increment only, to a new numbered folder, and readers fold what they need. Once the
+    increments outweigh the last snapshot they are folded into a new one, so the cost of a merge follows the size of
+    the increment and not that of the table.
+
+    A folder counts once Spark has marked it as complete. An interrupted merge therefore leaves no trace, and one
+    that is repeated under the same label does nothing. A table has one writer at a time.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        folder_by: str | None = None,
+    ):
+        self._spark = workspace.spark
+        self._files = workspace.files
+        self._path = workspace.path(name)
+        self._schema = schema
+        self._fold = fold
+        self._folder_by = folder_by
+        self._empty = local_table(self._spark, [], schema)
+        folders = [marker.removesuffix("/_SUCCESS") for marker in self._files.matching(self._path, "*/_SUCCESS")]
+        self._commits = [_Commit(folder.rsplit("/", 1)[1].partition("-")[2], folder) for folder in folders]
+        started = [entry.name.partition("-")[0] for entry in self._files.entries(self._path)]
+        self._next_number = max((int(number) + 1 for number in started if number.isdigit()), default=0)
+
+    @property
+    def labels(self) -> list[str]:
+        """The labels of all increments merged so far, oldest first."""
+        return [commit.label for commit in self._commits if commit.label != _SNAPSHOT]
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; only those that match a row of ``keys``, if given. Later merges don't affect the result."""
+        live = self._live()
+        rows = self._scan(live)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        is_folded = all(commit.label == _SNAPSHOT for commit in live)
+        return rows if self._fold is None or is_folded else self._fold(rows)
+
+    def merge(self, label: str, rows: DataFrame) -> DataFrame:
+        """Merge an increment unless one with this label is in already. Return the increment as it was stored."""
+        if label not in self.labels:
+            self._commit(label, rows)
+            if self._compaction_is_due():
+                self._commit(_SNAPSHOT, self.read())
+        return self._scan([commit for commit in self._commits if commit.label == label])
+
+    def _live(self) -> list[_Commit]:
+        snapshots = [number for number, commit in enumerate(self._commits) if commit.label == _SNAPSHOT]
+        return self._commits[max(snapshots, default=0) :]
+
+    def _compaction_is_due(self) -> bool:
+        live = self._live()
+        increments = [commit for commit in live if commit.label != _SNAPSHOT]
+        if self._fold is None or len(increments) < _FEWEST_TO_COMPACT:
+            return False
+        added_bytes = sum(self._files.size(commit.path) for commit in increments)
+        return len(increments) >= _MOST_UNCOMPACTED or added_bytes >= self._files.size(live[0].path)
+
+    def _commit(self, label: str, rows: DataFrame) -> None:
+        path = f"{self._path}/{self._next_number:09d}-{label}"
+        self._next_number += 1
+        writer = parquet_writer(rows.to(self._empty.schema), self._folder_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        self._commits.append(_Commit(label, path))
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            return self._empty
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(literal_path(commit.path) for commit in commits))
