@@ -20,7 +20,7 @@ from setwright.operators.cells import (
 )
 from setwright.operators.graphs import shortest_hops
 from setwright.sources.exports import parse_lines, read_catalog, read_exports, read_exports_as_files
-from setwright.sources.increments import time_increments
+from setwright.sources.increments import rows_after, time_increments
 from setwright.sources.tables import read_table
 from setwright.sources.text_tables import TextTables
 from setwright.storage.incremental import IncrementalTable
@@ -156,7 +156,8 @@ def upsert_table_attribute_sets(spark: SparkSession, data_dir: str, output_dir:
     workspace = Workspace(spark, "upsert_table_attribute_sets", output_dir)
     index = IncrementalTable(workspace, "value_index", VALUE_INDEX_SCHEMA, merge_value_indexes)
     catalog = read_catalog(spark, data_dir)
-    for increment in time_increments(read_table(spark, data_dir, "export_lines"), "landed_at", index.labels):
+    new_lines = rows_after(read_table(spark, data_dir, "export_lines", spread=True), "landed_at", index.labels)
+    for increment in time_increments(new_lines, "landed_at"):
         index.merge(increment.label, table_value_index(parse_lines(catalog, increment.rows)))
     return index.read().selectExpr(
         "table_name", "cell_value", "array_join(columns, ', ') AS column_list", "n_cells", "first_landed"

@@ -79,6 +79,8 @@ SELECT dependent, referenced,
        EXISTS (FROM included back WHERE back.dependent = i.referenced AND back.referenced = i.dependent) AS mutual
 FROM included i"""
 
+SIZED_INCLUSIONS = f"{EXPORT_CELLS}{overlaps()} SELECT dependent, referenced, n_dependent AS n_values FROM included"
+
 FOREIGN_KEY_CANDIDATES = f"""{EXPORT_CELLS}{overlaps(value="value")}
 SELECT dependent, referenced, n_dependent, n_referenced, n_dependent / n_referenced AS coverage
 FROM included WHERE is_unique"""

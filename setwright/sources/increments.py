@@ -1,4 +1,7 @@
-"""Cutting a table into increments of time, for jobs that load it piece by piece."""
+"""Cutting a table into increments of time, for jobs that load it piece by piece.
+
+The bounds of an increment reach the scan as filters, so files that hold other times only are skipped.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,35 +9,38 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-INCREMENTS = 3
-
-_LABEL_FORMAT = "%Y%m%dT%H%M%S.%f"
+INCREMENTS = 2
 
 
 class Increment(NamedTuple):
-    """The rows of one stretch of time. The label names the end of that stretch."""
+    """The rows of one stretch of time."""
 
     label: str
     rows: DataFrame
 
 
-def time_increments(rows: DataFrame, time: str, loaded: Sequence[str] = (), count: int = INCREMENTS) -> list[Increment]:
-    """Cut the rows that are newer than the ``loaded`` labels into ``count`` equal stretches of the column ``time``.
+def time_increments(rows: DataFrame, time: str, count: int = INCREMENTS) -> list[Increment]:
+    """Cut rows into ``count`` equal stretches of the column ``time``.
 
-    The bounds reach the scan as filters, so files that hold older rows only are skipped.
+    A label names the end of its stretch and the size of the table. An unchanged table thus gives the same labels
+    again, and one that has gained rows, however late, gives new ones.
     """
-    if loaded:
-        rows = rows.where(f"{time} > {_literal(datetime.strptime(max(loaded), _LABEL_FORMAT))}")
-    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
+    first, last, n_rows = rows.selectExpr(f"min({time})", f"max({time})", "count(*)").first()
     if first is None:
         return []
     increments = []
     for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-        label = end.isoformat(timespec="microseconds").replace("-", "").replace(":", "")
+        label = f"{end.isoformat(timespec='microseconds').replace(':', '')}-of-{n_rows}"
         increments.append(Increment(label, rows.where(f"{time} <= {_literal(end)}")))
         rows = rows.where(f"{time} > {_literal(end)}")
     return increments
 
 
+def rows_after(rows: DataFrame, time: str, labels: Sequence[str]) -> DataFrame:
+    """The rows that are later than the end of every labelled increment."""
+    ends = [datetime.strptime(label.partition("-of-")[0], "%Y-%m-%dT%H%M%S.%f") for label in labels]
+    return rows.where(f"{time} > {_literal(max(ends))}") if ends else rows
+
+
 def _literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat()}'"

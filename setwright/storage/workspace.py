@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from setwright.errors import InputError
+from setwright.literals import local_table
 from setwright.storage.files import FileSystem
 from setwright.storage.scratch import read_parquet, shared_folder
 
@@ -55,6 +56,11 @@ class Workspace:
         path = self.save(name, parquet_writer(rows, folder_by))
         return read_parquet(self.spark, rows.schema, path).drop("folder")
 
+    def read(self, name: str, schema: str) -> DataFrame:
+        """A Parquet output of this or an earlier run; empty if it has not been written yet."""
+        path = self.path(name)
+        return read_parquet(self.spark, schema, path) if self.files.exists(path) else local_table(self.spark, [], schema)
+
     def report(self, name: str, **figures: object) -> None:
         """Log some figures and keep them as ``<name>.json``."""
         text = json.dumps(figures, default=str)
