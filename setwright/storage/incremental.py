@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from setwright.literals import local_table
+from setwright.skew import lookup
 from setwright.storage.files import literal_path
 from setwright.storage.workspace import Workspace, parquet_writer
 
@@ -57,14 +58,16 @@ class IncrementalTable:
         return [commit.label for commit in self._commits if commit.label != _SNAPSHOT]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that match a row of ``keys``, if given. Later merges don't affect the result."""
-        live = self._live()
-        rows = self._scan(live)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        is_folded = all(commit.label == _SNAPSHOT for commit in live)
+        """The current rows, or those that match one of the distinct ``keys``. Later merges don't affect the result."""
+        rows = self.unfolded(keys)
+        is_folded = all(commit.label == _SNAPSHOT for commit in self._live())
         return rows if self._fold is None or is_folded else self._fold(rows)
 
+    def unfolded(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that :meth:`read` would fold, for a reader whose next step has the same effect."""
+        rows = self._scan(self._live())
+        return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+
     def merge(self, label: str, rows: DataFrame) -> DataFrame:
         """Merge an increment unless one with this label is in already. Return the increment as it was stored."""
         if label not in self.labels:
