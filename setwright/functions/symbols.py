@@ -10,7 +10,7 @@ def digest(value: str) -> str:
 
 def symbol_list(text: str) -> str:
     """The symbols of a text as an array, which is empty for the empty text."""
-    return f"regexp_extract_all({text}, '(?s).', 0)"
+    return f"array_remove(split({text}, ''), '')"
 
 
 def symbol_set(text: str) -> str:

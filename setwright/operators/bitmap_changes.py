@@ -10,12 +10,17 @@ per node. A range is a few nodes on each level, and a position looks at one node
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwright.concurrency import run_together
 from setwright.functions import bits
 from setwright.operators.bitmap_search import IN_SPAN, with_spans
 from setwright.operators.bitmaps import WORD_COLUMNS, WORD_KEY, words_from_ranges
-from setwright.skew import Running, lookup, with_running
+from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
+# A bitmap with more changes and probes than this is busy, and its timelines are cut into slices.
+BUSY_ROWS = 250_000
+_SLICE_MINUTES = 60
+
 _LEVEL_BITS = 3
 _WHOLE_BITMAP_LEVEL = 20
 
@@ -80,7 +85,7 @@ def _covered_nodes(changes: DataFrame) -> DataFrame:
         .selectExpr("*", f"greatest(shiftleft(shiftright(stop, {_LEVEL_BITS}), {_LEVEL_BITS}), inner_start) AS inner_stop")
         .selectExpr("*", "stack(2, start, inner_start, inner_stop, stop) AS (edge_start, edge_stop)")
         .where("edge_start < edge_stop")
-        .selectExpr("bitmap_id", "level", "explode(sequence(edge_start, edge_stop - 1)) AS node", f"{_STAMP} AS stamp")
+        .selectExpr(*changes.columns, "level", "explode(sequence(edge_start, edge_stop - 1)) AS node")
     )
 
 
@@ -100,15 +105,15 @@ def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
         .selectExpr(*_POSITION, "explode(sequence(0, top_level)) AS level")
         .selectExpr("*", _NODE_OF_POSITION)
     )
-    last_ranges = _covered_nodes(live).groupBy(*_NODE).agg(F.expr("max(stamp) AS stamp"))
-    assignments = (
+    last_ranges = _covered_nodes(live).groupBy(*_NODE).agg(F.expr(f"max({_STAMP}) AS stamp"))
+    assignments = materialize(
         lookup(contested, last_ranges, _NODE)
         .selectExpr(*_POSITION, "stamp", "true AS is_set")
         .union(live.where("op IN ('set', 'clear')").selectExpr(*_POSITION, f"{_STAMP} AS stamp", "op = 'set' AS is_set"))
         .groupBy(*_POSITION)
         .agg(F.expr("max(struct(stamp, is_set)) AS last"))
     )
-    flips = lookup(live.where("op = 'flip'"), assignments, _POSITION, "left").where(f"last IS NULL OR {_STAMP} > last.stamp")
+    flips = live.where("op = 'flip'").join(assignments, _POSITION, "left").where(f"last IS NULL OR {_STAMP} > last.stamp")
 
     word_idx, bit = bits.word_index("pos"), bits.single_bit("pos")
     return (
@@ -121,65 +126,99 @@ def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
     )
 
 
-def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame) -> DataFrame:
+def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Add ``is_set`` to probes: the value of ``pos`` after all changes up to ``probed_at``, from empty bitmaps.
 
-    It is null for unknown bitmaps and outside the span.
+    It is null for unknown bitmaps and outside the span. Questions first join the timelines of the nodes above their
+    position, to learn of the last ranges and ``clear_all`` over it. Those are then added to the position's own timeline.
     """
-    question_key = [*_POSITION, "probed_at"]
-    changes = materialize(changes.distinct())
-    questions = with_spans(probes, catalog).where(IN_SPAN).select(*question_key).distinct()
-    assigned = materialize(_with_last_assignment(questions, changes))
-
-    # The flips since an assignment are those up to the probe minus those up to the assignment.
-    moments = assigned.selectExpr(*question_key, f"struct(probed_at AS at, {2**63 - 1}L AS id) AS stamp", "0 AS value").union(
-        assigned.where("last IS NOT NULL").selectExpr(*question_key, "last.stamp", "int(last.is_set) AS value")
-    )
-    flips = changes.where("op = 'flip'").selectExpr(*_POSITION, f"{_STAMP} AS stamp", "1 AS n_flips")
-    timeline = (
-        flips.union(moments.selectExpr(*_POSITION, "stamp", "0 AS n_flips"))
-        .groupBy(*_POSITION, "stamp")
-        .agg(F.expr("sum(n_flips) AS n_flips"))
+    changes, questions = run_together(
+        catalog.sparkSession,
+        lambda: materialize(changes.distinct()),
+        lambda: materialize(with_spans(probes, catalog).where(IN_SPAN).selectExpr(*_POSITION, "probed_at AS at").distinct()),
     )
-    counted = with_running(timeline, _POSITION, ["stamp"], _minute("stamp.at"), n_earlier=Running("sum", "n_flips"))
-    answers = (
-        lookup(moments, counted, [*_POSITION, "stamp"])
-        .groupBy(*question_key)
-        .agg(F.expr("sum(value + n_flips + n_earlier) % 2 = 1 AS is_set"))
+    profiles = materialize(
+        changes.unionByName(questions, allowMissingColumns=True)
+        .groupBy("bitmap_id")
+        .agg(
+            F.expr(f"coalesce(max({_TOP_LEVEL}), 0) AS top_level"),
+            F.expr(f"max(IF(op = 'clear_all', {_WHOLE_BITMAP_LEVEL}, NULL)) AS clearing_level"),
+            F.expr(f"count(*) > {busy_rows} AS is_busy"),
+        )
     )
-    return lookup(probes, answers, question_key, "left").select(*probes.columns, "is_set")
+    busy = profiles.where("is_busy").select("bitmap_id", "is_busy")
 
+    def events(at_level: str) -> DataFrame:
+        direct = changes.where("op != 'set_range'").selectExpr(
+            "*", f"IF(op = 'clear_all', {_WHOLE_BITMAP_LEVEL}, 0) AS level", "IF(op = 'clear_all', 0, pos) AS node"
+        )
+        return (
+            direct.unionByName(_covered_nodes(changes))
+            .where(at_level)
+            .selectExpr(
+                *_NODE,
+                "changed_at AS at",
+                "change_id AS id",
+                "op != 'flip' AS assigns",
+                "bigint(op IN ('set', 'set_range', 'flip')) AS value",
+            )
+        )
 
-def _with_last_assignment(questions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add ``last``: the stamp and value of the latest change up to ``probed_at`` that assigned ``pos``, if any."""
-    tops = changes.where("op = 'set_range'").groupBy("bitmap_id").agg(F.expr(f"max({_TOP_LEVEL}) AS top_level"))
-    levels = f"array_append(sequence(0, coalesce(top_level, 0)), {_WHOLE_BITMAP_LEVEL})"
-    asked = (
-        lookup(questions, tops, ["bitmap_id"], "left")
-        .selectExpr(*questions.columns, f"explode({levels}) AS level")
-        .selectExpr("*", _NODE_OF_POSITION, "probed_at AS at")
+    asked_above = (
+        questions.join(profiles, "bitmap_id")
+        .selectExpr(*_POSITION, "at", "explode(array_append(sequence(0, top_level), clearing_level)) AS level")
+        .where("level > 0")
+        .selectExpr("*", _NODE_OF_POSITION)
     )
-    direct = changes.where("op IN ('set', 'clear', 'clear_all')").selectExpr(
-        "bitmap_id",
-        f"IF(op = 'clear_all', {_WHOLE_BITMAP_LEVEL}, 0) AS level",
-        "IF(op = 'clear_all', 0, pos) AS node",
-        f"{_STAMP} AS stamp",
-        "op = 'set' AS is_set",
+    from_above = _answer(asked_above, events("level > 0"), _NODE, busy).where("assigned_at IS NOT NULL")
+    own = (
+        events("level = 0")
+        .selectExpr("bitmap_id", "node AS pos", "at", "id", "assigns", "value")
+        .union(from_above.selectExpr(*_POSITION, "assigned_at", "assigned_id", "true", "value").distinct())
     )
+    answers = _answer(questions, own, _POSITION, busy).selectExpr(*_POSITION, "at AS probed_at", "value = 1 AS is_set")
+    return probes.join(answers, [*_POSITION, "probed_at"], "left").select(*probes.columns, "is_set")
+
+
+def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: DataFrame) -> DataFrame:
+    """Add to each question the ``value`` of its key ``at`` its time, and when and by which change that was assigned.
+
+    An event either ``assigns`` its value or adds it, modulo 2. The timelines of ``busy`` bitmaps are cut into slices
+    that different tasks sort. A whole slice acts like one event, so the same scan over the slices tells how each starts.
+    """
+    time_slice = f"(at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL {_SLICE_MINUTES} MINUTES"
     timeline = (
-        direct.union(_covered_nodes(changes).selectExpr("*", "true AS is_set"))
-        .selectExpr(*_NODE, "stamp.at", "struct(stamp, is_set) AS assignment")
-        .unionByName(asked.select(*_NODE, "at"), allowMissingColumns=True)
-        .groupBy(*_NODE, "at")
-        .agg(F.expr("max(assignment) AS assignment"))
+        events.unionByName(questions, allowMissingColumns=True)
+        .join(busy, "bitmap_id", "left")
+        .selectExpr("*", f"IF(is_busy, {time_slice}, NULL) AS slice", "id IS NULL AS is_question")
     )
-    carried = with_running(timeline, _NODE, ["at"], _minute("at"), earlier=Running("max", "assignment"))
-    return (
-        lookup(asked, carried, [*_NODE, "at"])
-        .groupBy(*questions.columns)
-        .agg(F.expr("max(coalesce(assignment, earlier)) AS last"))
+    scanned = materialize(
+        _scan(timeline, [*keys, "slice"], "at, id NULLS LAST")
+        .selectExpr("*", "slice IS NOT NULL AND next_slice IS NULL AS ends_slice")
+        .where("is_question OR ends_slice")
+        .select(*questions.columns, "slice", "is_question", "ends_slice", "assigned_at", "assigned_id", "value")
+    )
+    slices = scanned.where("ends_slice").selectExpr(
+        *keys, "slice", "assigned_at AS at", "assigned_id AS id", "assigned_at IS NOT NULL AS assigns", "value"
+    )
+    starts = _scan(slices, keys, "slice").selectExpr(*keys, "next_slice AS slice", "struct(assigned_at, assigned_id, value) AS start")
+    asked = scanned.where("is_question")
+    continued = (
+        asked.where("slice IS NOT NULL AND assigned_at IS NULL")
+        .join(starts, [*keys, "slice"], "left")
+        .selectExpr(*questions.columns, "start.assigned_at", "start.assigned_id", "value ^ coalesce(start.value, 0) AS value")
+    )
+    return continued.union(asked.where("slice IS NULL OR assigned_at IS NOT NULL").select(*continued.columns))
+
+
+def _scan(events: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Replace each event's ``value`` by that of its key after it, and name the last assignment and the next row's slice."""
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    return events.selectExpr("*", f"bit_xor(IF(NOT assigns, value, 0)) {so_far} AS toggled").selectExpr(
+        "* EXCEPT (value, toggled)",
+        f"last(IF(assigns, at, NULL), true) {so_far} AS assigned_at",
+        f"last(IF(assigns, id, NULL), true) {so_far} AS assigned_id",
+        f"coalesce(last(IF(assigns, value ^ toggled, NULL), true) {so_far}, 0) ^ toggled AS value",
+        f"lead(slice) OVER ({window}) AS next_slice",
     )
-
-
-def _minute(moment: str) -> str:
-    return f"({moment} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MINUTE"

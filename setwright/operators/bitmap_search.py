@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from setwright.functions import bits
 from setwright.operators.bitmaps import BLOCK_OF_WORD, WORD_COLUMNS, WORD_KEY, Bitmaps
-from setwright.skew import Running, lookup, with_running
+from setwright.skew import lookup
+from setwright.storage.scratch import materialize
 
 IN_SPAN = "pos >= 0 AND pos < 64 * n_words"
 
-_HIGHEST = f"{bits.highest_position('word', 'word_idx')} AS highest"
-_LOWEST = f"{bits.lowest_position('word', 'word_idx')} AS lowest"
-
 
 def with_spans(probes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the ``n_words`` of each probe's bitmap, null if that is unknown, and the ``word_idx`` of its ``pos``."""
@@ -68,19 +66,46 @@ def _with_probed_words(words: DataFrame, located: DataFrame) -> DataFrame:
     return words.select(*WORD_COLUMNS).union(probed).groupBy(*WORD_KEY).agg(F.expr("bit_or(word) AS word"))
 
 
+def _with_neighbours(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``before`` and ``after``: the closest set positions in the earlier and in the later words of the key.
+
+    Words are sorted a block at a time, so a huge bitmap is never sorted in one task. A second window, over one
+    summary row per block, supplies what lies in other blocks.
+    """
+
+    def closest(partition: Sequence[str], order: str, prefix: str) -> list[str]:
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return [
+            f"max(highest) OVER ({window} {frame}) AS {prefix}_before",
+            f"min(lowest) OVER ({window} DESC {frame}) AS {prefix}_after",
+        ]
+
+    block_key = [*keys, "block"]
+    blocked = materialize(words).selectExpr(
+        "*",
+        f"{BLOCK_OF_WORD} AS block",
+        f"{bits.highest_position('word', 'word_idx')} AS highest",
+        f"{bits.lowest_position('word', 'word_idx')} AS lowest",
+    )
+    across_blocks = (
+        blocked.groupBy(*block_key)
+        .agg(F.expr("max(highest) AS highest"), F.expr("min(lowest) AS lowest"))
+        .selectExpr(*block_key, *closest(keys, "block", "far"))
+        .where("far_before IS NOT NULL OR far_after IS NOT NULL")
+    )
+    return (
+        blocked.selectExpr("*", *closest(block_key, "word_idx", "near"))
+        .join(across_blocks, block_key, "left")
+        .selectExpr(*words.columns, "coalesce(near_before, far_before) AS before", "coalesce(near_after, far_after) AS after")
+    )
+
+
 def _with_nearest(located: DataFrame, words: DataFrame) -> DataFrame:
     """Add the ``next`` and ``previous`` set position: from the probe's own word, or else from the words around it."""
-    surrounded = with_running(
-        words.selectExpr("*", _HIGHEST, _LOWEST),
-        ["bitmap_id"],
-        ["word_idx"],
-        BLOCK_OF_WORD,
-        before=Running("max", "highest"),
-        after=Running("min", "lowest", backwards=True),
-    )
     ahead = bits.lowest_position(f"word & {bits.bits_from('pos')}", "word_idx")
     behind = bits.highest_position(f"word & {bits.bits_through('pos')}", "word_idx")
-    return lookup(located, surrounded, WORD_KEY, "left").selectExpr(
+    return lookup(located, _with_neighbours(words, ["bitmap_id"]), WORD_KEY, "left").selectExpr(
         "*", f"coalesce({ahead}, after) AS next", f"coalesce({behind}, before) AS previous"
     )
 
@@ -93,7 +118,7 @@ def gaps(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     run_starts = bits.positions("word & ~shiftleft(word, 1)", "word_idx")
     behind = bits.highest_position(f"word & ~{bits.bits_from('to_pos')}", "word_idx")
     return (
-        with_running(words.selectExpr("*", _HIGHEST), keys, ["word_idx"], BLOCK_OF_WORD, before=Running("max", "highest"))
+        _with_neighbours(words, keys)
         .selectExpr("*", f"explode({run_starts}) AS to_pos")
         .selectExpr(*keys, f"coalesce({behind}, before, -1) + 1 AS from_pos", "to_pos")
         .where("from_pos < to_pos")

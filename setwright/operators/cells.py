@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setwright.literals import array_literal, local_table
-from setwright.sources.text_tables import TextTables
+from setwright.sources.text_tables import TextTables, as_text
 
 NULL_TEXT = "null"
+MOST_SEPARATE_SCANS = 256
 
 Headers = Mapping[str, tuple[str, ...]]
 Naming = Callable[[Headers], dict[tuple[str, str], str]]
@@ -72,6 +73,33 @@ def unpivot_cells(tables: TextTables, naming: Naming = qualified_names, only: Co
     return Cells(tuple(ids), rows)
 
 
+def unpivot_columnar(tables: Mapping[str, DataFrame], naming: Naming = qualified_names) -> Cells:
+    """The cells of typed tables that are stored by column, as text; the rows also have ``table_id``.
+
+    Each column gets a scan of its own. That reads no more bytes, and the aggregation that follows then sees one
+    column per task, whose distinct values mostly fit the processor's cache.
+    """
+    headers = {name: tuple(table.columns) for name, table in tables.items()}
+    if not 0 < sum(map(len, headers.values())) <= MOST_SEPARATE_SCANS:
+        return unpivot_cells(TextTables.from_frames(tables), naming)
+    chosen = naming(headers)
+    names = sorted(set(chosen.values()))
+    scans = [
+        table.selectExpr(
+            f"{table_id} AS table_id", f"{names.index(chosen[name, column])} AS column_id", f"{as_text(column)} AS value"
+        )
+        for table_id, (name, table) in enumerate(tables.items())
+        for column in headers[name]
+    ]
+    return Cells(tuple(names), _union_all(scans))
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    """Unite by halves: Spark analyzes every union anew, so a chain of them takes quadratic time."""
+    middle = len(parts) // 2
+    return _union_all(parts[:middle]).union(_union_all(parts[middle:])) if middle else parts[0]
+
+
 def column_statistics(cells: Cells) -> DataFrame:
     """Per ``column_id``, also without rows: rows, nulls, distinct values, their lengths, and whether none repeats."""
     measured = (

@@ -31,10 +31,11 @@ _COUNTS = "(chunk IS NOT NULL AND seq >= 0 AND seq < n_chunks)"
 
 def split_payloads(payloads: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Replace each non-null ``payload`` by rows of ``n_chunks``, ``seq`` and ``chunk``; an empty one has one chunk."""
-    return payloads.where("payload IS NOT NULL").selectExpr(
-        "* EXCEPT (payload)",
-        f"{binary.slice_count('length(payload)', chunk_bytes)} AS n_chunks",
-        f"posexplode({binary.slices('payload', chunk_bytes)}) AS (seq, chunk)",
+    # Counting the chunks comes first, or else every chunk's row would carry a copy of the whole payload.
+    return (
+        payloads.where("payload IS NOT NULL")
+        .selectExpr("*", f"{binary.slice_count('length(payload)', chunk_bytes)} AS n_chunks")
+        .selectExpr("* EXCEPT (payload)", f"posexplode({binary.slices('payload', chunk_bytes)}) AS (seq, chunk)")
     )
 
 

@@ -6,31 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.functions import symbols
-from setwright.operators.keyspace import candidate_digest, expand_permutations, permutation_refusal
-from setwright.skew import broadcast_if_small
+from setwright.operators.keyspace import candidate_digest, expand_permutations, permutation_refusal, sift, with_symbol_set
 from setwright.storage.scratch import materialize
 
-HINT_KEY = ["alphabet", "hint_digest"]
+HINT_KEY = ["symbol_set", "hint_digest"]
 
 # The number of a record's hints; null and empty entries are none.
 HINT_COUNT = "coalesce(array_size(filter(hints, _hint -> _hint != '')), 0)"
 
-# Takes distinct (alphabet, hint_digest) rows and returns those that resolve, with the symbol that is `omitted`.
+# Takes rows with a HINT_KEY. Returns each key that resolves once, with the symbol that is `omitted`, and may
+# return further possible hints.
 HintMatcher = Callable[[DataFrame], DataFrame]
 
 
 def flatten_hints(records: DataFrame) -> DataFrame:
     """One row per hint that is neither null nor empty: ``hint_digest`` and ``hint_no``, its place in the list from 1."""
     return (
-        records.selectExpr("* EXCEPT (hints)", "posexplode(hints) AS (hint_no, hint_digest)")
+        records.selectExpr("* EXCEPT (hints)", "posexplode_outer(hints) AS (hint_no, hint_digest)")
         .where("hint_digest != ''")
         .withColumn("hint_no", F.expr("hint_no + 1"))
     )
 
 
-def with_hint_keyspace(rows: DataFrame) -> DataFrame:
-    """Keep the rows whose ``alphabet`` has hints that can be enumerated."""
-    return rows.where(f"length(alphabet) > 1 AND {permutation_refusal('alphabet')} IS NULL")
+def enumerable_alphabets(rows: DataFrame) -> DataFrame:
+    """The distinct values of ``alphabet`` whose hints can be enumerated."""
+    # Phrased as an aggregate, the check runs once per alphabet and is not pushed down to every row.
+    usable = f"count(*) > 0 AND length(alphabet) > 1 AND {permutation_refusal('alphabet')} IS NULL AS is_usable"
+    return rows.groupBy("alphabet").agg(F.expr(usable)).where("is_usable").drop("is_usable")
 
 
 def leave_one_out(alphabets: DataFrame) -> DataFrame:
@@ -49,16 +51,14 @@ def possible_hints(alphabets: DataFrame) -> DataFrame:
 
 def enumerate_hints(wanted: DataFrame) -> DataFrame:
     """A matcher that generates the possible hints, once per set of symbols, and also returns ``hint_text``."""
-    wanted = wanted.selectExpr("*", f"{symbols.symbol_set('alphabet')} AS symbol_set")
-    symbol_sets = wanted.select("alphabet").distinct().selectExpr(f"{symbols.symbol_set('alphabet')} AS alphabet")
-    candidates = possible_hints(symbol_sets.distinct()).withColumnRenamed("alphabet", "symbol_set")
-    return candidates.join(broadcast_if_small(wanted), ["symbol_set", "hint_digest"]).drop("symbol_set")
+    alphabets = enumerable_alphabets(wanted.selectExpr("symbol_set AS alphabet"))
+    return sift(possible_hints(alphabets), wanted, "hint_digest").withColumnRenamed("alphabet", "symbol_set")
 
 
-def match_hints(records: DataFrame, matcher: HintMatcher = enumerate_hints) -> DataFrame:
-    """The distinct hints of the records that resolve under their alphabet."""
-    plausible = flatten_hints(with_hint_keyspace(records)).where(f"octet_length(hint_digest) = {symbols.DIGEST_LENGTH}")
-    return materialize(matcher(materialize(plausible.select(*HINT_KEY).distinct())))
+def resolve_hints(records: DataFrame, matcher: HintMatcher = enumerate_hints) -> DataFrame:
+    """The rows of :func:`flatten_hints` with what the matcher knows of them, which is null if they don't resolve."""
+    flat = flatten_hints(with_symbol_set(records, "alphabet"))
+    return flat.join(materialize(matcher(flat.select(*HINT_KEY))), HINT_KEY, "left").drop("symbol_set")
 
 
 def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatcher = enumerate_hints) -> DataFrame:
@@ -67,8 +67,7 @@ def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatch
     Adds ``n_hints``, ``n_unresolved``, and the ``excluded`` and ``residual`` symbols in alphabet order.
     """
     verdicts = (
-        flatten_hints(records)
-        .join(match_hints(records, matcher), HINT_KEY, "left")
+        resolve_hints(records, matcher)
         .groupBy(*keys)
         .agg(
             F.expr("bit_or(shiftleft(1, instr(alphabet, omitted) - 1)) AS ruled_out"),

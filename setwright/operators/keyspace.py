@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.functions import symbols
-from setwright.skew import broadcast_if_small, lookup, spread_by
+from setwright.operators import bloom
+from setwright.skew import spread_by
+from setwright.storage.scratch import materialize
 
 MAX_PERMUTED_SYMBOLS = 11
 MAX_WORDS = 40_000_000
 
-TARGET_KEY = ["symbols", "word_length", "digest"]
+TARGET_KEY = ["symbol_set", "word_length", "digest"]
 
 _INSERTIONS_PER_UNIT = 4
 _WORDS_PER_UNIT = 16_384
@@ -84,38 +86,48 @@ def expand_words(rows: DataFrame, alphabet: str, word_length: str = "word_length
     tails = f"transform(sequence(0L, _n_tails - 1), _rank -> {symbols.spell_word(alphabet, '_tail_length', '_rank')})"
     head_ranks = "sequence(_first, least(_first + _step, _n_heads) - 1)"
     heads = f"transform({head_ranks}, _rank -> {symbols.spell_word(alphabet, '_head_length', '_rank')})"
+    # Neither list is ever empty. The outer generators spare a pushed-down check that would spell them all again.
     return (
         spread_by(units, alphabet, word_length, "_first")
         .selectExpr("*", f"{heads} AS _heads", f"{tails} AS _tails")
-        .selectExpr("*", "posexplode(_heads) AS (_head_no, _head)")
-        .selectExpr("*", "posexplode(_tails) AS (_tail_no, _tail)")
+        .selectExpr("*", "posexplode_outer(_heads) AS (_head_no, _head)")
+        .selectExpr("*", "posexplode_outer(_tails) AS (_tail_no, _tail)")
         .selectExpr(
             *rows.columns, "(_first + _head_no) * _n_tails + _tail_no AS word_rank", "concat(_head, _tail) AS candidate"
         )
     )
 
 
-def search_targets(requests: DataFrame) -> DataFrame:
-    """The distinct (``symbols``, ``word_length``, ``digest``) to search for, with the ``symbol_set`` they share."""
-    return requests.select(*TARGET_KEY).distinct().selectExpr("*", f"{symbols.symbol_set('symbols')} AS symbol_set")
+def sift(candidates: DataFrame, wanted: DataFrame, digest: str) -> DataFrame:
+    """Drop nearly all candidates whose column ``digest`` does not occur in ``wanted``, right where they are generated.
+
+    What is broadcast is a Bloom filter of fixed size, however many digests are wanted. The few false positives are
+    genuine candidates that nobody asks for, so the exact join that follows ignores them.
+    """
+    spec = bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
+    return bloom.semi_join(candidates, digest, bloom.build_filters(wanted, digest, spec), spec).drop("bucket")
+
+
+def with_symbol_set(rows: DataFrame, alphabet: str) -> DataFrame:
+    """Add ``symbol_set``, under which alphabets that differ only in their order share one search."""
+    return rows.withColumn("symbol_set", F.expr(symbols.symbol_set(alphabet)))
 
 
 def find_words(targets: DataFrame) -> DataFrame:
-    """The targets whose keyspace has a word with their digest, with that word as ``plaintext``.
+    """The ``plaintext`` for each ``TARGET_KEY`` of the targets that has one, among a few other words.
 
     Every keyspace is generated once, however many targets it has.
     """
-    keyspace_key = ["symbol_set", "word_length"]
-    candidates = expand_words(targets.select(*keyspace_key).distinct(), "symbol_set").selectExpr(
-        *keyspace_key, f"{candidate_digest('candidate')} AS digest", "candidate AS plaintext"
+    candidates = expand_words(targets.select("symbol_set", "word_length").distinct(), "symbol_set").selectExpr(
+        "symbol_set", "word_length", f"{candidate_digest('candidate')} AS digest", "candidate AS plaintext"
     )
-    return candidates.join(broadcast_if_small(targets), [*keyspace_key, "digest"]).select(*TARGET_KEY, "plaintext")
+    return materialize(sift(candidates, targets, "digest"))
 
 
 def with_outcome(requests: DataFrame, found: DataFrame) -> DataFrame:
     """Replace ``refusal`` by ``status``, which is the refusal, ``solved`` or ``not_found``, and add ``plaintext``."""
-    return lookup(requests, found, TARGET_KEY, "left").selectExpr(
-        "* EXCEPT (refusal, plaintext)",
+    return requests.join(found, TARGET_KEY, "left").selectExpr(
+        "* EXCEPT (refusal, plaintext, symbol_set)",
         "coalesce(refusal, IF(plaintext IS NULL, 'not_found', 'solved')) AS status",
         "IF(refusal IS NULL, plaintext, NULL) AS plaintext",
     )
@@ -123,7 +135,8 @@ def with_outcome(requests: DataFrame, found: DataFrame) -> DataFrame:
 
 def search(requests: DataFrame) -> DataFrame:
     """Search the keyspace of every request whose ``refusal`` is null; see :func:`with_outcome`."""
-    return with_outcome(requests, find_words(search_targets(requests.where("refusal IS NULL"))))
+    requests = materialize(with_symbol_set(requests, "symbols"))
+    return with_outcome(requests, find_words(requests.where("refusal IS NULL")))
 
 
 def screen_tasks(tasks: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from setwright.functions import symbols
 from setwright.operators import keyspace
 from setwright.operators.hints import HintMatcher, enumerate_hints, narrow_alphabets
 from setwright.skew import lookup
-from setwright.storage.scratch import materialize
 
 RECORD_KEY = ("record_id", "issued_at")
 
@@ -35,13 +34,13 @@ def solve(records: DataFrame, keys: Sequence[str] = RECORD_KEY, matcher: HintMat
     refusal = f"""coalesce(refusal, CASE WHEN n_unresolved > 0 THEN 'unresolved_hints'
                                          WHEN {_TOO_MANY_WORDS} THEN 'too_large' END)"""
     narrowed = _narrow_searchable(records, keys, matcher)
-    return keyspace.search(materialize(narrowed.withColumn("refusal", F.expr(refusal))))
+    return keyspace.search(narrowed.withColumn("refusal", F.expr(refusal)))
 
 
 def solve_despite_bad_hints(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Search the records that have unresolved hints with the hints that do resolve; the columns are :func:`solve`'s."""
     damaged = _narrow_searchable(records, keys, enumerate_hints).where("n_unresolved > 0")
-    return keyspace.search(materialize(damaged.withColumn("refusal", F.expr(f"IF({_TOO_MANY_WORDS}, 'too_large', NULL)"))))
+    return keyspace.search(damaged.withColumn("refusal", F.expr(f"IF({_TOO_MANY_WORDS}, 'too_large', NULL)")))
 
 
 def still_pending(results: DataFrame) -> DataFrame:

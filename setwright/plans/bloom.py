@@ -28,7 +28,7 @@ WELL_FORMED = f"{binary.packed_fault('packed')} IS NULL"
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "packed_sets", spread=True).where(WELL_FORMED)
+    return read_table(spark, data_dir, "packed_sets").where(WELL_FORMED)
 
 
 def bloom_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

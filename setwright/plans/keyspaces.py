@@ -14,7 +14,7 @@ from setwright.storage.workspace import Workspace
 # About a minute of work, which is the most that a stop can cost.
 WORDS_PER_CORE_AND_WAVE = 100_000_000
 
-FINISHED_SCHEMA = "symbols string, word_length int, digest string, plaintext string"
+FINISHED_SCHEMA = "symbol_set string, word_length int, digest string, plaintext string"
 
 
 def _set_refused_aside(workspace: Workspace, requests: DataFrame, refusal: str) -> DataFrame:
@@ -50,8 +50,8 @@ def match_keyspace(
     """
     workspace = Workspace(spark, "match_keyspace", output_dir)
     finished = IncrementalTable(workspace, "finished_keyspaces", FINISHED_SCHEMA)
-    tasks = keyspace.screen_tasks(read_table(spark, data_dir, "search_tasks"))
-    targets = keyspace.search_targets(tasks.where("refusal IS NULL"))
+    tasks = keyspace.with_symbol_set(keyspace.screen_tasks(read_table(spark, data_dir, "search_tasks")), "symbols")
+    targets = tasks.where("refusal IS NULL").select(*keyspace.TARGET_KEY).distinct()
     unfinished = materialize(targets.join(finished.read(), keyspace.TARGET_KEY, "left_anti"))
 
     keyspaces = unfinished.select("symbol_set", "word_length").distinct()

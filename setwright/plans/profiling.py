@@ -9,7 +9,6 @@ from setwright.literals import array_literal
 from setwright.operators import bloom, column_sketches, inclusions
 from setwright.operators.cells import (
     Cells,
-    Naming,
     bare_names,
     column_statistics,
     merge_value_indexes,
@@ -22,7 +21,6 @@ from setwright.operators.graphs import shortest_hops
 from setwright.sources.exports import parse_lines, read_catalog, read_exports, read_exports_as_files
 from setwright.sources.increments import rows_after, time_increments
 from setwright.sources.tables import read_table
-from setwright.sources.text_tables import TextTables
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 
@@ -38,21 +36,17 @@ VALUE_INDEX_SCHEMA = (
 )
 
 
-def write_inclusion_report(
-    tables: TextTables, workspace: Workspace, naming: Naming = bare_names, ignore_nulls: bool = False
-) -> DataFrame:
-    """Write all inclusions of some tables to ``inclusions`` and, as sorted lines of text, to ``report``."""
-    cells = unpivot_cells(tables, naming)
-    counted = cells.without_nulls() if ignore_nulls else cells.nulls_as_text()
-    report = workspace.write("inclusions", inclusions.inclusion_report(counted))
+def write_inclusion_report(cells: Cells, workspace: Workspace) -> DataFrame:
+    """Write all inclusions between some columns to ``inclusions`` and, as sorted lines of text, to ``report``."""
+    report = workspace.write("inclusions", inclusions.inclusion_report(cells))
     workspace.save("report", report.coalesce(1).sortWithinPartitions("line_no").select("report_line").write.format("text"))
     return report
 
 
 def profile_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the exports out as CSV files, find all inclusions between their columns, and write the sorted report."""
-    workspace = Workspace(spark, "profile_csv_folder", output_dir)
-    return write_inclusion_report(read_exports_as_files(spark, data_dir), workspace)
+    cells = unpivot_cells(read_exports_as_files(spark, data_dir), bare_names).nulls_as_text()
+    return write_inclusion_report(cells, Workspace(spark, "profile_csv_folder", output_dir))
 
 
 def scan_csv_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +150,7 @@ def upsert_table_attribute_sets(spark: SparkSession, data_dir: str, output_dir:
     workspace = Workspace(spark, "upsert_table_attribute_sets", output_dir)
     index = IncrementalTable(workspace, "value_index", VALUE_INDEX_SCHEMA, merge_value_indexes)
     catalog = read_catalog(spark, data_dir)
-    new_lines = rows_after(read_table(spark, data_dir, "export_lines", spread=True), "landed_at", index.labels)
+    new_lines = rows_after(read_table(spark, data_dir, "export_lines"), "landed_at", index.labels)
     for increment in time_increments(new_lines, "landed_at"):
         index.merge(increment.label, table_value_index(parse_lines(catalog, increment.rows)))
     return index.read().selectExpr(

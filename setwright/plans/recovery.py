@@ -21,6 +21,10 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hint_records")
 
 
+def _distinct_hint_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir).select(*RECORD_KEY, "alphabet", "hints").dropDuplicates(list(RECORD_KEY))
+
+
 def _narrowed(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = _read(spark, data_dir).where(f"{permutation_refusal('alphabet')} IS NULL")
     return hints.narrow_alphabets(usable, RECORD_KEY)
@@ -123,23 +127,23 @@ def shared_digest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hint of every record as a row of its own, repeated hints included."""
-    records = _read(spark, data_dir).select(*RECORD_KEY, "alphabet", "hints")
-    return hints.flatten_hints(records.dropDuplicates(list(RECORD_KEY)))
+    return hints.flatten_hints(_distinct_hint_lists(spark, data_dir))
 
 
 def leave_one_out_alphabets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alphabet that can have hints, once without each of its symbols."""
-    return hints.leave_one_out(hints.with_hint_keyspace(_read(spark, data_dir).select("alphabet").distinct()))
+    return hints.leave_one_out(hints.enumerable_alphabets(_read(spark, data_dir)))
 
 
 def match_hint_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct hints that resolve under an alphabet, with the ordering they hide and the symbol they omit."""
-    return hints.match_hints(_read(spark, data_dir)).select(*hints.HINT_KEY, "hint_text", "omitted")
+    resolved = hints.resolve_hints(_read(spark, data_dir)).where("omitted IS NOT NULL")
+    return resolved.select("alphabet", "hint_digest", "hint_text", "omitted").distinct()
 
 
 def attach_hint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hint of every record with the ordering it hides and the symbol it rules out, or nulls if it is damaged."""
-    attached = flatten_hints(spark, data_dir).join(match_hint_digests(spark, data_dir), hints.HINT_KEY, "left")
+    attached = hints.resolve_hints(materialize(_distinct_hint_lists(spark, data_dir)))
     return attached.select(*RECORD_KEY, "hint_no", "hint_digest", "hint_text", "omitted")
 
 
@@ -168,7 +172,7 @@ def build_hint_digest_table(spark: SparkSession, data_dir: str, output_dir: str
 
 def digest_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``records`` with holder, alphabet and hints replaced by their digests."""
-    records = read_table(spark, data_dir, "hint_records", spread=True)
+    records = read_table(spark, data_dir, "hint_records")
     digested = recovery.digest_columns(records, ["holder", "alphabet", "hints"])
     return (
         Workspace(spark, "digest_columns", output_dir)

@@ -4,31 +4,33 @@ Cells are compared as text, null being the text ``null``, and columns go by thei
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setwright.operators import cells as cell_operators
+from setwright.concurrency import run_together
+from setwright.literals import array_literal
 from setwright.operators import inclusions
-from setwright.operators.cells import Cells, bare_names
+from setwright.operators.cells import Cells, bare_names, unpivot_columnar
 from setwright.plans.profiling import write_inclusion_report
 from setwright.sources.tables import read_table
-from setwright.sources.text_tables import TextTables
 from setwright.storage.workspace import Workspace
 
 WAREHOUSE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem")
 
 
 def _read(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name, spread=True) for name in names}
+    tables = run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+    return dict(zip(names, tables))
 
 
-def _cells(tables: TextTables) -> Cells:
-    return cell_operators.unpivot_cells(tables, bare_names).nulls_as_text()
+def _cells(tables: Mapping[str, DataFrame]) -> Cells:
+    return unpivot_columnar(tables, bare_names).nulls_as_text()
 
 
 def _read_cells(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Cells:
-    return _cells(TextTables.from_frames(_read(spark, data_dir, names)))
+    return _cells(_read(spark, data_dir, names))
 
 
 def _with_referenced_list(cells: Cells, lists: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def _with_referenced_list(cells: Cells, lists: DataFrame) -> DataFrame:
 
 def inclusions_between(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every pair (``dependent``, ``referenced``) of columns of any named tables where one includes the other."""
-    return inclusions.discover_inclusions(_cells(TextTables.from_frames(tables))).select("dependent", "referenced")
+    return inclusions.discover_inclusions(_cells(tables)).select("dependent", "referenced")
 
 
 def discover_inds(spark: SparkSession, data_dir: str, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
@@ -59,11 +61,12 @@ def table_attribute_sets(spark: SparkSession, data_dir: str, table: str = "linei
 
 def union_attribute_sets(spark: SparkSession, data_dir: str, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
     """The attribute sets of all tables side by side: a value has one row for each table that holds it."""
-    text_tables = TextTables.from_frames(_read(spark, data_dir, tables))
-    cells = _cells(text_tables)
+    frames = _read(spark, data_dir, tables)
+    cells = _cells(frames)
+    table_name = F.get(array_literal(list(frames), "string"), "table_id").alias("table_name")
     column_list = F.array_join(cells.names_of(inclusions.members()), ", ").alias("column_list")
     sets = inclusions.attribute_sets(cells, within=["table_id"])
-    return sets.select(text_tables.table_name(), F.expr("value AS cell_value"), column_list)
+    return sets.select(table_name, F.expr("value AS cell_value"), column_list)
 
 
 def inclusion_lists(spark: SparkSession, data_dir: str, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
@@ -95,5 +98,4 @@ def write_ind_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = WAREHOUSE_TABLES
 ) -> DataFrame:
     """Write ``report``, one line of text such as ``A < B, C`` per included column, and return its lines."""
-    workspace = Workspace(spark, "write_ind_report", output_dir)
-    return write_inclusion_report(TextTables.from_frames(_read(spark, data_dir, tables)), workspace)
+    return write_inclusion_report(_read_cells(spark, data_dir, tables), Workspace(spark, "write_ind_report", output_dir))

@@ -1,14 +1,10 @@
-"""Joins, windows and fan-outs that stay balanced when one key holds a large share of the rows."""
+"""Joins and fan-outs that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 128 << 20
-_ROW_OVERHEAD_BYTES = 48
-
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work.
@@ -30,52 +26,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
-
-
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a flat table, and mark it for a broadcast join if it fits and for a sort-merge join if not.
-
-    Either way the other side is never broadcast, which matters when it is generated and the optimizer takes it for
-    as small as the rows it was generated from.
-    """
-    widths = [f"coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "8" for name, kind in table.dtypes]
-    n_bytes = table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})").first()[0] or 0
-    return table.hint("broadcast" if n_bytes <= limit_bytes else "merge")
-
-
-class Running(NamedTuple):
-    """A running ``max``, ``min`` or ``sum`` of a column over the rows before the current one, or those after it."""
-
-    function: str
-    column: str
-    backwards: bool = False
-
-
-_COMBINE = {"max": "greatest({}, {})", "min": "least({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
-
-
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, **added: Running) -> DataFrame:
-    """Add running aggregates per key, which leave out the current row, without sorting a whole key in one task.
-
-    ``block`` is an expression that never decreases along ``order``. Each block of a key is sorted on its own, and a
-    second window over one summary row per block supplies what the other blocks contribute.
-    """
-
-    def over(running: Running, value: str, partition: Sequence[str], ordering: Sequence[str]) -> str:
-        direction = " DESC" if running.backwards else ""
-        return f"""{running.function}({value}) OVER (
-            PARTITION BY {", ".join(partition)} ORDER BY {", ".join(column + direction for column in ordering)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-
-    block_keys = [*keys, "_block"]
-    blocked = rows.withColumn("_block", F.expr(block))
-    carried = (
-        blocked.groupBy(*block_keys)
-        .agg(*(F.expr(f"{running.function}({running.column}) AS {name}") for name, running in added.items()))
-        .selectExpr(*block_keys, *(f"{over(run, name, keys, ['_block'])} AS _{name}" for name, run in added.items()))
-    )
-    combined = [
-        _COMBINE[running.function].format(over(running, running.column, block_keys, order), f"_{name}") + f" AS {name}"
-        for name, running in added.items()
-    ]
-    return blocked.join(carried.hint("merge"), block_keys).selectExpr(*rows.columns, *combined)

@@ -60,7 +60,7 @@ def parse_lines(catalog: list[ExportedTable], lines: DataFrame) -> TextTables:
 def read_exports(spark: SparkSession, data_dir: str, catalog: list[ExportedTable] | None = None) -> TextTables:
     """All exported tables of a data folder."""
     catalog = read_catalog(spark, data_dir) if catalog is None else catalog
-    return parse_lines(catalog, read_table(spark, data_dir, "export_lines", spread=True))
+    return parse_lines(catalog, read_table(spark, data_dir, "export_lines"))
 
 
 def read_exports_as_files(spark: SparkSession, data_dir: str) -> TextTables:

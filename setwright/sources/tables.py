@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwright.storage.files import FileSystem, literal_path
+from setwright.storage.files import literal_path
 
 SCHEMAS = {
     "export_files": "file_id bigint, file_path string, header_line string, "
@@ -24,25 +24,12 @@ SCHEMAS = {
     "sent_at timestamp_ntz",
 }
 
-# Spark cuts files into splits of at least 4 MiB. Below 256 KiB a shuffle costs more than idle cores do.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 256 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table, under its declared schema if it has one.
-
-    Ask for ``spread`` before work that is expensive per row: a table too small to give every core a split is then
-    dealt out over the cores. A large table is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, under its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    rows = reader.parquet(literal_path(path))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _WORTH_SPREADING_BYTES <= FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows.repartition(cores)
-    return rows
+    return reader.parquet(literal_path(table_path(data_dir, name)))

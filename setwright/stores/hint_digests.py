@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwright.operators.hints import HINT_KEY, possible_hints, with_hint_keyspace
-from setwright.skew import broadcast_if_small
+from setwright.operators.hints import enumerable_alphabets, possible_hints
+from setwright.operators.keyspace import sift, with_symbol_set
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
@@ -22,17 +22,23 @@ class HintDigestStore:
     def add_alphabets(self, rows: DataFrame) -> None:
         """Add the hints of those values of ``alphabet`` that are not stored yet."""
         stored = self.table.read().select("alphabet").distinct()
-        missing = materialize(with_hint_keyspace(rows.select("alphabet").distinct()).join(stored, "alphabet", "left_anti"))
+        missing = materialize(enumerable_alphabets(rows).join(stored, "alphabet", "left_anti"))
         if not missing.isEmpty():
             hints = possible_hints(missing).withColumn("hint_digest", F.unhex("hint_digest"))
             self.table.merge(f"load-{len(self.table.labels)}", hints)
 
     def match(self, wanted: DataFrame) -> DataFrame:
-        """A hint matcher that looks hints up, after adding the alphabets that it has not met before."""
-        self.add_alphabets(wanted)
-        raw = wanted.where("hint_digest RLIKE r'\\A[0-9a-f]*\\z'").withColumn("hint_digest", F.unhex("hint_digest"))
-        matches = self.table.read().join(broadcast_if_small(raw), HINT_KEY)
-        return matches.withColumn("hint_digest", F.expr("lower(hex(hint_digest))"))
+        """A hint matcher that looks hints up, after adding the sets of symbols that no stored alphabet has."""
+        unknown = wanted.select("symbol_set").distinct().join(self._spellings(), "symbol_set", "left_anti")
+        self.add_alphabets(unknown.toDF("alphabet"))
+        stored = self.table.read().join(self._spellings(), "alphabet")
+        matches = sift(stored, wanted.selectExpr("unhex(hint_digest) AS hint_digest"), "hint_digest")
+        return matches.selectExpr("symbol_set", "lower(hex(hint_digest)) AS hint_digest", "omitted")
+
+    def _spellings(self) -> DataFrame:
+        """One stored ``alphabet`` per ``symbol_set``."""
+        alphabets = with_symbol_set(self.table.read().select("alphabet").distinct(), "alphabet")
+        return materialize(alphabets.groupBy("symbol_set").agg(F.expr("min(alphabet) AS alphabet")))
 
     def summary(self) -> DataFrame:
         """Per alphabet and omitted symbol: the number of stored digests, and the smallest and largest in hex."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwright.operators import keyspace, recovery
+from setwright.operators.hints import enumerate_hints
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 from setwright.stores.hint_digests import HintDigestStore
@@ -13,19 +14,23 @@ from setwright.streaming.batches import for_each_batch
 LEDGER_SCHEMA = "digest string, n_tasks bigint, plaintext string, solved_at timestamp_ntz"
 
 
-def stream_recover_from_hints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_recover_from_hints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hint_table_dir: str | None = None
+) -> DataFrame:
     """Solve records as they arrive and append each to ``results`` once, however often it comes.
 
-    The hints of an alphabet are enumerated when it first appears; later batches look them up in ``hint_digests``.
+    By default each batch enumerates the hints of its alphabets, which is about as fast as reading them from local
+    disk. Given ``hint_table_dir``, the output folder of ``build_hint_digest_table``, batches look their hints up
+    there and add the alphabets that are new.
     """
     workspace = Workspace(spark, "stream_recover_from_hints", output_dir)
     results = IncrementalTable(workspace, "results", RESULT_SCHEMA)
-    digests = HintDigestStore(workspace)
+    matcher = HintDigestStore(Workspace(spark, workspace.job, hint_table_dir)).match if hint_table_dir else enumerate_hints
 
     def load(label: str, records: DataFrame) -> None:
         if label not in results.labels:
             unseen = records.drop("holder").join(results.read(), list(recovery.RECORD_KEY), "left_anti")
-            results.merge(label, recovery.solve(unseen, matcher=digests.match))
+            results.merge(label, recovery.solve(unseen, matcher=matcher))
 
     for_each_batch(workspace, data_dir, "hint_records", load)
     return results.read()
