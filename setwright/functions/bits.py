@@ -52,7 +52,7 @@ def lowest_position(word: str, word_idx: str) -> str:
 
 def highest_position(word: str, word_idx: str) -> str:
     """The highest position set in a word, or null if the word is zero."""
-    return f"IF(({word}) = 0, NULL, 64 * {word_idx} + length(bin({word})) - 1)"
+    return f"IF(({word}) = 0, NULL, 64 * {word_idx} + (length(bin({word})) - 1))"
 
 
 def positions(word: str, word_idx: str) -> str:

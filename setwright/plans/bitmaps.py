@@ -16,12 +16,12 @@ from setwright.storage.workspace import Workspace
 SIMILAR_BITMAPS = 3
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return bitmaps.with_word_count(read_table(spark, data_dir, "bitmaps"))
 
 
 def _marked(spark: SparkSession, data_dir: str) -> Bitmaps:
-    return bitmaps.from_marks(read_catalog(spark, data_dir), read_table(spark, data_dir, "bit_marks"))
+    return bitmaps.from_marks(_catalog(spark, data_dir), read_table(spark, data_dir, "bit_marks"))
 
 
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bitmap_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the index as ``words`` and ``catalog``, and the marks that fit no bitmap to ``quarantine``."""
     workspace = Workspace(spark, "bitmap_build", output_dir)
-    catalog, marks = read_catalog(spark, data_dir), read_table(spark, data_dir, "bit_marks")
+    catalog, marks = _catalog(spark, data_dir), read_table(spark, data_dir, "bit_marks")
     words, *_ = run_together(
         spark,
         lambda: workspace.write("words", bitmaps.from_marks(catalog, marks).words),
@@ -47,7 +47,7 @@ def bitmap_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def bitmap_build_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bitmaps that hold the ranges of the change log. Ranges that don't fit go to ``quarantine``."""
-    catalog, ranges = read_catalog(spark, data_dir), _ranges(spark, data_dir)
+    catalog, ranges = _catalog(spark, data_dir), _ranges(spark, data_dir)
     Workspace(spark, "bitmap_build_ranges", output_dir).write("quarantine", bitmap_changes.refused_changes(catalog, ranges))
     return bitmaps.words_from_ranges(bitmap_changes.effective_changes(catalog, ranges))
 
@@ -136,7 +136,7 @@ def bitmap_family_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
 def bitmap_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bitmap and day: the positions marked, those kept from the day before, the new ones, and all so far."""
     marks = read_table(spark, data_dir, "bit_marks").selectExpr("*", "date(marked_at) AS marked_on")
-    slices = bitmaps.from_marks(read_catalog(spark, data_dir), marks, per=["marked_on"])
+    slices = bitmaps.from_marks(_catalog(spark, data_dir), marks, per=["marked_on"])
     return bitmaps.daily_turnover(slices.words, ["bitmap_id"], "marked_on")
 
 
@@ -161,7 +161,7 @@ def bitmap_apply_changes(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def bitmap_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each probe, the value that the change log alone gives its bit at the moment of the probe."""
-    catalog = read_catalog(spark, data_dir)
+    catalog = _catalog(spark, data_dir)
     changes = bitmap_changes.effective_changes(catalog, read_table(spark, data_dir, "bit_changes"))
     return bitmap_changes.look_up_as_of(catalog, changes, _probes(spark, data_dir)).select("probe_id", "is_set")
 

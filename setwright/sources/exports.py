@@ -87,8 +87,10 @@ def lay_out_folder(listing: DataFrame, lines: DataFrame, folder: str, shard_byte
     headers = plan.selectExpr(
         "file_id", "explode(sequence(0, n_shards - 1)) AS shard", "bigint(NULL) AS line_id", "header_line AS line_text"
     )
+    # Spark's CSV reader takes a line of tabs for blank. In quotes it is the same single cell, and it is kept.
+    visible = r"""IF(line_text RLIKE r'\A *+[\x00-\x20]++\z', concat('"', line_text, '"'), line_text)"""
     body = lines.join(F.broadcast(plan), "file_id").selectExpr(
-        "file_id", "pmod(xxhash64(line_id), n_shards) AS shard", "line_id", "line_text"
+        "file_id", "pmod(xxhash64(line_id), n_shards) AS shard", "line_id", f"{visible} AS line_text"
     )
     parts = f"{folder}/_parts"
     (

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from setwright.operators import bitmap_changes, bitmaps
 from setwright.operators.bitmaps import WORD_KEY, WORD_SCHEMA
-from setwright.plans.bitmaps import read_catalog
-from setwright.sources.tables import SCHEMAS
+from setwright.sources.tables import SCHEMAS, read_table
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 from setwright.streaming.batches import for_each_batch
@@ -19,7 +18,7 @@ def _merge_words(words: DataFrame) -> DataFrame:
 def stream_bitmap_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each batch of marks into ``words``, which also tells when each word was last marked."""
     workspace = Workspace(spark, "stream_bitmap_build", output_dir)
-    catalog = read_catalog(spark, data_dir)
+    catalog = bitmaps.with_word_count(read_table(spark, data_dir, "bitmaps"))
     words = IncrementalTable(workspace, "words", f"{WORD_SCHEMA}, last_marked timestamp_ntz", _merge_words)
 
     def load(label: str, marks: DataFrame) -> None:
@@ -36,7 +35,7 @@ def stream_bitmap_changes(spark: SparkSession, data_dir: str, output_dir: str |
     batch works out anew the bitmaps that it touches, and merges in the bits that have changed.
     """
     workspace = Workspace(spark, "stream_bitmap_changes", output_dir)
-    catalog = read_catalog(spark, data_dir)
+    catalog = bitmaps.with_word_count(read_table(spark, data_dir, "bitmaps"))
     log = IncrementalTable(workspace, "log", SCHEMAS["bit_changes"], bitmap_changes.trim_log)
     words = IncrementalTable(workspace, "words", WORD_SCHEMA, bitmaps.cancel_words)
 
