@@ -38,7 +38,7 @@ def _with_reason(catalog: DataFrame, changes: DataFrame) -> DataFrame:
                       WHEN pos IS NULL OR op = 'set_range' AND end_pos IS NULL THEN 'missing_position'
                       WHEN op = 'set_range' AND end_pos <= pos THEN NULL
                       WHEN NOT ({IN_SPAN}) OR op = 'set_range' AND end_pos > 64 * n_words THEN 'outside_span' END"""
-    return changes.join(catalog, "bitmap_id", "left").selectExpr(*changes.columns, f"{reason} AS reason")
+    return lookup(changes, catalog, ["bitmap_id"], "left").selectExpr(*changes.columns, f"{reason} AS reason")
 
 
 def refused_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
@@ -187,10 +187,8 @@ def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: Data
     that different tasks sort. A whole slice acts like one event, so the same scan over the slices tells how each starts.
     """
     time_slice = f"(at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL {_SLICE_MINUTES} MINUTES"
-    timeline = (
-        events.unionByName(questions, allowMissingColumns=True)
-        .join(busy, "bitmap_id", "left")
-        .selectExpr("*", f"IF(is_busy, {time_slice}, NULL) AS slice", "id IS NULL AS is_question")
+    timeline = lookup(events.unionByName(questions, allowMissingColumns=True), busy, ["bitmap_id"], "left").selectExpr(
+        "*", f"IF(is_busy, {time_slice}, NULL) AS slice", "id IS NULL AS is_question"
     )
     scanned = materialize(
         _scan(timeline, [*keys, "slice"], "at, id NULLS LAST")

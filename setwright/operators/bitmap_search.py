@@ -19,7 +19,7 @@ IN_SPAN = "pos >= 0 AND pos < 64 * n_words"
 def with_spans(probes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the ``n_words`` of each probe's bitmap, null if that is unknown, and the ``word_idx`` of its ``pos``."""
     spans = catalog.select("bitmap_id", "n_words")
-    return probes.join(spans, "bitmap_id", "left").withColumn("word_idx", F.expr(bits.word_index("pos")))
+    return lookup(probes, spans, ["bitmap_id"], "left").withColumn("word_idx", F.expr(bits.word_index("pos")))
 
 
 def look_up(bitmaps: Bitmaps, probes: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def from_marks(catalog: DataFrame, marks: DataFrame, per: Sequence[str] = (), ag
     Spans end on word borders, so marks are packed into words first and only the words are held against the catalog.
     """
     words = gather_positions(marks, ["bitmap_id", *per], "pos", *aggregates)
-    return Bitmaps(catalog, words.join(catalog, "bitmap_id").where("word_idx >= 0 AND word_idx < n_words"))
+    return Bitmaps(catalog, lookup(words, catalog, ["bitmap_id"]).where("word_idx >= 0 AND word_idx < n_words"))
 
 
 def stray_marks(catalog: DataFrame, marks: DataFrame) -> DataFrame:

@@ -74,7 +74,13 @@ def transfer_progress(chunks: DataFrame) -> DataFrame:
 
 
 def chunks_of(chunks: DataFrame, transfers: DataFrame) -> DataFrame:
-    return chunks.join(transfers, TRANSFER_KEY, "left_semi").select(*chunks.columns)
+    """The chunks that belong to one of some transfers."""
+    return lookup(chunks, transfers, TRANSFER_KEY, "left_semi").select(*chunks.columns)
+
+
+def chunks_outside(chunks: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The chunks that belong to none of some transfers."""
+    return lookup(chunks, transfers, TRANSFER_KEY, "left_anti").select(*chunks.columns)
 
 
 def assemble(chunks: DataFrame, part_chunks: int = PART_CHUNKS) -> DataFrame:

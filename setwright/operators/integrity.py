@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from setwright.literals import array_literal, local_table
 from setwright.operators.cells import qualified_names, unpivot_cells
+from setwright.skew import lookup
 from setwright.sources.text_tables import TextTables
 from setwright.storage.scratch import materialize, read_parquet, scratch_path
 
@@ -132,7 +133,7 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
             .join(unusual_holders, value_key, "left")
             .where("n_removed = coalesce(n_holders, 1)")
         )
-        doomed = references.join(vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
+        doomed = lookup(references, vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
         round_no += 1
 
 

@@ -42,7 +42,7 @@ def transfer_payloads(
     workspace = Workspace(spark, "transfer_payloads", output_dir)
     delivered = IncrementalTable(workspace, "delivered", PAYLOAD_SCHEMA, folder_by="receiver")
     payloads = read_table(spark, data_dir, "payloads").withColumnRenamed("payload_id", "transfer_id")
-    waiting = payloads.where("payload IS NOT NULL").join(delivered.read(), "transfer_id", "left_anti")
+    waiting = delivered.unseen(payloads, ["transfer_id"]).where("payload IS NOT NULL")
 
     sent, n_waiting = run_together(
         spark, lambda: workspace.write("chunks", chunking.split_payloads(waiting, chunk_bytes)), waiting.count
@@ -70,18 +70,18 @@ def reassemble_payloads(
     chunks = read_table(spark, data_dir, "payload_chunks")
     if carried_over:
         chunks = chunks.union(materialize(read_parquet(spark, SCHEMAS["payload_chunks"], carried_over)))
-    progress = materialize(chunking.transfer_progress(chunks).select(*TRANSFER_KEY, "is_complete", "n_received", "n_bytes"))
-    pending = chunking.counted_chunks(chunking.chunks_of(chunks, progress.where("NOT is_complete")))
+    incomplete = materialize(chunking.transfer_progress(chunks).where("NOT is_complete").select(*TRANSFER_KEY, "n_received", "n_bytes"))
+    pending = chunking.counted_chunks(chunking.chunks_of(chunks, incomplete))
     payloads, *_ = run_together(
         spark,
-        lambda: workspace.write("payloads", chunking.assemble(chunking.chunks_of(chunks, progress.where("is_complete")))),
+        lambda: workspace.write("payloads", chunking.assemble(chunking.chunks_outside(chunks, incomplete))),
         lambda: workspace.write("pending_chunks", pending.dropDuplicates([*TRANSFER_KEY, "seq"])),
         lambda: workspace.write("quarantine", chunking.stray_chunks(chunks)),
     )
-    digests = chunking.payload_digests(payloads).select(*TRANSFER_KEY, "payload_digest")
-    return progress.join(digests, TRANSFER_KEY, "left").selectExpr(
-        *TRANSFER_KEY, "IF(is_complete, 'complete', 'incomplete') AS status", "n_received", "n_bytes", "payload_digest"
+    complete = chunking.payload_digests(payloads).selectExpr(
+        *TRANSFER_KEY, "'complete' AS status", "n_chunks AS n_received", "n_bytes", "payload_digest"
     )
+    return complete.unionByName(incomplete.selectExpr("*", "'incomplete' AS status"), allowMissingColumns=True)
 
 
 def missing_chunk_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a ``table`` that was just aggregated by ``keys``.
+    """Join ``rows``, in which one key may be very frequent, to a ``table``, so that several tasks share that key.
 
-    Adaptive execution splits a hot partition over several tasks only if both sides come straight out of a shuffle
-    and nothing later relies on the join's partitioning. Joining on a hash of the keys as well guarantees both, at
-    the price of one more shuffle of the aggregated side. A table that is measured to be small is still broadcast.
+    Adaptive execution splits a hot partition only if both sides come straight out of a shuffle and no later step
+    relies on the join's partitioning. An aggregation before or after a plain join silently breaks these conditions;
+    joining on a hash of the keys as well restores them. A table that is measured to be small is still broadcast.
     """
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
+    route = f"xxhash64({', '.join(keys)}) AS _route"
+    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), [*keys, "_route"], how)
     return joined.drop("_route")

@@ -1,6 +1,6 @@
 """A Parquet table that is kept current by merging increments into it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from setwright.literals import local_table
 from setwright.skew import lookup
 from setwright.storage.files import literal_path
+from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace, parquet_writer
 
 _SNAPSHOT = "snapshot"
@@ -68,6 +69,16 @@ class IncrementalTable:
         rows = self._scan(self._live())
         return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose ``keys`` the table does not have.
+
+        The keys on both sides are found first. They are normally few, so the rows, however wide, need no shuffle.
+        """
+        if not self._commits:
+            return rows
+        seen = materialize(self.read(rows.select(*keys).distinct()).select(*keys))
+        return lookup(rows, seen, keys, "left_anti").select(*rows.columns)
+
     def merge(self, label: str, rows: DataFrame) -> DataFrame:
         """Merge an increment unless one with this label is in already. Return the increment as it was stored."""
         if label not in self.labels:

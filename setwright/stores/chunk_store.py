@@ -21,7 +21,7 @@ class ChunkStore:
 
     def load(self, label: str, payloads: DataFrame) -> None:
         """Add the payloads that have no manifest yet. Chunks go in first, so no manifest ever names a missing one."""
-        unknown = payloads.join(self.manifests.read().where("seq = 0"), "payload_id", "left_anti")
+        unknown = self.manifests.unseen(payloads, ["payload_id"])
         pieces = split_payloads(unknown).selectExpr("*", f"{_DIGEST} AS chunk_digest", "length(chunk) AS n_bytes")
         distinct = pieces.select("chunk_digest", "n_bytes", "chunk").dropDuplicates(["chunk_digest"])
         self.chunks.merge(label, distinct.join(self.chunks.read(), "chunk_digest", "left_anti"))

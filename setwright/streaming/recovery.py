@@ -29,7 +29,7 @@ def stream_recover_from_hints(
 
     def load(label: str, records: DataFrame) -> None:
         if label not in results.labels:
-            unseen = records.drop("holder").join(results.read(), list(recovery.RECORD_KEY), "left_anti")
+            unseen = results.unseen(records.drop("holder"), recovery.RECORD_KEY)
             results.merge(label, recovery.solve(unseen, matcher=matcher))
 
     for_each_batch(workspace, data_dir, "hint_records", load)

@@ -27,7 +27,7 @@ def stream_reassemble_payloads(spark: SparkSession, data_dir: str, output_dir: s
     delivered = IncrementalTable(workspace, "delivered", PAYLOAD_SCHEMA)
 
     def undelivered(chunks: DataFrame) -> DataFrame:
-        return chunks.join(delivered.read(), TRANSFER_KEY, "left_anti")
+        return chunking.chunks_outside(chunks, delivered.read())
 
     waiting = IncrementalTable(workspace, "waiting", SCHEMAS["payload_chunks"], undelivered)
 
