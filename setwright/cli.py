@@ -37,14 +37,21 @@ def _open_workspace(arguments: argparse.Namespace, job: str) -> Workspace:
 def _profile(arguments: argparse.Namespace) -> None:
     workspace = _open_workspace(arguments, "profile")
     cells = unpivot_cells(read_csv_folder(workspace.spark, arguments.folder), NAMINGS[arguments.names])
-    report = write_inclusion_report(cells.without_nulls() if arguments.ignore_nulls else cells.nulls_as_text(), workspace)
+    report = write_inclusion_report(
+        cells.without_nulls() if arguments.ignore_nulls else cells.nulls_as_text(), workspace
+    )
     for row in report.orderBy("line_no").toLocalIterator():
         print(row.report_line)
 
 
 def _recover(arguments: argparse.Namespace) -> None:
     dialect = Dialect(
-        arguments.header, arguments.charset, arguments.separator, arguments.quote, arguments.escape, arguments.trim_leading
+        has_header=arguments.header,
+        charset_name=arguments.charset,
+        sep_char=arguments.separator,
+        quote_char=arguments.quote,
+        escape_char=arguments.escape,
+        trim_leading=arguments.trim_leading,
     )
     workspace = _open_workspace(arguments, "recover")
     results = recover_uploads(read_uploads(workspace.spark, arguments.path, dialect), workspace)

@@ -21,12 +21,14 @@ def export_cells(line: str) -> str:
     quote, or to the end of the line; inside it, a backslash escapes a quote or a backslash.
     """
     unquoted = _unquote("_cell", f"r'{_EXPORT_QUOTED}'", f"r'{_EXPORT_ESCAPE}'")
-    return f"""CASE WHEN contains({line}, '"')
-                    THEN transform(regexp_extract_all(concat(';', {line}), r'{_EXPORT_CELL}', 1),
-                                   _cell -> nullif(IF(startswith(_cell, '"'), {unquoted}, _cell), ''))
-                    WHEN contains(concat(';', {line}, ';'), ';;')
-                    THEN transform(split({line}, ';'), _cell -> nullif(_cell, ''))
-                    ELSE split({line}, ';') END"""
+    cells = f"""CASE WHEN contains({line}, '"')
+                     THEN transform(regexp_extract_all(concat(';', {line}), r'{_EXPORT_CELL}', 1),
+                                    _cell -> nullif(IF(startswith(_cell, '"'), {unquoted}, _cell), ''))
+                     WHEN contains(concat(';', {line}, ';'), ';;')
+                     THEN transform(split({line}, ';'), _cell -> nullif(_cell, ''))
+                     ELSE split({line}, ';') END"""
+    # Declared non-null, or a later filter on a cell would split every line once more just to test for null.
+    return f"coalesce({cells}, array())"
 
 
 class DialectColumns:

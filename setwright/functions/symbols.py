@@ -37,6 +37,18 @@ def keyspace_size(alphabet: str, word_length: str) -> str:
     return f"pow(length({alphabet}), {word_length})"
 
 
+def pick_symbols(alphabet: str, mask: str) -> str:
+    """The symbols of an alphabet, in order, whose places are set in a 32-bit mask."""
+    return f"array_join(filter({symbol_list(alphabet)}, (_symbol, _at) -> bit_get({mask}, _at) = 1), '')"
+
+
+def orderings(alphabet: str) -> str:
+    """The array of all orderings of a few symbols. An ordering's number says where each symbol is inserted."""
+    place = "int(_rank div factorial(length(_text)) % (length(_text) + 1)) + 1"
+    ordering = f"aggregate({symbol_list(alphabet)}, '', (_text, _symbol) -> overlay(_text, _symbol, {place}, 0))"
+    return f"transform(sequence(0L, factorial(length({alphabet})) - 1), _rank -> {ordering})"
+
+
 def spell_word(alphabet: str, word_length: str, rank: str) -> str:
     """The word with a given rank: the rank written in base n with the symbols as digits."""
     base = f"length({alphabet})"

@@ -17,7 +17,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
-    return {name: job for module in modules for name, job in vars(module).items() if _is_job(name, job, module.__name__)}
+    return {
+        name: job for module in modules for name, job in vars(module).items() if _is_job(name, job, module.__name__)
+    }
 
 
 def _is_job(name: str, value: object, module: str) -> bool:

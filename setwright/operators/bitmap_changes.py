@@ -48,11 +48,13 @@ def refused_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 def effective_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that are neither refused nor an empty range. The other functions here expect only these."""
-    return _with_reason(catalog, changes).where("reason IS NULL AND (op != 'set_range' OR pos < end_pos)").drop("reason")
+    return _with_reason(catalog, changes).where(
+        "reason IS NULL AND (op != 'set_range' OR pos < end_pos)"
+    ).drop("reason")
 
 
 def _since_last_clear(changes: DataFrame) -> DataFrame:
-    """Each change once, from its bitmap's last ``clear_all`` on, with the ``top_level`` that the bitmap's ranges use."""
+    """Each change once, from its bitmap's last ``clear_all`` on, with the ``top_level`` of the bitmap's ranges."""
     bulk = (
         changes.where("op IN ('clear_all', 'set_range')")
         .groupBy("bitmap_id")
@@ -81,8 +83,12 @@ def _covered_nodes(changes: DataFrame) -> DataFrame:
             f"{rounded_up('pos', f'level * {_LEVEL_BITS}')} AS start",
             f"shiftright(end_pos, level * {_LEVEL_BITS}) AS stop",
         )
-        .selectExpr("*", f"least(shiftleft({rounded_up('start', str(_LEVEL_BITS))}, {_LEVEL_BITS}), stop) AS inner_start")
-        .selectExpr("*", f"greatest(shiftleft(shiftright(stop, {_LEVEL_BITS}), {_LEVEL_BITS}), inner_start) AS inner_stop")
+        .selectExpr(
+            "*", f"least(shiftleft({rounded_up('start', str(_LEVEL_BITS))}, {_LEVEL_BITS}), stop) AS inner_start"
+        )
+        .selectExpr(
+            "*", f"greatest(shiftleft(shiftright(stop, {_LEVEL_BITS}), {_LEVEL_BITS}), inner_start) AS inner_stop"
+        )
         .selectExpr("*", "stack(2, start, inner_start, inner_stop, stop) AS (edge_start, edge_stop)")
         .where("edge_start < edge_stop")
         .selectExpr(*changes.columns, "level", "explode(sequence(edge_start, edge_stop - 1)) AS node")
@@ -109,11 +115,15 @@ def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
     assignments = materialize(
         lookup(contested, last_ranges, _NODE)
         .selectExpr(*_POSITION, "stamp", "true AS is_set")
-        .union(live.where("op IN ('set', 'clear')").selectExpr(*_POSITION, f"{_STAMP} AS stamp", "op = 'set' AS is_set"))
+        .union(
+            live.where("op IN ('set', 'clear')").selectExpr(*_POSITION, f"{_STAMP} AS stamp", "op = 'set' AS is_set")
+        )
         .groupBy(*_POSITION)
         .agg(F.expr("max(struct(stamp, is_set)) AS last"))
     )
-    flips = live.where("op = 'flip'").join(assignments, _POSITION, "left").where(f"last IS NULL OR {_STAMP} > last.stamp")
+    flips = live.where("op = 'flip'").join(assignments, _POSITION, "left").where(
+        f"last IS NULL OR {_STAMP} > last.stamp"
+    )
 
     word_idx, bit = bits.word_index("pos"), bits.single_bit("pos")
     return (
@@ -130,12 +140,14 @@ def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame, bus
     """Add ``is_set`` to probes: the value of ``pos`` after all changes up to ``probed_at``, from empty bitmaps.
 
     It is null for unknown bitmaps and outside the span. Questions first join the timelines of the nodes above their
-    position, to learn of the last ranges and ``clear_all`` over it. Those are then added to the position's own timeline.
+    position, to learn of the last ranges and ``clear_all`` over it. Those then join the position's own timeline.
     """
     changes, questions = run_together(
         catalog.sparkSession,
         lambda: materialize(changes.distinct()),
-        lambda: materialize(with_spans(probes, catalog).where(IN_SPAN).selectExpr(*_POSITION, "probed_at AS at").distinct()),
+        lambda: materialize(
+            with_spans(probes, catalog).where(IN_SPAN).selectExpr(*_POSITION, "probed_at AS at").distinct()
+        ),
     )
     profiles = materialize(
         changes.unionByName(questions, allowMissingColumns=True)
@@ -184,7 +196,7 @@ def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: Data
     """Add to each question the ``value`` of its key ``at`` its time, and when and by which change that was assigned.
 
     An event either ``assigns`` its value or adds it, modulo 2. The timelines of ``busy`` bitmaps are cut into slices
-    that different tasks sort. A whole slice acts like one event, so the same scan over the slices tells how each starts.
+    that different tasks sort. A whole slice acts like one event, so a scan over the slices tells how each starts.
     """
     time_slice = f"(at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL {_SLICE_MINUTES} MINUTES"
     timeline = lookup(events.unionByName(questions, allowMissingColumns=True), busy, ["bitmap_id"], "left").selectExpr(
@@ -199,18 +211,22 @@ def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: Data
     slices = scanned.where("ends_slice").selectExpr(
         *keys, "slice", "assigned_at AS at", "assigned_id AS id", "assigned_at IS NOT NULL AS assigns", "value"
     )
-    starts = _scan(slices, keys, "slice").selectExpr(*keys, "next_slice AS slice", "struct(assigned_at, assigned_id, value) AS start")
+    starts = _scan(slices, keys, "slice").selectExpr(
+        *keys, "next_slice AS slice", "struct(assigned_at, assigned_id, value) AS start"
+    )
     asked = scanned.where("is_question")
     continued = (
         asked.where("slice IS NOT NULL AND assigned_at IS NULL")
         .join(starts, [*keys, "slice"], "left")
-        .selectExpr(*questions.columns, "start.assigned_at", "start.assigned_id", "value ^ coalesce(start.value, 0) AS value")
+        .selectExpr(
+            *questions.columns, "start.assigned_at", "start.assigned_id", "value ^ coalesce(start.value, 0) AS value"
+        )
     )
     return continued.union(asked.where("slice IS NULL OR assigned_at IS NOT NULL").select(*continued.columns))
 
 
 def _scan(events: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Replace each event's ``value`` by that of its key after it, and name the last assignment and the next row's slice."""
+    """Replace each event's ``value`` by its key's value after it. Add the last assignment and the next slice."""
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
     so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
     return events.selectExpr("*", f"bit_xor(IF(NOT assigns, value, 0)) {so_far} AS toggled").selectExpr(

@@ -16,8 +16,12 @@ def pack_into_chunks(bitmaps: Bitmaps, chunk_bytes: int) -> DataFrame:
 
     Every chunk is put together from the non-zero words that reach into it, so the whole value never exists.
     """
-    counts = bitmaps.catalog.selectExpr("bitmap_id", "n_words", "0L AS offset", f"lpad(hex(n_words), {2 * COUNT_BYTES}, '0') AS digits")
-    words = bitmaps.words.selectExpr("bitmap_id", "n_words", binary.packed_size("word_idx"), f"lpad(hex(word), {2 * WORD_BYTES}, '0')")
+    counts = bitmaps.catalog.selectExpr(
+        "bitmap_id", "n_words", "0L AS offset", f"lpad(hex(n_words), {2 * COUNT_BYTES}, '0') AS digits"
+    )
+    words = bitmaps.words.selectExpr(
+        "bitmap_id", "n_words", binary.packed_size("word_idx"), f"lpad(hex(word), {2 * WORD_BYTES}, '0')"
+    )
     reach = f"sequence(offset div {chunk_bytes}, (offset + length(digits) div 2 - 1) div {chunk_bytes})"
     fragments = (
         counts.union(words)
@@ -34,16 +38,20 @@ def pack_into_chunks(bitmaps: Bitmaps, chunk_bytes: int) -> DataFrame:
     # An empty fragment at the end of each chunk makes sure that the chunk exists and has its full length.
     n_bytes = binary.packed_size("n_words")
     n_chunks = binary.slice_count(n_bytes, chunk_bytes)
-    ends = bitmaps.catalog.selectExpr("bitmap_id", "n_words", f"explode(sequence(0L, {n_chunks} - 1)) AS seq").selectExpr(
+    chunks = bitmaps.catalog.selectExpr("bitmap_id", "n_words", f"explode(sequence(0L, {n_chunks} - 1)) AS seq")
+    ends = chunks.selectExpr(
         "*", f"int(2 * least({n_bytes} - seq * {chunk_bytes}, {chunk_bytes})) AS start", "'' AS digits"
     )
     previous_end = "IF(_i = 0, 0, fragments[_i - 1].start + length(fragments[_i - 1].digits))"
-    padded = f"transform(fragments, (_fragment, _i) -> concat(repeat('0', _fragment.start - {previous_end}), _fragment.digits))"
+    zeros = f"repeat('0', _fragment.start - {previous_end})"
+    padded = f"transform(fragments, (_fragment, _i) -> concat({zeros}, _fragment.digits))"
     return (
         spread_by(fragments.union(ends), "bitmap_id", "seq")
         .groupBy("bitmap_id", "n_words", "seq")
         .agg(F.expr("sort_array(collect_list(struct(start, digits))) AS fragments"))
-        .selectExpr("bitmap_id", "int(seq) AS seq", f"{n_chunks} AS n_chunks", f"unhex(concat_ws('', {padded})) AS chunk")
+        .selectExpr(
+            "bitmap_id", "int(seq) AS seq", f"{n_chunks} AS n_chunks", f"unhex(concat_ws('', {padded})) AS chunk"
+        )
     )
 
 
@@ -54,7 +62,7 @@ def pack(bitmaps: Bitmaps) -> DataFrame:
 
 
 def unpack(rows: DataFrame) -> DataFrame:
-    """Replace a well-formed ``packed`` value by one row per non-zero word: ``word_idx`` and ``word``. Needs no shuffle."""
+    """Replace a well-formed ``packed`` value by a row of ``word_idx`` and ``word`` per non-zero word."""
     body = f"substr({binary.canonical_packed('packed')}, {COUNT_BYTES + 1})"
     pieces = rows.selectExpr("* EXCEPT (packed)", f"posexplode({binary.slices(body, _PIECE_BYTES)}) AS (offset, piece)")
     return _words_in_pieces(pieces.withColumn("offset", F.expr(f"offset * {_PIECE_BYTES}L")))

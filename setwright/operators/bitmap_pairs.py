@@ -34,13 +34,15 @@ def _holders(words: DataFrame) -> DataFrame:
 
 
 def _meet(left: DataFrame, right: DataFrame, crowd: int) -> DataFrame:
-    """The words of ``left`` with the ``other_id`` and ``other_word`` of each word of ``right`` that they share a bit with.
+    """Each word of ``left`` with ``other_id`` and ``other_word`` of each word of ``right`` that it overlaps.
 
     The right side of a crowded slot is cut into tiles that different tasks take, each with a copy of the left side.
     """
     tiled_slots = _holders(right).where(f"n_holders > {crowd}")
     n_tiles = f"coalesce(ceil(n_holders / {crowd}), 1)"
-    copies = lookup(left, tiled_slots, _SLOT, "left").selectExpr(*left.columns, f"explode(sequence(0, {n_tiles} - 1)) AS tile")
+    copies = lookup(left, tiled_slots, _SLOT, "left").selectExpr(
+        *left.columns, f"explode(sequence(0, {n_tiles} - 1)) AS tile"
+    )
     tiles = lookup(right, tiled_slots, _SLOT, "left").selectExpr(
         *_SLOT, f"pmod(xxhash64(bitmap_id), {n_tiles}) AS tile", "bitmap_id AS other_id", "word AS other_word"
     )
@@ -61,7 +63,9 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str, how: str = "inne
 
 def overlaps(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
     """The pairs ``left_id`` < ``right_id`` that have ``n_shared`` > 0 positions in common."""
-    return _shared_counts(_comparable_words(bitmaps), "bitmap_id < other_id", crowd).toDF("left_id", "right_id", "n_shared")
+    return _shared_counts(_comparable_words(bitmaps), "bitmap_id < other_id", crowd).toDF(
+        "left_id", "right_id", "n_shared"
+    )
 
 
 def containments(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
@@ -79,7 +83,9 @@ def containments(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
         .select("bitmap_id", *_COHORT, "rarest.word_idx", "rarest.word")
     )
     covering = _meet(rarest, words, crowd).where("bitmap_id != other_id AND word & ~other_word = 0")
-    candidates = _with_both(covering.select("bitmap_id", "other_id"), _sizes(words), "n_set").where("n_set <= other_n_set")
+    candidates = _with_both(
+        covering.select("bitmap_id", "other_id"), _sizes(words), "n_set"
+    ).where("n_set <= other_n_set")
     return (
         candidates.join(words, "bitmap_id")
         .join(words.selectExpr("bitmap_id AS other_id", "word_idx", "word AS other_word"), ["other_id", "word_idx"])
@@ -112,7 +118,7 @@ def most_similar(bitmaps: Bitmaps, count: int, crowd: int = CROWD) -> DataFrame:
 
 
 def _contending_pairs(words: DataFrame, crowded_slots: DataFrame, count: int, crowd: int) -> DataFrame:
-    """``n_shared`` for all pairs that can be among a bitmap's best, without pairing up the holders of crowded positions.
+    """``n_shared`` for all pairs that can be among a bitmap's best, without pairing all holders of a position.
 
     Bitmaps with the same crowded positions form a *kind*. To a bitmap that shares nothing else with them, the
     members of a kind rank by size and id, so only the first few of each kind can matter. Every other contender
@@ -129,7 +135,9 @@ def _contending_pairs(words: DataFrame, crowded_slots: DataFrame, count: int, cr
     masks = gather_positions(crowded_positions, _COHORT, "pos").withColumnRenamed("word", "mask")
     masked = materialize(lookup(words, masks, _SLOT, "left").fillna(0, ["mask"]))
     common, rare = (
-        masked.selectExpr("bitmap_id", *_SLOT, f"word & {mask} AS word").where("word != 0") for mask in ("mask", "~mask")
+        masked.selectExpr(
+            "bitmap_id", *_SLOT, f"word & {mask} AS word"
+        ).where("word != 0") for mask in ("mask", "~mask")
     )
 
     kinds = materialize(
@@ -175,7 +183,9 @@ def overlap_components(bitmaps: Bitmaps) -> DataFrame:
     """
     all_words = materialize(bitmaps.words.select("bitmap_id", *_SLOT, "word"))
     words = all_words.where("family_id IS NOT NULL")
-    owners = words.selectExpr("bitmap_id", *_COHORT, _POSITIONS).groupBy(*_COHORT, "pos").agg(F.expr("min(bitmap_id) AS owner"))
+    owners = words.selectExpr("bitmap_id", *_COHORT, _POSITIONS).groupBy(*_COHORT, "pos").agg(
+        F.expr("min(bitmap_id) AS owner")
+    )
     owned = materialize(gather_positions(owners, [*_COHORT, "owner"], "pos").withColumnRenamed("word", "owned"))
     links = words.join(owned, _SLOT).where("word & owned != 0").selectExpr("bitmap_id AS node", "owner AS other")
     without_family = all_words.where("family_id IS NULL").select("bitmap_id", "word")
@@ -185,5 +195,9 @@ def overlap_components(bitmaps: Bitmaps) -> DataFrame:
         .join(credits, "bitmap_id", "left")
         .selectExpr("bitmap_id", "coalesce(root, bitmap_id) AS component_id", "coalesce(n_set, 0) AS n_owned")
     )
-    totals = members.groupBy("component_id").agg(F.expr("count(*) AS component_size"), F.expr("sum(n_owned) AS n_positions"))
-    return lookup(members, totals, ["component_id"]).select("bitmap_id", "component_id", "component_size", "n_positions")
+    totals = members.groupBy("component_id").agg(
+        F.expr("count(*) AS component_size"), F.expr("sum(n_owned) AS n_positions")
+    )
+    return lookup(members, totals, ["component_id"]).select(
+        "bitmap_id", "component_id", "component_size", "n_positions"
+    )

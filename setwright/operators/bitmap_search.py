@@ -25,7 +25,9 @@ def with_spans(probes: DataFrame, catalog: DataFrame) -> DataFrame:
 def look_up(bitmaps: Bitmaps, probes: DataFrame) -> DataFrame:
     """Add ``is_set`` to probes (``bitmap_id``, ``pos``). It is null for unknown bitmaps and outside the span."""
     found = lookup(with_spans(probes, bitmaps.catalog), bitmaps.words.select(*WORD_COLUMNS), WORD_KEY, "left")
-    return found.selectExpr(*probes.columns, f"IF({IN_SPAN}, {bits.has_bit('coalesce(word, 0)', 'pos')}, NULL) AS is_set")
+    return found.selectExpr(
+        *probes.columns, f"IF({IN_SPAN}, {bits.has_bit('coalesce(word, 0)', 'pos')}, NULL) AS is_set"
+    )
 
 
 def nearest_set(bitmaps: Bitmaps, probes: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ def nearest_clear(bitmaps: Bitmaps, probes: DataFrame) -> DataFrame:
     located = with_spans(probes, bitmaps.catalog)
     before = f"IF({bits.has_bit('word', '0')}, word_idx - 1, word_idx)"
     after = f"IF({bits.has_bit('word', '63')}, word_idx + 1, word_idx)"
-    padded = bitmaps.words.selectExpr("bitmap_id", f"stack(3, word_idx, word, {before}, 0L, {after}, 0L) AS (word_idx, word)")
+    padded = bitmaps.words.selectExpr(
+        "bitmap_id", f"stack(3, word_idx, word, {before}, 0L, {after}, 0L) AS (word_idx, word)"
+    )
     inverted = _with_probed_words(padded, located).withColumn("word", F.expr("~word"))
     return _with_nearest(located, inverted).selectExpr(
         *probes.columns,
@@ -97,7 +101,9 @@ def _with_neighbours(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         blocked.selectExpr("*", *closest(block_key, "word_idx", "near"))
         .join(across_blocks, block_key, "left")
-        .selectExpr(*words.columns, "coalesce(near_before, far_before) AS before", "coalesce(near_after, far_after) AS after")
+        .selectExpr(
+            *words.columns, "coalesce(near_before, far_before) AS before", "coalesce(near_after, far_after) AS after"
+        )
     )
 
 

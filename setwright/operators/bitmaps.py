@@ -49,7 +49,9 @@ def gather_positions(rows: DataFrame, keys: Sequence[str], pos: str, *aggregates
     )
 
 
-def from_marks(catalog: DataFrame, marks: DataFrame, per: Sequence[str] = (), aggregates: Sequence[str] = ()) -> Bitmaps:
+def from_marks(
+    catalog: DataFrame, marks: DataFrame, per: Sequence[str] = (), aggregates: Sequence[str] = ()
+) -> Bitmaps:
     """Set each mark's ``pos`` in its bitmap, or in one slice of it ``per`` some columns. Stray marks are ignored.
 
     Spans end on word borders, so marks are packed into words first and only the words are held against the catalog.
@@ -74,11 +76,14 @@ def words_from_ranges(ranges: DataFrame) -> DataFrame:
     size = BLOCK_WORDS * bits.WORD_BITS
     pieces = (
         ranges.where("pos < end_pos")
-        .selectExpr("bitmap_id", "pos", "end_pos", f"explode(sequence(pos div {size}, (end_pos - 1) div {size})) AS block")
+        .selectExpr(
+            "bitmap_id", "pos", "end_pos", f"explode(sequence(pos div {size}, (end_pos - 1) div {size})) AS block"
+        )
         .groupBy("bitmap_id", "block", F.expr(f"greatest(pos, block * {size}) AS start"))
         .agg(F.expr(f"least(max(end_pos), (block + 1) * {size}) AS stop"))
     )
-    covered = "max(stop) OVER (PARTITION BY bitmap_id, block ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    covered = """max(stop) OVER (PARTITION BY bitmap_id, block ORDER BY start
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return (
         spread_by(pieces, "bitmap_id", "block")
         .selectExpr("bitmap_id", "block", f"greatest(start, {covered}) AS start", "stop")
@@ -105,7 +110,8 @@ def combine(left: Bitmaps, right: Bitmaps) -> DataFrame:
     sizes = left.catalog.join(right.catalog.selectExpr("bitmap_id", "n_words AS other_n_words"), "bitmap_id")
     if unequal := sizes.where("n_words != other_n_words").first():
         raise InputError(
-            f"bitmap {unequal.bitmap_id} has {unequal.n_words} words on the left and {unequal.other_n_words} on the right"
+            f"bitmap {unequal.bitmap_id} has {unequal.n_words} words on the left "
+            f"and {unequal.other_n_words} on the right"
         )
     return (
         left.words.selectExpr(*WORD_KEY, "word AS a", "0L AS b")
@@ -146,7 +152,9 @@ def signatures(words: DataFrame, keys: Sequence[str] = ("bitmap_id",)) -> DataFr
             F.expr(digest_in_order("word_idx", "word")),
         )
         .groupBy(*keys)
-        .agg(F.expr(f"{bits.fingerprint('bit_xor(terms)')} AS fingerprint"), F.expr(digest_in_order("block", "content")))
+        .agg(
+            F.expr(f"{bits.fingerprint('bit_xor(terms)')} AS fingerprint"), F.expr(digest_in_order("block", "content"))
+        )
     )
 
 
@@ -159,7 +167,9 @@ def equal_groups(bitmaps: Bitmaps) -> DataFrame:
         "coalesce(content, '') AS content",
     )
     signed = materialize(signed)
-    groups = signed.groupBy("n_words", "content").agg(F.expr("min(bitmap_id) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = signed.groupBy("n_words", "content").agg(
+        F.expr("min(bitmap_id) AS group_id"), F.expr("count(*) AS group_size")
+    )
     return lookup(signed, groups, ["n_words", "content"]).select("bitmap_id", "fingerprint", "group_id", "group_size")
 
 
@@ -168,7 +178,11 @@ def families(catalog: DataFrame) -> DataFrame:
     return (
         catalog.where("family_id IS NOT NULL")
         .groupBy("family_id")
-        .agg(F.expr("count(*) AS n_bitmaps"), F.expr("min(n_words) AS fewest_words"), F.expr("max(n_words) AS most_words"))
+        .agg(
+            F.expr("count(*) AS n_bitmaps"),
+            F.expr("min(n_words) AS fewest_words"),
+            F.expr("max(n_words) AS most_words"),
+        )
     )
 
 

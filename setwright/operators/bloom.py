@@ -116,18 +116,19 @@ def matching_filters(rows: DataFrame, value: str, filters: DataFrame, keys: Sequ
     return probes.join(set_buckets(filters, keys), "bucket").select(*rows.columns, *keys)
 
 
-def flag_first_seen(bucketed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def flag_first_seen(
+    bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], start: DataFrame | None = None
+) -> DataFrame:
     """Add ``is_new``: whether a row finds its ``bucket`` clear when rows enter their key's filter in ``order``.
 
-    ``order`` must tell all rows apart. The first row of each bucket is found by a minimum and joined back on that
-    order, so a very common element is never sorted or joined in one task.
+    The filters are empty at first, or as in ``start``. ``order`` must tell all rows apart. The first row of each
+    bucket is found by a minimum and joined back on that order, so a very common element never lands in one task.
     """
-    firsts = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(F.expr(f"min(struct({', '.join(order)})) AS first"))
-        .selectExpr("first.*", "true AS is_new")
-    )
-    return bucketed.join(firsts, list(order), "left").selectExpr(*bucketed.columns, "is_new IS NOT NULL AS is_new")
+    firsts = bucketed.groupBy(*keys, "bucket").agg(F.expr(f"min(struct({', '.join(order)})) AS first"))
+    if start is not None:
+        firsts = firsts.join(set_buckets(start, keys), [*keys, "bucket"], "left_anti")
+    flagged = bucketed.join(firsts.selectExpr("first.*", "true AS is_new"), list(order), "left")
+    return flagged.selectExpr(*bucketed.columns, "is_new IS NOT NULL AS is_new")
 
 
 def estimate_cardinality(n_set: str, spec: FilterSpec) -> str:

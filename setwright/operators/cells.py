@@ -1,17 +1,22 @@
 """The long form of a database, one row per cell, and the statistics that follow directly from it."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setwright.errors import InputError
 from setwright.literals import array_literal, local_table
-from setwright.sources.text_tables import TextTables, as_text
+from setwright.sources.text_tables import TextTables
+from setwright.storage.files import FileSystem
 
 NULL_TEXT = "null"
-MOST_SEPARATE_SCANS = 256
+
+MOST_SCANS_PER_TABLE = 16
+_LARGE_TABLE_BYTES = 4 << 20
 
 Headers = Mapping[str, tuple[str, ...]]
 Naming = Callable[[Headers], dict[tuple[str, str], str]]
@@ -62,7 +67,7 @@ class Cells:
 def unpivot_cells(tables: TextTables, naming: Naming = qualified_names, only: Collection[str] | None = None) -> Cells:
     """One row per cell of every column, or of the columns named in ``only``. Other columns of the rows are kept."""
     chosen = {key: name for key, name in naming(tables.headers).items() if only is None or name in only}
-    ids = {name: column_id for column_id, name in enumerate(sorted(set(chosen.values())))}
+    ids = _numbered(chosen.values())
     layouts = [[ids.get(chosen.get((table, column))) for column in header] for table, header in tables.headers.items()]
     columns = F.posexplode(F.get(array_literal(layouts, "array<int>"), "table_id")).alias("place", "column_id")
     rows = (
@@ -73,25 +78,46 @@ def unpivot_cells(tables: TextTables, naming: Naming = qualified_names, only: Co
     return Cells(tuple(ids), rows)
 
 
-def unpivot_columnar(tables: Mapping[str, DataFrame], naming: Naming = qualified_names) -> Cells:
-    """The cells of typed tables that are stored by column, as text; the rows also have ``table_id``.
+def unpivot_frames(tables: Mapping[str, DataFrame], naming: Naming = qualified_names) -> Cells:
+    """The cells of typed tables as text, the way Spark casts them: the integer 1 differs from the double 1.0.
 
-    Each column gets a scan of its own. That reads no more bytes, and the aggregation that follows then sees one
-    column per task, whose distinct values mostly fit the processor's cache.
+    The rows also have ``table_id``, the table's place in ``tables``. The columns of a large Parquet table get
+    separate scans. That reads no more bytes, and the aggregation that follows then sees one column per task, whose
+    distinct values mostly fit the processor's cache.
     """
-    headers = {name: tuple(table.columns) for name, table in tables.items()}
-    if not 0 < sum(map(len, headers.values())) <= MOST_SEPARATE_SCANS:
-        return unpivot_cells(TextTables.from_frames(tables), naming)
-    chosen = naming(headers)
-    names = sorted(set(chosen.values()))
-    scans = [
-        table.selectExpr(
-            f"{table_id} AS table_id", f"{names.index(chosen[name, column])} AS column_id", f"{as_text(column)} AS value"
-        )
-        for table_id, (name, table) in enumerate(tables.items())
-        for column in headers[name]
-    ]
-    return Cells(tuple(names), _union_all(scans))
+    if not tables:
+        raise InputError("no table was given")
+    chosen = naming({name: tuple(table.columns) for name, table in tables.items()})
+    ids = _numbered(chosen.values())
+    scans = []
+    for table_id, (name, table) in enumerate(tables.items()):
+        cells = [(ids[chosen[name, column]], _as_text(column)) for column in table.columns]
+        n_scans = min(len(cells), MOST_SCANS_PER_TABLE) if _is_large_parquet(table) else 1
+        scans += [table.selectExpr(f"{table_id} AS table_id", *_stacked(cells[i::n_scans])) for i in range(n_scans)]
+    return Cells(tuple(ids), _union_all(scans))
+
+
+def _numbered(names: Iterable[str]) -> dict[str, int]:
+    return {name: column_id for column_id, name in enumerate(sorted(set(names)))}
+
+
+def _as_text(column: str) -> str:
+    return "string(`{}`)".format(column.replace("`", "``"))
+
+
+def _stacked(cells: list[tuple[int, str]]) -> list[str]:
+    if len(cells) == 1:
+        return [f"{cells[0][0]} AS column_id", f"{cells[0][1]} AS value"]
+    pairs = ", ".join(f"{column_id}, {text}" for column_id, text in cells)
+    return [f"stack({len(cells)}, {pairs}) AS (column_id, value)"]
+
+
+def _is_large_parquet(table: DataFrame) -> bool:
+    files = table.inputFiles()
+    if not files or not all(file.endswith(".parquet") for file in files):
+        return False
+    sample = unquote(files[0])
+    return FileSystem(table.sparkSession, sample).size(sample) * len(files) >= _LARGE_TABLE_BYTES
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:

@@ -24,7 +24,9 @@ CHUNK_BYTES = 10_024
 PART_CHUNKS = 8192
 
 TRANSFER_KEY = ["transfer_id", "n_chunks"]
-PAYLOAD_SCHEMA = "transfer_id bigint, n_chunks int, part int, n_parts int, sender string, receiver string, payload binary"
+PAYLOAD_SCHEMA = (
+    "transfer_id bigint, n_chunks int, part int, n_parts int, sender string, receiver string, payload binary"
+)
 
 _COUNTS = "(chunk IS NOT NULL AND seq >= 0 AND seq < n_chunks)"
 
@@ -50,7 +52,7 @@ def stray_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def receipts(chunks: DataFrame) -> DataFrame:
-    """Each chunk once, without its bytes: ``n_bytes`` is null if it doesn't count, and ``n_copies`` says how often it came."""
+    """Each chunk once, with ``n_copies`` and, in place of its bytes, ``n_bytes``: null if it doesn't count."""
     return chunks.groupBy(
         *TRANSFER_KEY, "seq", "receiver", "sent_at", F.expr(f"IF({_COUNTS}, length(chunk), NULL) AS n_bytes")
     ).agg(F.expr("count(*) AS n_copies"))
@@ -125,7 +127,9 @@ def payload_digests(parts: DataFrame) -> DataFrame:
             for row in payload_parts:
                 digest.update(row["payload"])
                 n_bytes += len(row["payload"])
-            yield pa.RecordBatch.from_pylist([{**row, "n_bytes": n_bytes, "payload_digest": digest.hexdigest()}], schema)
+            yield pa.RecordBatch.from_pylist(
+                [{**row, "n_bytes": n_bytes, "payload_digest": digest.hexdigest()}], schema
+            )
 
     in_order = divided.repartition(*TRANSFER_KEY).sortWithinPartitions(*TRANSFER_KEY, "part")
     return whole.union(in_order.mapInArrow(digest_in_order, whole.schema))
@@ -136,7 +140,9 @@ def missing_ranges(chunks: DataFrame) -> DataFrame:
 
     These are the gaps in the bitmap of the numbers received, so a transfer costs what it has and not what it lacks.
     """
-    numbers = chunks.where("n_chunks > 0").selectExpr(*TRANSFER_KEY, f"explode(array(IF({_COUNTS}, seq, NULL), n_chunks)) AS pos")
+    numbers = chunks.where("n_chunks > 0").selectExpr(
+        *TRANSFER_KEY, f"explode(array(IF({_COUNTS}, seq, NULL), n_chunks)) AS pos"
+    )
     return gaps(gather_positions(numbers, TRANSFER_KEY, "pos"), TRANSFER_KEY).selectExpr(
         *TRANSFER_KEY, "int(from_pos) AS from_seq", "int(to_pos) AS to_seq"
     )

@@ -50,7 +50,9 @@ def similar_columns(sketches: Cells, min_similarity: Fraction) -> DataFrame:
         .where("dependent < referenced")
         .join(side("dependent"), "dependent")
         .join(side("referenced"), "referenced")
-        .selectExpr("*", "least(n_shared / least(dependent_rate, referenced_rate), n_dependent, n_referenced) AS n_both")
+        .selectExpr(
+            "*", "least(n_shared / least(dependent_rate, referenced_rate), n_dependent, n_referenced) AS n_both"
+        )
         .selectExpr(
             "dependent AS left_column",
             "referenced AS right_column",

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.functions import symbols
-from setwright.operators.keyspace import candidate_digest, expand_permutations, permutation_refusal, sift, with_symbol_set
+from setwright.operators.keyspace import (
+    candidate_digest,
+    expand_permutations,
+    permutation_refusal,
+    sift,
+    with_symbol_set,
+)
 from setwright.storage.scratch import materialize
 
 HINT_KEY = ["symbol_set", "hint_digest"]
@@ -20,7 +26,7 @@ HintMatcher = Callable[[DataFrame], DataFrame]
 
 
 def flatten_hints(records: DataFrame) -> DataFrame:
-    """One row per hint that is neither null nor empty: ``hint_digest`` and ``hint_no``, its place in the list from 1."""
+    """One row per hint that is neither null nor empty: ``hint_digest`` and its place from 1, ``hint_no``."""
     return (
         records.selectExpr("* EXCEPT (hints)", "posexplode_outer(hints) AS (hint_no, hint_digest)")
         .where("hint_digest != ''")
@@ -75,11 +81,6 @@ def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatch
             F.expr("avg(int(omitted IS NULL)) AS unresolved_share"),
         )
     )
-
-    def symbols_where(bit: int) -> str:
-        chosen = f"filter({symbols.symbol_list('alphabet')}, (_symbol, _i) -> bit_get(ruled_out, _i) = {bit})"
-        return f"array_join({chosen}, '')"
-
     return (
         records.selectExpr("* EXCEPT (hints)", f"{HINT_COUNT} AS n_hints")
         .dropDuplicates(list(keys))
@@ -87,7 +88,7 @@ def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatch
         .selectExpr(
             "* EXCEPT (ruled_out, unresolved_share)",
             "int(round(n_hints * coalesce(unresolved_share, 0))) AS n_unresolved",
-            f"IF(ruled_out IS NULL, '', {symbols_where(1)}) AS excluded",
-            f"IF(ruled_out IS NULL, alphabet, {symbols_where(0)}) AS residual",
+            f"IF(ruled_out IS NULL, '', {symbols.pick_symbols('alphabet', 'ruled_out')}) AS excluded",
+            f"IF(ruled_out IS NULL, alphabet, {symbols.pick_symbols('alphabet', '~ruled_out')}) AS residual",
         )
     )

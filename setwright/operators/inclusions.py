@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.functions import bits
+from setwright.operators.bitmaps import gather_positions
 from setwright.operators.cells import Cells
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
@@ -42,7 +43,9 @@ def unite_words(words: DataFrame, keys: Sequence[str], n_columns: int, **column_
     if n_columns <= DENSE_MASK_COLUMNS:
         slots = range(max(n_columns - 1, 0) // bits.WORD_BITS + 1)
         slot = "struct({0} AS word_idx, bit_or(IF(word_idx = {0}, {1}, 0L)) AS word)"
-        gathered = {name: f"array({', '.join(slot.format(i, word) for i in slots)})" for name, word in column_sets.items()}
+        gathered = {
+            name: f"array({', '.join(slot.format(i, word) for i in slots)})" for name, word in column_sets.items()
+        }
     else:
         merged = (F.expr(f"bit_or({word}) AS {name}") for name, word in column_sets.items())
         words = words.groupBy(*keys, "word_idx").agg(*merged)
@@ -53,7 +56,7 @@ def unite_words(words: DataFrame, keys: Sequence[str], n_columns: int, **column_
 
 
 def attribute_sets(cells: Cells, within: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct ``value``, in the database or ``within`` parts of it, with the ``column_set`` that holds it."""
+    """Each distinct ``value`` of the database, or ``within`` parts of it, with the ``column_set`` that holds it."""
     return unite_words(cell_words(cells), [*within, "value"], len(cells.names), column_set="word")
 
 
@@ -153,12 +156,20 @@ def equivalence_groups(included: DataFrame) -> DataFrame:
 
 def minimal_cover(groups: DataFrame) -> DataFrame:
     """The inclusions between equivalence groups that no others imply. A group goes by its first column."""
-    nodes = materialize(groups)
-    edges = nodes.selectExpr("columns[0] AS dependent", "explode(supersets) AS referenced")
-    above = nodes.selectExpr("columns[0] AS referenced", "supersets AS implied")
-    steps = edges.join(above, "referenced")
-    implied = steps.selectExpr("dependent", "explode(implied) AS referenced").distinct()
-    return steps.select("dependent", "referenced").join(implied, ["dependent", "referenced"], "left_anti")
+    nodes = materialize(groups.selectExpr("columns[0] AS dependent", "supersets"))
+    edges = nodes.selectExpr("dependent", "explode(supersets) AS referenced").join(
+        nodes.selectExpr("dependent AS referenced"), "referenced", "left_semi"
+    )
+    reach = gather_positions(edges, ["dependent"], "referenced")
+    in_two_steps = edges.join(reach.withColumnRenamed("dependent", "referenced"), "referenced")
+    return (
+        reach.selectExpr("dependent", "word_idx", "word AS direct", "0L AS implied")
+        .union(in_two_steps.selectExpr("dependent", "word_idx", "0L AS direct", "word AS implied"))
+        .groupBy("dependent", "word_idx")
+        .agg(F.expr("bit_or(direct) & ~bit_or(implied) AS word"))
+        .where("word != 0")
+        .selectExpr("dependent", f"explode(CAST({bits.positions('word', 'word_idx')} AS array<int>)) AS referenced")
+    )
 
 
 def partial_inclusions(sets: DataFrame, min_share: Fraction) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from setwright.literals import array_literal, local_table
 from setwright.operators.cells import qualified_names, unpivot_cells
-from setwright.skew import lookup
 from setwright.sources.text_tables import TextTables
 from setwright.storage.scratch import materialize, read_parquet, scratch_path
 
@@ -72,7 +71,7 @@ def check_keys(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
         .selectExpr(
             "dependent",
             "referenced",
-            "CASE WHEN key_id IS NULL THEN 'unknown_column' WHEN n_orphans > 0 THEN 'violated' ELSE 'holds' END AS status",
+            "IF(key_id IS NULL, 'unknown_column', IF(n_orphans > 0, 'violated', 'holds')) AS status",
             *(f"IF(key_id IS NULL, NULL, coalesce({count}, 0)) AS {count}" for count in counts),
             "first_orphan",
         )
@@ -123,9 +122,7 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
         step = doomed.selectExpr("line_id", "table_id", "offers", f"{round_no} AS round_no").distinct()
         step.write.mode("append").parquet(path)
         removed = read_parquet(spark, step.schema, path)
-        if removed.where(f"round_no = {round_no} AND size(offers) > 0").isEmpty():
-            return removed.drop("offers")
-        vanished = (
+        vanished = materialize(
             removed.selectExpr("inline(offers)", "round_no")
             .groupBy(*value_key)
             .agg(F.expr("count(*) AS n_removed"), F.expr("max(round_no) AS round_no"))
@@ -133,7 +130,9 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
             .join(unusual_holders, value_key, "left")
             .where("n_removed = coalesce(n_holders, 1)")
         )
-        doomed = lookup(references, vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
+        if vanished.isEmpty():
+            return removed.drop("offers")
+        doomed = references.join(vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
         round_no += 1
 
 

@@ -58,7 +58,9 @@ def describe_inclusions(tables: TextTables) -> DataFrame:
         [(column_id, name, *origins[name]) for column_id, name in enumerate(cells.names)],
         "column_id int, name string, table string, column string, place int",
     )
-    profiles = materialize(column_statistics(cells).join(columns, "column_id").selectExpr("name", "struct(*) AS profile"))
+    profiles = materialize(
+        column_statistics(cells).join(columns, "column_id").selectExpr("name", "struct(*) AS profile")
+    )
     return (
         discover_inclusions(cells.without_nulls())
         .join(profiles.toDF("dependent", "dep"), "dependent")
@@ -77,7 +79,9 @@ def label_inclusions(pairs: DataFrame, documented: Collection[str], keys: Collec
     spark = pairs.sparkSession
     dealt = [(table, place % FOLDS) for place, table in enumerate(sorted(documented))]
     folds = local_table(spark, dealt, "dependent_table string, fold int")
-    declared = local_table(spark, [(*key, True) for key in set(keys)], "dependent string, referenced string, listed boolean")
+    declared = local_table(
+        spark, [(*key, True) for key in set(keys)], "dependent string, referenced string, listed boolean"
+    )
     return (
         pairs.join(F.broadcast(folds), "dependent_table", "left")
         .join(F.broadcast(declared), ["dependent", "referenced"], "left")

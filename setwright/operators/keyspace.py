@@ -1,7 +1,7 @@
 """Generating keyspaces as rows, and searching them for digests.
 
-A keyspace is first cut into small units of a few thousand candidates. Only the units are shuffled; each task then
-generates, hashes and probes its candidates in one pipeline and never holds or moves them.
+A keyspace is first cut into units of some ten thousand candidates. Only the units are shuffled; each task then
+generates, hashes and sifts its candidates in one pass and never holds or moves them.
 """
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,14 @@ MAX_WORDS = 40_000_000
 
 TARGET_KEY = ["symbol_set", "word_length", "digest"]
 
-_INSERTIONS_PER_UNIT = 4
 _WORDS_PER_UNIT = 16_384
 _MOST_TAILS = 256
 
 
 def permutation_refusal(alphabet: str) -> str:
     """Why the orderings of an alphabet are not generated, or null if they are."""
-    return f"coalesce({symbols.alphabet_fault(alphabet)}, IF(length({alphabet}) > {MAX_PERMUTED_SYMBOLS}, 'too_large', NULL))"
+    too_large = f"IF(length({alphabet}) > {MAX_PERMUTED_SYMBOLS}, 'too_large', NULL)"
+    return f"coalesce({symbols.alphabet_fault(alphabet)}, {too_large})"
 
 
 def has_too_many_words(alphabet: str, word_length: str) -> str:
@@ -37,37 +37,51 @@ def word_refusal(alphabet: str, word_length: str) -> str:
     return f"coalesce({symbols.keyspace_fault(alphabet, word_length)}, {too_large})"
 
 
+def is_invalid_request(alphabet: str) -> str:
+    """Whether an alphabet, ``word_length`` and ``digest`` fail to describe a search."""
+    return f"({symbols.keyspace_fault(alphabet, 'word_length')} IS NOT NULL OR digest IS NULL)"
+
+
 def candidate_digest(text: str) -> str:
     """The digest of a candidate. Declared non-null, since a join would else hash it again to test it for null."""
     return f"coalesce({symbols.digest(text)}, '')"
 
 
+def _join_heads_to_tails(units: DataFrame, heads: str, tails: str) -> DataFrame:
+    """Add ``candidate``, each head of a unit followed by each of its tails, at the cost of one concatenation."""
+    # Neither list is ever empty. The outer generators spare a pushed-down check that would spell them all again.
+    return (
+        units.selectExpr("*", f"{heads} AS _heads", f"{tails} AS _tails")
+        .selectExpr("*", "posexplode_outer(_heads) AS (_head_no, _head)")
+        .selectExpr("*", "posexplode_outer(_tails) AS (_tail_no, _tail)")
+        .selectExpr("*", "concat(_head, _tail) AS candidate")
+    )
+
+
 def expand_permutations(rows: DataFrame, alphabet: str) -> DataFrame:
-    """Repeat each row for every ordering, ``candidate``, of the non-empty column ``alphabet``.
+    """Repeat each row for every ordering, ``candidate``, of the column ``alphabet``. No symbols give no rows.
 
-    An ordering grows by inserting one symbol after the other at every possible place. A unit's number fixes all but
-    the last few insertions; those are nested generators, so a candidate costs about one insertion.
+    A unit is one choice of the symbols for the first half. Its heads are the orderings of those, and its tails the
+    orderings of the others.
     """
-    n_fixed = f"greatest(length({alphabet}) - {_INSERTIONS_PER_UNIT}, 1)"
-    units = rows.selectExpr("*", f"explode(sequence(0, factorial({n_fixed}) - 1)) AS _unit")
-    insert = f"overlay(_text, substr({alphabet}, _i, 1), int(_unit div factorial(_i - 1) % _i) + 1, 0)"
-    grown = spread_by(units, alphabet, "_unit").selectExpr(
-        *rows.columns, f"aggregate(sequence(1, {n_fixed}), '', (_text, _i) -> {insert}) AS candidate"
+    units = (
+        rows.where(f"{alphabet} != ''")
+        .selectExpr("*", f"explode(sequence(0, shiftleft(1, length({alphabet})) - 1)) AS _chosen")
+        .where(f"bit_count(_chosen) = length({alphabet}) div 2")
     )
-    for _ in range(_INSERTIONS_PER_UNIT):
-        grown = (
-            grown.selectExpr("*", f"substr({alphabet}, length(candidate) + 1, 1) AS _next")
-            .selectExpr("*", "explode(sequence(1, IF(_next = '', 1, length(candidate) + 1))) AS _place")
-            .selectExpr(*rows.columns, "overlay(candidate, _next, _place, 0) AS candidate")
-        )
-    return grown
+    halves = spread_by(units, alphabet, "_chosen").selectExpr(
+        "*",
+        f"{symbols.pick_symbols(alphabet, '_chosen')} AS _first",
+        f"{symbols.pick_symbols(alphabet, '~_chosen')} AS _second",
+    )
+    joined = _join_heads_to_tails(halves, symbols.orderings("_first"), symbols.orderings("_second"))
+    return joined.select(*rows.columns, "candidate")
 
 
 def expand_words(rows: DataFrame, alphabet: str, word_length: str = "word_length") -> DataFrame:
     """Repeat each row for every word, ``candidate``, of a length over ``alphabet``, numbered by ``word_rank``.
 
-    The last position changes fastest. A unit spells a short list of tails once and appends each to a run of heads,
-    so a candidate costs one concatenation.
+    The last position changes fastest. A unit is a run of heads, and its tails are all endings of a short length.
     """
     base = f"length({alphabet})"
     tail_length = f"IF({base} < 2, 0, least({word_length} div 2, greatest(floor(log({base}, {_MOST_TAILS})), 1)))"
@@ -86,15 +100,8 @@ def expand_words(rows: DataFrame, alphabet: str, word_length: str = "word_length
     tails = f"transform(sequence(0L, _n_tails - 1), _rank -> {symbols.spell_word(alphabet, '_tail_length', '_rank')})"
     head_ranks = "sequence(_first, least(_first + _step, _n_heads) - 1)"
     heads = f"transform({head_ranks}, _rank -> {symbols.spell_word(alphabet, '_head_length', '_rank')})"
-    # Neither list is ever empty. The outer generators spare a pushed-down check that would spell them all again.
-    return (
-        spread_by(units, alphabet, word_length, "_first")
-        .selectExpr("*", f"{heads} AS _heads", f"{tails} AS _tails")
-        .selectExpr("*", "posexplode_outer(_heads) AS (_head_no, _head)")
-        .selectExpr("*", "posexplode_outer(_tails) AS (_tail_no, _tail)")
-        .selectExpr(
-            *rows.columns, "(_first + _head_no) * _n_tails + _tail_no AS word_rank", "concat(_head, _tail) AS candidate"
-        )
+    return _join_heads_to_tails(spread_by(units, alphabet, word_length, "_first"), heads, tails).selectExpr(
+        *rows.columns, "(_first + _head_no) * _n_tails + _tail_no AS word_rank", "candidate"
     )
 
 
@@ -141,6 +148,6 @@ def search(requests: DataFrame) -> DataFrame:
 
 def screen_tasks(tasks: DataFrame) -> DataFrame:
     """Add ``refusal`` to search tasks: ``invalid``, ``too_large``, or null for those that can be searched."""
-    refusal = f"""CASE WHEN {symbols.keyspace_fault("symbols", "word_length")} IS NOT NULL OR digest IS NULL THEN 'invalid'
+    refusal = f"""CASE WHEN {is_invalid_request("symbols")} THEN 'invalid'
                        WHEN {has_too_many_words("symbols", "word_length")} THEN 'too_large' END"""
     return tasks.withColumn("refusal", F.expr(refusal))

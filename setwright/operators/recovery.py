@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from setwright.errors import InputError
-from setwright.functions import symbols
 from setwright.operators import keyspace
 from setwright.operators.hints import HintMatcher, enumerate_hints, narrow_alphabets
 from setwright.skew import lookup
@@ -19,9 +18,11 @@ _TOO_MANY_WORDS = keyspace.has_too_many_words("symbols", "word_length")
 
 def _narrow_searchable(records: DataFrame, keys: Sequence[str], matcher: HintMatcher) -> DataFrame:
     """Set ``refusal`` where a record's own fields rule out a search, and narrow the others to ``symbols``."""
-    refusal = f"""CASE WHEN {symbols.keyspace_fault("alphabet", "word_length")} IS NOT NULL OR digest IS NULL THEN 'invalid'
+    refusal = f"""CASE WHEN {keyspace.is_invalid_request("alphabet")} THEN 'invalid'
                        WHEN length(alphabet) > {keyspace.MAX_PERMUTED_SYMBOLS} THEN 'too_large' END"""
-    screened = records.withColumn("refusal", F.expr(refusal)).withColumn("hints", F.expr("IF(refusal IS NULL, hints, NULL)"))
+    screened = records.withColumn("refusal", F.expr(refusal)).withColumn(
+        "hints", F.expr("IF(refusal IS NULL, hints, NULL)")
+    )
     return narrow_alphabets(screened, keys, matcher).drop("excluded").withColumnRenamed("residual", "symbols")
 
 

@@ -7,11 +7,11 @@ from setwright.concurrency import run_together
 from setwright.errors import VerificationError
 from setwright.functions import binary, symbols
 from setwright.operators import bitmap_changes, bitmap_packing, bitmap_pairs, bitmap_search, bitmaps
-from setwright.operators.bitmaps import WORD_COLUMNS, WORD_SCHEMA, Bitmaps
+from setwright.operators.bitmaps import WORD_COLUMNS, Bitmaps
 from setwright.sources.tables import read_table
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
+from setwright.stores.bitmaps import StoredWords
 
 SIMILAR_BITMAPS = 3
 
@@ -48,7 +48,9 @@ def bitmap_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def bitmap_build_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bitmaps that hold the ranges of the change log. Ranges that don't fit go to ``quarantine``."""
     catalog, ranges = _catalog(spark, data_dir), _ranges(spark, data_dir)
-    Workspace(spark, "bitmap_build_ranges", output_dir).write("quarantine", bitmap_changes.refused_changes(catalog, ranges))
+    Workspace(spark, "bitmap_build_ranges", output_dir).write(
+        "quarantine", bitmap_changes.refused_changes(catalog, ranges)
+    )
     return bitmaps.words_from_ranges(bitmap_changes.effective_changes(catalog, ranges))
 
 
@@ -84,7 +86,9 @@ def bitmap_overlap_join(spark: SparkSession, data_dir: str, output_dir: str | No
     marked = _marked(spark, data_dir)
     workspace = Workspace(spark, "bitmap_overlap_join", output_dir)
     mixed = bitmaps.families(marked.catalog).where("fewest_words != most_words")
-    pairs, _ = run_together(spark, lambda: bitmap_pairs.overlaps(marked), lambda: workspace.write("mixed_families", mixed))
+    pairs, _ = run_together(
+        spark, lambda: bitmap_pairs.overlaps(marked), lambda: workspace.write("mixed_families", mixed)
+    )
     return pairs
 
 
@@ -120,7 +124,9 @@ def bitmap_family_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
     marked = _marked(spark, data_dir)
     folded = Workspace(spark, "bitmap_family_rollup", output_dir).write("folded_words", bitmaps.fold_families(marked))
     counts = {"n_any": "or_word", "n_all": "and_word", "n_odd": "xor_word"}
-    totals = folded.groupBy("family_id").agg(*(F.expr(f"sum(bit_count({word})) AS {name}") for name, word in counts.items()))
+    totals = folded.groupBy("family_id").agg(
+        *(F.expr(f"sum(bit_count({word})) AS {name}") for name, word in counts.items())
+    )
     return (
         bitmaps.families(marked.catalog)
         .join(totals, "family_id", "left")
@@ -143,20 +149,20 @@ def bitmap_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def bitmap_apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the marked bitmaps in ``words`` and merge the change log into them. Refused changes go to ``quarantine``.
 
-    What is merged is the difference between the stored words and the stored start with the log applied, so a rerun
-    adds only the effect of changes that have come since.
+    The log is always applied to the stored start, and only the words that then differ are merged. A rerun therefore
+    applies no change twice, and adds just the effect of changes that have come since.
     """
     workspace = Workspace(spark, "bitmap_apply_changes", output_dir)
     marked, changes = _marked(spark, data_dir), read_table(spark, data_dir, "bit_changes")
-    words = IncrementalTable(workspace, "words", WORD_SCHEMA, bitmaps.cancel_words)
+    stored = StoredWords(workspace)
     start, _ = run_together(
         spark,
-        lambda: words.merge("start", marked.words),
+        lambda: stored.start_with(marked.words),
         lambda: workspace.write("quarantine", bitmap_changes.refused_changes(marked.catalog, changes)),
     )
     changed = bitmap_changes.apply_changes(start, bitmap_changes.effective_changes(marked.catalog, changes))
-    words.merge(f"changes-{len(words.labels)}", bitmaps.differing_bits(words.read(), changed))
-    return words.read()
+    stored.bring_to(f"changes-{len(stored.table.labels)}", changed)
+    return stored.read()
 
 
 def bitmap_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +179,13 @@ def bitmap_pack_unpack(spark: SparkSession, data_dir: str, output_dir: str | Non
     packed = Workspace(spark, "bitmap_pack_unpack", output_dir).write("packed", bitmap_packing.pack(source))
     imported = materialize(bitmap_packing.unpack(packed))
     if difference := bitmaps.differing_bits(source.words, imported).first():
-        raise VerificationError(f"bitmap {difference.bitmap_id} was imported with a different word {difference.word_idx}")
+        raise VerificationError(
+            f"bitmap {difference.bitmap_id} was imported with a different word {difference.word_idx}"
+        )
     sizes = imported.groupBy("bitmap_id").agg(F.expr("sum(bit_count(word)) AS n_set"))
-    described = packed.selectExpr("bitmap_id", "bigint(length(packed)) AS n_bytes", f"{symbols.digest('packed')} AS packed_digest")
+    described = packed.selectExpr(
+        "bitmap_id", "bigint(length(packed)) AS n_bytes", f"{symbols.digest('packed')} AS packed_digest"
+    )
     return described.join(sizes, "bitmap_id", "left").fillna(0, ["n_set"])
 
 
@@ -183,7 +193,9 @@ def bitmap_import_packed(spark: SparkSession, data_dir: str, output_dir: str | N
     """Import packed bit sets into ``words`` and ``catalog``, and set damaged values aside in ``quarantine``."""
     workspace = Workspace(spark, "bitmap_import_packed", output_dir)
     judged = read_table(spark, data_dir, "packed_sets").selectExpr("*", f"{binary.packed_fault('packed')} AS reason")
-    intact = judged.where("reason IS NULL").selectExpr("set_id", f"int({binary.declared_words('packed')}) AS n_words", "packed")
+    intact = judged.where("reason IS NULL").selectExpr(
+        "set_id", f"int({binary.declared_words('packed')}) AS n_words", "packed"
+    )
     words, *_ = run_together(
         spark,
         lambda: workspace.write("words", bitmap_packing.unpack(intact).select("set_id", "word_idx", "word", "n_words")),
@@ -195,10 +207,14 @@ def bitmap_import_packed(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def bitmap_index_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``audiences``, a bitmap of users per day and event type, and answer daily questions from it alone."""
-    events = read_table(spark, data_dir, "events").dropna(subset=["ts", "event_type"]).selectExpr("*", "date(ts) AS event_day")
+    events = read_table(spark, data_dir, "events").dropna(subset=["ts", "event_type"]).selectExpr(
+        "*", "date(ts) AS event_day"
+    )
     workspace = Workspace(spark, "bitmap_index_query", output_dir)
     audiences = workspace.write("audiences", bitmaps.gather_positions(events, ["event_day", "event_type"], "user_id"))
-    by_type = (f"bit_or(IF(event_type = '{name}', word, 0)) AS {name}" for name in ("view", "click", "purchase", "error"))
+    by_type = (
+        f"bit_or(IF(event_type = '{name}', word, 0)) AS {name}" for name in ("view", "click", "purchase", "error")
+    )
     return (
         audiences.groupBy("event_day", "word_idx")
         .agg(F.expr("bit_or(word) AS active"), *map(F.expr, by_type))

@@ -71,7 +71,8 @@ def _replayed_words(start: str) -> str:
     FROM steps UNION ALL SELECT bitmap_id, pos, 'set', NULL FROM ({start})
 ), final AS (
     SELECT bitmap_id, pos
-    FROM (FROM history UNION ALL BY NAME FROM (SELECT DISTINCT bitmap_id, pos FROM history) JOIN clearings USING (bitmap_id))
+    FROM (FROM history UNION ALL BY NAME
+          FROM (SELECT DISTINCT bitmap_id, pos FROM history) JOIN clearings USING (bitmap_id))
     GROUP BY bitmap_id, pos HAVING {_REPLAY}
 )
 SELECT bitmap_id, pos // 64 AS word_idx, {word_of()} AS word FROM final GROUP BY ALL"""
@@ -113,7 +114,8 @@ ASOF LEFT JOIN free behind ON behind.bitmap_id = p.bitmap_id AND behind.from_pos
 
 FREE_RANGES = f"{_MARKED} FROM free"
 
-OVERLAPS = f"{_MARKED} SELECT bitmap_id AS left_id, other_id AS right_id, n_shared FROM pairs WHERE bitmap_id < other_id"
+OVERLAPS = f"""{_MARKED}
+SELECT bitmap_id AS left_id, other_id AS right_id, n_shared FROM pairs WHERE bitmap_id < other_id"""
 
 CONTAINMENTS = f"""{_MARKED}
 SELECT bitmap_id AS inner_id, other_id AS outer_id, other_n_set - n_set AS n_extra FROM pairs WHERE n_shared = n_set"""
@@ -186,7 +188,8 @@ FROM probes LEFT JOIN answers USING (probe_id)"""
 
 PACKED_VALUES = f"""{_MARKED}, bodies AS (
     SELECT bitmap_id, string_agg(lpad(hex(coalesce(word, 0)), 16, '0'), '' ORDER BY word_idx) AS digits
-    FROM (SELECT bitmap_id, unnest(range(span // 64)) AS word_idx FROM spans) LEFT JOIN words USING (bitmap_id, word_idx)
+    FROM (SELECT bitmap_id, unnest(range(span // 64)) AS word_idx FROM spans)
+    LEFT JOIN words USING (bitmap_id, word_idx)
     GROUP BY bitmap_id
 )
 SELECT bitmap_id, 4 + span // 8 AS n_bytes,
@@ -196,7 +199,8 @@ FROM spans LEFT JOIN bodies USING (bitmap_id) LEFT JOIN sizes USING (bitmap_id)"
 
 IMPORTED_WORDS = f"""{PACKED_SETS}
 SELECT set_id, place - 1 AS word_idx, {signed("word")} AS word, n_words
-FROM (SELECT set_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words)::INT AS n_words FROM sets)
+FROM (SELECT set_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words)::INT AS n_words
+      FROM sets)
 WHERE word <> 0"""
 
 DAILY_AUDIENCES = """

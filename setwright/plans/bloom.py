@@ -34,7 +34,9 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def bloom_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``filters``, one per feed over its bit sets, and report how many damaged ones were skipped."""
     workspace = Workspace(spark, "bloom_build", output_dir)
-    built = bloom.build_filters(_elements(spark, data_dir).fillna({"feed": UNNAMED_FEED}), "packed", BIT_SET_FILTER, ["feed"])
+    built = bloom.build_filters(
+        _elements(spark, data_dir).fillna({"feed": UNNAMED_FEED}), "packed", BIT_SET_FILTER, ["feed"]
+    )
     damaged = read_table(spark, data_dir, "packed_sets").where(f"NOT ({WELL_FORMED})")
     filters, n_skipped = run_together(spark, lambda: workspace.write("filters", built), damaged.count)
     workspace.report("skipped", n_skipped=n_skipped)
@@ -45,7 +47,9 @@ def bloom_merge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write ``daily_filters`` per feed, and merge those alone into ``weekly_filters`` over all feeds."""
     workspace = Workspace(spark, "bloom_merge", output_dir)
     elements = _elements(spark, data_dir).selectExpr("*", "date(seen_at) AS seen_on")
-    daily = workspace.write("daily_filters", bloom.build_filters(elements, "packed", BIT_SET_FILTER, ["feed", "seen_on"]))
+    daily = workspace.write(
+        "daily_filters", bloom.build_filters(elements, "packed", BIT_SET_FILTER, ["feed", "seen_on"])
+    )
     weekly = bloom.merge_filters(daily.selectExpr("*", "trunc(seen_on, 'week') AS week_start"), ["week_start"])
     return workspace.write("weekly_filters", weekly).select("week_start", "word_idx", "word")
 
@@ -55,7 +59,9 @@ def bloom_semi_join(spark: SparkSession, data_dir: str, feed: str = MAIN_FEED) -
     elements = _elements(spark, data_dir)
     is_member = F.col("feed").eqNullSafe(feed)
     known = bloom.build_filters(elements.where(is_member), "packed", BIT_SET_FILTER)
-    return bloom.semi_join(elements.where(~is_member), "packed", known, BIT_SET_FILTER).select("set_id", "feed", "bucket")
+    return bloom.semi_join(elements.where(~is_member), "packed", known, BIT_SET_FILTER).select(
+        "set_id", "feed", "bucket"
+    )
 
 
 def bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +132,9 @@ def bloom_skip_index(spark: SparkSession, data_dir: str, output_dir: str | None
 def ship_bloom_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build one filter of all elements, write it packed as ``chunks``, and fail unless they restore it exactly."""
     built = materialize(bloom.build_filters(_elements(spark, data_dir), "packed", BIT_SET_FILTER))
-    catalog = bitmaps.with_word_count(local_table(spark, [(0, BIT_SET_FILTER.size_bits)], "bitmap_id bigint, capacity bigint"))
+    catalog = bitmaps.with_word_count(
+        local_table(spark, [(0, BIT_SET_FILTER.size_bits)], "bitmap_id bigint, capacity bigint")
+    )
     words = built.selectExpr("0L AS bitmap_id", f"{bits.word_count('size_bits')} AS n_words", "word_idx", "word")
     packed = bitmap_packing.pack_into_chunks(bitmaps.Bitmaps(catalog, words), CHUNK_BYTES)
     chunks = Workspace(spark, "ship_bloom_filter", output_dir).write("chunks", BIT_SET_FILTER.label(packed))

@@ -5,7 +5,8 @@ from setwright.plans.bitmaps_sql import PACKED_SETS, fingerprint_of, word_of
 _TERMS = f"list_aggregate(list_transform(words, lambda word, place: word::HUGEINT * place % {2**64}), 'bit_xor')"
 
 _ELEMENTS = f"""{PACKED_SETS}, elements AS MATERIALIZED (
-    SELECT *, abs({fingerprint_of("terms")}) AS code, code % 167772160 AS bucket FROM (SELECT *, {_TERMS} AS terms FROM sets)
+    SELECT *, abs({fingerprint_of("terms")}) AS code, code % 167772160 AS bucket
+    FROM (SELECT *, {_TERMS} AS terms FROM sets)
 )"""
 
 _WORDS = f"bucket // 64 AS word_idx, {word_of('bucket')} AS word"
@@ -30,8 +31,8 @@ SIZE_AUDIT = f"""{_ELEMENTS}, tested AS (
     SELECT size_bits, is_member, code % size_bits AS bit,
            bool_or(is_member) OVER (PARTITION BY size_bits, code % size_bits) AS passes
     FROM (SELECT unnest([1024, 16384, 262144, 4194304, 167772160])::BIGINT AS size_bits)
-    LEFT JOIN (SELECT code, bool_or(feed IS NOT DISTINCT FROM 'feed_00') AS is_member FROM elements GROUP BY words, code)
-    ON true
+    LEFT JOIN (SELECT code, bool_or(feed IS NOT DISTINCT FROM 'feed_00') AS is_member
+               FROM elements GROUP BY words, code) ON true
 )
 SELECT size_bits, count(*) FILTER (is_member) AS n_members, count(DISTINCT bit) FILTER (is_member) AS n_buckets,
        count(*) FILTER (NOT is_member) AS n_outsiders, count(*) FILTER (passes AND NOT is_member) AS n_false,

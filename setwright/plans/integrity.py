@@ -91,7 +91,9 @@ def learn_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str | Non
     catalog = read_catalog(spark, data_dir)
     documented = [table.name for table in catalog if table.declared_keys is not None]
     pairs = key_model.describe_inclusions(read_exports(spark, data_dir, catalog))
-    scored, model = key_model.cross_fit(materialize(key_model.label_inclusions(pairs, documented, declared_keys(catalog))))
+    scored, model = key_model.cross_fit(
+        materialize(key_model.label_inclusions(pairs, documented, declared_keys(catalog)))
+    )
     scores = workspace.write("scores", scored.select("dependent", "referenced", "is_declared", "score"))
     workspace.report("held_out_quality", **key_model.held_out_quality(scores))
     if model is not None:

@@ -25,7 +25,8 @@ SELECT dependent, referenced,
        n_checked, n_orphans, n_orphan_values, first_orphan
 FROM declared LEFT JOIN measured USING (dependent, referenced)"""
 
-ORPHAN_CELLS = f"{_REFERENCES} SELECT line_id, dependent, referenced, value AS cell_value FROM referring WHERE is_orphan"
+ORPHAN_CELLS = f"""{_REFERENCES}
+SELECT line_id, dependent, referenced, value AS cell_value FROM referring WHERE is_orphan"""
 
 DANGLING_LINES = f"""{_REFERENCES}, holders AS MATERIALIZED (
     SELECT line_id, qualified AS referenced, value FROM cells WHERE qualified IN (SELECT referenced FROM known)

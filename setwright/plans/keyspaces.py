@@ -60,7 +60,9 @@ def match_keyspace(
     workspace.report("work", n_words=int(n_words), n_waves=n_waves)
     for wave in range(n_waves):
         sought = unfinished.where(f"pmod(xxhash64(symbol_set, word_length), {n_waves}) = {wave}")
-        finished.merge(f"wave-{len(finished.labels)}", sought.join(keyspace.find_words(sought), keyspace.TARGET_KEY, "left"))
+        finished.merge(
+            f"wave-{len(finished.labels)}", sought.join(keyspace.find_words(sought), keyspace.TARGET_KEY, "left")
+        )
 
     results = keyspace.with_outcome(tasks, finished.read()).selectExpr(
         "task_id", "status", "plaintext", f"{symbols.word_rank('symbols', 'plaintext')} AS word_rank"

@@ -5,13 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setwright.errors import InputError
 from setwright.literals import array_literal
 from setwright.operators import bloom, column_sketches, inclusions
 from setwright.operators.cells import (
     Cells,
     bare_names,
     column_statistics,
-    merge_value_indexes,
     qualified_names,
     shortest_names,
     table_value_index,
@@ -21,8 +21,8 @@ from setwright.operators.graphs import shortest_hops
 from setwright.sources.exports import parse_lines, read_catalog, read_exports, read_exports_as_files
 from setwright.sources.increments import rows_after, time_increments
 from setwright.sources.tables import read_table
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
+from setwright.stores.attribute_sets import value_index
 
 MIN_CONTAINMENT = Fraction(9, 10)
 MIN_SIMILARITY = Fraction(1, 2)
@@ -31,15 +31,15 @@ MIN_SIMILARITY = Fraction(1, 2)
 FILTER_BITS_PER_VALUE = 64
 SMALLEST_FILTER_BITS = 1 << 20
 
-VALUE_INDEX_SCHEMA = (
-    "table_name string, cell_value string, columns array<string>, n_cells bigint, first_landed timestamp_ntz"
-)
-
 
 def write_inclusion_report(cells: Cells, workspace: Workspace) -> DataFrame:
     """Write all inclusions between some columns to ``inclusions`` and, as sorted lines of text, to ``report``."""
+    if not cells.names:
+        raise InputError("the folder holds no table: no *.csv file with a header lies directly in it")
     report = workspace.write("inclusions", inclusions.inclusion_report(cells))
-    workspace.save("report", report.coalesce(1).sortWithinPartitions("line_no").select("report_line").write.format("text"))
+    workspace.save(
+        "report", report.coalesce(1).sortWithinPartitions("line_no").select("report_line").write.format("text")
+    )
     return report
 
 
@@ -116,7 +116,9 @@ def equivalent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = (
         inclusions.equivalence_groups(inclusions.including_columns(cells))
         .where("size(columns) > 1")
-        .selectExpr("explode(columns) AS column_name", "columns[0] AS group_name", "size(columns) AS group_size", "n_values")
+        .selectExpr(
+            "explode(columns) AS column_name", "columns[0] AS group_name", "size(columns) AS group_size", "n_values"
+        )
     )
     return cells.named(grouped, "column_name", "group_name")
 
@@ -147,8 +149,7 @@ def ind_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_table_attribute_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``value_index``, each table's values with their columns, current. Only newly landed lines are read."""
-    workspace = Workspace(spark, "upsert_table_attribute_sets", output_dir)
-    index = IncrementalTable(workspace, "value_index", VALUE_INDEX_SCHEMA, merge_value_indexes)
+    index = value_index(Workspace(spark, "upsert_table_attribute_sets", output_dir))
     catalog = read_catalog(spark, data_dir)
     new_lines = rows_after(read_table(spark, data_dir, "export_lines"), "landed_at", index.labels)
     for increment in time_increments(new_lines, "landed_at"):
@@ -165,10 +166,14 @@ def approx_discover_inds(spark: SparkSession, data_dir: str, output_dir: str | N
     of values. The filters are sized for the longest table.
     """
     cells = unpivot_cells(read_exports(spark, data_dir)).nulls_as_text()
-    most_rows = read_table(spark, data_dir, "export_lines").groupBy("file_id").count().selectExpr("max(count)").first()[0]
+    most_rows = read_table(
+        spark, data_dir, "export_lines"
+    ).groupBy("file_id").count().selectExpr("max(count)").first()[0]
     spec = bloom.FilterSpec.sized_for(most_rows or 0, FILTER_BITS_PER_VALUE, SMALLEST_FILTER_BITS)
     workspace = Workspace(spark, "approx_discover_inds", output_dir)
-    filters = _write_per_column(workspace, "column_filters", cells, bloom.build_filters(cells.rows, "value", spec, ["column_id"]))
+    filters = _write_per_column(
+        workspace, "column_filters", cells, bloom.build_filters(cells.rows, "value", spec, ["column_id"])
+    )
     buckets = bloom.set_buckets(filters, ["column_id"]).withColumnRenamed("bucket", "value")
     return inclusions.discover_inclusions(Cells(cells.names, buckets)).select("dependent", "referenced")
 

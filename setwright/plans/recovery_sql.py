@@ -39,7 +39,8 @@ def _searched(condition: str) -> str:
     return f"""{_HINTS}, {words(f"SELECT residual AS symbols, word_length FROM narrowed WHERE {searchable}")},
 searched AS (
     SELECT n.*, CASE WHEN {searchable} THEN candidate END AS plaintext
-    FROM narrowed n LEFT JOIN words w ON symbols = residual AND w.word_length = n.word_length AND sha256(candidate) = digest
+    FROM narrowed n
+    LEFT JOIN words w ON symbols = residual AND w.word_length = n.word_length AND sha256(candidate) = digest
 )"""
 
 
@@ -56,10 +57,12 @@ OUTCOMES = f"{_RESULTS} SELECT record_id, issued_at, status, plaintext FROM resu
 
 LATEST_OUTCOMES = f"{OUTCOMES} QUALIFY issued_at = max(issued_at) OVER (PARTITION BY record_id)"
 
-SOLVED_RECORDS = f"{_RESULTS} SELECT record_id, issued_at, holder, digest, plaintext FROM results WHERE status = 'solved'"
+SOLVED_RECORDS = f"""{_RESULTS}
+SELECT record_id, issued_at, holder, digest, plaintext FROM results WHERE status = 'solved'"""
 
 PENDING_RECORDS = f"""{_RESULTS}
-SELECT record_id, issued_at, digest, status FROM results ANTI JOIN (FROM results WHERE status = 'solved') USING (digest)"""
+SELECT record_id, issued_at, digest, status
+FROM results ANTI JOIN (FROM results WHERE status = 'solved') USING (digest)"""
 
 SUMMARY = f"""{_RESULTS}
 SELECT coalesce(alphabet, '') AS alphabet, status, count(*) AS n_records, count(DISTINCT digest) AS n_digests,
@@ -68,7 +71,8 @@ FROM results GROUP BY 1, 2"""
 
 SECOND_SEARCH = f"""{_searched("n_unresolved > 0")}
 SELECT record_id, issued_at, n_unresolved, residual,
-       CASE WHEN n_words > 40000000 THEN 'too_large' WHEN plaintext IS NULL THEN 'not_found' ELSE 'solved' END AS status,
+       CASE WHEN n_words > 40000000 THEN 'too_large'
+            WHEN plaintext IS NULL THEN 'not_found' ELSE 'solved' END AS status,
        plaintext
 FROM searched WHERE is_valid AND is_usable AND n_unresolved > 0"""
 
@@ -88,11 +92,13 @@ FLAT_HINTS = f"{_HINTS} FROM flat"
 
 LEAVE_ONE_OUT = f"{_HINTS} FROM subsets"
 
-MATCHED_HINTS = f"{_HINTS} SELECT DISTINCT alphabet, hint_digest, hint_text, omitted FROM attached WHERE omitted IS NOT NULL"
+MATCHED_HINTS = f"""{_HINTS}
+SELECT DISTINCT alphabet, hint_digest, hint_text, omitted FROM attached WHERE omitted IS NOT NULL"""
 
 ATTACHED_HINTS = f"{_HINTS} SELECT record_id, issued_at, hint_no, hint_digest, hint_text, omitted FROM attached"
 
-EXCLUDED_SYMBOLS = f"{_HINTS} SELECT record_id, issued_at, n_hints, n_unresolved, excluded FROM narrowed WHERE is_usable"
+EXCLUDED_SYMBOLS = f"""{_HINTS}
+SELECT record_id, issued_at, n_hints, n_unresolved, excluded FROM narrowed WHERE is_usable"""
 
 RESOLVED_RECORDS = f"""{_HINTS}
 SELECT record_id, issued_at, holder, alphabet, word_length, digest FROM narrowed WHERE is_usable AND n_unresolved = 0"""

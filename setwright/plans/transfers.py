@@ -70,7 +70,9 @@ def reassemble_payloads(
     chunks = read_table(spark, data_dir, "payload_chunks")
     if carried_over:
         chunks = chunks.union(materialize(read_parquet(spark, SCHEMAS["payload_chunks"], carried_over)))
-    incomplete = materialize(chunking.transfer_progress(chunks).where("NOT is_complete").select(*TRANSFER_KEY, "n_received", "n_bytes"))
+    incomplete = materialize(
+        chunking.transfer_progress(chunks).where("NOT is_complete").select(*TRANSFER_KEY, "n_received", "n_bytes")
+    )
     pending = chunking.counted_chunks(chunking.chunks_of(chunks, incomplete))
     payloads, *_ = run_together(
         spark,
@@ -90,7 +92,7 @@ def missing_chunk_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per receiver and day of start: transfers, complete ones, their bytes, repeated chunks and the longest duration."""
+    """Per receiver and day of start: transfers, complete ones, their bytes, repeats and the longest duration."""
     micros = "(last_counted_at - started_at) div INTERVAL 1 MICROSECOND"
     return (
         chunking.transfer_progress(read_table(spark, data_dir, "payload_chunks"))

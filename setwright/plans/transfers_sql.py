@@ -39,7 +39,8 @@ SELECT transfer_id, n_chunks, CASE WHEN is_complete THEN 'complete' ELSE 'incomp
        n_bytes, payload_digest
 FROM transfers"""
 
-COMPLETE_TRANSFERS = f"{_TRANSFERS} SELECT transfer_id, n_chunks, n_bytes, payload_digest FROM transfers WHERE is_complete"
+COMPLETE_TRANSFERS = f"""{_TRANSFERS}
+SELECT transfer_id, n_chunks, n_bytes, payload_digest FROM transfers WHERE is_complete"""
 
 TIMEOUTS = f"{_TRANSFERS} SELECT transfer_id, n_chunks, started_at, n_in_time FROM transfers WHERE n_in_time < n_chunks"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from setwright.concurrency import run_together
 from setwright.literals import array_literal
 from setwright.operators import inclusions
-from setwright.operators.cells import Cells, bare_names, unpivot_columnar
+from setwright.operators.cells import Cells, bare_names, unpivot_frames
 from setwright.plans.profiling import write_inclusion_report
 from setwright.sources.tables import read_table
 from setwright.storage.workspace import Workspace
@@ -26,7 +26,7 @@ def _read(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str,
 
 
 def _cells(tables: Mapping[str, DataFrame]) -> Cells:
-    return unpivot_columnar(tables, bare_names).nulls_as_text()
+    return unpivot_frames(tables, bare_names).nulls_as_text()
 
 
 def _read_cells(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Cells:
@@ -77,7 +77,9 @@ def inclusion_lists(spark: SparkSession, data_dir: str, tables: Sequence[str] =
     return _with_referenced_list(cells, lists.selectExpr("*", others))
 
 
-def intersect_inclusion_lists(spark: SparkSession, data_dir: str, tables: Sequence[str] = WAREHOUSE_TABLES) -> DataFrame:
+def intersect_inclusion_lists(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = WAREHOUSE_TABLES
+) -> DataFrame:
     """Every column that has values with the list, possibly empty, of the columns that include it."""
     cells = _read_cells(spark, data_dir, tables)
     return _with_referenced_list(cells, inclusions.including_columns(cells))
@@ -98,4 +100,6 @@ def write_ind_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = WAREHOUSE_TABLES
 ) -> DataFrame:
     """Write ``report``, one line of text such as ``A < B, C`` per included column, and return its lines."""
-    return write_inclusion_report(_read_cells(spark, data_dir, tables), Workspace(spark, "write_ind_report", output_dir))
+    return write_inclusion_report(
+        _read_cells(spark, data_dir, tables), Workspace(spark, "write_ind_report", output_dir)
+    )

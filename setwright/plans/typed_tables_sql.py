@@ -24,7 +24,8 @@ ATTRIBUTE_SETS_BY_TABLE = f"""{_CELLS}
 SELECT table_name, value AS cell_value, string_agg(DISTINCT bare, ', ' ORDER BY bare) AS column_list
 FROM cells GROUP BY ALL"""
 
-LINEITEM_ATTRIBUTE_SETS = f"SELECT cell_value, column_list FROM ({ATTRIBUTE_SETS_BY_TABLE}) WHERE table_name = 'lineitem'"
+LINEITEM_ATTRIBUTE_SETS = f"""
+SELECT cell_value, column_list FROM ({ATTRIBUTE_SETS_BY_TABLE}) WHERE table_name = 'lineitem'"""
 
 INCLUSION_LISTS = f"""{_OVERLAPS}
 SELECT dependent, coalesce(array_to_string(list_filter(names, lambda n: n <> dependent), ', '), '') AS referenced_list,

@@ -30,7 +30,9 @@ def recover_uploads(uploads: DataFrame, workspace: Workspace) -> DataFrame:
 
 def recover_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every uploaded file in its own dialect, solve its records, and write the results as delimited text."""
-    return recover_uploads(read_table(spark, data_dir, "hint_files"), Workspace(spark, "recover_from_files", output_dir))
+    return recover_uploads(
+        read_table(spark, data_dir, "hint_files"), Workspace(spark, "recover_from_files", output_dir)
+    )
 
 
 def scan_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:

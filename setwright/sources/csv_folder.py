@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,17 @@ def read_csv_folder(spark: SparkSession, folder: str, table_name: Callable[[str]
     shards = _table_files(files.entries(folder))
     header_lines = {stem: line for stem in shards if (line := files.first_line(shards[stem][0].path))}
     if not header_lines:
-        raise InputError(f"{folder} holds no table: there is no *.csv file with a header directly in it")
+        return TextTables({}, local_table(spark, [], "table_id int, cells array<string>"))
 
     listing = local_table(spark, header_lines.items(), "stem string, line string")
     headers = dict(collect_listing(listing.selectExpr("stem", export_cells("line"))))
-    members = [(table_id, entry) for table_id, stem in enumerate(headers) for entry in shards[stem]]
-    table_ids = local_table(spark, [(i, entry.name) for i, entry in members], "table_id int, file_name string")
-    rows = (
-        _lines_after_header(spark, [entry.path for _, entry in members])
-        .join(F.broadcast(table_ids), "file_name")
-        .selectExpr("table_id", f"{export_cells('line')} AS cells")
+    table_ids = {entry.name: table_id for table_id, stem in enumerate(headers) for entry in shards[stem]}
+    lines = _lines_after_header(spark, [entry.path for stem in headers for entry in shards[stem]])
+    encoded_names = [uri.rsplit("/", 1)[1] for uri in lines.inputFiles()]
+    owners = local_table(
+        spark, [(name, table_ids[unquote(name)]) for name in encoded_names], "file_name string, table_id int"
     )
+    rows = lines.join(F.broadcast(owners), "file_name").selectExpr("table_id", f"{export_cells('line')} AS cells")
     return TextTables({table_name(stem): _column_names(header) for stem, header in headers.items()}, rows)
 
 
@@ -62,6 +63,4 @@ def _column_names(header: list[str | None]) -> tuple[str, ...]:
 def _lines_after_header(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Whole lines with their file's name. Unlike the text reader, the CSV reader can skip each file's first line."""
     reader = spark.read.schema("line string").options(header=True, sep="\r", quote="", escape="")
-    return reader.csv([literal_path(path) for path in paths]).selectExpr(
-        "line", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    )
+    return reader.csv([literal_path(path) for path in paths]).select("line", "_metadata.file_name")

@@ -16,7 +16,7 @@ from setwright.sources.text_tables import TextTables
 from setwright.storage.files import FileSystem
 from setwright.storage.scratch import scratch_path
 
-SHARD_BYTES = 512 << 20
+SMALLEST_SHARD_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -70,20 +70,22 @@ def read_exports_as_files(spark: SparkSession, data_dir: str) -> TextTables:
     return read_csv_folder(spark, folder, table_name=unquote)
 
 
-def lay_out_folder(listing: DataFrame, lines: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> None:
+def lay_out_folder(listing: DataFrame, lines: DataFrame, folder: str, shard_bytes: int | None = None) -> None:
     """Write every listed file below ``folder``, header first.
 
-    A file of more than ``shard_bytes`` is written as several shards by as many tasks, so a table that holds most of
-    the database does not hold up the job.
+    A file of more than ``shard_bytes``, by default one core's share of all bytes, is written as several shards by as
+    many tasks. A table that holds most of the database thus does not hold up the job.
     """
     spark = lines.sparkSession
     sizes = lines.groupBy("file_id").agg(F.expr("sum(octet_length(line_text) + 1) AS n_bytes"))
-    planned = collect_listing(
-        listing.join(sizes, "file_id", "left").selectExpr(
-            "file_id", "file_path", "header_line", f"coalesce(n_bytes div {shard_bytes}, 0) + 1 AS n_shards"
-        )
+    planned = collect_listing(listing.drop("declared_keys").join(sizes, "file_id", "left").fillna(0, ["n_bytes"]))
+    share = sum(file.n_bytes for file in planned) // spark.sparkContext.defaultParallelism
+    shard_bytes = shard_bytes or max(share, SMALLEST_SHARD_BYTES)
+    plan = local_table(
+        spark,
+        [(file.file_id, file.header_line, file.n_bytes // shard_bytes + 1) for file in planned],
+        "file_id bigint, header_line string, n_shards bigint",
     )
-    plan = local_table(spark, planned, "file_id bigint, file_path string, header_line string, n_shards bigint")
     headers = plan.selectExpr(
         "file_id", "explode(sequence(0, n_shards - 1)) AS shard", "bigint(NULL) AS line_id", "header_line AS line_text"
     )

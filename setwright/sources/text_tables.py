@@ -2,20 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setwright.errors import InputError
 from setwright.literals import array_literal
 
 
-def as_text(column: str) -> str:
-    """A typed column as text, the way Spark casts it: the integer 1 differs from the double 1.0."""
-    return "string(`{}`)".format(column.replace("`", "``"))
-
-
 @dataclass(frozen=True)
 class TextTables:
     """Named tables whose cells are all text.
@@ -28,17 +21,6 @@ class TextTables:
     headers: Mapping[str, tuple[str, ...]]
     rows: DataFrame
 
-    @classmethod
-    def from_frames(cls, tables: Mapping[str, DataFrame]) -> "TextTables":
-        """Render typed tables as text, reading each of them once."""
-        if not tables:
-            raise InputError("no table was given")
-        rendered = []
-        for table_id, table in enumerate(tables.values()):
-            cells = ", ".join(map(as_text, table.columns))
-            rendered.append(table.selectExpr(f"{table_id} AS table_id", f"array({cells}) AS cells"))
-        return cls({name: tuple(table.columns) for name, table in tables.items()}, reduce(DataFrame.union, rendered))
-
     def table_name(self) -> Column:
         """The name of the table that ``table_id`` stands for."""
         return array_literal(list(self.headers), "string")[F.col("table_id")].alias("table_name")

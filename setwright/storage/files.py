@@ -42,7 +42,9 @@ class FileSystem:
         """What lies directly inside a folder, by name. A missing folder has no entries."""
         if not self.exists(folder):
             return []
-        found = [Entry(item.getPath().toString(), item.isFile()) for item in self._hadoop.listStatus(self._path(folder))]
+        found = [
+            Entry(item.getPath().toString(), item.isFile()) for item in self._hadoop.listStatus(self._path(folder))
+        ]
         return sorted(found, key=lambda entry: entry.name)
 
     def matching(self, folder: str, pattern: str) -> list[str]:

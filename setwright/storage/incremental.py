@@ -12,7 +12,7 @@ from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace, parquet_writer
 
 _SNAPSHOT = "snapshot"
-_FEWEST_TO_COMPACT = 3
+FEWEST_TO_COMPACT = 4
 _MOST_UNCOMPACTED = 200
 
 
@@ -94,7 +94,7 @@ class IncrementalTable:
     def _compaction_is_due(self) -> bool:
         live = self._live()
         increments = [commit for commit in live if commit.label != _SNAPSHOT]
-        if self._fold is None or len(increments) < _FEWEST_TO_COMPACT:
+        if self._fold is None or len(increments) < FEWEST_TO_COMPACT:
             return False
         added_bytes = sum(self._files.size(commit.path) for commit in increments)
         return len(increments) >= _MOST_UNCOMPACTED or added_bytes >= self._files.size(live[0].path)

@@ -17,6 +17,9 @@ logger = logging.getLogger("setwright")
 
 _FOLDER_LABEL_LENGTH = 60
 
+# By default Parquet buffers at least 100 rows before it looks at their size, which is too many of 100 MB each.
+_FREQUENT_SIZE_CHECKS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
+
 
 class Writer(Protocol):
     """Anything that can write itself to a new folder, such as a DataFrame's or a model's writer."""
@@ -59,7 +62,9 @@ class Workspace:
     def read(self, name: str, schema: str) -> DataFrame:
         """A Parquet output of this or an earlier run; empty if it has not been written yet."""
         path = self.path(name)
-        return read_parquet(self.spark, schema, path) if self.files.exists(path) else local_table(self.spark, [], schema)
+        return read_parquet(
+            self.spark, schema, path
+        ) if self.files.exists(path) else local_table(self.spark, [], schema)
 
     def report(self, name: str, **figures: object) -> None:
         """Log some figures and keep them as ``<name>.json``."""
@@ -79,9 +84,11 @@ class Workspace:
 
 def parquet_writer(rows: DataFrame, folder_by: str | None = None) -> DataFrameWriter:
     """A Parquet writer. Subfolders are named after a copy of ``folder_by``, so the column itself stays exact."""
-    if folder_by is None:
-        return rows.write.format("parquet")
-    return rows.withColumn("folder", _folder_label(folder_by)).write.format("parquet").partitionBy("folder")
+    writer = rows.withColumn(
+        "folder", _folder_label(folder_by)
+    ).write.partitionBy("folder") if folder_by else rows.write
+    has_bytes = any(kind == "binary" for _, kind in rows.dtypes)
+    return writer.format("parquet").options(**(_FREQUENT_SIZE_CHECKS if has_bytes else {}))
 
 
 def _folder_label(column: str) -> Column:

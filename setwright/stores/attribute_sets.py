@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.operators import inclusions
-from setwright.operators.cells import Cells
+from setwright.operators.cells import Cells, merge_value_indexes
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 
 _COLUMN_SET = "array<struct<word_idx: int, word: bigint>>"
+_MOVE_SCHEMA = f"value string, old {_COLUMN_SET}, new {_COLUMN_SET}"
+_COUNT_SCHEMA = f"column_set {_COLUMN_SET}, n_values bigint"
+
+
+def value_index(workspace: Workspace) -> IncrementalTable:
+    """The table ``value_index``: per table and value, the columns that hold it, how often, and since when."""
+    schema = "table_name string, cell_value string, columns array<string>, n_cells bigint, first_landed timestamp_ntz"
+    return IncrementalTable(workspace, "value_index", schema, merge_value_indexes)
+
+
+def _latest_moves(moves: DataFrame) -> DataFrame:
+    n_columns = "aggregate(new, 0, (_sum, _entry) -> _sum + bit_count(_entry.word))"
+    return moves.groupBy("value").agg(F.expr(f"max_by(struct(*), {n_columns}) AS latest")).select("latest.*")
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
@@ -24,19 +37,23 @@ class AttributeSetStore:
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
-        self._moves = IncrementalTable(workspace, "value_moves", f"value string, old {_COLUMN_SET}, new {_COLUMN_SET}")
-        self._counts = IncrementalTable(workspace, "set_counts", f"column_set {_COLUMN_SET}, n_values bigint", _add_counts)
+        self._moves = IncrementalTable(workspace, "value_moves", _MOVE_SCHEMA, _latest_moves)
+        self._counts = IncrementalTable(workspace, "set_counts", _COUNT_SCHEMA, _add_counts)
 
     def add(self, label: str, cells: Cells) -> DataFrame:
         """Add an increment of cells, always of the same columns, and return all inclusions that hold now."""
         self._workspace.pin("columns", cells.names)
         arriving = inclusions.cell_words(cells).selectExpr("value", "word_idx", "word", "false AS is_known")
-        known = self._moves.read(arriving.select("value").distinct()).selectExpr("value", "inline(new)", "true AS is_known")
+        known = self._moves.unfolded(arriving.select("value").distinct()).selectExpr(
+            "value", "inline(new)", "true AS is_known"
+        )
         sets = inclusions.unite_words(
             arriving.union(known), ["value"], len(cells.names), old="IF(is_known, word, 0L)", new="word"
         )
         moves = self._moves.merge(label, sets.where("old != new"))
-        changes = moves.selectExpr("stack(2, old, -1L, new, 1L) AS (column_set, n_values)").where("size(column_set) > 0")
+        changes = moves.selectExpr(
+            "stack(2, old, -1L, new, 1L) AS (column_set, n_values)"
+        ).where("size(column_set) > 0")
         self._counts.merge(label, _add_counts(changes))
         included = inclusions.intersect_inclusion_lists(inclusions.inclusion_lists(self._counts.read()))
         return cells.named(inclusions.inclusion_pairs(included), "dependent", "referenced")

@@ -17,7 +17,9 @@ class ChunkStore:
 
     def __init__(self, workspace: Workspace):
         self.chunks = IncrementalTable(workspace, "chunks", "chunk_digest string, n_bytes int, chunk binary")
-        self.manifests = IncrementalTable(workspace, "manifests", "payload_id bigint, seq int, n_chunks int, chunk_digest string")
+        self.manifests = IncrementalTable(
+            workspace, "manifests", "payload_id bigint, seq int, n_chunks int, chunk_digest string"
+        )
 
     def load(self, label: str, payloads: DataFrame) -> None:
         """Add the payloads that have no manifest yet. Chunks go in first, so no manifest ever names a missing one."""
@@ -29,7 +31,9 @@ class ChunkStore:
 
     def restore_chunks(self) -> DataFrame:
         """The chunks of all stored payloads: ``payload_id``, ``seq``, ``n_chunks`` and ``chunk``."""
-        return self.manifests.read().join(self.chunks.read(), "chunk_digest").select("payload_id", "seq", "n_chunks", "chunk")
+        return self.manifests.read().join(self.chunks.read(), "chunk_digest").select(
+            "payload_id", "seq", "n_chunks", "chunk"
+        )
 
     def verify(self, payloads: DataFrame) -> None:
         """Fail unless the manifests and the stored bytes give back every one of the payloads.
@@ -39,7 +43,9 @@ class ChunkStore:
         place = ["payload_id", "seq", "n_chunks"]
         stored = self.chunks.read().selectExpr("chunk_digest", f"{_DIGEST} AS content")
         restored = self.manifests.read().join(stored, "chunk_digest")
-        expected = split_payloads(payloads).selectExpr(*place, f"{_DIGEST} AS content", "1 AS n_expected", "0 AS n_restored")
+        expected = split_payloads(payloads).selectExpr(
+            *place, f"{_DIGEST} AS content", "1 AS n_expected", "0 AS n_restored"
+        )
         faults = (
             expected.union(restored.selectExpr(*place, "content", "0", "1"))
             .groupBy(*place, "content")

@@ -41,13 +41,21 @@ class HintDigestStore:
         return materialize(alphabets.groupBy("symbol_set").agg(F.expr("min(alphabet) AS alphabet")))
 
     def summary(self) -> DataFrame:
-        """Per alphabet and omitted symbol: the number of stored digests, and the smallest and largest in hex."""
+        """Per alphabet and omitted symbol: the number of stored digests, and the smallest and largest in hex.
+
+        Spark sorts all rows to find the minimum of a binary column. A hash aggregation therefore finds the extreme
+        leading bytes first, and only the few digests that have them are compared whole.
+        """
+        group = ["alphabet", "omitted"]
+        digests = self.table.read().selectExpr("*", "ascii(decode(substr(hint_digest, 1, 1), 'ISO-8859-1')) AS lead")
+        bounds = digests.groupBy(*group).agg(
+            F.expr("count(*) AS n_digests"), F.expr("min(lead) AS lowest"), F.expr("max(lead) AS highest")
+        )
         return (
-            self.table.read()
-            .groupBy("alphabet", "omitted")
+            digests.join(materialize(bounds), group)
+            .where("lead IN (lowest, highest)")
+            .groupBy(*group, F.expr("replace(alphabet, omitted, '') AS kept_symbols"), "n_digests")
             .agg(
-                F.expr("replace(alphabet, omitted, '') AS kept_symbols"),
-                F.expr("count(*) AS n_digests"),
                 F.expr("lower(hex(min(hint_digest))) AS min_digest"),
                 F.expr("lower(hex(max(hint_digest))) AS max_digest"),
             )

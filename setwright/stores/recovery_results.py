@@ -1,13 +1,15 @@
-"""The current result of every puzzle record."""
+"""What digest searches have found so far."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from setwright.operators import recovery
+from setwright.operators import keyspace, recovery
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
 
 RESULT_SCHEMA = "record_id bigint, issued_at timestamp_ntz, status string, plaintext string"
+_LEDGER_SCHEMA = "digest string, n_tasks bigint, plaintext string, solved_at timestamp_ntz"
 
 
 class CurrentResults:
@@ -28,3 +30,31 @@ class CurrentResults:
             .drop("stored_at")
         )
         self.table.merge(label, recovery.solve(materialize(newer)))
+
+
+def _merge_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("digest").agg(
+        F.expr("sum(n_tasks) AS n_tasks"), F.expr("min(plaintext) AS plaintext"), F.expr("min(solved_at) AS solved_at")
+    )
+
+
+class DigestLedger:
+    """The table ``ledger``: every digest that a search task has asked for, and its plaintext once that is found."""
+
+    def __init__(self, workspace: Workspace):
+        self.table = IncrementalTable(workspace, "ledger", _LEDGER_SCHEMA, _merge_entries)
+
+    def load(self, label: str, tasks: DataFrame) -> None:
+        """Search the tasks' keyspaces, and merge the outcome in by digest."""
+        if label in self.table.labels:
+            return
+        entries = keyspace.search(keyspace.screen_tasks(tasks.where("digest IS NOT NULL"))).selectExpr(
+            "digest", "1L AS n_tasks", "plaintext", "IF(status = 'solved', queued_at, NULL) AS solved_at"
+        )
+        self.table.merge(label, _merge_entries(entries))
+
+    def read(self) -> DataFrame:
+        """Per ``digest``: ``n_tasks``, ``status``, ``plaintext`` and when the first successful task was queued."""
+        return self.table.read().selectExpr(
+            "digest", "n_tasks", "IF(solved_at IS NULL, 'pending', 'solved') AS status", "plaintext", "solved_at"
+        )

@@ -32,20 +32,24 @@ def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
             _cut_into_inbox(workspace, unquote(file), SCHEMAS[name])
         source, n_files = inbox, len(workspace.files.matching(inbox, "*/part-*"))
     files_per_batch = min(max(math.ceil(n_files / BATCHES), 1), MOST_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(literal_path(source))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(literal_path(source), recursiveFileLookup=source == inbox)
 
 
 def _cut_into_inbox(workspace: Workspace, file: str, schema: str) -> None:
     target = f"inbox/{hashlib.sha256(file.encode()).hexdigest()[:16]}"
     if not workspace.files.exists(workspace.path(target)):
         rows = read_parquet(workspace.spark, schema, file)
-        workspace.save(target, rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)))
+        workspace.save(
+            target, rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES))
+        )
 
 
 def run_to_end(workspace: Workspace, writer: DataStreamWriter) -> None:
     """Process all input that the workspace's checkpoint has not seen yet."""
-    writer.option("checkpointLocation", workspace.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    writer.option(
+        "checkpointLocation", workspace.path("checkpoint")
+    ).trigger(availableNow=True).start().awaitTermination()
 
 
 def for_each_batch(workspace: Workspace, data_dir: str, name: str, load: Callable[[str, DataFrame], object]) -> None:

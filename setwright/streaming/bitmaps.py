@@ -1,48 +1,25 @@
 """Bitmap indexes that follow streams of marks and of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from setwright.operators import bitmap_changes, bitmaps
-from setwright.operators.bitmaps import WORD_KEY, WORD_SCHEMA
-from setwright.sources.tables import SCHEMAS, read_table
-from setwright.storage.incremental import IncrementalTable
+from setwright.operators.bitmaps import with_word_count
+from setwright.sources.tables import read_table
 from setwright.storage.workspace import Workspace
+from setwright.stores.bitmaps import ChangingBitmaps, MarkedWords
 from setwright.streaming.batches import for_each_batch
 
 
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy(*WORD_KEY).agg(F.expr("bit_or(word) AS word"), F.expr("max(last_marked) AS last_marked"))
-
-
 def stream_bitmap_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each batch of marks into ``words``, which also tells when each word was last marked."""
     workspace = Workspace(spark, "stream_bitmap_build", output_dir)
-    catalog = bitmaps.with_word_count(read_table(spark, data_dir, "bitmaps"))
-    words = IncrementalTable(workspace, "words", f"{WORD_SCHEMA}, last_marked timestamp_ntz", _merge_words)
-
-    def load(label: str, marks: DataFrame) -> None:
-        words.merge(label, bitmaps.from_marks(catalog, marks, aggregates=["max(marked_at) AS last_marked"]).words)
-
-    for_each_batch(workspace, data_dir, "bit_marks", load)
-    return words.read()
+    words = MarkedWords(workspace, with_word_count(read_table(spark, data_dir, "bitmaps")))
+    for_each_batch(workspace, data_dir, "bit_marks", words.load)
+    return words.table.read()
 
 
 def stream_bitmap_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep ``words`` current from changes that come late, twice and out of order. Bitmaps start empty.
-
-    A late change may belong anywhere in the past, so the changes that can still matter are kept in ``log``. Each
-    batch works out anew the bitmaps that it touches, and merges in the bits that have changed.
-    """
+    """Keep ``words`` current from changes that come late, twice and out of order. Bitmaps start empty."""
     workspace = Workspace(spark, "stream_bitmap_changes", output_dir)
-    catalog = bitmaps.with_word_count(read_table(spark, data_dir, "bitmaps"))
-    log = IncrementalTable(workspace, "log", SCHEMAS["bit_changes"], bitmap_changes.trim_log)
-    words = IncrementalTable(workspace, "words", WORD_SCHEMA, bitmaps.cancel_words)
-
-    def load(label: str, changes: DataFrame) -> None:
-        touched = log.merge(label, bitmap_changes.effective_changes(catalog, changes)).select("bitmap_id").distinct()
-        current = bitmap_changes.apply_changes(None, log.unfolded(touched))
-        words.merge(label, bitmaps.differing_bits(words.unfolded(touched), current))
-
-    for_each_batch(workspace, data_dir, "bit_changes", load)
-    return words.read()
+    bitmaps = ChangingBitmaps(workspace, with_word_count(read_table(spark, data_dir, "bitmaps")))
+    for_each_batch(workspace, data_dir, "bit_changes", bitmaps.load)
+    return bitmaps.words.read()

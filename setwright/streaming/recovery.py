@@ -1,18 +1,15 @@
 """Digest searches over streams of puzzle records and of search tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from setwright.operators import keyspace, recovery
+from setwright.operators import recovery
 from setwright.operators.hints import enumerate_hints
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 from setwright.stores.hint_digests import HintDigestStore
-from setwright.stores.recovery_results import RESULT_SCHEMA
+from setwright.stores.recovery_results import RESULT_SCHEMA, DigestLedger
 from setwright.streaming.batches import for_each_batch
 
-LEDGER_SCHEMA = "digest string, n_tasks bigint, plaintext string, solved_at timestamp_ntz"
-
 
 def stream_recover_from_hints(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hint_table_dir: str | None = None
@@ -25,7 +22,9 @@ def stream_recover_from_hints(
     """
     workspace = Workspace(spark, "stream_recover_from_hints", output_dir)
     results = IncrementalTable(workspace, "results", RESULT_SCHEMA)
-    matcher = HintDigestStore(Workspace(spark, workspace.job, hint_table_dir)).match if hint_table_dir else enumerate_hints
+    matcher = HintDigestStore(
+        Workspace(spark, workspace.job, hint_table_dir)
+    ).match if hint_table_dir else enumerate_hints
 
     def load(label: str, records: DataFrame) -> None:
         if label not in results.labels:
@@ -36,25 +35,14 @@ def stream_recover_from_hints(
     return results.read()
 
 
-def _merge_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("digest").agg(
-        F.expr("sum(n_tasks) AS n_tasks"), F.expr("min(plaintext) AS plaintext"), F.expr("min(solved_at) AS solved_at")
-    )
-
-
 def stream_search_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search tasks as they arrive, keep a ``ledger`` of solved and pending digests, and report what is left."""
     workspace = Workspace(spark, "stream_search_backlog", output_dir)
-    ledger = IncrementalTable(workspace, "ledger", LEDGER_SCHEMA, _merge_entries)
+    ledger = DigestLedger(workspace)
 
     def load(label: str, tasks: DataFrame) -> None:
-        entries = keyspace.search(keyspace.screen_tasks(tasks.where("digest IS NOT NULL"))).selectExpr(
-            "digest", "1L AS n_tasks", "plaintext", "IF(status = 'solved', queued_at, NULL) AS solved_at"
-        )
-        ledger.merge(label, _merge_entries(entries))
-        workspace.report("backlog", batch=label, n_pending=ledger.read().where("solved_at IS NULL").count())
+        ledger.load(label, tasks)
+        workspace.report("backlog", batch=label, n_pending=ledger.read().where("status = 'pending'").count())
 
     for_each_batch(workspace, data_dir, "search_tasks", load)
-    return ledger.read().selectExpr(
-        "digest", "n_tasks", "IF(solved_at IS NULL, 'pending', 'solved') AS status", "plaintext", "solved_at"
-    )
+    return ledger.read()

@@ -1,75 +1,29 @@
 """Receiving transfers from a stream of chunks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from setwright.concurrency import run_together
-from setwright.operators import chunks as chunking
-from setwright.operators.chunks import PAYLOAD_SCHEMA, TRANSFER_KEY
-from setwright.sources.tables import SCHEMAS
-from setwright.storage.incremental import IncrementalTable
-from setwright.storage.scratch import materialize
+from setwright.operators.chunks import TRANSFER_KEY, payload_digests
 from setwright.storage.workspace import Workspace
+from setwright.stores.transfers import Reception, Timeouts
 from setwright.streaming.batches import for_each_batch
 
 TIMEOUT_MINUTES = 10
 
-RECEIPT_SCHEMA = "transfer_id bigint, n_chunks int, seq int, sent_at timestamp_ntz, n_bytes int"
-TIMEOUT_SCHEMA = "transfer_id bigint, n_chunks int, started_at timestamp_ntz, n_in_time int, version int"
-
 
 def stream_reassemble_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each payload to ``delivered`` once, in the batch that completes it, and list the rest in ``incomplete``.
-
-    The chunks of unfinished transfers wait in the table ``waiting`` and not in executor memory.
-    """
+    """Append each payload to ``delivered`` once, when it is complete, and list the rest in ``incomplete``."""
     workspace = Workspace(spark, "stream_reassemble_payloads", output_dir)
-    delivered = IncrementalTable(workspace, "delivered", PAYLOAD_SCHEMA)
-
-    def undelivered(chunks: DataFrame) -> DataFrame:
-        return chunking.chunks_outside(chunks, delivered.read())
-
-    waiting = IncrementalTable(workspace, "waiting", SCHEMAS["payload_chunks"], undelivered)
-
-    def load(label: str, chunks: DataFrame) -> None:
-        fresh = undelivered(chunks)
-        pool = fresh.unionByName(waiting.unfolded(fresh.select(*TRANSFER_KEY).distinct()))
-        progress = materialize(chunking.transfer_progress(pool).select(*TRANSFER_KEY, "is_complete"))
-        complete = chunking.assemble(chunking.chunks_of(chunks.unionByName(waiting.unfolded()), progress.where("is_complete")))
-        unfinished = chunking.chunks_of(chunks, progress.where("NOT is_complete")).dropDuplicates([*TRANSFER_KEY, "seq"])
-        run_together(spark, lambda: delivered.merge(label, complete), lambda: waiting.merge(label, unfinished))
-
-    for_each_batch(workspace, data_dir, "payload_chunks", load)
-    workspace.write("incomplete", chunking.transfer_progress(waiting.read()).drop("is_complete"))
-    return chunking.payload_digests(delivered.read()).select(*TRANSFER_KEY, "n_bytes", "payload_digest")
-
-
-def _standing_timeouts(verdicts: DataFrame) -> DataFrame:
-    latest = verdicts.groupBy(*TRANSFER_KEY).agg(
-        F.expr("max_by(started_at, version) AS started_at"),
-        F.expr("max_by(n_in_time, version) AS n_in_time"),
-        F.expr("max(version) AS version"),
-    )
-    return latest.where("n_in_time < n_chunks")
+    reception = Reception(workspace)
+    for_each_batch(workspace, data_dir, "payload_chunks", reception.load)
+    workspace.write("incomplete", reception.incomplete())
+    return payload_digests(reception.delivered.read()).select(*TRANSFER_KEY, "n_bytes", "payload_digest")
 
 
 def stream_transfer_timeouts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, minutes: int = TIMEOUT_MINUTES
 ) -> DataFrame:
-    """Keep ``timeouts`` current: the transfers whose chunks were not all sent within ``minutes`` of their start.
-
-    A late chunk can withdraw a report, or cause one by moving the start. Each batch therefore judges the transfers
-    that it touches anew, from ``receipts``, a log of chunks without their bytes.
-    """
+    """Keep ``timeouts`` current: the transfers whose chunks were not all sent within ``minutes`` of their start."""
     workspace = Workspace(spark, "stream_transfer_timeouts", output_dir)
-    workspace.pin("minutes", minutes)
-    receipts = IncrementalTable(workspace, "receipts", RECEIPT_SCHEMA, DataFrame.distinct)
-    timeouts = IncrementalTable(workspace, "timeouts", TIMEOUT_SCHEMA, _standing_timeouts)
-
-    def load(label: str, chunks: DataFrame) -> None:
-        touched = receipts.merge(label, chunking.receipts(chunks)).select(*TRANSFER_KEY).distinct()
-        verdicts = chunking.chunks_in_time(receipts.read(touched), minutes)
-        timeouts.merge(label, verdicts.withColumn("version", F.lit(len(timeouts.labels))))
-
-    for_each_batch(workspace, data_dir, "payload_chunks", load)
-    return timeouts.read().drop("version")
+    timeouts = Timeouts(workspace, minutes)
+    for_each_batch(workspace, data_dir, "payload_chunks", timeouts.load)
+    return timeouts.read()

@@ -74,7 +74,10 @@ def _hint_records():
     ]
     holders = ["Ann", "", None, ' "Bo"; \\']
     records = [(i, holders[i % 4], *shape, at(hours=i * 7 % 50)) for i, shape in enumerate(shapes)]
-    replaced = [(0, "Cy", "xyz", 2, sha("zy"), hints("xyz", "x"), at(days=5)), (1, "Di", "xy", 1, sha("x"), [], at(days=-1))]
+    replaced = [
+        (0, "Cy", "xyz", 2, sha("zy"), hints("xyz", "x"), at(days=5)),
+        (1, "Di", "xy", 1, sha("x"), [], at(days=-1)),
+    ]
     return replaced[:1] + records + [records[1], records[4], records[4]] + replaced[1:]
 
 
@@ -115,9 +118,27 @@ def _hint_files():
 def _bitmaps():
     chance = random.Random(1)
     catalog = [(i, 1, 100 + i % 3) for i in range(14)]
-    catalog += [(14, 2, 64), (15, 2, 65), (16, 2, 0), (17, None, 128), (18, None, 128), (19, 3, 900_000), (20, 3, 900_000)]
+    catalog += [
+        (14, 2, 64),
+        (15, 2, 65),
+        (16, 2, 0),
+        (17, None, 128),
+        (18, None, 128),
+        (19, 3, 900_000),
+        (20, 3, 900_000),
+    ]
     catalog += [(-i, 4, 64) for i in range(1, 13)]
-    held = {0: [1], 1: [64], 2: [0, 63, 64], 3: [0, 63, 64], 4: range(128), 14: range(64), 15: [0, 127], 17: [1], 18: [1]}
+    held = {
+        0: [1],
+        1: [64],
+        2: [0, 63, 64],
+        3: [0, 63, 64],
+        4: range(128),
+        14: range(64),
+        15: [0, 127],
+        17: [1],
+        18: [1],
+    }
     held |= {i: chance.sample(range(128), chance.choice([2, 5, 70])) for i in range(6, 14)}
     held |= {19: [5, *range(262_000, 262_300), 800_000, 900_031], 20: [262_144, 800_000]}
     held |= {-i: [i * 5 % 13, i * 5 % 13 + 1] for i in range(1, 13)}
@@ -161,7 +182,9 @@ def _transfers():
     block = chance.randbytes(10_024)
     values = [None, b"", b"\xff", block, block + b"!", block * 2, block * 2, ("é" * 12_000).encode()[1:], None, b""]
     receivers = ["north", "", "a/b=c", "007", "süd"]
-    payloads = [(i, [None, "west"][i % 2], receivers[i % 5], value, at(hours=i * 7 % 10)) for i, value in enumerate(values)]
+    payloads = [
+        (i, [None, "west"][i % 2], receivers[i % 5], value, at(hours=i * 7 % 10)) for i, value in enumerate(values)
+    ]
 
     arrivals = [
         (1, 2, 3, b"\xfe", 5),

@@ -71,7 +71,9 @@ def rows_of(result):
 
 def assert_matches_sql(result, data_dir, sql):
     actual, expected = _as_arrow(result), run_sql(data_dir, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert rows_of(actual) == rows_of(expected)
 
 

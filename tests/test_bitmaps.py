@@ -23,7 +23,9 @@ def marked(spark, data_dir):
 
 def bitmap_of(spark, capacity, positions):
     catalog = bitmaps.with_word_count(local_table(spark, [(1, capacity)], "bitmap_id bigint, capacity bigint"))
-    return bitmaps.from_marks(catalog, local_table(spark, [(1, pos) for pos in positions], "bitmap_id bigint, pos bigint"))
+    return bitmaps.from_marks(
+        catalog, local_table(spark, [(1, pos) for pos in positions], "bitmap_id bigint, pos bigint")
+    )
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -30,7 +30,15 @@ def test_merging_filters_equals_building_one_from_all_elements(spark):
 def test_filters_that_differ_in_size_or_hash_are_not_merged(spark, other):
     rows = spark.sql("SELECT X'00000000' AS element")
     with pytest.raises(InputError, match="differ"):
-        bloom.merge_filters(bloom.build_filters(rows, "element", FilterSpec(128)).union(bloom.build_filters(rows, "element", other)))
+        bloom.merge_filters(
+            bloom.build_filters(rows, "element", FilterSpec(128)).union(bloom.build_filters(rows, "element", other))
+        )
+
+
+def test_an_element_of_the_starting_filter_is_never_new(spark):
+    arrivals = bloom.with_bucket(spark.range(6).selectExpr("id", "id % 3 AS element"), "element", FilterSpec())
+    flagged = bloom.flag_first_seen(arrivals, [], ["id"], start=bloom.build_filters(spark.range(1), "id", FilterSpec()))
+    assert sorted(row.id for row in flagged.where("is_new").collect()) == [1, 2]
 
 
 def test_skipped_elements_are_counted(spark, odd_dir, tmp_path):

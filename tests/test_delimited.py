@@ -8,7 +8,7 @@ from urllib.parse import unquote
 import pytest
 
 from setwright.errors import InputError
-from setwright.plans import uploads
+from setwright.plans import profiling, uploads
 from setwright.sources.csv_folder import read_csv_folder
 from setwright.sources.exports import lay_out_folder, read_exports
 from setwright.sources.tables import read_table
@@ -36,7 +36,10 @@ def render_field(chance, field, dialect):
 
 
 def random_fields(chance, letters):
-    return [chance.choice([None, "".join(chance.choices(letters, k=chance.randrange(6)))]) for _ in range(chance.randint(2, 6))]
+    return [
+        chance.choice([None, "".join(chance.choices(letters, k=chance.randrange(6)))])
+        for _ in range(chance.randint(2, 6))
+    ]
 
 
 def test_every_dialect_gives_back_the_fields_that_were_written(spark, tmp_path):
@@ -100,8 +103,11 @@ def test_a_dialect_needs_three_different_characters():
 
 
 def test_a_laid_out_folder_has_each_listed_file_with_its_header_first(spark, sample_dir, tmp_path):
-    lay_out_folder(read_table(spark, sample_dir, "export_files"), read_table(spark, sample_dir, "export_lines"), str(tmp_path))
-    contents = """SELECT file_path, header_line || chr(10) || coalesce(string_agg(line_text || chr(10), '' ORDER BY line_id), '')
+    lay_out_folder(
+        read_table(spark, sample_dir, "export_files"), read_table(spark, sample_dir, "export_lines"), str(tmp_path)
+    )
+    contents = """SELECT file_path,
+                      header_line || chr(10) || coalesce(string_agg(line_text || chr(10), '' ORDER BY line_id), '')
                   FROM export_files LEFT JOIN export_lines USING (file_id) GROUP BY file_path, header_line"""
     for path, content in rows_of(run_sql(sample_dir, contents)):
         assert Path(tmp_path, path).read_text("utf-8") == content
@@ -126,10 +132,12 @@ def test_the_folder_reader_takes_only_csv_files_that_lie_directly_in_it(spark, t
     assert sorted(rows_of(tables.table("a b+%"))) == [("1", "2"), ("x", "y")]
 
 
-def test_a_folder_without_tables_is_an_error(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("a\n1\n")
+def test_a_folder_without_tables_has_no_rows_and_cannot_be_profiled(spark, tmp_path):
+    tables = {"export_files": [(1, "notes.txt", "a", None)], "export_lines": [(1, 1, "x", at())]}
+    data_dir = write_tables(tmp_path, tables)
+    assert profiling.scan_csv_directory(spark, data_dir).isEmpty()
     with pytest.raises(InputError, match="holds no table"):
-        read_csv_folder(spark, str(tmp_path))
+        profiling.profile_csv_folder(spark, data_dir)
 
 
 def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):

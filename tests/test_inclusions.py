@@ -3,16 +3,17 @@
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
 from setwright.errors import InputError
 from setwright.literals import local_table
 from setwright.operators import column_sketches, inclusions, key_model
-from setwright.operators.cells import MOST_SEPARATE_SCANS, Cells, bare_names, unpivot_columnar
+from setwright.operators.cells import MOST_SCANS_PER_TABLE, Cells, bare_names, unpivot_frames
 from setwright.plans import integrity, integrity_sql, profiling, profiling_sql, typed_tables
 from setwright.sources.exports import read_exports
-from tests.support import assert_matches_sql, read_report, rows_of, run_sql, text_lines
+from tests.support import assert_matches_sql, read_report, rows_of, run_sql, text_lines, write_tables
 
 
 def cells_of(spark, columns):
@@ -49,7 +50,7 @@ def test_pruning_partial_inclusions_misses_none(spark, share):
 
 
 def test_null_is_a_value_unless_it_is_ignored(spark):
-    cells = unpivot_columnar({"t": local_table(spark, [(1, 1), (None, 1)], "a int, b int")}, bare_names)
+    cells = unpivot_frames({"t": local_table(spark, [(1, 1), (None, 1)], "a int, b int")}, bare_names)
 
     def report(counted):
         return [row.report_line for row in inclusions.inclusion_report(counted).orderBy("line_no").collect()]
@@ -58,11 +59,13 @@ def test_null_is_a_value_unless_it_is_ignored(spark):
     assert report(cells.without_nulls()) == ["a < b", "b < a"]
 
 
-def test_tables_too_wide_for_a_scan_per_column_give_the_same_kind_of_result(spark):
-    width = MOST_SEPARATE_SCANS + 1
-    wide = local_table(spark, [[min(i, width - 2) for i in range(width)]], ", ".join(f"`c.{i}` int" for i in range(width)))
-    last, before = f"c.{width - 1}", f"c.{width - 2}"
-    assert set(rows_of(typed_tables.inclusions_between({"wide": wide}))) == {(last, before), (before, last)}
+def test_scanning_a_wide_table_in_groups_of_columns_loses_no_column(spark, tmp_path):
+    width, n_rows = MOST_SCANS_PER_TABLE + 4, 40_000
+    columns = {f"c.{i}": range(i * n_rows, (i + 1) * n_rows) for i in range(width)}
+    data_dir = write_tables(tmp_path, {"wide": pa.table({**columns, "`copy`": columns[f"c.{width - 1}"]})})
+    found = typed_tables.intersect_inclusion_lists(spark, data_dir, ["wide"])
+    assert {row.n_values for row in found.collect()} == {n_rows} and found.count() == width + 1
+    assert found.where("dependent = '`copy`'").first().referenced_list == f"c.{width - 1}"
 
 
 def test_no_tables_is_an_error():

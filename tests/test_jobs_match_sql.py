@@ -21,10 +21,8 @@ from setwright.plans import (
     transfers_sql,
     typed_tables,
     typed_tables_sql,
-    uploads,
 )
 from setwright.streaming import bitmaps as bitmap_streams
-from setwright.streaming import bloom as bloom_streams
 from setwright.streaming import profiling as profiling_streams
 from setwright.streaming import recovery as recovery_streams
 from setwright.streaming import transfers as transfer_streams

@@ -11,7 +11,7 @@ from setwright.errors import InputError
 from setwright.literals import local_table
 from setwright.operators import keyspace
 from setwright.operators import recovery as recovery_operators
-from setwright.plans import keyspaces, recovery, recovery_sql, uploads
+from setwright.plans import keyspaces, recovery_sql, uploads
 from setwright.sources.tables import SCHEMAS
 from tests.support import at, read_report, rows_of, run_sql, sha, write_tables
 
@@ -63,7 +63,9 @@ def test_records_of_the_widest_alphabet_are_solved(spark):
 def test_files_are_solved_like_the_records_in_them(spark, data_dir, tmp_path):
     results = uploads.recover_from_files(spark, data_dir, str(tmp_path))
     records = spark.read.parquet(str(tmp_path / "records")).collect()
-    typed = [(i, row.holder, row.alphabet, row.word_length, row.digest, row.hints, at()) for i, row in enumerate(records)]
+    typed = [
+        (i, row.holder, row.alphabet, row.word_length, row.digest, row.hints, at()) for i, row in enumerate(records)
+    ]
     solved = rows_of(run_sql(write_tables(tmp_path / "typed", {"hint_records": typed}), recovery_sql.RESULTS))
     expected = Counter((records[i].upload_id, records[i].record_id, *outcome) for i, _, *outcome in solved)
     assert rows_of(results) == expected

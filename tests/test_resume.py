@@ -7,8 +7,20 @@ from pyspark.errors import StreamingQueryException
 
 from setwright.literals import local_table
 from setwright.operators import keyspace
-from setwright.plans import bitmaps, bitmaps_sql, keyspaces, keyspaces_sql, profiling, profiling_sql, recovery, recovery_sql, transfers, transfers_sql
+from setwright.plans import (
+    bitmaps,
+    bitmaps_sql,
+    keyspaces,
+    keyspaces_sql,
+    profiling,
+    profiling_sql,
+    recovery,
+    recovery_sql,
+    transfers,
+    transfers_sql,
+)
 from setwright.sources.tables import SCHEMAS
+from setwright.storage import incremental
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 from setwright.stores.recovery_results import CurrentResults
@@ -62,8 +74,9 @@ RESUMABLE = {
 
 
 @pytest.mark.parametrize("job", RESUMABLE, ids=lambda job: job.__name__)
-def test_a_stopped_job_resumes_without_losing_or_repeating_anything(spark, odd_dir, tmp_path, job):
+def test_a_stopped_job_resumes_without_losing_or_repeating_anything(spark, odd_dir, tmp_path, monkeypatch, job):
     n_merges, sql = RESUMABLE[job]
+    monkeypatch.setattr(incremental, "FEWEST_TO_COMPACT", 2)
     with stopping_after(n_merges):
         job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), odd_dir, sql)
@@ -73,24 +86,36 @@ def test_finished_keyspaces_are_not_searched_again(spark, sample_dir, tmp_path,
     with stopping_after(1):
         keyspaces.match_keyspace(spark, sample_dir, str(tmp_path), words_per_wave=5000)
     all_words = read_report(tmp_path, "work")["n_words"]
-    assert_matches_sql(keyspaces.match_keyspace(spark, sample_dir, str(tmp_path)), sample_dir, keyspaces_sql.TASK_RESULTS)
+    assert_matches_sql(
+        keyspaces.match_keyspace(spark, sample_dir, str(tmp_path)), sample_dir, keyspaces_sql.TASK_RESULTS
+    )
     assert 0 < read_report(tmp_path, "work")["n_words"] < all_words
     monkeypatch.delattr(keyspace, "find_words")
-    assert_matches_sql(keyspaces.match_keyspace(spark, sample_dir, str(tmp_path)), sample_dir, keyspaces_sql.TASK_RESULTS)
+    assert_matches_sql(
+        keyspaces.match_keyspace(spark, sample_dir, str(tmp_path)), sample_dir, keyspaces_sql.TASK_RESULTS
+    )
 
 
 def test_the_hint_table_gains_only_missing_alphabets_and_serves_the_stream(spark, odd_dir, tmp_path):
     table_dir = str(tmp_path / "table")
-    recovery.build_hint_digest_table(spark, write_tables(tmp_path / "few", {"hint_records": odd_tables()["hint_records"][:3]}), table_dir)
-    assert_matches_sql(recovery.build_hint_digest_table(spark, odd_dir, table_dir), odd_dir, recovery_sql.HINT_DIGEST_SUMMARY)
-    assert_matches_sql(stream_recover_from_hints(spark, odd_dir, hint_table_dir=table_dir), odd_dir, recovery_sql.OUTCOMES)
+    recovery.build_hint_digest_table(
+        spark, write_tables(tmp_path / "few", {"hint_records": odd_tables()["hint_records"][:3]}), table_dir
+    )
+    assert_matches_sql(
+        recovery.build_hint_digest_table(spark, odd_dir, table_dir), odd_dir, recovery_sql.HINT_DIGEST_SUMMARY
+    )
+    assert_matches_sql(
+        stream_recover_from_hints(spark, odd_dir, hint_table_dir=table_dir), odd_dir, recovery_sql.OUTCOMES
+    )
     assert len(list(tmp_path.glob("table/hint_digests/*"))) == 2
 
 
 def test_a_late_older_version_does_not_overwrite_a_newer_result(spark, tmp_path):
     results = CurrentResults(Workspace(spark, "test", str(tmp_path)))
     for word, day in [("ab", 2), ("ba", 1)]:
-        results.load(word, local_table(spark, [(1, None, "ab", 2, sha(word), [], at(days=day))], SCHEMAS["hint_records"]))
+        results.load(
+            word, local_table(spark, [(1, None, "ab", 2, sha(word), [], at(days=day))], SCHEMAS["hint_records"])
+        )
     assert list(rows_of(results.table.unfolded())) == [(1, at(days=2), "solved", "ab")]
 
 
@@ -98,7 +123,9 @@ def test_the_value_index_takes_in_lines_that_land_after_a_run(spark, tmp_path):
     tables = odd_tables()
     data_dir = write_tables(tmp_path / "data", {"export_files": tables["export_files"]})
     for is_early in (True, False):
-        add_file(data_dir, "export_lines", [line for line in tables["export_lines"] if (line[3] < at(days=2)) == is_early])
+        add_file(
+            data_dir, "export_lines", [line for line in tables["export_lines"] if (line[3] < at(days=2)) == is_early]
+        )
         index = profiling.upsert_table_attribute_sets(spark, data_dir, str(tmp_path / "out"))
         assert_matches_sql(index, data_dir, profiling_sql.TABLE_VALUE_INDEX)
 

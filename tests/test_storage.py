@@ -66,7 +66,7 @@ def test_state_is_not_resumed_under_other_settings(workspace):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
+    assert shared_folder(spark).removeprefix("file:") in materialize(spark.range(3)).inputFiles()[0]
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -18,7 +18,9 @@ from tests.support import assert_matches_sql, at, rows_of, sha, write_tables
 def test_payloads_survive_being_cut_repeated_and_shuffled(spark, part_chunks):
     values = [random.Random(size).randbytes(size) for size in (0, 1, 9, 10, 11, 30, 31, 1000)]
     rows = [(i, "west", "east", value) for i, value in enumerate(values)]
-    chunks = chunking.split_payloads(local_table(spark, rows, "transfer_id bigint, sender string, receiver string, payload binary"), 10)
+    chunks = chunking.split_payloads(
+        local_table(spark, rows, "transfer_id bigint, sender string, receiver string, payload binary"), 10
+    )
     parts = chunking.assemble(chunks.union(chunks).repartition(5), part_chunks)
     in_order = parts.orderBy("part").collect()
     assert [b"".join(row.payload for row in in_order if row.transfer_id == i) for i in range(len(values))] == values
@@ -29,7 +31,9 @@ def test_payloads_survive_being_cut_repeated_and_shuffled(spark, part_chunks):
 
 def test_a_payload_of_twenty_mebibytes_arrives_unchanged(spark, tmp_path):
     value = random.Random(0).randbytes(20 << 20)
-    delivered = transfers.transfer_payloads(spark, write_tables(tmp_path, {"payloads": [(1, "west", "east", value, at())]}))
+    delivered = transfers.transfer_payloads(
+        spark, write_tables(tmp_path, {"payloads": [(1, "west", "east", value, at())]})
+    )
     assert list(rows_of(delivered)) == [(1, "west", "east", "delivered", 2093, len(value), sha(value))]
 
 
@@ -52,7 +56,9 @@ def test_nothing_is_delivered_if_a_chunk_is_missing(spark, odd_dir, tmp_path, mo
 
 def test_a_later_run_finishes_a_transfer_from_the_chunks_kept(spark, tmp_path):
     def arrive(name, *chunks):
-        return write_tables(tmp_path / name, {"payload_chunks": [(1, seq, 2, "west", "east", chunk, at()) for seq, chunk in chunks]})
+        return write_tables(
+            tmp_path / name, {"payload_chunks": [(1, seq, 2, "west", "east", chunk, at()) for seq, chunk in chunks]}
+        )
 
     first = transfers.reassemble_payloads(spark, arrive("monday", (1, b"b"), (5, b"stray")), str(tmp_path / "out"))
     assert first.first().status == "incomplete"
@@ -71,6 +77,8 @@ def test_the_chunk_store_keeps_bytes_once_and_notices_a_payload_it_cannot_restor
     store.load("first", payloads((1, block * 2)))
     store.load("second", payloads((1, block * 2), (2, block + b"x")))
     assert sorted(rows_of(store.usage().drop("chunk_digest")).elements()) == [(1, 1, 1), (len(block), 3, 2)]
-    assert b"".join(row.chunk for row in store.restore_chunks().orderBy("payload_id", "seq").collect()) == block * 3 + b"x"
+    assert b"".join(
+        row.chunk for row in store.restore_chunks().orderBy("payload_id", "seq").collect()
+    ) == block * 3 + b"x"
     with pytest.raises(VerificationError, match="chunk 1 of payload 2"):
         store.verify(payloads((2, block + b"y")))
