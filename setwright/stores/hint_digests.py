@@ -43,20 +43,20 @@ class HintDigestStore:
     def summary(self) -> DataFrame:
         """Per alphabet and omitted symbol: the number of stored digests, and the smallest and largest in hex.
 
-        Spark sorts all rows to find the minimum of a binary column. A hash aggregation therefore finds the extreme
-        leading bytes first, and only the few digests that have them are compared whole.
+        Spark sorts all rows to find the minimum of a binary column, so those that cannot win are just counted. From
+        nine symbols on, a group has at least 40,320 digests, and the chance that none starts with byte 0, or none
+        with byte 255, is below 2^-220, less than that of a SHA-256 collision among an alphabet's hints.
         """
-        group = ["alphabet", "omitted"]
-        digests = self.table.read().selectExpr("*", "ascii(decode(substr(hint_digest, 1, 1), 'ISO-8859-1')) AS lead")
-        bounds = digests.groupBy(*group).agg(
-            F.expr("count(*) AS n_digests"), F.expr("min(lead) AS lowest"), F.expr("max(lead) AS highest")
-        )
+        contends = "length(alphabet) < 9 OR hint_digest < X'01' OR hint_digest >= X'FF'"
         return (
-            digests.join(materialize(bounds), group)
-            .where("lead IN (lowest, highest)")
-            .groupBy(*group, F.expr("replace(alphabet, omitted, '') AS kept_symbols"), "n_digests")
+            self.table.read()
+            .groupBy("alphabet", "omitted", F.expr(f"IF({contends}, lower(hex(hint_digest)), '') AS contender"))
+            .count()
+            .groupBy("alphabet", "omitted")
             .agg(
-                F.expr("lower(hex(min(hint_digest))) AS min_digest"),
-                F.expr("lower(hex(max(hint_digest))) AS max_digest"),
+                F.expr("replace(alphabet, omitted, '') AS kept_symbols"),
+                F.expr("sum(count) AS n_digests"),
+                F.expr("min(nullif(contender, '')) AS min_digest"),
+                F.expr("max(contender) AS max_digest"),
             )
         )
