@@ -11,9 +11,9 @@ from setwright import jobs
 from setwright.errors import InputError, VerificationError
 from setwright.operators.cells import bare_names, qualified_names, shortest_names, unpivot_cells
 from setwright.plans.profiling import write_inclusion_report
-from setwright.plans.uploads import recover_uploads
+from setwright.plans.uploads import recover_records
 from setwright.sources.csv_folder import read_csv_folder
-from setwright.sources.uploads import Dialect, read_uploads
+from setwright.sources.uploads import Dialect, read_records
 from setwright.storage.workspace import Workspace, logger
 
 NAMINGS = {"bare": bare_names, "shortest": shortest_names, "qualified": qualified_names}
@@ -54,7 +54,7 @@ def _recover(arguments: argparse.Namespace) -> None:
         trim_leading=arguments.trim_leading,
     )
     workspace = _open_workspace(arguments, "recover")
-    results = recover_uploads(read_uploads(workspace.spark, arguments.path, dialect), workspace)
+    results = recover_records(read_records(workspace.spark, arguments.path, dialect, arguments.multi_line), workspace)
     results.groupBy("status").count().orderBy("status").show()
 
 
@@ -93,6 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     recover.add_argument("--quote", default=Dialect.quote_char)
     recover.add_argument("--escape", default=Dialect.escape_char)
     recover.add_argument("--trim-leading", action=argparse.BooleanOptionalAction, default=Dialect.trim_leading)
+    recover.add_argument(
+        "--multi-line",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether quoted fields may hold line breaks; if not, files of any size are read in parallel",
+    )
     recover.set_defaults(action=_recover)
 
     run = commands.add_parser("run", parents=[common], help="run a job and write what it returns to 'answer'")

@@ -1,6 +1,8 @@
 """Arithmetic on signed 64-bit words. Position ``p`` is bit ``p mod 64`` (0 the lowest) of word ``p div 64``."""
 
 WORD_BITS = 64
+
+# The fingerprint of an empty bit set; the terms of the words are XORed into it.
 FINGERPRINT_SEED = 1234
 
 _LOW_HALF = "4294967295L"

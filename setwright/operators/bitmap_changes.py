@@ -2,33 +2,19 @@
 
 Changes count once per ``change_id``, in the order of ``changed_at`` and then ``change_id``. A log is never replayed:
 a bit's value is what the last change assigned to it, toggled by the flips since, and both are aggregates.
-
-To find the ranges over a position without expanding them, positions are the leaves of a tree with eight children
-per node. A range is a few nodes on each level, and a position looks at one node per level.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwright.concurrency import run_together
 from setwright.functions import bits
-from setwright.operators.bitmap_search import IN_SPAN, with_spans
+from setwright.operators.bitmap_search import IN_SPAN
 from setwright.operators.bitmaps import WORD_COLUMNS, WORD_KEY, words_from_ranges
+from setwright.operators.range_tree import NODE_KEY, NODE_OF_POSITION, POSITION_KEY, TOP_LEVEL, covered_nodes
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
-# A bitmap with more changes and probes than this is busy, and its timelines are cut into slices.
-BUSY_ROWS = 250_000
-_SLICE_MINUTES = 60
-
-_LEVEL_BITS = 3
-_WHOLE_BITMAP_LEVEL = 20
-
-_POSITION = ["bitmap_id", "pos"]
-_NODE = ["bitmap_id", "level", "node"]
 _STAMP = "struct(changed_at AS at, change_id AS id)"
-_TOP_LEVEL = f"IF(op = 'set_range', int((length(bin(end_pos - pos)) - 1) div {_LEVEL_BITS}), NULL)"
-_NODE_OF_POSITION = f"shiftright(pos, level * {_LEVEL_BITS}) AS node"
 
 
 def _with_reason(catalog: DataFrame, changes: DataFrame) -> DataFrame:
@@ -48,9 +34,8 @@ def refused_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 def effective_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that are neither refused nor an empty range. The other functions here expect only these."""
-    return _with_reason(catalog, changes).where(
-        "reason IS NULL AND (op != 'set_range' OR pos < end_pos)"
-    ).drop("reason")
+    accepted = _with_reason(catalog, changes).where("reason IS NULL").drop("reason")
+    return accepted.where("op != 'set_range' OR pos < end_pos")
 
 
 def _since_last_clear(changes: DataFrame) -> DataFrame:
@@ -58,7 +43,7 @@ def _since_last_clear(changes: DataFrame) -> DataFrame:
     bulk = (
         changes.where("op IN ('clear_all', 'set_range')")
         .groupBy("bitmap_id")
-        .agg(F.expr(f"max(IF(op = 'clear_all', {_STAMP}, NULL)) AS cleared"), F.expr(f"max({_TOP_LEVEL}) AS top_level"))
+        .agg(F.expr(f"max(IF(op = 'clear_all', {_STAMP}, NULL)) AS cleared"), F.expr(f"max({TOP_LEVEL}) AS top_level"))
     )
     live = lookup(changes, bulk, ["bitmap_id"], "left").where(f"cleared IS NULL OR {_STAMP} >= cleared")
     return live.select(*changes.columns, "top_level").distinct()
@@ -69,32 +54,6 @@ def trim_log(changes: DataFrame) -> DataFrame:
     return _since_last_clear(changes).drop("top_level")
 
 
-def _covered_nodes(changes: DataFrame) -> DataFrame:
-    """Each range as the tree nodes that it covers whole while not covering their parent: at most 14 per level."""
-
-    def rounded_up(value: str, shift: str) -> str:
-        return f"-shiftright(-{value}, {shift})"
-
-    return (
-        changes.where("op = 'set_range'")
-        .selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
-        .selectExpr(
-            "*",
-            f"{rounded_up('pos', f'level * {_LEVEL_BITS}')} AS start",
-            f"shiftright(end_pos, level * {_LEVEL_BITS}) AS stop",
-        )
-        .selectExpr(
-            "*", f"least(shiftleft({rounded_up('start', str(_LEVEL_BITS))}, {_LEVEL_BITS}), stop) AS inner_start"
-        )
-        .selectExpr(
-            "*", f"greatest(shiftleft(shiftright(stop, {_LEVEL_BITS}), {_LEVEL_BITS}), inner_start) AS inner_stop"
-        )
-        .selectExpr("*", "stack(2, start, inner_start, inner_stop, stop) AS (edge_start, edge_stop)")
-        .where("edge_start < edge_stop")
-        .selectExpr(*changes.columns, "level", "explode(sequence(edge_start, edge_stop - 1)) AS node")
-    )
-
-
 def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
     """The non-zero words after applying changes to some starting words, or to empty bitmaps."""
     live = materialize(_since_last_clear(changes))
@@ -106,22 +65,22 @@ def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
     # Ranges only ever set bits, so their order matters only where a bit is also cleared or flipped.
     contested = (
         live.where("op IN ('clear', 'flip') AND top_level IS NOT NULL")
-        .select(*_POSITION, "top_level")
+        .select(*POSITION_KEY, "top_level")
         .distinct()
-        .selectExpr(*_POSITION, "explode(sequence(0, top_level)) AS level")
-        .selectExpr("*", _NODE_OF_POSITION)
+        .selectExpr(*POSITION_KEY, "explode(sequence(0, top_level)) AS level")
+        .selectExpr("*", NODE_OF_POSITION)
     )
-    last_ranges = _covered_nodes(live).groupBy(*_NODE).agg(F.expr(f"max({_STAMP}) AS stamp"))
+    last_ranges = covered_nodes(live).groupBy(*NODE_KEY).agg(F.expr(f"max({_STAMP}) AS stamp"))
     assignments = materialize(
-        lookup(contested, last_ranges, _NODE)
-        .selectExpr(*_POSITION, "stamp", "true AS is_set")
+        lookup(contested, last_ranges, NODE_KEY)
+        .selectExpr(*POSITION_KEY, "stamp", "true AS is_set")
         .union(
-            live.where("op IN ('set', 'clear')").selectExpr(*_POSITION, f"{_STAMP} AS stamp", "op = 'set' AS is_set")
+            live.where("op IN ('set', 'clear')").selectExpr(*POSITION_KEY, f"{_STAMP} AS stamp", "op = 'set' AS is_set")
         )
-        .groupBy(*_POSITION)
+        .groupBy(*POSITION_KEY)
         .agg(F.expr("max(struct(stamp, is_set)) AS last"))
     )
-    flips = live.where("op = 'flip'").join(assignments, _POSITION, "left").where(
+    flips = lookup(live.where("op = 'flip'"), assignments, POSITION_KEY, "left").where(
         f"last IS NULL OR {_STAMP} > last.stamp"
     )
 
@@ -134,105 +93,3 @@ def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
         .agg(F.expr("(bit_or(background) & ~bit_or(assigned)) ^ bit_xor(toggled) AS word"))
         .where("word != 0")
     )
-
-
-def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """Add ``is_set`` to probes: the value of ``pos`` after all changes up to ``probed_at``, from empty bitmaps.
-
-    It is null for unknown bitmaps and outside the span. Questions first join the timelines of the nodes above their
-    position, to learn of the last ranges and ``clear_all`` over it. Those then join the position's own timeline.
-    """
-    changes, questions = run_together(
-        catalog.sparkSession,
-        lambda: materialize(changes.distinct()),
-        lambda: materialize(
-            with_spans(probes, catalog).where(IN_SPAN).selectExpr(*_POSITION, "probed_at AS at").distinct()
-        ),
-    )
-    profiles = materialize(
-        changes.unionByName(questions, allowMissingColumns=True)
-        .groupBy("bitmap_id")
-        .agg(
-            F.expr(f"coalesce(max({_TOP_LEVEL}), 0) AS top_level"),
-            F.expr(f"max(IF(op = 'clear_all', {_WHOLE_BITMAP_LEVEL}, NULL)) AS clearing_level"),
-            F.expr(f"count(*) > {busy_rows} AS is_busy"),
-        )
-    )
-    busy = profiles.where("is_busy").select("bitmap_id", "is_busy")
-
-    def events(at_level: str) -> DataFrame:
-        direct = changes.where("op != 'set_range'").selectExpr(
-            "*", f"IF(op = 'clear_all', {_WHOLE_BITMAP_LEVEL}, 0) AS level", "IF(op = 'clear_all', 0, pos) AS node"
-        )
-        return (
-            direct.unionByName(_covered_nodes(changes))
-            .where(at_level)
-            .selectExpr(
-                *_NODE,
-                "changed_at AS at",
-                "change_id AS id",
-                "op != 'flip' AS assigns",
-                "bigint(op IN ('set', 'set_range', 'flip')) AS value",
-            )
-        )
-
-    asked_above = (
-        questions.join(profiles, "bitmap_id")
-        .selectExpr(*_POSITION, "at", "explode(array_append(sequence(0, top_level), clearing_level)) AS level")
-        .where("level > 0")
-        .selectExpr("*", _NODE_OF_POSITION)
-    )
-    from_above = _answer(asked_above, events("level > 0"), _NODE, busy).where("assigned_at IS NOT NULL")
-    own = (
-        events("level = 0")
-        .selectExpr("bitmap_id", "node AS pos", "at", "id", "assigns", "value")
-        .union(from_above.selectExpr(*_POSITION, "assigned_at", "assigned_id", "true", "value").distinct())
-    )
-    answers = _answer(questions, own, _POSITION, busy).selectExpr(*_POSITION, "at AS probed_at", "value = 1 AS is_set")
-    return probes.join(answers, [*_POSITION, "probed_at"], "left").select(*probes.columns, "is_set")
-
-
-def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: DataFrame) -> DataFrame:
-    """Add to each question the ``value`` of its key ``at`` its time, and when and by which change that was assigned.
-
-    An event either ``assigns`` its value or adds it, modulo 2. The timelines of ``busy`` bitmaps are cut into slices
-    that different tasks sort. A whole slice acts like one event, so a scan over the slices tells how each starts.
-    """
-    time_slice = f"(at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL {_SLICE_MINUTES} MINUTES"
-    timeline = lookup(events.unionByName(questions, allowMissingColumns=True), busy, ["bitmap_id"], "left").selectExpr(
-        "*", f"IF(is_busy, {time_slice}, NULL) AS slice", "id IS NULL AS is_question"
-    )
-    scanned = materialize(
-        _scan(timeline, [*keys, "slice"], "at, id NULLS LAST")
-        .selectExpr("*", "slice IS NOT NULL AND next_slice IS NULL AS ends_slice")
-        .where("is_question OR ends_slice")
-        .select(*questions.columns, "slice", "is_question", "ends_slice", "assigned_at", "assigned_id", "value")
-    )
-    slices = scanned.where("ends_slice").selectExpr(
-        *keys, "slice", "assigned_at AS at", "assigned_id AS id", "assigned_at IS NOT NULL AS assigns", "value"
-    )
-    starts = _scan(slices, keys, "slice").selectExpr(
-        *keys, "next_slice AS slice", "struct(assigned_at, assigned_id, value) AS start"
-    )
-    asked = scanned.where("is_question")
-    continued = (
-        asked.where("slice IS NOT NULL AND assigned_at IS NULL")
-        .join(starts, [*keys, "slice"], "left")
-        .selectExpr(
-            *questions.columns, "start.assigned_at", "start.assigned_id", "value ^ coalesce(start.value, 0) AS value"
-        )
-    )
-    return continued.union(asked.where("slice IS NULL OR assigned_at IS NOT NULL").select(*continued.columns))
-
-
-def _scan(events: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Replace each event's ``value`` by its key's value after it. Add the last assignment and the next slice."""
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    return events.selectExpr("*", f"bit_xor(IF(NOT assigns, value, 0)) {so_far} AS toggled").selectExpr(
-        "* EXCEPT (value, toggled)",
-        f"last(IF(assigns, at, NULL), true) {so_far} AS assigned_at",
-        f"last(IF(assigns, id, NULL), true) {so_far} AS assigned_id",
-        f"coalesce(last(IF(assigns, value ^ toggled, NULL), true) {so_far}, 0) ^ toggled AS value",
-        f"lead(slice) OVER ({window}) AS next_slice",
-    )

@@ -63,9 +63,8 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str, how: str = "inne
 
 def overlaps(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
     """The pairs ``left_id`` < ``right_id`` that have ``n_shared`` > 0 positions in common."""
-    return _shared_counts(_comparable_words(bitmaps), "bitmap_id < other_id", crowd).toDF(
-        "left_id", "right_id", "n_shared"
-    )
+    pairs = _shared_counts(_comparable_words(bitmaps), "bitmap_id < other_id", crowd)
+    return pairs.toDF("left_id", "right_id", "n_shared")
 
 
 def containments(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
@@ -83,11 +82,10 @@ def containments(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
         .select("bitmap_id", *_COHORT, "rarest.word_idx", "rarest.word")
     )
     covering = _meet(rarest, words, crowd).where("bitmap_id != other_id AND word & ~other_word = 0")
-    candidates = _with_both(
-        covering.select("bitmap_id", "other_id"), _sizes(words), "n_set"
-    ).where("n_set <= other_n_set")
     return (
-        candidates.join(words, "bitmap_id")
+        _with_both(covering.select("bitmap_id", "other_id"), _sizes(words), "n_set")
+        .where("n_set <= other_n_set")
+        .join(words, "bitmap_id")
         .join(words.selectExpr("bitmap_id AS other_id", "word_idx", "word AS other_word"), ["other_id", "word_idx"])
         .groupBy("bitmap_id", "other_id", "n_set", "other_n_set")
         .agg(F.expr("sum(bit_count(word & other_word)) AS n_shared"))
@@ -134,32 +132,22 @@ def _contending_pairs(words: DataFrame, crowded_slots: DataFrame, count: int, cr
     )
     masks = gather_positions(crowded_positions, _COHORT, "pos").withColumnRenamed("word", "mask")
     masked = materialize(lookup(words, masks, _SLOT, "left").fillna(0, ["mask"]))
-    common, rare = (
-        masked.selectExpr(
-            "bitmap_id", *_SLOT, f"word & {mask} AS word"
-        ).where("word != 0") for mask in ("mask", "~mask")
-    )
+    common = masked.selectExpr("bitmap_id", *_SLOT, "word & mask AS word").where("word != 0")
+    rare = masked.selectExpr("bitmap_id", *_SLOT, "word & ~mask AS word").where("word != 0")
 
     kinds = materialize(
         signatures(common, ["bitmap_id", *_COHORT])
         .join(_sizes(words), "bitmap_id")
         .selectExpr("bitmap_id", "n_set", "concat_ws(':', family_id, n_words, content) AS kind")
     )
-    leaders = materialize(
-        kinds.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY n_set, bitmap_id) AS place").where(
-            f"place <= {count + 1}"
-        )
-    )
-    samples = common.join(leaders.where("place = 1"), "bitmap_id", "left_semi")
-    between_kinds = materialize(
-        _with_both(_shared_counts(samples, "true", crowd), leaders, "kind").selectExpr(
-            "kind", "other_kind", "n_shared AS n_crowded"
-        )
-    )
+    ranked = kinds.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY n_set, bitmap_id) AS place")
+    leaders = materialize(ranked.where(f"place <= {count + 1}"))
+    samples = lookup(common, leaders.where("place = 1"), ["bitmap_id"], "left_semi")
+    between_samples = _with_both(_shared_counts(samples, "true", crowd), leaders, "kind")
+    between_kinds = materialize(between_samples.selectExpr("kind", "other_kind", "n_shared AS n_crowded"))
 
-    with_leaders = kinds.join(between_kinds, "kind").join(
-        leaders.selectExpr("kind AS other_kind", "bitmap_id AS other_id"), "other_kind"
-    )
+    other_leaders = leaders.selectExpr("kind AS other_kind", "bitmap_id AS other_id")
+    with_leaders = lookup(lookup(kinds, between_kinds, ["kind"]), other_leaders, ["other_kind"])
     pairs = (
         _meet(rare, rare, crowd)
         .selectExpr("bitmap_id", "other_id", "bit_count(word & other_word) AS n_rare")
@@ -183,11 +171,10 @@ def overlap_components(bitmaps: Bitmaps) -> DataFrame:
     """
     all_words = materialize(bitmaps.words.select("bitmap_id", *_SLOT, "word"))
     words = all_words.where("family_id IS NOT NULL")
-    owners = words.selectExpr("bitmap_id", *_COHORT, _POSITIONS).groupBy(*_COHORT, "pos").agg(
-        F.expr("min(bitmap_id) AS owner")
-    )
+    held = words.selectExpr("bitmap_id", *_COHORT, _POSITIONS)
+    owners = held.groupBy(*_COHORT, "pos").agg(F.expr("min(bitmap_id) AS owner"))
     owned = materialize(gather_positions(owners, [*_COHORT, "owner"], "pos").withColumnRenamed("word", "owned"))
-    links = words.join(owned, _SLOT).where("word & owned != 0").selectExpr("bitmap_id AS node", "owner AS other")
+    links = lookup(words, owned, _SLOT).where("word & owned != 0").selectExpr("bitmap_id AS node", "owner AS other")
     without_family = all_words.where("family_id IS NULL").select("bitmap_id", "word")
     credits = _sizes(without_family.union(owned.select("owner", "owned")))
     members = (
@@ -198,6 +185,4 @@ def overlap_components(bitmaps: Bitmaps) -> DataFrame:
     totals = members.groupBy("component_id").agg(
         F.expr("count(*) AS component_size"), F.expr("sum(n_owned) AS n_positions")
     )
-    return lookup(members, totals, ["component_id"]).select(
-        "bitmap_id", "component_id", "component_size", "n_positions"
-    )
+    return lookup(members, totals, ["component_id"]).select("bitmap_id", *totals.columns)

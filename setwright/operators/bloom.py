@@ -15,7 +15,8 @@ from setwright.functions import binary, bits
 from setwright.literals import local_table
 from setwright.skew import lookup
 
-DEFAULT_SIZE_BITS = 20 * 1024 * 1024 * 8
+# 20 MiB of bits.
+DEFAULT_SIZE_BITS = 167_772_160
 
 # A filter of this size has at most 4,194,304 rows of two numbers, however many elements it holds.
 BROADCAST_SIZE_BITS = 1 << 28

@@ -18,6 +18,7 @@ from setwright.operators.bitmap_search import gaps
 from setwright.operators.bitmaps import gather_positions
 from setwright.skew import lookup
 
+# The length of every chunk of a payload but the last.
 CHUNK_BYTES = 10_024
 
 # Payloads of up to this many chunks, about 80 MB, are put together as one value; larger ones in parts of this size.
@@ -53,9 +54,8 @@ def stray_chunks(chunks: DataFrame) -> DataFrame:
 
 def receipts(chunks: DataFrame) -> DataFrame:
     """Each chunk once, with ``n_copies`` and, in place of its bytes, ``n_bytes``: null if it doesn't count."""
-    return chunks.groupBy(
-        *TRANSFER_KEY, "seq", "receiver", "sent_at", F.expr(f"IF({_COUNTS}, length(chunk), NULL) AS n_bytes")
-    ).agg(F.expr("count(*) AS n_copies"))
+    n_bytes = F.expr(f"IF({_COUNTS}, length(chunk), NULL) AS n_bytes")
+    return chunks.groupBy(*TRANSFER_KEY, "seq", "receiver", "sent_at", n_bytes).agg(F.expr("count(*) AS n_copies"))
 
 
 def transfer_progress(chunks: DataFrame) -> DataFrame:

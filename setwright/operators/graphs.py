@@ -33,11 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014). Neither adds edges, and a node's neighbours are only ever reduced to
     their minimum, so a hub needs no more memory than a leaf.
     """
-    links = materialize(
-        edges.where("node != other").selectExpr(
-            "greatest(node, other) AS node", "least(node, other) AS root"
-        ).distinct()
-    )
+    downward = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+    links = materialize(downward.where("node != root").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
@@ -62,6 +59,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
-    return ends.groupBy("id").agg(
-        F.expr("bool_or(has_root) AND count(*) > 1 AS unsettled")
-    ).where("unsettled").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

@@ -13,6 +13,7 @@ from setwright.operators.keyspace import (
     sift,
     with_symbol_set,
 )
+from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
 HINT_KEY = ["symbol_set", "hint_digest"]
@@ -64,7 +65,7 @@ def enumerate_hints(wanted: DataFrame) -> DataFrame:
 def resolve_hints(records: DataFrame, matcher: HintMatcher = enumerate_hints) -> DataFrame:
     """The rows of :func:`flatten_hints` with what the matcher knows of them, which is null if they don't resolve."""
     flat = flatten_hints(with_symbol_set(records, "alphabet"))
-    return flat.join(materialize(matcher(flat.select(*HINT_KEY))), HINT_KEY, "left").drop("symbol_set")
+    return lookup(flat, materialize(matcher(flat.select(*HINT_KEY))), HINT_KEY, "left").drop("symbol_set")
 
 
 def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatcher = enumerate_hints) -> DataFrame:
@@ -73,21 +74,22 @@ def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatch
     Adds ``n_hints``, ``n_unresolved``, and the ``excluded`` and ``residual`` symbols in alphabet order.
     """
     verdicts = (
-        resolve_hints(records, matcher)
+        resolve_hints(records.selectExpr("*", f"{HINT_COUNT} AS n_hints"), matcher)
         .groupBy(*keys)
         .agg(
             F.expr("bit_or(shiftleft(1, instr(alphabet, omitted) - 1)) AS ruled_out"),
-            # A share, unlike a count, is the same however many copies of the record there are.
-            F.expr("avg(int(omitted IS NULL)) AS unresolved_share"),
+            F.expr("max(n_hints) AS n_hints"),
+            # The share of unresolved rows, unlike their number, is the same however many copies a record has.
+            F.expr("int(max(n_hints) * count_if(omitted IS NULL) div count(*)) AS n_unresolved"),
         )
     )
     return (
-        records.selectExpr("* EXCEPT (hints)", f"{HINT_COUNT} AS n_hints")
+        records.drop("hints")
         .dropDuplicates(list(keys))
         .join(verdicts, list(keys), "left")
+        .fillna(0, ["n_hints", "n_unresolved"])
         .selectExpr(
-            "* EXCEPT (ruled_out, unresolved_share)",
-            "int(round(n_hints * coalesce(unresolved_share, 0))) AS n_unresolved",
+            "* EXCEPT (ruled_out)",
             f"IF(ruled_out IS NULL, '', {symbols.pick_symbols('alphabet', 'ruled_out')}) AS excluded",
             f"IF(ruled_out IS NULL, alphabet, {symbols.pick_symbols('alphabet', '~ruled_out')}) AS residual",
         )

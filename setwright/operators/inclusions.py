@@ -230,7 +230,7 @@ def inclusion_changes(cells: Cells, day: str) -> DataFrame:
         F.expr("min(struct(day, size(history), history.column_id AS columns)).columns AS candidates")
     )
     debts = (
-        lookup(arrivals, witnesses, ["dependent"])
+        lookup(arrivals, materialize(witnesses), ["dependent"])
         .selectExpr("*", "map_from_entries(history) AS first_days")
         .selectExpr("*", "explode(array_remove(candidates, dependent)) AS referenced")
         .selectExpr("*", "try_element_at(first_days, referenced) AS supplied")

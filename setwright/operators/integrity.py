@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from setwright.literals import array_literal, local_table
 from setwright.operators.cells import qualified_names, unpivot_cells
+from setwright.skew import lookup
 from setwright.sources.text_tables import TextTables
 from setwright.storage.scratch import materialize, read_parquet, scratch_path
 
@@ -84,8 +85,7 @@ def orphan_cells(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
     key_cells = _key_cells(tables, known)
     orphan_values = materialize(_referring_values(key_cells).where("is_orphan").select("key_id", "value"))
     return (
-        key_cells.where("is_dependent")
-        .join(orphan_values, ["key_id", "value"], "left_semi")
+        lookup(key_cells.where("is_dependent"), orphan_values, ["key_id", "value"], "left_semi")
         .join(F.broadcast(_key_table(tables, known, known)), "key_id")
         .selectExpr("line_id", "dependent", "referenced", "value AS cell_value")
     )
@@ -116,7 +116,7 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
     )
 
     path = scratch_path(spark)
-    doomed = references.join(unusual_holders.where("n_holders = 0"), value_key, "left_semi")
+    doomed = lookup(references, unusual_holders.where("n_holders = 0"), value_key, "left_semi")
     round_no = 1
     while True:
         step = doomed.selectExpr("line_id", "table_id", "offers", f"{round_no} AS round_no").distinct()
@@ -132,7 +132,7 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
         )
         if vanished.isEmpty():
             return removed.drop("offers")
-        doomed = references.join(vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
+        doomed = lookup(references, vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
         round_no += 1
 
 

@@ -58,12 +58,14 @@ def describe_inclusions(tables: TextTables) -> DataFrame:
         [(column_id, name, *origins[name]) for column_id, name in enumerate(cells.names)],
         "column_id int, name string, table string, column string, place int",
     )
-    profiles = materialize(
-        column_statistics(cells).join(columns, "column_id").selectExpr("name", "struct(*) AS profile")
+    profiles = column_statistics(cells).join(columns, "column_id").selectExpr("name", "struct(*) AS profile")
+    pairs, profiles = run_together(
+        tables.rows.sparkSession,
+        partial(materialize, discover_inclusions(cells.without_nulls())),
+        partial(materialize, profiles),
     )
     return (
-        discover_inclusions(cells.without_nulls())
-        .join(profiles.toDF("dependent", "dep"), "dependent")
+        pairs.join(profiles.toDF("dependent", "dep"), "dependent")
         .join(profiles.toDF("referenced", "ref"), "referenced")
         .selectExpr(
             "dependent",
@@ -112,10 +114,14 @@ def cross_fit(labelled: DataFrame) -> tuple[DataFrame, PipelineModel | None]:
     Each fold is scored by a model of the other folds. Undocumented tables are scored by the model of all folds,
     which is returned as well.
     """
-    held_out = [f"fold <=> {fold}" for fold in [*range(FOLDS), "NULL"]]
-    fits = [partial(fit_model, labelled.where(f"NOT ({condition})")) for condition in held_out]
-    models = run_together(labelled.sparkSession, *fits)
-    scored = [score_inclusions(labelled.where(condition), model) for condition, model in zip(held_out, models)]
+
+    def score_fold(fold: int | None) -> tuple[DataFrame, PipelineModel | None]:
+        is_held_out = F.col("fold").eqNullSafe(fold)
+        model = fit_model(labelled.where(~is_held_out))
+        return score_inclusions(labelled.where(is_held_out), model), model
+
+    folds = run_together(labelled.sparkSession, *(partial(score_fold, fold) for fold in [*range(FOLDS), None]))
+    scored, models = zip(*folds)
     return reduce(DataFrame.union, scored), models[-1]
 
 

@@ -20,9 +20,8 @@ def _narrow_searchable(records: DataFrame, keys: Sequence[str], matcher: HintMat
     """Set ``refusal`` where a record's own fields rule out a search, and narrow the others to ``symbols``."""
     refusal = f"""CASE WHEN {keyspace.is_invalid_request("alphabet")} THEN 'invalid'
                        WHEN length(alphabet) > {keyspace.MAX_PERMUTED_SYMBOLS} THEN 'too_large' END"""
-    screened = records.withColumn("refusal", F.expr(refusal)).withColumn(
-        "hints", F.expr("IF(refusal IS NULL, hints, NULL)")
-    )
+    screened = records.withColumn("refusal", F.expr(refusal))
+    screened = screened.withColumn("hints", F.expr("IF(refusal IS NULL, hints, NULL)"))
     return narrow_alphabets(screened, keys, matcher).drop("excluded").withColumnRenamed("residual", "symbols")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from setwright.concurrency import run_together
 from setwright.errors import VerificationError
 from setwright.functions import binary, symbols
-from setwright.operators import bitmap_changes, bitmap_packing, bitmap_pairs, bitmap_search, bitmaps
+from setwright.operators import bitmap_changes, bitmap_history, bitmap_packing, bitmap_pairs, bitmap_search, bitmaps
 from setwright.operators.bitmaps import WORD_COLUMNS, Bitmaps
 from setwright.sources.tables import read_table
 from setwright.storage.scratch import materialize
@@ -48,9 +48,8 @@ def bitmap_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def bitmap_build_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The bitmaps that hold the ranges of the change log. Ranges that don't fit go to ``quarantine``."""
     catalog, ranges = _catalog(spark, data_dir), _ranges(spark, data_dir)
-    Workspace(spark, "bitmap_build_ranges", output_dir).write(
-        "quarantine", bitmap_changes.refused_changes(catalog, ranges)
-    )
+    workspace = Workspace(spark, "bitmap_build_ranges", output_dir)
+    workspace.write("quarantine", bitmap_changes.refused_changes(catalog, ranges))
     return bitmaps.words_from_ranges(bitmap_changes.effective_changes(catalog, ranges))
 
 
@@ -169,7 +168,7 @@ def bitmap_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each probe, the value that the change log alone gives its bit at the moment of the probe."""
     catalog = _catalog(spark, data_dir)
     changes = bitmap_changes.effective_changes(catalog, read_table(spark, data_dir, "bit_changes"))
-    return bitmap_changes.look_up_as_of(catalog, changes, _probes(spark, data_dir)).select("probe_id", "is_set")
+    return bitmap_history.look_up_as_of(catalog, changes, _probes(spark, data_dir)).select("probe_id", "is_set")
 
 
 def bitmap_pack_unpack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -207,9 +206,7 @@ def bitmap_import_packed(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def bitmap_index_query(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``audiences``, a bitmap of users per day and event type, and answer daily questions from it alone."""
-    events = read_table(spark, data_dir, "events").dropna(subset=["ts", "event_type"]).selectExpr(
-        "*", "date(ts) AS event_day"
-    )
+    events = read_table(spark, data_dir, "events").selectExpr("date(ts) AS event_day", "event_type", "user_id").dropna()
     workspace = Workspace(spark, "bitmap_index_query", output_dir)
     audiences = workspace.write("audiences", bitmaps.gather_positions(events, ["event_day", "event_type"], "user_id"))
     by_type = (

@@ -59,9 +59,8 @@ def bloom_semi_join(spark: SparkSession, data_dir: str, feed: str = MAIN_FEED) -
     elements = _elements(spark, data_dir)
     is_member = F.col("feed").eqNullSafe(feed)
     known = bloom.build_filters(elements.where(is_member), "packed", BIT_SET_FILTER)
-    return bloom.semi_join(elements.where(~is_member), "packed", known, BIT_SET_FILTER).select(
-        "set_id", "feed", "bucket"
-    )
+    passing = bloom.semi_join(elements.where(~is_member), "packed", known, BIT_SET_FILTER)
+    return passing.select("set_id", "feed", "bucket")
 
 
 def bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,9 @@ def match_keyspace(
     n_words = keyspaces.selectExpr(f"sum({symbols.keyspace_size('symbol_set', 'word_length')})").first()[0] or 0
     n_waves = math.ceil(n_words / (words_per_wave or WORDS_PER_CORE_AND_WAVE * spark.sparkContext.defaultParallelism))
     workspace.report("work", n_words=int(n_words), n_waves=n_waves)
+    scheduled = unfinished.selectExpr("*", f"pmod(xxhash64(symbol_set, word_length), {n_waves}) AS wave")
     for wave in range(n_waves):
-        sought = unfinished.where(f"pmod(xxhash64(symbol_set, word_length), {n_waves}) = {wave}")
+        sought = scheduled.where(f"wave = {wave}")
         finished.merge(
             f"wave-{len(finished.labels)}", sought.join(keyspace.find_words(sought), keyspace.TARGET_KEY, "left")
         )

@@ -166,9 +166,8 @@ def approx_discover_inds(spark: SparkSession, data_dir: str, output_dir: str | N
     of values. The filters are sized for the longest table.
     """
     cells = unpivot_cells(read_exports(spark, data_dir)).nulls_as_text()
-    most_rows = read_table(
-        spark, data_dir, "export_lines"
-    ).groupBy("file_id").count().selectExpr("max(count)").first()[0]
+    table_lengths = read_table(spark, data_dir, "export_lines").groupBy("file_id").count()
+    most_rows = table_lengths.selectExpr("max(count)").first()[0]
     spec = bloom.FilterSpec.sized_for(most_rows or 0, FILTER_BITS_PER_VALUE, SMALLEST_FILTER_BITS)
     workspace = Workspace(spark, "approx_discover_inds", output_dir)
     filters = _write_per_column(

@@ -10,9 +10,12 @@ from setwright.sources.uploads import delimited_records, malformed_records, well
 from setwright.storage.workspace import Workspace
 
 
-def _load_records(uploads: DataFrame, workspace: Workspace) -> DataFrame:
+def _uploaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delimited_records(read_table(spark, data_dir, "hint_files"))
+
+
+def _load_records(records: DataFrame, workspace: Workspace) -> DataFrame:
     """Write the well-formed records to ``records`` and the others to ``quarantine``. Return the former."""
-    records = delimited_records(uploads)
     typed, _ = run_together(
         workspace.spark,
         lambda: workspace.write("records", well_formed_records(records)),
@@ -21,23 +24,21 @@ def _load_records(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     return typed
 
 
-def recover_uploads(uploads: DataFrame, workspace: Workspace) -> DataFrame:
-    """Solve all records of some uploads. Writes ``records``, ``quarantine``, ``results`` and ``outcome.json``."""
-    results = recovery.solve(_load_records(uploads, workspace), keys=("upload_id", "record_no"))
-    origin = [column for column in ("upload_id", "file_path") if column in uploads.columns]
+def recover_records(records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Solve the records of some files. Writes ``records``, ``quarantine``, ``results`` and ``outcome.json``."""
+    results = recovery.solve(_load_records(records, workspace), keys=("upload_id", "record_no"))
+    origin = [column for column in ("upload_id", "file_path") if column in records.columns]
     return export_results(results.select(*origin, "record_id", "holder", "digest", "status", "plaintext"), workspace)
 
 
 def recover_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every uploaded file in its own dialect, solve its records, and write the results as delimited text."""
-    return recover_uploads(
-        read_table(spark, data_dir, "hint_files"), Workspace(spark, "recover_from_files", output_dir)
-    )
+    return recover_records(_uploaded_records(spark, data_dir), Workspace(spark, "recover_from_files", output_dir))
 
 
 def scan_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every uploaded file, well-formed or not, with its fields joined by tabs."""
-    return delimited_records(read_table(spark, data_dir, "hint_files")).selectExpr(
+    return _uploaded_records(spark, data_dir).selectExpr(
         "upload_id", "size(fields) AS n_fields", r"array_join(fields, '\t', '<null>') AS fields_text"
     )
 
@@ -45,6 +46,6 @@ def scan_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_hint_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the uploaded files into the typed table ``records``; malformed records go to ``quarantine``."""
     workspace = Workspace(spark, "scan_hint_records", output_dir)
-    return _load_records(read_table(spark, data_dir, "hint_files"), workspace).selectExpr(
+    return _load_records(_uploaded_records(spark, data_dir), workspace).selectExpr(
         "* EXCEPT (record_no, hints)", "size(hints) AS n_hints", "array_join(hints, ',') AS hint_list"
     )

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from setwright.errors import InputError
@@ -61,6 +61,10 @@ def _column_names(header: list[str | None]) -> tuple[str, ...]:
 
 
 def _lines_after_header(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Whole lines with their file's name. Unlike the text reader, the CSV reader can skip each file's first line."""
-    reader = spark.read.schema("line string").options(header=True, sep="\r", quote="", escape="")
-    return reader.csv([literal_path(path) for path in paths]).select("line", "_metadata.file_name")
+    lines = line_reader(spark).csv([literal_path(path) for path in paths], header=True)
+    return lines.select("line", "_metadata.file_name")
+
+
+def line_reader(spark: SparkSession) -> DataFrameReader:
+    """A CSV reader that returns each whole ``line``. Unlike the text reader, it knows of headers and charsets."""
+    return spark.read.schema("line string").options(sep="\r", quote="", escape="")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from setwright.errors import InputError
 from setwright.functions.delimited import DialectColumns
 from setwright.skew import spread_by
+from setwright.sources.csv_folder import line_reader
 
 LEADING_FIELDS = ("record_id", "holder", "alphabet", "word_length", "digest")
 
@@ -33,11 +34,31 @@ class Dialect:
             raise InputError(f"separator, quote and escape must be three different characters, not {characters}")
 
 
-def read_uploads(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The files at a path or glob pattern as uploads in one dialect, each with its ``file_path``."""
-    files = spark.read.format("binaryFile").load(path)
-    uploads = files.selectExpr("xxhash64(path) AS upload_id", "path AS file_path", "content AS file_bytes")
-    return uploads.withColumns({name: F.lit(value) for name, value in asdict(dialect).items()})
+_DEFAULTS = asdict(Dialect())
+_SPLITTER = DialectColumns("sep_char", "quote_char", "escape_char", "trim_leading")
+
+
+def read_records(spark: SparkSession, path: str, dialect: Dialect, multi_line: bool = True) -> DataFrame:
+    """The records of the files at a path or pattern, as :func:`delimited_records` gives them, with their ``file_path``.
+
+    If quoted fields may hold line breaks, a file is read as one value and must be under 2 GB. If they may not, it can
+    have any size and is read by many tasks; ``record_no`` is then unique but has gaps.
+    """
+    if multi_line:
+        files = spark.read.format("binaryFile").load(path).selectExpr("path AS file_path", "content AS file_bytes")
+        return delimited_records(_as_uploads(files, dialect))
+    if "\n".encode(dialect.charset_name) != b"\n":
+        raise InputError(f"a file in {dialect.charset_name} cannot be read line by line")
+    lines = line_reader(spark).options(header=dialect.has_header, encoding=dialect.charset_name).csv(path)
+    records = lines.selectExpr(
+        "_metadata.file_path", "monotonically_increasing_id() + 1 AS record_no", "line AS record"
+    )
+    return _split_into_fields(_as_uploads(records, dialect))
+
+
+def _as_uploads(files: DataFrame, dialect: Dialect) -> DataFrame:
+    columns = {name: F.lit(value) for name, value in asdict(dialect).items()}
+    return files.withColumns({"upload_id": F.xxhash64("file_path"), **columns})
 
 
 def delimited_records(uploads: DataFrame) -> DataFrame:
@@ -46,21 +67,20 @@ def delimited_records(uploads: DataFrame) -> DataFrame:
     Only the search for record ends happens in the task that holds a file. The records are then dealt out, so the
     fields of one huge file are split by all cores.
     """
-    defaults = asdict(Dialect())
-    dialect = DialectColumns("sep_char", "quote_char", "escape_char", "trim_leading")
+    texts = _SPLITTER.records("decode(file_bytes, charset_name)")
     records = (
-        uploads.fillna(defaults)
-        .selectExpr(
-            "* EXCEPT (file_bytes)",
-            f"posexplode({dialect.records('decode(file_bytes, charset_name)')}) AS (place, record)",
-        )
-        .where("place > 0 OR NOT has_header")
+        uploads.fillna(_DEFAULTS)
+        .selectExpr("* EXCEPT (file_bytes)", f"posexplode({texts}) AS (record_no, record)")
+        .withColumn("record_no", F.expr("record_no + IF(has_header, 0L, 1L)"))
+        .where("record_no > 0")
     )
+    return _split_into_fields(spread_by(records, "upload_id", "record_no"))
+
+
+def _split_into_fields(records: DataFrame) -> DataFrame:
     # Exploding a one-element array stops the optimizer from repeating the split inside every later filter.
-    parsed = spread_by(records, "upload_id", "place").selectExpr(
-        f"* EXCEPT (place, record, {', '.join(defaults)})",
-        "place + IF(has_header, 0, 1) AS record_no",
-        f"explode(array({dialect.fields('record')})) AS fields",
+    parsed = records.selectExpr(
+        f"* EXCEPT (record, {', '.join(_DEFAULTS)})", f"explode(array({_SPLITTER.fields('record')})) AS fields"
     )
     last_filled = "array_max(transform(fields, (_field, _i) -> IF(_field IS NULL, 0, _i + 1)))"
     return parsed.withColumn("fields", F.expr(f"slice(fields, 1, {last_filled})"))

@@ -43,14 +43,14 @@ class IncrementalTable:
     ):
         self._spark = workspace.spark
         self._files = workspace.files
-        self._path = workspace.path(name)
+        self.path = workspace.path(name)
         self._schema = schema
         self._fold = fold
         self._folder_by = folder_by
         self._empty = local_table(self._spark, [], schema)
-        folders = [marker.removesuffix("/_SUCCESS") for marker in self._files.matching(self._path, "*/_SUCCESS")]
+        folders = [marker.removesuffix("/_SUCCESS") for marker in self._files.matching(self.path, "*/_SUCCESS")]
         self._commits = [_Commit(folder.rsplit("/", 1)[1].partition("-")[2], folder) for folder in folders]
-        started = [entry.name.partition("-")[0] for entry in self._files.entries(self._path)]
+        started = [entry.name.partition("-")[0] for entry in self._files.entries(self.path)]
         self._next_number = max((int(number) + 1 for number in started if number.isdigit()), default=0)
 
     @property
@@ -100,7 +100,7 @@ class IncrementalTable:
         return len(increments) >= _MOST_UNCOMPACTED or added_bytes >= self._files.size(live[0].path)
 
     def _commit(self, label: str, rows: DataFrame) -> None:
-        path = f"{self._path}/{self._next_number:09d}-{label}"
+        path = f"{self.path}/{self._next_number:09d}-{label}"
         self._next_number += 1
         writer = parquet_writer(rows.to(self._empty.schema), self._folder_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)

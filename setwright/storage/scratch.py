@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +9,8 @@ from pyspark.sql.types import StructType
 from setwright.errors import InputError
 from setwright.storage.files import FileSystem, literal_path
 
+_scratch_roots: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,16 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    root = f"{shared}/setwright/scratch-{uuid.uuid4().hex}"
-    FileSystem(spark, root).make_temporary(root)
-    return root
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = f"{shared}/setwright/scratch-{uuid.uuid4().hex}"
+        FileSystem(spark, root).make_temporary(root)
+        _scratch_roots[shared] = root
+    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:

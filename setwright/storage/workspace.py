@@ -62,9 +62,9 @@ class Workspace:
     def read(self, name: str, schema: str) -> DataFrame:
         """A Parquet output of this or an earlier run; empty if it has not been written yet."""
         path = self.path(name)
-        return read_parquet(
-            self.spark, schema, path
-        ) if self.files.exists(path) else local_table(self.spark, [], schema)
+        if not self.files.exists(path):
+            return local_table(self.spark, [], schema)
+        return read_parquet(self.spark, schema, path)
 
     def report(self, name: str, **figures: object) -> None:
         """Log some figures and keep them as ``<name>.json``."""
@@ -84,9 +84,9 @@ class Workspace:
 
 def parquet_writer(rows: DataFrame, folder_by: str | None = None) -> DataFrameWriter:
     """A Parquet writer. Subfolders are named after a copy of ``folder_by``, so the column itself stays exact."""
-    writer = rows.withColumn(
-        "folder", _folder_label(folder_by)
-    ).write.partitionBy("folder") if folder_by else rows.write
+    writer = rows.write
+    if folder_by:
+        writer = rows.withColumn("folder", _folder_label(folder_by)).write.partitionBy("folder")
     has_bytes = any(kind == "binary" for _, kind in rows.dtypes)
     return writer.format("parquet").options(**(_FREQUENT_SIZE_CHECKS if has_bytes else {}))
 

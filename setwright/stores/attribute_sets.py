@@ -51,9 +51,7 @@ class AttributeSetStore:
             arriving.union(known), ["value"], len(cells.names), old="IF(is_known, word, 0L)", new="word"
         )
         moves = self._moves.merge(label, sets.where("old != new"))
-        changes = moves.selectExpr(
-            "stack(2, old, -1L, new, 1L) AS (column_set, n_values)"
-        ).where("size(column_set) > 0")
-        self._counts.merge(label, _add_counts(changes))
+        changes = moves.selectExpr("stack(2, old, -1L, new, 1L) AS (column_set, n_values)")
+        self._counts.merge(label, _add_counts(changes.where("size(column_set) > 0")))
         included = inclusions.intersect_inclusion_lists(inclusions.inclusion_lists(self._counts.read()))
         return cells.named(inclusions.inclusion_pairs(included), "dependent", "referenced")

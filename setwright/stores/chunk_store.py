@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from setwright.errors import VerificationError
 from setwright.functions import symbols
 from setwright.operators.chunks import split_payloads
+from setwright.skew import lookup
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 
@@ -31,9 +32,8 @@ class ChunkStore:
 
     def restore_chunks(self) -> DataFrame:
         """The chunks of all stored payloads: ``payload_id``, ``seq``, ``n_chunks`` and ``chunk``."""
-        return self.manifests.read().join(self.chunks.read(), "chunk_digest").select(
-            "payload_id", "seq", "n_chunks", "chunk"
-        )
+        restored = lookup(self.manifests.read(), self.chunks.read(), ["chunk_digest"])
+        return restored.select("payload_id", "seq", "n_chunks", "chunk")
 
     def verify(self, payloads: DataFrame) -> None:
         """Fail unless the manifests and the stored bytes give back every one of the payloads.
@@ -42,7 +42,7 @@ class ChunkStore:
         """
         place = ["payload_id", "seq", "n_chunks"]
         stored = self.chunks.read().selectExpr("chunk_digest", f"{_DIGEST} AS content")
-        restored = self.manifests.read().join(stored, "chunk_digest")
+        restored = lookup(self.manifests.read(), stored, ["chunk_digest"])
         expected = split_payloads(payloads).selectExpr(
             *place, f"{_DIGEST} AS content", "1 AS n_expected", "0 AS n_restored"
         )

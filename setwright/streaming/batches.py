@@ -47,9 +47,8 @@ def _cut_into_inbox(workspace: Workspace, file: str, schema: str) -> None:
 
 def run_to_end(workspace: Workspace, writer: DataStreamWriter) -> None:
     """Process all input that the workspace's checkpoint has not seen yet."""
-    writer.option(
-        "checkpointLocation", workspace.path("checkpoint")
-    ).trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=workspace.path("checkpoint"))
+    query.awaitTermination()
 
 
 def for_each_batch(workspace: Workspace, data_dir: str, name: str, load: Callable[[str, DataFrame], object]) -> None:

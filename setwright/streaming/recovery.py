@@ -22,9 +22,9 @@ def stream_recover_from_hints(
     """
     workspace = Workspace(spark, "stream_recover_from_hints", output_dir)
     results = IncrementalTable(workspace, "results", RESULT_SCHEMA)
-    matcher = HintDigestStore(
-        Workspace(spark, workspace.job, hint_table_dir)
-    ).match if hint_table_dir else enumerate_hints
+    matcher = enumerate_hints
+    if hint_table_dir:
+        matcher = HintDigestStore(Workspace(spark, workspace.job, hint_table_dir)).match
 
     def load(label: str, records: DataFrame) -> None:
         if label not in results.labels:

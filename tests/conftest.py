@@ -16,8 +16,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "2g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m")
         .config("spark.buffer.pageSize", "1m")
+        # Without checksum files, a local write starts half as many helper processes.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the time zone. This one changes its clocks within the days that the tables cover.

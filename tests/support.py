@@ -4,6 +4,7 @@ import hashlib
 import json
 import struct
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -77,6 +78,18 @@ def assert_matches_sql(result, data_dir, sql):
     assert rows_of(actual) == rows_of(expected)
 
 
+def run_ahead(request, work):
+    """For a fixture: start ``work`` for all selected tests that use it, and yield a way for each to get its result.
+
+    ``work`` gets a test's parameters. On small tables a job mostly waits, so several run at a time.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    started = {item.nodeid: pool.submit(work, **item.callspec.params) for item in users}
+    yield lambda test_request: started[test_request.node.nodeid].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def read_report(folder, name):
     return json.loads((Path(folder) / f"{name}.json").read_text())
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from setwright.errors import InputError, VerificationError
 from setwright.functions import bits
 from setwright.literals import local_table
-from setwright.operators import bitmap_changes, bitmap_packing, bitmap_pairs, bitmaps
+from setwright.operators import bitmap_changes, bitmap_history, bitmap_packing, bitmap_pairs, bitmaps
 from setwright.plans import bitmaps as jobs
 from setwright.plans import bitmaps_sql
 from setwright.sources.tables import read_table
@@ -85,5 +85,5 @@ def test_not_pairing_the_holders_of_crowded_positions_changes_no_match(spark, da
 def test_slicing_busy_timelines_changes_no_answer(spark, data_dir):
     catalog = marked(spark, data_dir).catalog
     changes = bitmap_changes.effective_changes(catalog, read_table(spark, data_dir, "bit_changes"))
-    answers = bitmap_changes.look_up_as_of(catalog, changes, read_table(spark, data_dir, "bit_probes"), busy_rows=10)
+    answers = bitmap_history.look_up_as_of(catalog, changes, read_table(spark, data_dir, "bit_probes"), busy_rows=10)
     assert_matches_sql(answers.select("probe_id", "is_set"), data_dir, bitmaps_sql.LOOKUPS_AS_OF)

@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from setwright.cli import main
 from tests.support import read_report, sha, text_lines
 
@@ -17,10 +19,11 @@ def test_profile_explains_an_empty_folder(spark, tmp_path, capsys):
     assert "holds no table" in capsys.readouterr().err
 
 
-def test_recover_reads_the_given_dialect(spark, tmp_path):
+@pytest.mark.parametrize("line_mode", ["--multi-line", "--no-multi-line"])
+def test_recover_reads_the_given_dialect(spark, tmp_path, line_mode):
     # The hidden word is made up for the test.
     (tmp_path / "puzzles.txt").write_bytes(f"1,'Zoë, Jr',aéc,3,{sha('éaé')},{sha('éa')}\nbroken\n".encode("latin-1"))
-    dialect = ["--no-header", "--charset", "ISO-8859-1", "--separator", ",", "--quote", "'"]
+    dialect = ["--no-header", "--charset", "ISO-8859-1", "--separator", ",", "--quote", "'", line_mode]
     assert main(["recover", str(tmp_path / "puzzles.txt"), "--output", str(tmp_path / "out"), *dialect]) == 0
     assert read_report(tmp_path / "out", "outcome") == {"n_solved": 1, "n_left": 0}
     assert text_lines(tmp_path / "out" / "results")[-1].endswith(f";1;Zoë, Jr;{sha('éaé')};solved;éaé")

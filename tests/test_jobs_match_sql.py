@@ -1,7 +1,5 @@
 """Every job whose result is fixed returns what its plain SQL statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from setwright.plans import (
@@ -26,7 +24,7 @@ from setwright.streaming import bitmaps as bitmap_streams
 from setwright.streaming import profiling as profiling_streams
 from setwright.streaming import recovery as recovery_streams
 from setwright.streaming import transfers as transfer_streams
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
 STATEMENTS = {
     typed_tables.discover_inds: typed_tables_sql.INCLUSIONS,
@@ -117,16 +115,11 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir, odd_dir):
-    """The results of the selected tests' jobs. On small tables a job mostly waits, so several run at a time."""
+def job_result(request, spark, sample_dir, odd_dir):
     folders = {"sample": sample_dir, "odd": odd_dir}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    runs = [(params["job"], folders[params["data_dir"]]) for params in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {run: pool.submit(lambda job, folder: job(spark, folder).toArrow(), *run) for run in runs}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, lambda job, data_dir: job(spark, folders[data_dir]).toArrow())
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(results, data_dir, job):
-    assert_matches_sql(results[job, data_dir].result(), data_dir, STATEMENTS[job])
+def test_job_matches_its_sql(request, job_result, data_dir, job):
+    assert_matches_sql(job_result(request), data_dir, STATEMENTS[job])

@@ -1,6 +1,7 @@
 """Incremental and streaming jobs give the same result after a stop, a rerun or the arrival of more input."""
 
-from contextlib import contextmanager
+import itertools
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -30,31 +31,35 @@ from setwright.streaming.profiling import stream_discover_inds
 from setwright.streaming.recovery import stream_recover_from_hints, stream_search_backlog
 from setwright.streaming.transfers import stream_reassemble_payloads, stream_transfer_timeouts
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, at, pack, read_report, rows_of, sha, write_tables
+from tests.support import add_file, assert_matches_sql, at, pack, read_report, rows_of, run_ahead, sha, write_tables
 
 
 class Stopped(Exception):
     pass
 
 
-@contextmanager
-def stopping_after(n_merges):
-    """Stop a job right after it has merged so many increments, before anything else has recorded that."""
-    merge, merged = IncrementalTable.merge, []
+@pytest.fixture(scope="module")
+def run_until_stopped(spark):
+    """Run a job and stop it right after it has merged so many increments, before anything else has recorded that."""
+    merge, countdowns = IncrementalTable.merge, {}
 
     def merge_then_stop(table, label, rows):
-        if len(merged) >= n_merges:
-            raise Stopped("stopped on purpose")
-        merged.append(label)
-        is_last = len(merged) == n_merges
-        stored = merge(table, label, rows)
-        if is_last:
+        n_left = next(countdowns.get(Path(table.path).parent, itertools.repeat(1)))
+        stored = merge(table, label, rows) if n_left >= 0 else None
+        if n_left <= 0:
             raise Stopped("stopped on purpose")
         return stored
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stopped, StreamingQueryException), match="on purpose"):
+    def run(n_merges, job, data_dir, output_dir, **options):
+        countdowns[output_dir] = itertools.count(n_merges - 1, -1)
+        with pytest.raises((Stopped, StreamingQueryException), match="on purpose"):
+            job(spark, data_dir, str(output_dir), **options)
+        del countdowns[output_dir]
+
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(IncrementalTable, "merge", merge_then_stop)
-        yield
+        patch.setattr(incremental, "FEWEST_TO_COMPACT", 2)
+        yield run
 
 
 # Jobs that keep two tables are stopped between the two merges of their second increment.
@@ -73,18 +78,24 @@ RESUMABLE = {
 }
 
 
+@pytest.fixture(scope="module")
+def resumed_result(request, spark, odd_dir, tmp_path_factory, run_until_stopped):
+    outputs = tmp_path_factory.mktemp("resumed")
+
+    def stop_and_resume(job):
+        run_until_stopped(RESUMABLE[job][0], job, odd_dir, outputs / job.__name__)
+        return job(spark, odd_dir, str(outputs / job.__name__)).toArrow()
+
+    yield from run_ahead(request, stop_and_resume)
+
+
 @pytest.mark.parametrize("job", RESUMABLE, ids=lambda job: job.__name__)
-def test_a_stopped_job_resumes_without_losing_or_repeating_anything(spark, odd_dir, tmp_path, monkeypatch, job):
-    n_merges, sql = RESUMABLE[job]
-    monkeypatch.setattr(incremental, "FEWEST_TO_COMPACT", 2)
-    with stopping_after(n_merges):
-        job(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(job(spark, odd_dir, str(tmp_path)), odd_dir, sql)
+def test_a_stopped_job_resumes_without_losing_or_repeating_anything(request, resumed_result, odd_dir, job):
+    assert_matches_sql(resumed_result(request), odd_dir, RESUMABLE[job][1])
 
 
-def test_finished_keyspaces_are_not_searched_again(spark, sample_dir, tmp_path, monkeypatch):
-    with stopping_after(1):
-        keyspaces.match_keyspace(spark, sample_dir, str(tmp_path), words_per_wave=5000)
+def test_finished_keyspaces_are_not_searched_again(spark, sample_dir, tmp_path, monkeypatch, run_until_stopped):
+    run_until_stopped(1, keyspaces.match_keyspace, sample_dir, tmp_path, words_per_wave=5000)
     all_words = read_report(tmp_path, "work")["n_words"]
     assert_matches_sql(
         keyspaces.match_keyspace(spark, sample_dir, str(tmp_path)), sample_dir, keyspaces_sql.TASK_RESULTS

@@ -77,8 +77,7 @@ def test_the_chunk_store_keeps_bytes_once_and_notices_a_payload_it_cannot_restor
     store.load("first", payloads((1, block * 2)))
     store.load("second", payloads((1, block * 2), (2, block + b"x")))
     assert sorted(rows_of(store.usage().drop("chunk_digest")).elements()) == [(1, 1, 1), (len(block), 3, 2)]
-    assert b"".join(
-        row.chunk for row in store.restore_chunks().orderBy("payload_id", "seq").collect()
-    ) == block * 3 + b"x"
+    restored = store.restore_chunks().orderBy("payload_id", "seq").collect()
+    assert b"".join(row.chunk for row in restored) == block * 3 + b"x"
     with pytest.raises(VerificationError, match="chunk 1 of payload 2"):
         store.verify(payloads((2, block + b"y")))
