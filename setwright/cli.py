@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from setwright import jobs
@@ -116,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except (InputError, VerificationError) as error:
+    except (InputError, VerificationError, AnalysisException) as error:
         print(f"setwright: {error}", file=sys.stderr)
         return 1
     return 0

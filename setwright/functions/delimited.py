@@ -7,6 +7,10 @@ _EXPORT_QUOTED = r'"((?:[^"\\]++|\\["\\]?+)*+)"?+'
 _EXPORT_CELL = rf";((?:{_EXPORT_QUOTED})?+[^;]*+)"
 _EXPORT_ESCAPE = r'\\(["\\])'
 
+# In most lines quotes only enclose cells that would not need them. Such a line is split without a pattern per cell.
+_EXPORT_SIMPLE_CELL = r'(?>"[^"\;]*+"|[^";]*+)'
+_EXPORT_SIMPLE_LINE = rf"\A{_EXPORT_SIMPLE_CELL}(?:;{_EXPORT_SIMPLE_CELL})*+\z"
+
 
 def _unquote(cell: str, quoted: str, escape: str) -> str:
     """The text of a cell that starts with a quote. Text that follows the closing quote is kept as it is."""
@@ -21,12 +25,13 @@ def export_cells(line: str) -> str:
     quote, or to the end of the line; inside it, a backslash escapes a quote or a backslash.
     """
     unquoted = _unquote("_cell", f"r'{_EXPORT_QUOTED}'", f"r'{_EXPORT_ESCAPE}'")
-    cells = f"""CASE WHEN contains({line}, '"')
+    bare = f"""replace({line}, '"', '')"""
+    cells = f"""CASE WHEN contains({line}, '"') AND {line} NOT RLIKE r'{_EXPORT_SIMPLE_LINE}'
                      THEN transform(regexp_extract_all(concat(';', {line}), r'{_EXPORT_CELL}', 1),
                                     _cell -> nullif(IF(startswith(_cell, '"'), {unquoted}, _cell), ''))
-                     WHEN contains(concat(';', {line}, ';'), ';;')
-                     THEN transform(split({line}, ';'), _cell -> nullif(_cell, ''))
-                     ELSE split({line}, ';') END"""
+                     WHEN contains(concat(';', {bare}, ';'), ';;')
+                     THEN transform(split({bare}, ';'), _cell -> nullif(_cell, ''))
+                     ELSE split({bare}, ';') END"""
     # Declared non-null, or a later filter on a cell would split every line once more just to test for null.
     return f"coalesce({cells}, array())"
 

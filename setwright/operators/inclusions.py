@@ -12,7 +12,7 @@ all cells leaves each task as a single row.
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setwright.functions import bits
@@ -38,21 +38,31 @@ def cell_words(cells: Cells) -> DataFrame:
     )
 
 
-def unite_words(words: DataFrame, keys: Sequence[str], n_columns: int, **column_sets: str) -> DataFrame:
-    """Per ``keys``, unite words into column sets. Each keyword names a set and gives the expression for its words."""
+def _gather_words(words: DataFrame, keys: Sequence[str], n_columns: int, **column_sets: str) -> DataFrame:
+    """Like :func:`unite_words`, but each set is left in the form that is cheapest to compute and to compare."""
     if n_columns <= DENSE_MASK_COLUMNS:
         slots = range(max(n_columns - 1, 0) // bits.WORD_BITS + 1)
-        slot = "struct({0} AS word_idx, bit_or(IF(word_idx = {0}, {1}, 0L)) AS word)"
         gathered = {
-            name: f"array({', '.join(slot.format(i, word) for i in slots)})" for name, word in column_sets.items()
+            name: "array({})".format(", ".join(f"bit_or(IF(word_idx = {slot}, {word}, 0L))" for slot in slots))
+            for name, word in column_sets.items()
         }
     else:
         merged = (F.expr(f"bit_or({word}) AS {name}") for name, word in column_sets.items())
         words = words.groupBy(*keys, "word_idx").agg(*merged)
         gathered = {name: f"sort_array(collect_list(struct(word_idx, {name} AS word)))" for name in column_sets}
-    return words.groupBy(*keys).agg(
-        *(F.expr(f"filter({entries}, _entry -> _entry.word != 0) AS {name}") for name, entries in gathered.items())
-    )
+    return words.groupBy(*keys).agg(*(F.expr(f"{entries} AS {name}") for name, entries in gathered.items()))
+
+
+def _as_column_set(gathered: str, n_columns: int) -> Column:
+    if n_columns <= DENSE_MASK_COLUMNS:
+        gathered = f"transform({gathered}, (_word, _i) -> struct(_i AS word_idx, _word AS word))"
+    return F.expr(f"filter({gathered}, _entry -> _entry.word != 0)")
+
+
+def unite_words(words: DataFrame, keys: Sequence[str], n_columns: int, **column_sets: str) -> DataFrame:
+    """Per ``keys``, unite words into column sets. Each keyword names a set and gives the expression for its words."""
+    gathered = _gather_words(words, keys, n_columns, **column_sets)
+    return gathered.withColumns({name: _as_column_set(name, n_columns) for name in column_sets})
 
 
 def attribute_sets(cells: Cells, within: Sequence[str] = ()) -> DataFrame:
@@ -62,7 +72,12 @@ def attribute_sets(cells: Cells, within: Sequence[str] = ()) -> DataFrame:
 
 def distinct_attribute_sets(cells: Cells) -> DataFrame:
     """One row per distinct ``column_set``, with ``n_values``, the number of values that have exactly this set."""
-    return attribute_sets(cells).groupBy("column_set").agg(F.expr("count(*) AS n_values"))
+    return (
+        _gather_words(cell_words(cells), ["value"], len(cells.names), column_set="word")
+        .groupBy("column_set")
+        .agg(F.expr("count(*) AS n_values"))
+        .withColumn("column_set", _as_column_set("column_set", len(cells.names)))
+    )
 
 
 def inclusion_lists(sets: DataFrame) -> DataFrame:
