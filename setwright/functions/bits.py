@@ -57,10 +57,14 @@ def highest_position(word: str, word_idx: str) -> str:
     return f"IF(({word}) = 0, NULL, 64 * {word_idx} + (length(bin({word})) - 1))"
 
 
+def stretch(word: str, word_idx: str) -> str:
+    """The array of all positions from the lowest to the highest that is set in a word; null if the word is zero."""
+    return f"sequence({lowest_position(word, word_idx)}, {highest_position(word, word_idx)})"
+
+
 def positions(word: str, word_idx: str) -> str:
     """The ascending array of the positions set in a non-zero word."""
-    stretch = f"sequence({lowest_position(word, word_idx)}, {highest_position(word, word_idx)})"
-    return f"filter({stretch}, _pos -> {has_bit(word, '_pos')})"
+    return f"filter({stretch(word, word_idx)}, _pos -> {has_bit(word, '_pos')})"
 
 
 def fingerprint_term(word: str, word_idx: str) -> str:

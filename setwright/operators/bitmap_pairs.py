@@ -7,8 +7,7 @@ has just 64 bits, the comparisons in a slot stay within a constant factor of the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwright.functions import bits
-from setwright.operators.bitmaps import Bitmaps, gather_positions, signatures
+from setwright.operators.bitmaps import Bitmaps, explode_positions, gather_positions, signatures
 from setwright.operators.graphs import connected_components
 from setwright.skew import lookup, spread_by
 from setwright.storage.scratch import materialize
@@ -18,7 +17,6 @@ CROWD = 512
 
 _COHORT = ["family_id", "n_words"]
 _SLOT = [*_COHORT, "word_idx"]
-_POSITIONS = f"explode({bits.positions('word', 'word_idx')}) AS pos"
 
 
 def _comparable_words(bitmaps: Bitmaps) -> DataFrame:
@@ -124,8 +122,7 @@ def _contending_pairs(words: DataFrame, crowded_slots: DataFrame, count: int, cr
     hold, thus cost linear work.
     """
     crowded_positions = (
-        lookup(words, crowded_slots, _SLOT, "left_semi")
-        .selectExpr(*_COHORT, _POSITIONS)
+        explode_positions(lookup(words, crowded_slots, _SLOT, "left_semi"), _COHORT, "pos")
         .groupBy(*_COHORT, "pos")
         .count()
         .where(f"count > {crowd}")
@@ -171,7 +168,7 @@ def overlap_components(bitmaps: Bitmaps) -> DataFrame:
     """
     all_words = materialize(bitmaps.words.select("bitmap_id", *_SLOT, "word"))
     words = all_words.where("family_id IS NOT NULL")
-    held = words.selectExpr("bitmap_id", *_COHORT, _POSITIONS)
+    held = explode_positions(words, ["bitmap_id", *_COHORT], "pos")
     owners = held.groupBy(*_COHORT, "pos").agg(F.expr("min(bitmap_id) AS owner"))
     owned = materialize(gather_positions(owners, [*_COHORT, "owner"], "pos").withColumnRenamed("word", "owned"))
     links = lookup(words, owned, _SLOT).where("word & owned != 0").selectExpr("bitmap_id AS node", "owner AS other")

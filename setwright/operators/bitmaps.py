@@ -49,6 +49,15 @@ def gather_positions(rows: DataFrame, keys: Sequence[str], pos: str, *aggregates
     )
 
 
+def explode_positions(words: DataFrame, keys: Sequence[str], pos: str) -> DataFrame:
+    """One row of ``keys`` and ``pos`` per bit that is set in ``word``; the inverse of :func:`gather_positions`."""
+    return (
+        words.selectExpr(*keys, "word", f"explode({bits.stretch('word', 'word_idx')}) AS {pos}")
+        .where(bits.has_bit("word", pos))
+        .drop("word")
+    )
+
+
 def from_marks(
     catalog: DataFrame, marks: DataFrame, per: Sequence[str] = (), aggregates: Sequence[str] = ()
 ) -> Bitmaps:

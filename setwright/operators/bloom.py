@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from setwright.errors import InputError
 from setwright.functions import binary, bits
 from setwright.literals import local_table
+from setwright.operators.bitmaps import explode_positions
 from setwright.skew import lookup
 
 # 20 MiB of bits.
@@ -21,6 +22,8 @@ DEFAULT_SIZE_BITS = 167_772_160
 # A filter of this size has at most 4,194,304 rows of two numbers, however many elements it holds.
 BROADCAST_SIZE_BITS = 1 << 28
 
+GROUP_FILTER_WORDS = 16
+
 # "fingerprint" applies to well-formed packed bit sets, "xxhash64" to values of any type.
 HASHES = {"fingerprint": binary.packed_fingerprint, "xxhash64": "xxhash64({})".format}
 
@@ -88,10 +91,25 @@ def merge_filters(filters: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return spec.label(filters.groupBy(*keys, "word_idx").agg(F.expr("bit_or(word) AS word")))
 
 
-def semi_join(rows: DataFrame, value: str, one_filter: DataFrame, spec: FilterSpec | None = None) -> DataFrame:
+def group_filters(rows: DataFrame, value: str, spec: FilterSpec, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with ``group_filter``: that group's filter folded into an array of a few words."""
+    slot = f"{bits.word_index('bucket')} % {GROUP_FILTER_WORDS}"
+    words = ", ".join(f"bit_or(IF(slot = {i}, bit, 0L))" for i in range(GROUP_FILTER_WORDS))
+    return (
+        with_bucket(rows, value, spec)
+        .selectExpr(*keys, f"{slot} AS slot", f"{bits.single_bit('bucket')} AS bit")
+        .groupBy(*keys)
+        .agg(F.expr(f"array({words}) AS group_filter"))
+    )
+
+
+def semi_join(
+    rows: DataFrame, value: str, one_filter: DataFrame, spec: FilterSpec | None = None, per_group: bool = False
+) -> DataFrame:
     """Keep the rows whose ``value`` may be in a filter, and add their ``bucket``. No member is ever dropped.
 
     A filter of bounded size is broadcast, so the rows are not shuffled. ``spec`` spares reading it from the filter.
+    With ``per_group``, each row carries a ``group_filter`` from :func:`group_filters` and must pass that as well.
     """
     spec = spec or FilterSpec.of(one_filter)
     probes = with_bucket(rows, value, spec).selectExpr("*", f"{bits.word_index('bucket')} AS word_idx")
@@ -100,12 +118,13 @@ def semi_join(rows: DataFrame, value: str, one_filter: DataFrame, spec: FilterSp
         joined = probes.join(F.broadcast(words), "word_idx")
     else:
         joined = lookup(probes, words, ["word_idx"])
-    return joined.where(bits.has_bit("word", "bucket")).select(*rows.columns, "bucket")
+    word = f"word & group_filter[int(word_idx % {GROUP_FILTER_WORDS})]" if per_group else "word"
+    return joined.where(bits.has_bit(word, "bucket")).select(*rows.columns, "bucket")
 
 
 def set_buckets(filters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per filter and ``bucket`` that is set in it."""
-    return filters.selectExpr(*keys, f"explode({bits.positions('word', 'word_idx')}) AS bucket")
+    return explode_positions(filters, keys, "bucket")
 
 
 def matching_filters(rows: DataFrame, value: str, filters: DataFrame, keys: Sequence[str]) -> DataFrame:

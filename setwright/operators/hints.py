@@ -11,6 +11,7 @@ from setwright.operators.keyspace import (
     expand_permutations,
     permutation_refusal,
     sift,
+    wanted_keyspaces,
     with_symbol_set,
 )
 from setwright.skew import lookup
@@ -21,6 +22,8 @@ HINT_KEY = ["symbol_set", "hint_digest"]
 # The number of a record's hints; null and empty entries are none.
 HINT_COUNT = "coalesce(array_size(filter(hints, _hint -> _hint != '')), 0)"
 
+_IS_ENUMERABLE = f"length(alphabet) > 1 AND {permutation_refusal('alphabet')} IS NULL"
+
 # Takes rows with a HINT_KEY. Returns each key that resolves once, with the symbol that is `omitted`, and may
 # return further possible hints.
 HintMatcher = Callable[[DataFrame], DataFrame]
@@ -37,9 +40,7 @@ def flatten_hints(records: DataFrame) -> DataFrame:
 
 def enumerable_alphabets(rows: DataFrame) -> DataFrame:
     """The distinct values of ``alphabet`` whose hints can be enumerated."""
-    # Phrased as an aggregate, the check runs once per alphabet and is not pushed down to every row.
-    usable = f"count(*) > 0 AND length(alphabet) > 1 AND {permutation_refusal('alphabet')} IS NULL AS is_usable"
-    return rows.groupBy("alphabet").agg(F.expr(usable)).where("is_usable").drop("is_usable")
+    return rows.select("alphabet").where(_IS_ENUMERABLE).distinct()
 
 
 def leave_one_out(alphabets: DataFrame) -> DataFrame:
@@ -52,20 +53,21 @@ def leave_one_out(alphabets: DataFrame) -> DataFrame:
 def possible_hints(alphabets: DataFrame) -> DataFrame:
     """All hints of each ``alphabet``: the ``omitted`` symbol, the ordering as ``hint_text``, and ``hint_digest``."""
     return expand_permutations(leave_one_out(alphabets), "kept_symbols").selectExpr(
-        "alphabet", "omitted", "candidate AS hint_text", f"{candidate_digest('candidate')} AS hint_digest"
+        *alphabets.columns, "omitted", "candidate AS hint_text", f"{candidate_digest('candidate')} AS hint_digest"
     )
 
 
 def enumerate_hints(wanted: DataFrame) -> DataFrame:
     """A matcher that generates the possible hints, once per set of symbols, and also returns ``hint_text``."""
-    alphabets = enumerable_alphabets(wanted.selectExpr("symbol_set AS alphabet"))
+    alphabets = wanted_keyspaces(wanted, ["symbol_set"], "hint_digest").withColumnRenamed("symbol_set", "alphabet")
     return sift(possible_hints(alphabets), wanted, "hint_digest").withColumnRenamed("alphabet", "symbol_set")
 
 
 def resolve_hints(records: DataFrame, matcher: HintMatcher = enumerate_hints) -> DataFrame:
     """The rows of :func:`flatten_hints` with what the matcher knows of them, which is null if they don't resolve."""
     flat = flatten_hints(with_symbol_set(records, "alphabet"))
-    return lookup(flat, materialize(matcher(flat.select(*HINT_KEY))), HINT_KEY, "left").drop("symbol_set")
+    matches = materialize(matcher(flat.where(_IS_ENUMERABLE).select(*HINT_KEY)))
+    return lookup(flat, matches, HINT_KEY, "left").drop("symbol_set")
 
 
 def narrow_alphabets(records: DataFrame, keys: Sequence[str], matcher: HintMatcher = enumerate_hints) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setwright.functions import bits
-from setwright.operators.bitmaps import gather_positions
+from setwright.operators.bitmaps import explode_positions, gather_positions
 from setwright.operators.cells import Cells
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
@@ -177,14 +177,13 @@ def minimal_cover(groups: DataFrame) -> DataFrame:
     )
     reach = gather_positions(edges, ["dependent"], "referenced")
     in_two_steps = edges.join(reach.withColumnRenamed("dependent", "referenced"), "referenced")
-    return (
+    needed = (
         reach.selectExpr("dependent", "word_idx", "word AS direct", "0L AS implied")
         .union(in_two_steps.selectExpr("dependent", "word_idx", "0L AS direct", "word AS implied"))
         .groupBy("dependent", "word_idx")
         .agg(F.expr("bit_or(direct) & ~bit_or(implied) AS word"))
-        .where("word != 0")
-        .selectExpr("dependent", f"explode(CAST({bits.positions('word', 'word_idx')} AS array<int>)) AS referenced")
     )
+    return explode_positions(needed, ["dependent"], "referenced")
 
 
 def partial_inclusions(sets: DataFrame, min_share: Fraction) -> DataFrame:
@@ -212,10 +211,9 @@ def partial_inclusions(sets: DataFrame, min_share: Fraction) -> DataFrame:
         .groupBy("dependent", "word_idx", "n_total")
         .agg(F.expr("bit_or(word) AS candidates"))
     )
+    narrowed = lookup(words, candidates, ["dependent", "word_idx"]).withColumn("word", F.expr("word & candidates"))
     return (
-        lookup(words, candidates, ["dependent", "word_idx"])
-        .where("word & candidates != 0")
-        .selectExpr("*", f"explode({bits.positions('word & candidates', 'word_idx')}) AS referenced")
+        explode_positions(narrowed, ["dependent", "n_total", "n_values"], "referenced")
         .where("dependent != referenced")
         .groupBy("dependent", "referenced", "n_total")
         .agg(F.expr("sum(n_values) AS n_shared"))

@@ -4,6 +4,8 @@ A keyspace is first cut into units of some ten thousand candidates. Only the uni
 generates, hashes and sifts its candidates in one pass and never holds or moves them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ TARGET_KEY = ["symbol_set", "word_length", "digest"]
 
 _WORDS_PER_UNIT = 16_384
 _MOST_TAILS = 256
+_SIEVE = bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
 
 
 def permutation_refusal(alphabet: str) -> str:
@@ -105,14 +108,20 @@ def expand_words(rows: DataFrame, alphabet: str, word_length: str = "word_length
     )
 
 
+def wanted_keyspaces(wanted: DataFrame, key: Sequence[str], digest: str) -> DataFrame:
+    """The distinct keyspaces of some wanted digests, each with a 128-byte filter of its own for :func:`sift`."""
+    return bloom.group_filters(wanted, digest, _SIEVE, key)
+
+
 def sift(candidates: DataFrame, wanted: DataFrame, digest: str) -> DataFrame:
     """Drop nearly all candidates whose column ``digest`` does not occur in ``wanted``, right where they are generated.
 
-    What is broadcast is a Bloom filter of fixed size, however many digests are wanted. The few false positives are
+    Two Bloom filters of fixed size share the work. A broadcast one of all wanted digests serves the keyspaces that
+    have very many, and each keyspace's own stays selective however many keyspaces there are. False positives are
     genuine candidates that nobody asks for, so the exact join that follows ignores them.
     """
-    spec = bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
-    return bloom.semi_join(candidates, digest, bloom.build_filters(wanted, digest, spec), spec).drop("bucket")
+    everything = bloom.build_filters(wanted, digest, _SIEVE)
+    return bloom.semi_join(candidates, digest, everything, _SIEVE, per_group=True).drop("bucket", "group_filter")
 
 
 def with_symbol_set(rows: DataFrame, alphabet: str) -> DataFrame:
@@ -125,8 +134,9 @@ def find_words(targets: DataFrame) -> DataFrame:
 
     Every keyspace is generated once, however many targets it has.
     """
-    candidates = expand_words(targets.select("symbol_set", "word_length").distinct(), "symbol_set").selectExpr(
-        "symbol_set", "word_length", f"{candidate_digest('candidate')} AS digest", "candidate AS plaintext"
+    keyspaces = wanted_keyspaces(targets, ["symbol_set", "word_length"], "digest")
+    candidates = expand_words(keyspaces, "symbol_set").selectExpr(
+        *keyspaces.columns, f"{candidate_digest('candidate')} AS digest", "candidate AS plaintext"
     )
     return materialize(sift(candidates, targets, "digest"))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwright.operators import bloom
 from setwright.operators.hints import enumerable_alphabets, possible_hints
-from setwright.operators.keyspace import sift, with_symbol_set
+from setwright.operators.keyspace import with_symbol_set
 from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
@@ -32,7 +33,8 @@ class HintDigestStore:
         unknown = wanted.select("symbol_set").distinct().join(self._spellings(), "symbol_set", "left_anti")
         self.add_alphabets(unknown.toDF("alphabet"))
         stored = self.table.read().join(self._spellings(), "alphabet")
-        matches = sift(stored, wanted.selectExpr("unhex(hint_digest) AS hint_digest"), "hint_digest")
+        spec = bloom.FilterSpec()
+        matches = bloom.semi_join(stored, "hint_digest", bloom.build_filters(wanted, "unhex(hint_digest)", spec), spec)
         return matches.selectExpr("symbol_set", "lower(hex(hint_digest)) AS hint_digest", "omitted")
 
     def _spellings(self) -> DataFrame:

@@ -11,6 +11,7 @@ from setwright.errors import InputError
 from setwright.literals import local_table
 from setwright.operators import keyspace
 from setwright.operators import recovery as recovery_operators
+from setwright.operators.bloom import FilterSpec
 from setwright.plans import keyspaces, recovery_sql, uploads
 from setwright.sources.tables import SCHEMAS
 from tests.support import at, read_report, rows_of, run_sql, sha, write_tables
@@ -48,6 +49,16 @@ def test_refused_keyspaces_are_reported_with_a_reason(spark, odd_dir, tmp_path):
     }
 
 
+def test_sifting_stays_selective_when_the_shared_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(keyspace, "_SIEVE", FilterSpec(1024))
+    alphabets = [chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in range(5000)]
+    targets = [(alphabet, 6, sha(alphabet * 3)) for alphabet in alphabets]
+    found = keyspace.find_words(local_table(spark, targets, "symbol_set string, word_length int, digest string"))
+    words = [row.plaintext for row in found.collect()]
+    assert {alphabet * 3 for alphabet in alphabets} <= set(words)
+    assert len(words) < 1.1 * len(targets)
+
+
 def test_records_of_the_widest_alphabet_are_solved(spark):
     chance, alphabet = random.Random(0), "ZYXWVUTSRQP"
     records, words = [], {}
