@@ -8,7 +8,7 @@ _EXPORT_CELL = rf";((?:{_EXPORT_QUOTED})?+[^;]*+)"
 _EXPORT_ESCAPE = r'\\(["\\])'
 
 # In most lines quotes only enclose cells that would not need them. Such a line is split without a pattern per cell.
-_EXPORT_SIMPLE_CELL = r'(?>"[^"\;]*+"|[^";]*+)'
+_EXPORT_SIMPLE_CELL = r'(?>"[^";\\]*+"|[^";]*+)'
 _EXPORT_SIMPLE_LINE = rf"\A{_EXPORT_SIMPLE_CELL}(?:;{_EXPORT_SIMPLE_CELL})*+\z"
 
 

@@ -1,93 +1,100 @@
-"""The value that a bit had at a given moment, from a change log."""
+"""The value that a bit had at a given moment, from a change log.
+
+Questions are sorted into *timelines* of events and read their answer off a running window. An event has a time,
+``at``, and an ``id``, and either ``assigns`` its ``value`` or adds it, modulo 2.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.concurrency import run_together
+from setwright.operators import range_tree
 from setwright.operators.bitmap_search import IN_SPAN, with_spans
-from setwright.operators.range_tree import (
-    NODE_KEY,
-    NODE_OF_POSITION,
-    POSITION_KEY,
-    ROOT_LEVEL,
-    TOP_LEVEL,
-    covered_nodes,
-)
+from setwright.operators.range_tree import NODE_KEY, POSITION_KEY, ROOT_LEVEL
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
-# A bitmap with more changes and probes than this is busy, and its timelines are cut into slices.
+# The timelines of a bitmap with more changes and questions than this are cut into slices of time of about that size.
 BUSY_ROWS = 250_000
-_SLICE_MINUTES = 60
+
+# At most an hour, so that a few stray times cannot stretch the slices.
+_LONGEST_SLICE_MICROS = 3_600_000_000
+
+_MICROS = "(({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND)"
 
 
 def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Add ``is_set`` to probes: the value of ``pos`` after all effective changes up to ``probed_at``.
 
-    It is null for unknown bitmaps and outside the span. Questions first join the timelines of the nodes above their
-    position, to learn of the last ranges and ``clear_all`` over it. Those then join the position's own timeline.
+    Bitmaps start empty. The answer is null for unknown bitmaps and outside the span. A question first learns of the
+    last ranges and ``clear_all`` over it from the nodes above its position; those then join the position's timeline.
     """
+    asked = with_spans(probes, catalog).where(IN_SPAN).selectExpr(*POSITION_KEY, "probed_at AS at")
     changes, questions = run_together(
-        catalog.sparkSession,
-        lambda: materialize(changes.distinct()),
-        lambda: materialize(
-            with_spans(probes, catalog).where(IN_SPAN).selectExpr(*POSITION_KEY, "probed_at AS at").distinct()
-        ),
-    )
-    profiles = materialize(
-        changes.unionByName(questions, allowMissingColumns=True)
-        .groupBy("bitmap_id")
-        .agg(
-            F.expr(f"coalesce(max({TOP_LEVEL}), 0) AS top_level"),
-            F.expr(f"max(IF(op = 'clear_all', {ROOT_LEVEL}, NULL)) AS clearing_level"),
-            F.expr(f"count(*) > {busy_rows} AS is_busy"),
-        )
+        catalog.sparkSession, lambda: materialize(changes.distinct()), lambda: materialize(asked.distinct())
     )
-    busy = profiles.where("is_busy").select("bitmap_id", "is_busy")
-
-    def events(at_level: str) -> DataFrame:
-        direct = changes.where("op != 'set_range'").selectExpr(
-            "*", f"IF(op = 'clear_all', {ROOT_LEVEL}, 0) AS level", "IF(op = 'clear_all', 0, pos) AS node"
-        )
-        return (
-            direct.unionByName(covered_nodes(changes))
-            .where(at_level)
-            .selectExpr(
-                *NODE_KEY,
-                "changed_at AS at",
-                "change_id AS id",
-                "op != 'flip' AS assigns",
-                "bigint(op IN ('set', 'set_range', 'flip')) AS value",
-            )
-        )
+    profiles = materialize(_profiles(changes, questions, busy_rows))
+    events = _events(changes)
 
-    asked_above = (
+    above = (
         lookup(questions, profiles, ["bitmap_id"])
         .selectExpr(*POSITION_KEY, "at", "explode(array_append(sequence(0, top_level), clearing_level)) AS level")
         .where("level > 0")
-        .selectExpr("*", NODE_OF_POSITION)
+        .selectExpr("*", range_tree.NODE_OF_POSITION)
     )
-    from_above = _answer(asked_above, events("level > 0"), NODE_KEY, busy).where("assigned_at IS NOT NULL")
-    own = (
-        events("level = 0")
-        .selectExpr("bitmap_id", "node AS pos", "at", "id", "assigns", "value")
-        .union(from_above.selectExpr(*POSITION_KEY, "assigned_at", "assigned_id", "true", "value").distinct())
+    at_nodes = _answer(above.select(*NODE_KEY, "at").distinct(), events.where("level > 0"), NODE_KEY, profiles)
+    inherited = (
+        lookup(above, at_nodes.where("assigned_at IS NOT NULL"), [*NODE_KEY, "at"])
+        .selectExpr(*POSITION_KEY, "assigned_at AS at", "assigned_id AS id", "true AS assigns", "value")
+        .distinct()
     )
-    answers = _answer(questions, own, POSITION_KEY, busy).selectExpr(
+
+    own = events.where("level = 0").drop("level").withColumnRenamed("node", "pos")
+    answers = _answer(questions, own.unionByName(inherited), POSITION_KEY, profiles).selectExpr(
         *POSITION_KEY, "at AS probed_at", "value = 1 AS is_set"
     )
     return lookup(probes, answers, [*POSITION_KEY, "probed_at"], "left").select(*probes.columns, "is_set")
 
 
-def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: DataFrame) -> DataFrame:
-    """Add to each question the ``value`` of its key ``at`` its time, and when and by which change that was assigned.
+def _profiles(changes: DataFrame, questions: DataFrame, busy_rows: int) -> DataFrame:
+    """Per bitmap: the levels on which it has events and, if it is busy, the length of its slices."""
+    even_slice = f"(max(micros) - min(micros)) div (count(*) div {busy_rows} + 1) + 1"
+    return (
+        changes.withColumnRenamed("changed_at", "at")
+        .unionByName(questions, allowMissingColumns=True)
+        .withColumn("micros", F.expr(_MICROS.format("at")))
+        .groupBy("bitmap_id")
+        .agg(
+            F.expr(f"coalesce(max({range_tree.TOP_LEVEL}), 0) AS top_level"),
+            F.expr(f"max(IF(op = 'clear_all', {ROOT_LEVEL}, NULL)) AS clearing_level"),
+            F.expr(f"IF(count(*) > {busy_rows}, least({even_slice}, {_LONGEST_SLICE_MICROS}), NULL) AS slice_micros"),
+        )
+    )
+
+
+def _events(changes: DataFrame) -> DataFrame:
+    """The changes as events on the nodes of the range tree."""
+    on_one_node = changes.where("op != 'set_range'").selectExpr(
+        "*", f"IF(op = 'clear_all', {ROOT_LEVEL}, 0) AS level", "IF(op = 'clear_all', 0, pos) AS node"
+    )
+    return on_one_node.unionByName(range_tree.covered_nodes(changes)).selectExpr(
+        *NODE_KEY,
+        "changed_at AS at",
+        "change_id AS id",
+        "op != 'flip' AS assigns",
+        "bigint(op IN ('set', 'set_range', 'flip')) AS value",
+    )
+
+
+def _answer(questions: DataFrame, events: DataFrame, keys: list[str], profiles: DataFrame) -> DataFrame:
+    """Add to each question the ``value`` of its key ``at`` its time, with ``assigned_at`` and ``assigned_id``.
 
-    An event either ``assigns`` its value or adds it, modulo 2. The timelines of ``busy`` bitmaps are cut into slices
-    that different tasks sort. A whole slice acts like one event, so a scan over the slices tells how each starts.
+    Different tasks sort the slices of a busy bitmap. A whole slice acts like one event, so a second scan, over the
+    slices, tells how each starts.
     """
-    time_slice = f"(at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL {_SLICE_MINUTES} MINUTES"
+    busy = profiles.where("slice_micros IS NOT NULL").select("bitmap_id", "slice_micros")
     timeline = lookup(events.unionByName(questions, allowMissingColumns=True), busy, ["bitmap_id"], "left").selectExpr(
-        "*", f"IF(is_busy, {time_slice}, NULL) AS slice", "id IS NULL AS is_question"
+        "*", f"{_MICROS.format('at')} div slice_micros AS slice", "id IS NULL AS is_question"
     )
     scanned = materialize(
         _scan(timeline, [*keys, "slice"], "at, id NULLS LAST")
@@ -101,15 +108,15 @@ def _answer(questions: DataFrame, events: DataFrame, keys: list[str], busy: Data
     starts = _scan(slices, keys, "slice").selectExpr(
         *keys, "next_slice AS slice", "struct(assigned_at, assigned_id, value) AS start"
     )
-    asked = scanned.where("is_question")
+    answered = scanned.where("is_question")
     continued = (
-        asked.where("slice IS NOT NULL AND assigned_at IS NULL")
+        answered.where("slice IS NOT NULL AND assigned_at IS NULL")
         .join(starts, [*keys, "slice"], "left")
         .selectExpr(
             *questions.columns, "start.assigned_at", "start.assigned_id", "value ^ coalesce(start.value, 0) AS value"
         )
     )
-    return continued.union(asked.where("slice IS NULL OR assigned_at IS NOT NULL").select(*continued.columns))
+    return continued.union(answered.where("slice IS NULL OR assigned_at IS NOT NULL").select(*continued.columns))
 
 
 def _scan(events: DataFrame, keys: list[str], order: str) -> DataFrame:

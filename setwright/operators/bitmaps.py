@@ -73,8 +73,8 @@ def stray_marks(catalog: DataFrame, marks: DataFrame) -> DataFrame:
     """The marks that :func:`from_marks` ignores, each with the ``reason``."""
     reason = """CASE WHEN n_words IS NULL THEN 'unknown_bitmap' WHEN pos IS NULL THEN 'missing_position'
                      WHEN pos < 0 OR pos >= 64 * n_words THEN 'outside_span' END AS reason"""
-    judged = lookup(marks, catalog, ["bitmap_id"], "left").selectExpr(*marks.columns, reason)
-    return judged.where("reason IS NOT NULL")
+    screened = lookup(marks, catalog, ["bitmap_id"], "left").selectExpr(*marks.columns, reason)
+    return screened.where("reason IS NOT NULL")
 
 
 def words_from_ranges(ranges: DataFrame) -> DataFrame:

@@ -191,15 +191,15 @@ def bitmap_pack_unpack(spark: SparkSession, data_dir: str, output_dir: str | Non
 def bitmap_import_packed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import packed bit sets into ``words`` and ``catalog``, and set damaged values aside in ``quarantine``."""
     workspace = Workspace(spark, "bitmap_import_packed", output_dir)
-    judged = read_table(spark, data_dir, "packed_sets").selectExpr("*", f"{binary.packed_fault('packed')} AS reason")
-    intact = judged.where("reason IS NULL").selectExpr(
+    screened = read_table(spark, data_dir, "packed_sets").selectExpr("*", f"{binary.packed_fault('packed')} AS reason")
+    intact = screened.where("reason IS NULL").selectExpr(
         "set_id", f"int({binary.declared_words('packed')}) AS n_words", "packed"
     )
     words, *_ = run_together(
         spark,
         lambda: workspace.write("words", bitmap_packing.unpack(intact).select("set_id", "word_idx", "word", "n_words")),
         lambda: workspace.write("catalog", intact.drop("packed")),
-        lambda: workspace.write("quarantine", judged.where("reason IS NOT NULL")),
+        lambda: workspace.write("quarantine", screened.where("reason IS NOT NULL")),
     )
     return words
 

@@ -19,9 +19,9 @@ FINISHED_SCHEMA = "symbol_set string, word_length int, digest string, plaintext
 
 def _set_refused_aside(workspace: Workspace, requests: DataFrame, refusal: str) -> DataFrame:
     """Write the distinct requests that have a refusal to ``refused``, and return the others."""
-    judged = materialize(requests.distinct().selectExpr("*", f"{refusal} AS reason"))
-    workspace.write("refused", judged.where("reason IS NOT NULL"))
-    return judged.where("reason IS NULL").drop("reason")
+    screened = materialize(requests.distinct().selectExpr("*", f"{refusal} AS reason"))
+    workspace.write("refused", screened.where("reason IS NOT NULL"))
+    return screened.where("reason IS NULL").drop("reason")
 
 
 def expand_permutations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

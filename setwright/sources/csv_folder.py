@@ -1,6 +1,7 @@
 """A folder of CSV files in the export format, read as one table per file."""
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -57,7 +58,9 @@ def _table_files(entries: list[Entry]) -> dict[str, list[Entry]]:
 
 
 def _column_names(header: list[str | None]) -> tuple[str, ...]:
-    return tuple(name or f"_c{place}" for place, name in enumerate(header))
+    """A header's names. As in Spark's CSV reader, missing and repeated ones are told apart by their place."""
+    uses = Counter(header)
+    return tuple(name if name and uses[name] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(header))
 
 
 def _lines_after_header(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -67,4 +70,5 @@ def _lines_after_header(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def line_reader(spark: SparkSession) -> DataFrameReader:
     """A CSV reader that returns each whole ``line``. Unlike the text reader, it knows of headers and charsets."""
-    return spark.read.schema("line string").options(sep="\r", quote="", escape="")
+    # No line holds a line break, so nothing is split or unquoted.
+    return spark.read.schema("line string").options(sep="\r", quote="\n", escape="\n")

@@ -47,13 +47,20 @@ class Workspace:
     def save(self, name: str, writer: Writer) -> str:
         """Run a configured writer so that its files become the output ``name``, and return their folder."""
         target = self.path(name)
-        attempt = f"{name}-{uuid.uuid4().hex}"
-        writer.save(self.path(f"_unfinished/{attempt}"))
-        if self.files.exists(target):
-            self.files.move(target, self.path(f"_replaced/{attempt}"))
-        self.files.move(self.path(f"_unfinished/{attempt}"), target)
+        if not self.files.exists(target):
+            writer.save(target)
+            return target
+        finished = self.prepare(writer)
+        self.files.move(target, self.path(f"_replaced/{name}-{uuid.uuid4().hex}"))
+        self.files.move(finished, target)
         return target
 
+    def prepare(self, writer: Writer) -> str:
+        """Run a writer where no reader looks, and return the folder, to be moved into place as a whole."""
+        path = self.path(f"_unfinished/{uuid.uuid4().hex}")
+        writer.save(path)
+        return path
+
     def write(self, name: str, rows: DataFrame, folder_by: str | None = None) -> DataFrame:
         """Write a Parquet table, with a subfolder per value of ``folder_by`` if given, and return what was written."""
         path = self.save(name, parquet_writer(rows, folder_by))

@@ -55,7 +55,7 @@ def _standing_timeouts(verdicts: DataFrame) -> DataFrame:
 class Timeouts:
     """The table ``timeouts``: the transfers whose chunks were not all sent within ``minutes`` of their start.
 
-    A late chunk can withdraw a report, or cause one by moving the start. Each increment therefore judges the
+    A late chunk can withdraw a report, or cause one by moving the start. Each increment therefore assesses the
     transfers that it touches anew, from ``receipts``, a log of chunks without their bytes.
     """
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from setwright.sources.tables import SCHEMAS, read_table, table_path
 from setwright.storage.files import literal_path
 from setwright.storage.scratch import read_parquet
-from setwright.storage.workspace import Workspace
+from setwright.storage.workspace import Workspace, parquet_writer
 
 BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
@@ -37,12 +37,11 @@ def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
 
 
 def _cut_into_inbox(workspace: Workspace, file: str, schema: str) -> None:
-    target = f"inbox/{hashlib.sha256(file.encode()).hexdigest()[:16]}"
-    if not workspace.files.exists(workspace.path(target)):
+    target = workspace.path(f"inbox/{hashlib.sha256(file.encode()).hexdigest()[:16]}")
+    if not workspace.files.exists(target):
         rows = read_parquet(workspace.spark, schema, file)
-        workspace.save(
-            target, rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES))
-        )
+        writer = parquet_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES))
+        workspace.files.move(workspace.prepare(writer), target)
 
 
 def run_to_end(workspace: Workspace, writer: DataStreamWriter) -> None:

@@ -10,7 +10,7 @@ import pytest
 from setwright.errors import InputError
 from setwright.plans import profiling, uploads
 from setwright.sources.csv_folder import read_csv_folder
-from setwright.sources.exports import lay_out_folder, read_exports
+from setwright.sources.exports import lay_out_folder, read_exports, read_exports_as_files
 from setwright.sources.tables import read_table
 from setwright.sources.uploads import Dialect
 from tests.support import at, rows_of, run_sql, sha, write_tables
@@ -58,15 +58,16 @@ def test_every_dialect_gives_back_the_fields_that_were_written(spark, tmp_path):
     assert rows_of(uploads.scan_csv_dialect(spark, write_tables(tmp_path, {"hint_files": files}))) == expected
 
 
-def test_export_lines_give_back_the_cells_that_were_written(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_exports, read_exports_as_files])
+def test_export_lines_give_back_the_cells_that_were_written(spark, tmp_path, read):
     chance = random.Random(1)
-    rows = [random_fields(chance, 'aé \\";\t') for _ in range(500)]
+    rows = [random_fields(chance, 'aé  \\\\"";;\t#\0\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}') for _ in range(500)]
     lines = [";".join(render_field(chance, cell, Dialect(trim_leading=False)) for cell in row) for row in rows]
     tables = {
         "export_files": [(1, "t.csv", 'a;"b;c";d.e;f', None)],
         "export_lines": [(i, 1, line, at()) for i, line in enumerate(lines)],
     }
-    table = read_exports(spark, write_tables(tmp_path, tables)).table("t")
+    table = read(spark, write_tables(tmp_path, tables)).table("t")
     assert table.columns == ["a", "b;c", "d.e", "f"]
     assert rows_of(table) == Counter(tuple(cell or None for cell in (row + [None] * 4)[:4]) for row in rows)
 
@@ -123,12 +124,13 @@ def test_large_files_are_laid_out_as_shards_and_read_as_one_table(spark, odd_dir
 
 def test_the_folder_reader_takes_only_csv_files_that_lie_directly_in_it(spark, tmp_path):
     (tmp_path / "a b+%.csv").write_text("\N{BYTE ORDER MARK}x;y\r\n1;2\r\n\r\nx;y\r\n", "utf-8")
+    (tmp_path / "twins.csv").write_text("x;;x\n")
     (tmp_path / "nothing.csv").write_text("")
     (tmp_path / "upper.CSV").write_text("z\n1\n")
     (tmp_path / "inner.csv").mkdir()
     (tmp_path / "inner.csv" / "deep.csv").write_text("z\n1\n")
     tables = read_csv_folder(spark, str(tmp_path))
-    assert tables.headers == {"a b+%": ("x", "y")}
+    assert tables.headers == {"a b+%": ("x", "y"), "twins": ("x0", "_c1", "x2")}
     assert sorted(rows_of(tables.table("a b+%"))) == [("1", "2"), ("x", "y")]
 
 
