@@ -2,11 +2,19 @@
 
 _N_CHUNKS = "greatest((octet_length(payload) + 10023) // 10024, 1)::INT"
 
+# Every row that unnest makes holds a copy of the value, so large payloads are first cut into pieces of 50 chunks.
 PAYLOAD_CHUNKS = f"""
-SELECT payload_id, seq, n_chunks, octet_length(chunk)::INT AS n_bytes, sha256(chunk) AS chunk_digest
-FROM (SELECT *, payload[seq * 10024 + 1:(seq + 1) * 10024] AS chunk
-      FROM (SELECT *, {_N_CHUNKS} AS n_chunks, unnest(range({_N_CHUNKS}))::INT AS seq
-            FROM payloads WHERE payload IS NOT NULL))"""
+WITH pieces AS (
+    SELECT payload_id, n_chunks, first, payload[first * 10024 + 1:(first + 50) * 10024] AS piece
+    FROM (SELECT *, {_N_CHUNKS} AS n_chunks, unnest(range(0, {_N_CHUNKS}, 50)) AS first
+          FROM payloads WHERE payload IS NOT NULL)
+), chunks AS (
+    SELECT *, piece[place * 10024 + 1:(place + 1) * 10024] AS chunk
+    FROM (SELECT *, unnest(range(least(n_chunks - first, 50))) AS place FROM pieces)
+)
+SELECT payload_id, (first + place)::INT AS seq, n_chunks, octet_length(chunk)::INT AS n_bytes,
+       sha256(chunk) AS chunk_digest
+FROM chunks"""
 
 CHUNK_USAGE = f"""
 SELECT chunk_digest, n_bytes, count(*) AS n_uses, count(DISTINCT payload_id) AS n_payloads

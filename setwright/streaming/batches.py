@@ -2,15 +2,16 @@
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from setwright.sources.tables import SCHEMAS, read_table, table_path
 from setwright.storage.files import literal_path
-from setwright.storage.scratch import read_parquet
+from setwright.storage.scratch import is_local, read_parquet
 from setwright.storage.workspace import Workspace, parquet_writer
 
 BATCHES = 3
@@ -44,9 +45,21 @@ def _cut_into_inbox(workspace: Workspace, file: str, schema: str) -> None:
         workspace.files.move(workspace.prepare(writer), target)
 
 
+@contextmanager
+def _partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the partition count that it starts with, and the default of 200 is too many for one machine."""
+    setting = "spark.sql.shuffle.partitions"
+    with ExitStack() as restore:
+        if is_local(spark) and spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            restore.callback(spark.conf.unset, setting)
+        yield
+
+
 def run_to_end(workspace: Workspace, writer: DataStreamWriter) -> None:
     """Process all input that the workspace's checkpoint has not seen yet."""
-    query = writer.trigger(availableNow=True).start(checkpointLocation=workspace.path("checkpoint"))
+    with _partitions_for_one_machine(workspace.spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=workspace.path("checkpoint"))
     query.awaitTermination()
 
 
