@@ -50,8 +50,19 @@ def _since_last_clear(changes: DataFrame) -> DataFrame:
 
 
 def trim_log(changes: DataFrame) -> DataFrame:
-    """Drop repeated changes and those that a ``clear_all`` has wiped out. No late change can make them matter again."""
-    return _since_last_clear(changes).drop("top_level")
+    """Drop repeated changes, and those that a later ``clear_all``, ``set`` or ``clear`` has wiped out.
+
+    No late change can make them matter again.
+    """
+    live = _since_last_clear(changes)
+    last_assignments = (
+        changes.where("op IN ('set', 'clear')").groupBy(*POSITION_KEY).agg(F.expr(f"max({_STAMP}) AS assigned"))
+    )
+    return (
+        lookup(live, last_assignments, POSITION_KEY, "left")
+        .where(f"op IN ('set_range', 'clear_all') OR assigned IS NULL OR {_STAMP} >= assigned")
+        .select(*changes.columns)
+    )
 
 
 def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from setwright.operators.bitmaps import WORD_KEY, Bitmaps
 from setwright.skew import spread_by
 
 _PIECE_BYTES = 1 << 16
+_STRIDE_WORDS = 32
 
 
 def pack_into_chunks(bitmaps: Bitmaps, chunk_bytes: int) -> DataFrame:
@@ -75,14 +76,23 @@ def unpack_chunks(chunks: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _words_in_pieces(pieces: DataFrame) -> DataFrame:
-    """The bits of each word that lie in a ``piece`` which starts ``offset`` bytes after the start of word 0."""
-    touched = f"sequence(greatest(offset, 0) div {WORD_BYTES}, (offset + length(piece) - 1) div {WORD_BYTES})"
-    digits = f"rpad(concat(repeat('00', -start), hex(bytes)), {2 * WORD_BYTES}, '0')"
+    """The bits of each word that lie in a ``piece`` which starts ``offset`` bytes after the start of word 0.
+
+    Most words are zero, so they are first skipped a stride at a time.
+    """
+
+    def bytes_from(word_idx: str, n_words: int) -> str:
+        start = f"int({WORD_BYTES} * {word_idx} - offset)"
+        return f"substr(piece, greatest({start}, 0) + 1, {WORD_BYTES * n_words} + least({start}, 0))"
+
+    first, last = f"greatest(offset, 0) div {WORD_BYTES}", f"(offset + length(piece) - 1) div {WORD_BYTES}"
+    cut_off = f"repeat('00', int(offset - {WORD_BYTES} * word_idx))"
+    digits = f"rpad(concat({cut_off}, hex({bytes_from('word_idx', 1)})), {2 * WORD_BYTES}, '0')"
     return (
-        pieces.where("offset + length(piece) > 0 AND btrim(piece, X'00') != X''")
-        .selectExpr("*", f"explode({touched}) AS word_idx")
-        .selectExpr("*", f"int({WORD_BYTES} * word_idx - offset) AS start")
-        .selectExpr("*", f"substr(piece, greatest(start, 0) + 1, {WORD_BYTES} + least(start, 0)) AS bytes")
-        .where("btrim(bytes, X'00') != X''")
-        .selectExpr("* EXCEPT (offset, piece, start, bytes)", f"{binary.hex_to_long(digits)} AS word")
+        pieces.where("offset + length(piece) > 0")
+        .selectExpr("*", f"explode(sequence({first}, {last}, {_STRIDE_WORDS})) AS stride")
+        .where(f"btrim({bytes_from('stride', _STRIDE_WORDS)}, X'00') != X''")
+        .selectExpr("*", f"explode(sequence(stride, least(stride + {_STRIDE_WORDS - 1}, {last}))) AS word_idx")
+        .where(f"btrim({bytes_from('word_idx', 1)}, X'00') != X''")
+        .selectExpr("* EXCEPT (offset, piece, stride)", f"{binary.hex_to_long(digits)} AS word")
     )

@@ -24,8 +24,13 @@ BROADCAST_SIZE_BITS = 1 << 28
 
 GROUP_FILTER_WORDS = 16
 
-# "fingerprint" applies to well-formed packed bit sets, "xxhash64" to values of any type.
-HASHES = {"fingerprint": binary.packed_fingerprint, "xxhash64": "xxhash64({})".format}
+# "fingerprint" applies to well-formed packed bit sets, the others to values of any type. "sha256", the first 60 bits
+# of the digest of a value's text, is slower than "xxhash64" but lets programs outside Spark probe the filter.
+HASHES = {
+    "fingerprint": binary.packed_fingerprint,
+    "xxhash64": lambda value: f"xxhash64({value})",
+    "sha256": lambda value: binary.hex_to_long(f"left(sha2(string({value}), 256), 15)"),
+}
 
 
 def bucket_of(code: str, size_bits: str | int) -> str:

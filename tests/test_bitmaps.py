@@ -82,6 +82,15 @@ def test_not_pairing_the_holders_of_crowded_positions_changes_no_match(spark, da
     assert_matches_sql(bitmap_pairs.most_similar(marked(spark, data_dir), 3, crowd), data_dir, bitmaps_sql.MOST_SIMILAR)
 
 
+def test_a_trimmed_log_is_shorter_and_takes_late_changes_like_the_whole_one(spark, odd_dir):
+    catalog = marked(spark, odd_dir).catalog
+    changes = bitmap_changes.effective_changes(catalog, read_table(spark, odd_dir, "bit_changes"))
+    early, late = changes.where("change_id < 250"), changes.where("change_id >= 250")
+    trimmed = bitmap_changes.trim_log(early)
+    assert trimmed.count() < early.distinct().count() / 2
+    assert_matches_sql(bitmap_changes.apply_changes(None, trimmed.union(late)), odd_dir, bitmaps_sql.WORDS_FROM_CHANGES)
+
+
 def test_slicing_busy_timelines_changes_no_answer(spark, data_dir):
     catalog = marked(spark, data_dir).catalog
     changes = bitmap_changes.effective_changes(catalog, read_table(spark, data_dir, "bit_changes"))

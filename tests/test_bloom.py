@@ -8,7 +8,7 @@ from setwright.operators.bloom import FilterSpec
 from setwright.plans import bloom as jobs
 from setwright.plans import bloom_sql
 from setwright.streaming.bloom import stream_bloom_first_seen
-from tests.support import read_report, rows_of, run_sql
+from tests.support import read_report, rows_of, run_sql, sha
 
 
 @pytest.mark.parametrize("size_bits", [1000, bloom.DEFAULT_SIZE_BITS, 2**40])
@@ -19,6 +19,11 @@ def test_a_filter_of_any_size_keeps_all_members_once_and_few_others(spark, size_
     assert len(passed) - 100 <= 2 * 1900 * 100 / size_bits
 
 
+def test_the_portable_hash_can_be_computed_without_spark(spark):
+    built = bloom.build_filters(spark.range(50), "id", FilterSpec(2048, "sha256"))
+    assert set(rows_of(bloom.set_buckets(built, []))) == {(int(sha(str(i))[:15], 16) % 2048,) for i in range(50)}
+
+
 def test_merging_filters_equals_building_one_from_all_elements(spark):
     rows = spark.range(500).selectExpr("id", "id % 7 AS day")
     spec = FilterSpec(4096)
