@@ -100,6 +100,8 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
     """
     spark = tables.rows.sparkSession
     known = known_keys(tables, keys)
+    # A line needs the values that it refers to and offers those that others may refer to. A target is a referenced
+    # column. Most values have exactly one holder, so only the other counts are stored.
     targets = {name: target for target, name in enumerate(sorted({key.referenced for key in known}))}
     needs = _tagged_cells(tables, [(key.dependent, targets[key.referenced]) for key in known])
     offers = _tagged_cells(tables, list(targets.items()))

@@ -22,13 +22,15 @@ def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     """A table as a file stream with its declared schema, in several micro-batches.
 
     A file is the smallest thing that a file stream can take. A table of enough files is therefore streamed where it
-    lies, and only one of very few files is first cut into smaller ones in the workspace's ``inbox``.
+    lies, and only one of very few files is first cut into smaller ones in the workspace's ``inbox``. Later runs
+    keep to the first run's choice, so that no row is read twice.
     """
     spark = workspace.spark
     files = read_table(spark, data_dir, name).inputFiles()
     source, n_files = table_path(data_dir, name), len(files)
     inbox = workspace.path("inbox")
-    if 0 < n_files < BATCHES or workspace.files.exists(inbox):
+    is_first_run = not workspace.files.exists(workspace.path("checkpoint"))
+    if workspace.files.exists(inbox) or (is_first_run and 0 < n_files < BATCHES):
         for file in files:
             _cut_into_inbox(workspace, unquote(file), SCHEMAS[name])
         source, n_files = inbox, len(workspace.files.matching(inbox, "*/part-*"))

@@ -12,9 +12,9 @@ from setwright.literals import local_table
 from setwright.operators import keyspace
 from setwright.operators import recovery as recovery_operators
 from setwright.operators.bloom import FilterSpec
-from setwright.plans import keyspaces, recovery_sql, uploads
+from setwright.plans import keyspaces, recovery, recovery_sql, uploads
 from setwright.sources.tables import SCHEMAS
-from tests.support import at, read_report, rows_of, run_sql, sha, write_tables
+from tests.support import assert_matches_sql, at, read_report, rows_of, run_sql, sha, write_tables
 
 ALPHABETS = ["q", "ba", "x \U0001f600", "abcd", "é山'\\.", "gfedcba"]
 
@@ -90,6 +90,11 @@ def test_files_are_solved_like_the_records_in_them(spark, data_dir, tmp_path):
     assert read_report(tmp_path, "outcome") == {"n_solved": n_solved, "n_left": len(records) - n_solved}
 
 
+def test_the_summary_of_a_large_hint_table_is_exact(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"hint_records": [(1, None, "abcdefghi", 1, None, None, at())]})
+    assert_matches_sql(recovery.build_hint_digest_table(spark, data_dir), data_dir, recovery_sql.HINT_DIGEST_SUMMARY)
+
+
 def test_only_text_can_be_digested(spark):
     with pytest.raises(InputError, match="not text"):
         recovery_operators.digest_columns(spark.range(1), ["id"])

@@ -151,3 +151,12 @@ def test_a_restarted_stream_picks_up_new_files_and_remembers_its_filter(spark, t
     kept = stream_bloom_first_seen(spark, data_dir, output_dir)
     assert sorted(row.set_id for row in kept.collect()) == [*range(n_files), 11]
     assert (tmp_path / "out" / "inbox").exists() == (n_files == 1)
+
+
+def test_a_stream_reads_no_row_twice_when_old_files_have_expired(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "data", str(tmp_path / "out")
+    for task_id in range(3):
+        add_file(data_dir, "search_tasks", [(task_id, None, 1, "digest", at())])
+    stream_search_backlog(spark, str(data_dir), output_dir)
+    (data_dir / "search_tasks.parquet" / "part-0.parquet").unlink()
+    assert stream_search_backlog(spark, str(data_dir), output_dir).first().n_tasks == 3
