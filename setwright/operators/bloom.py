@@ -117,13 +117,13 @@ def semi_join(
     With ``per_group``, each row carries a ``group_filter`` from :func:`group_filters` and must pass that as well.
     """
     spec = spec or FilterSpec.of(one_filter)
-    probes = with_bucket(rows, value, spec).selectExpr("*", f"{bits.word_index('bucket')} AS word_idx")
-    words = one_filter.select("word_idx", "word")
+    probes = with_bucket(rows, value, spec).selectExpr("*", f"{bits.word_index('bucket')} AS _word_idx")
+    words = one_filter.selectExpr("word_idx AS _word_idx", "word AS _word")
     if spec.size_bits <= BROADCAST_SIZE_BITS:
-        joined = probes.join(F.broadcast(words), "word_idx")
+        joined = probes.join(F.broadcast(words), "_word_idx")
     else:
-        joined = lookup(probes, words, ["word_idx"])
-    word = f"word & group_filter[int(word_idx % {GROUP_FILTER_WORDS})]" if per_group else "word"
+        joined = lookup(probes, words, ["_word_idx"])
+    word = f"_word & group_filter[int(_word_idx % {GROUP_FILTER_WORDS})]" if per_group else "_word"
     return joined.where(bits.has_bit(word, "bucket")).select(*rows.columns, "bucket")
 
 

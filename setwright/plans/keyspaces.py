@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from setwright.functions import symbols
 from setwright.operators import keyspace
 from setwright.sources.tables import read_table
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 # About a minute of work, which is the most that a stop can cost.
 WORDS_PER_CORE_AND_WAVE = 100_000_000

@@ -10,10 +10,10 @@ from setwright.operators import chunks as chunking
 from setwright.operators.chunks import CHUNK_BYTES, PAYLOAD_SCHEMA, TRANSFER_KEY
 from setwright.sources.increments import time_increments
 from setwright.sources.tables import SCHEMAS, read_table
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize, read_parquet
 from setwright.storage.workspace import Workspace
 from setwright.stores.chunk_store import ChunkStore
+from setwright.stores.incremental import IncrementalTable
 
 
 def chunk_payloads(

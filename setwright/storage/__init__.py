@@ -1 +1 @@
-"""Where jobs put things: output folders, intermediate tables, and tables that grow by increments."""
+"""Where jobs put things: output folders and intermediate tables."""

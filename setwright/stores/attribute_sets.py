@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from setwright.operators import inclusions
 from setwright.operators.cells import Cells, merge_value_indexes
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 _COLUMN_SET = "array<struct<word_idx: int, word: bigint>>"
 _MOVE_SCHEMA = f"value string, old {_COLUMN_SET}, new {_COLUMN_SET}"

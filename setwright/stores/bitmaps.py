@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from setwright.operators import bitmap_changes, bitmaps
 from setwright.operators.bitmaps import WORD_COLUMNS, WORD_KEY, WORD_SCHEMA
 from setwright.sources.tables import SCHEMAS
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 
 def _unite_marked(words: DataFrame) -> DataFrame:

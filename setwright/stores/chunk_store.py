@@ -7,8 +7,8 @@ from setwright.errors import VerificationError
 from setwright.functions import symbols
 from setwright.operators.chunks import split_payloads
 from setwright.skew import lookup
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 _DIGEST = symbols.digest("chunk")
 

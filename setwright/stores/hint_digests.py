@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from setwright.operators import bloom
 from setwright.operators.hints import enumerable_alphabets, possible_hints
 from setwright.operators.keyspace import with_symbol_set
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 
 class HintDigestStore:

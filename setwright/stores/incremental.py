@@ -1,20 +1,27 @@
 """A Parquet table that is kept current by merging increments into it."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from setwright.literals import local_table
+from setwright.operators import bloom
 from setwright.skew import lookup
 from setwright.storage.files import literal_path
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace, parquet_writer
 
-_SNAPSHOT = "snapshot"
 FEWEST_TO_COMPACT = 4
 _MOST_UNCOMPACTED = 200
 
+# From this size on, a read by key first passes the table through a Bloom filter of the keys, so that the rows which
+# nobody asks for are not shuffled even if the keys are too many to broadcast.
+PREFILTER_FROM_BYTES = 256 << 20
+
+_SNAPSHOT = "snapshot"
+
 
 class _Commit(NamedTuple):
     label: str
@@ -42,15 +49,15 @@ class IncrementalTable:
         folder_by: str | None = None,
     ):
         self._spark = workspace.spark
-        self._files = workspace.files
+        self._folder_bytes = cache(workspace.files.size)
         self.path = workspace.path(name)
         self._schema = schema
         self._fold = fold
         self._folder_by = folder_by
         self._empty = local_table(self._spark, [], schema)
-        folders = [marker.removesuffix("/_SUCCESS") for marker in self._files.matching(self.path, "*/_SUCCESS")]
+        folders = [marker.removesuffix("/_SUCCESS") for marker in workspace.files.matching(self.path, "*/_SUCCESS")]
         self._commits = [_Commit(folder.rsplit("/", 1)[1].partition("-")[2], folder) for folder in folders]
-        started = [entry.name.partition("-")[0] for entry in self._files.entries(self.path)]
+        started = [entry.name.partition("-")[0] for entry in workspace.files.entries(self.path)]
         self._next_number = max((int(number) + 1 for number in started if number.isdigit()), default=0)
 
     @property
@@ -66,8 +73,14 @@ class IncrementalTable:
 
     def unfolded(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows that :meth:`read` would fold, for a reader whose next step has the same effect."""
-        rows = self._scan(self._live())
-        return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+        live = self._live()
+        rows = self._scan(live)
+        if keys is None:
+            return rows
+        if self._bytes(live) >= PREFILTER_FROM_BYTES:
+            key, spec = f"struct({', '.join(keys.columns)})", bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
+            rows = bloom.semi_join(rows, key, bloom.build_filters(keys, key, spec), spec)
+        return lookup(rows, keys, keys.columns, "left_semi").select(*self._empty.columns)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose ``keys`` the table does not have.
@@ -96,8 +109,10 @@ class IncrementalTable:
         increments = [commit for commit in live if commit.label != _SNAPSHOT]
         if self._fold is None or len(increments) < FEWEST_TO_COMPACT:
             return False
-        added_bytes = sum(self._files.size(commit.path) for commit in increments)
-        return len(increments) >= _MOST_UNCOMPACTED or added_bytes >= self._files.size(live[0].path)
+        return len(increments) >= _MOST_UNCOMPACTED or self._bytes(increments) >= self._bytes(live[:1])
+
+    def _bytes(self, commits: list[_Commit]) -> int:
+        return sum(self._folder_bytes(commit.path) for commit in commits)
 
     def _commit(self, label: str, rows: DataFrame) -> None:
         path = f"{self.path}/{self._next_number:09d}-{label}"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.operators import keyspace, recovery
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 RESULT_SCHEMA = "record_id bigint, issued_at timestamp_ntz, status string, plaintext string"
 _LEDGER_SCHEMA = "digest string, n_tasks bigint, plaintext string, solved_at timestamp_ntz"

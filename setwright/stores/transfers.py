@@ -7,9 +7,9 @@ from setwright.concurrency import run_together
 from setwright.operators import chunks as chunking
 from setwright.operators.chunks import PAYLOAD_SCHEMA, TRANSFER_KEY
 from setwright.sources.tables import SCHEMAS
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 
 _RECEIPT_SCHEMA = "transfer_id bigint, n_chunks int, seq int, sent_at timestamp_ntz, n_bytes int"
 _TIMEOUT_SCHEMA = "transfer_id bigint, n_chunks int, started_at timestamp_ntz, n_in_time int, version int"

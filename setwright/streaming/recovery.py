@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from setwright.operators import recovery
 from setwright.operators.hints import enumerate_hints
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
 from setwright.stores.hint_digests import HintDigestStore
+from setwright.stores.incremental import IncrementalTable
 from setwright.stores.recovery_results import RESULT_SCHEMA, DigestLedger
 from setwright.streaming.batches import for_each_batch
 

@@ -21,9 +21,9 @@ from setwright.plans import (
     transfers_sql,
 )
 from setwright.sources.tables import SCHEMAS
-from setwright.storage import incremental
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.workspace import Workspace
+from setwright.stores import incremental
+from setwright.stores.incremental import IncrementalTable
 from setwright.stores.recovery_results import CurrentResults
 from setwright.streaming.bitmaps import stream_bitmap_build, stream_bitmap_changes
 from setwright.streaming.bloom import stream_bloom_first_seen
@@ -58,7 +58,9 @@ def run_until_stopped(spark):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(IncrementalTable, "merge", merge_then_stop)
+        # The tables behave as large, old ones do.
         patch.setattr(incremental, "FEWEST_TO_COMPACT", 2)
+        patch.setattr(incremental, "PREFILTER_FROM_BYTES", 1)
         yield run
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.literals import local_table
-from setwright.storage.incremental import IncrementalTable
 from setwright.storage.scratch import materialize, shared_folder
 from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable
 from tests.support import rows_of
 
 SCHEMA = "key string, total bigint"
