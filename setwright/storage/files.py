@@ -34,6 +34,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full form of a path, with its scheme, which means the same on every machine."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
@@ -60,9 +64,19 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._hadoop.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self, path: str) -> bytes:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -78,9 +92,12 @@ class FileSystem:
         finally:
             reader.close()
 
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
     def make_temporary(self, folder: str) -> None:
         """Create a new folder that goes away when the application ends."""
         if self.exists(folder):
             raise FileExistsError(folder)
-        self._hadoop.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))

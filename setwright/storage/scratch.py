@@ -29,14 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which goes away when the application ends."""
     shared = shared_folder(spark)
     if shared not in _scratch_roots:
         root = f"{shared}/setwright/scratch-{uuid.uuid4().hex}"
         FileSystem(spark, root).make_temporary(root)
         _scratch_roots[shared] = root
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    return _scratch_roots[shared]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return f"{application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:

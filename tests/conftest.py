@@ -31,14 +31,25 @@ def spark():
     session.stop()
 
 
+def _tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables_at("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir():
+    return _tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
