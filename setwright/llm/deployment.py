@@ -1,0 +1,46 @@
+"""Getting code and models to the executors' Python workers."""
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+
+import setwright
+from setwright.storage.files import FileSystem
+from setwright.storage.scratch import application_folder
+
+_supplied_applications: set[str] = set()
+_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable on the executors, where it need not be installed."""
+    context = spark.sparkContext
+    with _lock:
+        if context.applicationId in _supplied_applications:
+            return
+        path = f"{application_folder(spark)}/setwright-modules.zip"
+        FileSystem(spark, path).write_bytes(path, _zipped_package())
+        context.addPyFile(path)
+        _supplied_applications.add(context.applicationId)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object whose size is set by parameters, never by the data.
+
+    A worker keeps its copy from task to task, together with whatever that copy has loaded or cached.
+    """
+    ship_package(spark)
+    return spark.sparkContext.broadcast(model)
+
+
+def _zipped_package() -> bytes:
+    package = Path(setwright.__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
