@@ -1,0 +1,71 @@
+"""Comparing rows that share a key, in tasks of bounded size however many rows share it.
+
+The rows of a key are its *hosts* and its *guests*; a row can be both. Hosts are dealt into lots and guests into shifts,
+and each combination of a lot and a shift is a *tile*. Every host meets every guest in exactly one tile.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from setwright.llm.deployment import ship_package
+from setwright.skew import lookup, spread_by
+
+
+def assign_tiles(seats: DataFrame, keys: Sequence[str], max_load: int) -> DataFrame:
+    """Turn seats (``keys``, ``id``, ``load``, ``is_host``, ``is_guest``) into the same with ``tile`` for the keys.
+
+    The loads on either side of a tile add up to about ``max_load`` at most. Keys without hosts or guests are left out.
+    ``is_resident`` marks the hosts of the key, whatever their role in the tile.
+    """
+    shapes = seats.groupBy(*keys).agg(
+        F.expr(f"ceil(sum(IF(is_host, least(load, {max_load}), 0)) / {max_load}) AS n_lots"),
+        F.expr(f"ceil(sum(IF(is_guest, least(load, {max_load}), 0)) / {max_load}) AS n_shifts"),
+    )
+    as_host = "transform(sequence(0, n_shifts - 1), other -> struct(lot, other AS shift))"
+    as_guest = "transform(sequence(0, n_lots - 1), other -> struct(other AS lot, shift))"
+    places = f"array_union(IF(is_host, {as_host}, array()), IF(is_guest, {as_guest}, array()))"
+    return (
+        lookup(seats, shapes.where("n_lots > 0 AND n_shifts > 0"), keys)
+        .selectExpr("*", "pmod(xxhash64(id), n_lots) AS lot", "pmod(xxhash64(id), n_shifts) AS shift")
+        .selectExpr("*", f"explode({places}) AS place")
+        .selectExpr(
+            f"struct({', '.join(keys)}, place.lot, place.shift) AS tile",
+            "id",
+            "is_host AS is_resident",
+            "is_host AND place.lot = lot AS is_host",
+            "is_guest AND place.shift = shift AS is_guest",
+        )
+    )
+
+
+def compare_in_tiles(
+    tiles: DataFrame, contents: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Attach ``contents``, which has one row per ``id``, and call ``compare`` with each tile in the order of the ids."""
+    ship_package(tiles.sparkSession)
+
+    def run(tile: pa.Table) -> pa.Table:
+        return compare(tile.sort_by("id"))
+
+    return spread_by(lookup(tiles, contents, ["id"]), "tile").groupBy("tile").applyInArrow(run, schema)
+
+
+def hosts_and_guests(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of a tile's hosts and of its guests."""
+    return np.flatnonzero(tile["is_host"].to_numpy()), np.flatnonzero(tile["is_guest"].to_numpy())
+
+
+def counted_meetings(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
+    """For a self-join, in which residents meet twice with swapped roles: the meetings that count for their pair."""
+    return ~tile["is_resident"].to_numpy()[guests] | (hosts[:, None] < guests)
+
+
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more lists of the same length as the rows of a matrix."""
+    values = pc.list_flatten(lists).to_numpy()
+    return values.reshape(len(lists), len(values) // len(lists))
