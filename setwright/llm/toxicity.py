@@ -22,6 +22,9 @@ from setwright.llm.words import plain_words
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A softmax over clean and toxic depends only on the difference of its two logits.
+_TOWARDS_TOXIC = np.array([-1, 1], np.float32)
+
 # A subword's share of toxic documents is estimated as if it also occurred in this many average documents.
 _PRIOR_DOCUMENTS = 10
 
@@ -32,6 +35,7 @@ class TrainingPlan:
 
     It is fitted in the application, on a bounded sample that is chosen by hashes: per label, at most ``max_examples``
     different texts of up to ``max_text_bytes`` each and ``max_bytes`` together. The rates are step sizes of RMSProp.
+    Each step hides the share ``dropout`` of all subwords, as misspellings would, so that the rest must be enough.
     """
 
     max_examples: int = 4000
@@ -42,6 +46,7 @@ class TrainingPlan:
     embedding_size: int = 4
     passage_words: int = 8
     steps: int = 25
+    dropout: float = 0.2
     embedding_rate: float = 64.0
     softmax_rate: float = 0.05
     bias_rate: float = 0.25
@@ -121,13 +126,13 @@ class Classifier:
     softmax: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, bags: _Bags) -> tuple[np.ndarray, np.ndarray]:
-        """The probability that each text is toxic, and the passages that decide this.
+    def probabilities(self, bags: _Bags, is_visible: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each text is toxic, judged by the visible buckets, and the passages that decide this.
 
         Means and softmax weights are both linear, so each embedding is projected first and only numbers are averaged.
         """
-        margins, is_decisive = bags.highest_means(self.embeddings @ (self.softmax[:, 1] - self.softmax[:, 0]))
-        return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - margins)), is_decisive
+        margins, is_decisive = bags.highest_means(is_visible * (self.embeddings @ (self.softmax @ _TOWARDS_TOXIC)))
+        return np.exp(-np.logaddexp(0, -margins - self.bias @ _TOWARDS_TOXIC)), is_decisive
 
     def score(self, texts: pa.Array) -> list:
         return [self.probabilities(_Bags(texts, self.plan))[0]]
@@ -170,7 +175,8 @@ def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
     memorise some rare word of each toxic document instead of finding what they have in common.
     """
     bags = _Bags(texts, plan)
-    softmax = np.random.default_rng(plan.seed).standard_normal((plan.embedding_size, 2), np.float32)
+    random = np.random.default_rng(plan.seed)
+    softmax = random.standard_normal((plan.embedding_size, 2), np.float32)
     softmax /= np.linalg.norm(softmax[:, 1] - softmax[:, 0])
     priors = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     model = Classifier(plan, np.zeros((1 << plan.bucket_bits, plan.embedding_size), np.float32), softmax, np.log(priors))
@@ -180,17 +186,16 @@ def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
     evidence /= max(evidence.max(), 1e-9)
 
     subword_steps, softmax_steps, bias_steps = _RmsProp(), _RmsProp(), _RmsProp()
-    towards_toxic = np.array([-1, 1])
     for decay in np.linspace(1, 0, plan.steps, endpoint=False):
-        probabilities, is_decisive = model.probabilities(bags)
+        probabilities, is_decisive = model.probabilities(bags, random.random(len(evidence)) >= plan.dropout)
         errors = labels - probabilities
         slopes = bags.backward(errors, is_decisive)
-        direction = model.softmax @ towards_toxic
+        direction = model.softmax @ _TOWARDS_TOXIC
         softmax_step = plan.softmax_rate * softmax_steps.scale(slopes @ model.embeddings)
         subword_step = plan.embedding_rate * evidence * subword_steps.scale(slopes)
         model.embeddings[:] += np.outer(decay * subword_step, direction / np.linalg.norm(direction))
-        model.softmax[:] += np.outer(decay * softmax_step, towards_toxic)
-        model.bias[:] += decay * plan.bias_rate * bias_steps.scale(errors.sum()) * towards_toxic
+        model.softmax[:] += np.outer(decay * softmax_step, _TOWARDS_TOXIC)
+        model.bias[:] += decay * plan.bias_rate * bias_steps.scale(errors.sum()) * _TOWARDS_TOXIC
     return model
 
 
