@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from setwright.deployment import share
 from setwright.llm.columns import with_fields
-from setwright.llm.deployment import share
 
 # Working arrays are some tens of times larger than their text, so a batch is worked on in slices of this many bytes.
 SLICE_SIZE = 2 << 20

@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwright.deployment import ship_package
 from setwright.errors import InputError
 from setwright.llm.columns import is_finite_vector
-from setwright.llm.deployment import ship_package
 from setwright.llm.links import LINK_SUMMARY, classes, summarize_links
-from setwright.llm.tiles import assign_tiles, compare_in_tiles, counted_meetings, hosts_and_guests, matrix_of
+from setwright.operators.tiles import assign_tiles, compare_in_tiles, counted_meetings, hosts_and_guests, matrix_of
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 

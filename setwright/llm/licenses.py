@@ -128,8 +128,9 @@ class _Scanner:
     def _runs(self, tokens: np.ndarray) -> dict[int, list[_Run]]:
         """For each template, its long runs in the order in which they end in the document."""
         known = np.flatnonzero(tokens >= 0)
+        stream = zip(known.tolist(), tokens[known].tolist())
         runs = defaultdict(list)
-        for position, state, longest in self._automaton.matching_statistics(zip(known.tolist(), tokens[known].tolist())):
+        for position, state, longest in self._automaton.matching_statistics(stream):
             end = position + 1
             for (template, template_end), length in self._automaton.occurrences(state, longest).items():
                 sequence = self._sequences[template]

@@ -83,7 +83,7 @@ def _masked(tokens: str) -> str:
 
 
 def _occurrences(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> DataFrame:
-    """One row per ``template`` and ``digest`` of a text that has it, with its ``line_numbers`` and the text's ``rank``."""
+    """One row per ``template`` and ``digest`` of a text that has it, with the ``line_numbers`` and ``rank``."""
     rank = F.col(rank_by) if rank_by else F.lit(0)
     texts = docs.select(_digest(text).alias("digest"), rank.alias("rank"), F.col(text).alias("text"))
     lines = materialize(_in_busy_leaves(_routed_lines(texts, rules), rules))

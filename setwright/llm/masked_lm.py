@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwright.deployment import share
 from setwright.llm.batches import bytes_of, map_slices, run_sums, slices, with_computed
 from setwright.llm.columns import text_of
-from setwright.llm.deployment import share
 from setwright.llm.words import plain_words
 from setwright.storage.scratch import materialize
 
@@ -71,7 +71,8 @@ class MaskedModel:
 
         # Classes of equal mass in the square roots of the frequencies keep the softmax of a typical word small.
         mass = np.cumsum(np.sqrt(frequencies))
-        self._class_bounds = np.unique([0, *np.searchsorted(mass, np.linspace(0, mass[-1], plan.n_classes + 1)[1:]) + 1])
+        last_tokens = np.searchsorted(mass, np.linspace(0, mass[-1], plan.n_classes + 1)[1:])
+        self._class_bounds = np.unique([0, *last_tokens + 1])
         self._class_of = np.repeat(np.arange(len(self._class_bounds) - 1, dtype=np.int16), np.diff(self._class_bounds))
 
         n_tokens, n_classes = len(frequencies), len(self._class_bounds) - 1
@@ -96,7 +97,7 @@ class MaskedModel:
         return {name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)}
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of all texts with padding around each text, the places of the real ones, and each text's bounds."""
+        """The tokens of all texts with padding around each, the places of the real ones, and each text's bounds."""
         words = plain_words(texts)
         known = words.places_in(self._words)
         tokens = self._token_of[np.where(known >= 0, known, len(self._words) + _endings(words.distinct))]
@@ -122,7 +123,8 @@ class MaskedModel:
         example_bounds = np.searchsorted(classes, np.arange(len(self._class_bounds)))
         for (low, high), (start, end) in zip(pairwise(self._class_bounds), pairwise(example_bounds)):
             if end > start and high - low > 1:
-                softmaxes.append(("tokens", "token_bias", slice(low, high), slice(start, end), targets[start:end] - low))
+                members = slice(start, end)
+                softmaxes.append(("tokens", "token_bias", slice(low, high), members, targets[members] - low))
 
         log_probabilities = np.zeros(len(places))
         slopes = None if gradient is None else self._layers(gradient)
@@ -226,7 +228,8 @@ def _unigram_model(texts: DataFrame, plan: TrainingPlan) -> MaskedModel:
     for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         rare[ending] = totals
     frequent_counts = frequent["count"].to_numpy()
-    np.subtract.at(rare, frequent["ending"].to_numpy(), np.column_stack([frequent_counts, np.ones_like(frequent_counts)]))
+    for ending, count in zip(frequent["ending"].to_numpy(), frequent_counts):
+        rare[ending] -= count, 1
     words = frequent["word"].combine_chunks().cast(pa.large_binary())
     return MaskedModel(plan, words, np.concatenate([frequent_counts, rare[:, 0]]), rare[:, 1])
 

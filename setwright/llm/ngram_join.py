@@ -2,8 +2,8 @@
 
 Documents with the same set are folded into one. The others are shuffled as band hashes, and those that share a bucket
 are candidates. Near copies share many buckets, so each candidate picks its fullest bucket as its *home*, and a home's
-residents visit the fuller homes with which they share any bucket. Every candidate pair thereby meets exactly once, and a
-text travels to a few tiles instead of one per band. In the tile, pairs are verified on their full n-gram sets.
+residents visit the fuller homes with which they share any bucket. Every candidate pair thereby meets exactly once, and
+a text travels to a few tiles instead of one per band. In the tile, pairs are verified on their full n-gram sets.
 """
 
 import math
@@ -22,9 +22,9 @@ from setwright.errors import InputError
 from setwright.llm.batches import with_computed
 from setwright.llm.columns import text_of, wrap
 from setwright.llm.links import LINK_SUMMARY, classes, summarize_links
-from setwright.llm.tiles import assign_tiles, compare_in_tiles, counted_meetings, hosts_and_guests, matrix_of
 from setwright.llm.words import WHITESPACE, split_words
 from setwright.operators import bloom
+from setwright.operators.tiles import assign_tiles, compare_in_tiles, counted_meetings, hosts_and_guests, matrix_of
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 

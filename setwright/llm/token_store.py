@@ -38,10 +38,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from setwright.deployment import share
 from setwright.errors import InputError, VerificationError
 from setwright.llm.batches import SLICE_SIZE, binary_array, bounds_of, map_slices, slices
 from setwright.llm.columns import bounded_sample, text_of
-from setwright.llm.deployment import share
 from setwright.llm.words import WHITESPACE, WordCache, split_words
 from setwright.skew import lookup, spread_by
 from setwright.storage.files import FileSystem

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with no random access (Fagin, Lotem and Naor, 2003).
 
 The candidates are dealt into shards, and each shard keeps one sorted list per dimension. The lists are read in order,
-from the top for a query's positive weights and from the bottom for its negative ones. An entry that is still unread lies
+from the top for a query's positive weights and from the bottom for its negative ones. An unread entry lies
 between the last two read, which bounds every candidate's score from below and above. A query stops as soon as no
 outsider's upper bound can beat the k-th best lower bound, and only then are the exact scores of its winners resolved.
 All queries of a block share one pass over the lists. The winners of all shards are merged at the end.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.llm.columns import is_finite_vector
-from setwright.llm.tiles import assign_tiles, compare_in_tiles, hosts_and_guests, matrix_of
+from setwright.operators.tiles import assign_tiles, compare_in_tiles, hosts_and_guests, matrix_of
 from setwright.storage.scratch import materialize
 
 _BOUNDS_PER_BLOCK = 1 << 21
@@ -66,7 +66,7 @@ def _quantized(rows: DataFrame, id_column: str, vector: str, scale: float, name:
     def scaled(component: Column) -> Column:
         return component.cast("double") * scale
 
-    largest_score = F.aggregate(vector, F.lit(0.0), lambda total, component: total + (F.abs(scaled(component)) + 1) ** 2)
+    largest_score = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (F.abs(scaled(x)) + 1) ** 2)
     usable = rows.where(F.col(id_column).isNotNull() & is_finite_vector(vector) & (largest_score < 2.0**63))
     integers = F.transform(vector, lambda component: F.floor(scaled(component)))
     return usable.select(F.col(id_column).cast("bigint").alias("id"), integers.alias(name))
@@ -77,8 +77,8 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     ids = tile["id"].to_numpy()
     candidates, queries = matrix_of(tile["candidate"].take(hosts)), matrix_of(tile["query"].take(guests))
     lists = SortedLists(candidates)
-    step = max(1, _BOUNDS_PER_BLOCK // len(candidates))
-    winners = np.concatenate([lists.top_k(queries[first : first + step], k)[0] for first in range(0, len(queries), step)])
+    blocks = np.array_split(queries, 1 + len(queries) * len(candidates) // _BOUNDS_PER_BLOCK)
+    winners = np.concatenate([lists.top_k(block, k)[0] for block in blocks])
     scores = np.stack([np.einsum("qd,qd->q", queries, candidates[column]) for column in winners.T], axis=1)
     query_ids = np.repeat(ids[guests], winners.shape[1])
     return pa.table({"query_id": query_ids, "id": ids[hosts[winners.ravel()]], "score": scores.ravel()})
@@ -97,8 +97,8 @@ class SortedLists:
         k = min(k, n_rows)
         # Bounds count n_rows per point of score, less the row number, so ties fall to the earlier row. Doubles hold
         # them exactly below 2^53; beyond that they are Python's own integers.
-        reach = (int(np.abs(queries).max(initial=0)) * int(np.abs(self._values).max(initial=0)) * dimensions + 1) * n_rows
-        exact = np.float64 if reach < 1 << 53 else object
+        largest = int(np.abs(queries).max(initial=0)) * int(np.abs(self._values).max(initial=0)) * dimensions
+        exact = np.float64 if (largest + 1) * n_rows < 1 << 53 else object
         weights, penalty = queries.astype(exact) * n_rows, np.arange(n_rows).astype(exact)
 
         winners, depths = np.empty((len(queries), k), np.int64), np.empty(len(queries), np.int64)

@@ -68,7 +68,7 @@ class _Bags:
         self._passage_ends = np.minimum(full_ends, self._per_word(self._words.bounds[1:]))
 
     def highest_means(self, bucket_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Average a value per bucket over each passage. Gives each text's highest mean, and the passages that have it."""
+        """Average a value per bucket over each passage. Gives each text's highest mean, and which passages have it."""
         sums = np.bincount(self._owners, bucket_values[self._buckets], len(self._bag_sizes))
         running = np.concatenate([[0], np.cumsum((sums / np.maximum(self._bag_sizes, 1))[self._words.codes])])
         # Rounding removes the trace that earlier texts leave in the running sum.
@@ -179,7 +179,8 @@ def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
     softmax = random.standard_normal((plan.embedding_size, 2), np.float32)
     softmax /= np.linalg.norm(softmax[:, 1] - softmax[:, 0])
     priors = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    model = Classifier(plan, np.zeros((1 << plan.bucket_bits, plan.embedding_size), np.float32), softmax, np.log(priors))
+    embeddings = np.zeros((1 << plan.bucket_bits, plan.embedding_size), np.float32)
+    model = Classifier(plan, embeddings, softmax, np.log(priors))
     counts = bags.document_counts(labels)
     toxic_shares = (counts[1] + _PRIOR_DOCUMENTS * priors[1]) / (counts.sum(axis=0) + _PRIOR_DOCUMENTS)
     evidence = np.maximum(toxic_shares - priors[1], 0) ** 2

@@ -35,7 +35,7 @@ def test_vector_jobs_match_their_sql(spark, sample_dir, tmp_path, job, sql):
 
 def test_stored_token_ids(spark, larger_dir, corpus):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file("word_bpe_49k.json"))
-    ids = [np.array([*row.ids, 2], "<u4") for row in tokenizer.encode_batch(list(corpus.text), add_special_tokens=False)]
+    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in corpus.text]
     expected = zip(corpus.doc_id, np.cumsum([0, *map(len, ids)]), map(len, ids), map(zlib.crc32, ids))
     many_shards = spark.newSession()
     many_shards.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

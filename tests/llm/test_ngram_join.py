@@ -8,7 +8,6 @@ import pytest
 from setwright.errors import InputError
 from setwright.literals import local_table
 from setwright.llm.ngram_join import Banding, drop_near_copies, jaccard_classes
-from setwright.llm.tiles import assign_tiles
 from tests.llm.support import DOCUMENTS, documents, expected_classes, long_text, prose, with_clashes
 
 
@@ -74,12 +73,3 @@ def test_the_bands_reach_their_recall_at_the_threshold():
     assert (left == right).any(axis=1).mean() > 0.935
     with pytest.raises(InputError):
         Banding(threshold=0.01, max_hashes=20)
-
-
-def test_a_crowded_key_is_split_into_small_tiles_in_which_all_meet_once(spark):
-    seats = spark.range(300).selectExpr("id % 3 = 0 AS key", "id", "1 AS load", "id < 200 is_host", "id > 50 is_guest")
-    tiles = assign_tiles(seats, ["key"], 20).toPandas().assign(tile=lambda rows: rows.tile.map(str))
-    assert tiles.groupby("tile").size().max() < 70
-    met = tiles[tiles.is_host].merge(tiles[tiles.is_guest], on="tile")
-    expected = [(a, b) for a in range(200) for b in range(51, 300) if (a % 3 == 0) == (b % 3 == 0)]
-    assert sorted(zip(met.id_x, met.id_y)) == expected

@@ -31,7 +31,8 @@ def test_the_best_pair_merges_first_and_ties_go_left():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.text("the ing.\n=-▁é日"), min_size=1, max_size=5))
 def test_any_text_encodes_as_in_the_library(library, unchecked, texts):
-    assert unchecked.encoded_columns(pa.array(texts))[0].to_pylist() == library.encode(texts, add_bos=True, add_eos=True)
+    (ids,) = unchecked.encoded_columns(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts, add_bos=True, add_eos=True)
 
 
 @settings(deadline=None, max_examples=300)
