@@ -12,10 +12,13 @@ _EXPORT_SIMPLE_CELL = r'(?>"[^";\\]*+"|[^";]*+)'
 _EXPORT_SIMPLE_LINE = rf"\A{_EXPORT_SIMPLE_CELL}(?:;{_EXPORT_SIMPLE_CELL})*+\z"
 
 
+def _inside_quotes(cell: str, quoted: str, escape: str) -> str:
+    return f"regexp_replace(regexp_extract({cell}, {quoted}, 1), {escape}, '$1')"
+
+
 def _unquote(cell: str, quoted: str, escape: str) -> str:
     """The text of a cell that starts with a quote. Text that follows the closing quote is kept as it is."""
-    inside = f"regexp_replace(regexp_extract({cell}, {quoted}, 1), {escape}, '$1')"
-    return f"concat({inside}, regexp_replace({cell}, concat('^', {quoted}), ''))"
+    return f"concat({_inside_quotes(cell, quoted, escape)}, regexp_replace({cell}, concat('^', {quoted}), ''))"
 
 
 def export_cells(line: str) -> str:
@@ -36,12 +39,19 @@ def export_cells(line: str) -> str:
     return f"coalesce({cells}, array())"
 
 
+def quoted_record(fields: str) -> str:
+    """An array of fields as one record that survives strict quotes: separated by ``;``, and quoted unless null."""
+    quoted = r"""concat('"', replace(replace(_field, r'\', r'\\'), '"', r'\"'), '"')"""
+    return f"array_join(transform({fields}, _field -> {quoted}), ';', '')"
+
+
 class DialectColumns:
     """Splits text whose dialect differs from row to row. Each argument is an expression that is never null."""
 
-    def __init__(self, separator: str, quote: str, escape: str, trim_leading: str):
+    def __init__(self, separator: str, quote: str, escape: str, trim_leading: str, strict_quotes: str):
         self._separator = separator
         self._quote = quote
+        self._strict = strict_quotes
         characters = (rf"format_string(r'\x{{%x}}', ascii({character}))" for character in (separator, quote, escape))
         self._arguments = ", ".join([*characters, f"IF({trim_leading}, ' *+', '')"])
 
@@ -59,7 +69,12 @@ class DialectColumns:
         return f"array_remove(regexp_extract_all({text}, {self._pattern(self._RECORD)}, 1), '')"
 
     def fields(self, record: str) -> str:
-        """The fields of one record. An empty unquoted field is null; an empty quoted one is the empty string."""
+        """The fields of one record. An empty unquoted field is null; an empty quoted one is the empty string.
+
+        With strict quotes, text outside quotes is ignored, so every unquoted field is null.
+        """
         raw = f"regexp_extract_all(concat({self._separator}, {record}), {self._pattern('%1$s' + self._FIELD)}, 1)"
-        unquoted = _unquote("_field", self._pattern(self._QUOTED), self._pattern(self._ESCAPED))
-        return f"transform({raw}, _field -> IF(startswith(_field, {self._quote}), {unquoted}, nullif(_field, '')))"
+        patterns = "_field", self._pattern(self._QUOTED), self._pattern(self._ESCAPED)
+        value = f"""CASE WHEN NOT startswith(_field, {self._quote}) THEN IF({self._strict}, NULL, nullif(_field, ''))
+                         WHEN {self._strict} THEN {_inside_quotes(*patterns)} ELSE {_unquote(*patterns)} END"""
+        return f"transform({raw}, _field -> {value})"

@@ -1,18 +1,14 @@
-"""Schema-sized values, such as lists of column names, on their way into or out of a plan."""
+"""Schema-sized values, such as lists of column names or of scans, on their way into a plan."""
 
 import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from setwright.errors import InputError
-
-MAX_LISTED_FILES = 100_000
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table that lives in the plan. Going through Arrow, it needs no Python worker on the executors."""
@@ -26,9 +22,7 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def collect_listing(listing: DataFrame) -> list[Row]:
-    """The rows of a listing of files. Its checked size bounds everything that is later broadcast from it."""
-    rows = listing.take(MAX_LISTED_FILES + 1)
-    if len(rows) > MAX_LISTED_FILES:
-        raise InputError(f"a database may consist of at most {MAX_LISTED_FILES:,} files")
-    return rows
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Unite by halves: Spark analyzes every union anew, so a chain of them takes quadratic time."""
+    middle = len(parts) // 2
+    return union_all(parts[:middle]).union(union_all(parts[middle:])) if middle else parts[0]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setwright.errors import InputError
-from setwright.literals import array_literal, local_table
+from setwright.literals import array_literal, local_table, union_all
 from setwright.sources.text_tables import TextTables
 from setwright.storage.files import FileSystem
 
@@ -94,7 +94,7 @@ def unpivot_frames(tables: Mapping[str, DataFrame], naming: Naming = qualified_n
         cells = [(ids[chosen[name, column]], _as_text(column)) for column in table.columns]
         n_scans = min(len(cells), MOST_SCANS_PER_TABLE) if _is_large_parquet(table) else 1
         scans += [table.selectExpr(f"{table_id} AS table_id", *_stacked(cells[i::n_scans])) for i in range(n_scans)]
-    return Cells(tuple(ids), _union_all(scans))
+    return Cells(tuple(ids), union_all(scans))
 
 
 def _numbered(names: Iterable[str]) -> dict[str, int]:
@@ -120,12 +120,6 @@ def _is_large_parquet(table: DataFrame) -> bool:
     return FileSystem(table.sparkSession, sample).size(sample) * len(files) >= _LARGE_TABLE_BYTES
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    """Unite by halves: Spark analyzes every union anew, so a chain of them takes quadratic time."""
-    middle = len(parts) // 2
-    return _union_all(parts[:middle]).union(_union_all(parts[middle:])) if middle else parts[0]
-
-
 def column_statistics(cells: Cells) -> DataFrame:
     """Per ``column_id``, also without rows: rows, nulls, distinct values, their lengths, and whether none repeats."""
     measured = (

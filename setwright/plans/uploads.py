@@ -1,12 +1,23 @@
 """Jobs on uploaded files of puzzle records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from setwright.concurrency import run_together
+from setwright.errors import VerificationError
+from setwright.functions import symbols
 from setwright.operators import recovery
 from setwright.plans.recovery import export_results
 from setwright.sources.tables import read_table
-from setwright.sources.uploads import delimited_records, malformed_records, well_formed_records
+from setwright.sources.uploads import (
+    STRICT_DIALECT,
+    as_strict_files,
+    delimited_records,
+    malformed_records,
+    well_formed_records,
+    with_dialect,
+)
+from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
 
 
@@ -49,3 +60,32 @@ def scan_hint_records(spark: SparkSession, data_dir: str, output_dir: str | None
     return _load_records(_uploaded_records(spark, data_dir), workspace).selectExpr(
         "* EXCEPT (record_no, hints)", "size(hints) AS n_hints", "array_join(hints, ',') AS hint_list"
     )
+
+
+def convert_hint_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite every upload fully quoted into ``files``, and count the values that strict quotes lose in the original.
+
+    Fails unless reading the new files with strict quotes gives back every record.
+    """
+    uploads = read_table(spark, data_dir, "hint_files")
+    records = materialize(delimited_records(uploads).where("size(fields) > 0"))
+    rewritten = uploads.select("upload_id").join(as_strict_files(records), "upload_id", "left")
+    files = Workspace(spark, "convert_hint_files", output_dir).write(
+        "files", with_dialect(rewritten.withColumn("file_bytes", F.expr("coalesce(file_bytes, X'')")), STRICT_DIALECT)
+    )
+    both = records.selectExpr("*", "1 AS sign").unionByName(delimited_records(files).selectExpr("*", "-1 AS sign"))
+    if changed := both.groupBy("upload_id", "fields").agg(F.expr("sum(sign) AS surplus")).where("surplus != 0").first():
+        raise VerificationError(f"upload {changed.upload_id} does not give back the record {changed.fields}")
+
+    n_values = "sum(size(array_compact(fields)))"
+    counts = records.groupBy("upload_id").agg(F.expr("count(*) AS n_records"), F.expr(f"{n_values} AS n_values"))
+    read_strictly = delimited_records(uploads.withColumn("strict_quotes", F.lit(True)))
+    described = files.selectExpr(
+        "upload_id", "bigint(length(file_bytes)) AS n_bytes", f"{symbols.digest('file_bytes')} AS file_digest"
+    )
+    return (
+        described.join(counts, "upload_id", "left")
+        .join(read_strictly.groupBy("upload_id").agg(F.expr(f"{n_values} AS n_quoted")), "upload_id", "left")
+        .fillna(0)
+        .selectExpr("upload_id", "n_records", "n_values", "n_values - n_quoted AS n_lost", "n_bytes", "file_digest")
+    )

@@ -1,60 +1,68 @@
-"""A folder of CSV files in the export format, read as one table per file."""
+"""A folder of CSV files in the export format, read as one table per file.
+
+Lines end at LF or CRLF. Those that are empty or hold only spaces are skipped; the first other one is the header.
+Spark's CSV reader would also end a line at a lone CR and skip a line of tabs, so the files are read as text.
+"""
 
-import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.functions.delimited import export_cells
-from setwright.literals import collect_listing, local_table
+from setwright.literals import local_table, union_all
+from setwright.skew import lookup
 from setwright.sources.text_tables import TextTables
 from setwright.storage.files import Entry, FileSystem, literal_path
 
-# A table is "<name>.csv". A large one may go on in "<name>.csv.shard-00001" and so on, each under the same header.
-_TABLE_FILE = re.compile(r"(?s)(.*)\.csv(\.shard-\d{5,})?")
-
+# Files up to this size share one scan that reads each as a whole. A larger one gets a scan of its own, by many tasks.
+WHOLE_FILE_BYTES = 4 << 20
 
-def shard_name(file_name: str, shard: int) -> str:
-    return f"{file_name}.shard-{shard:05d}" if shard else file_name
+_ENDING = ".csv"
+_HEADER_READERS = 16
+_IS_ROW = r"ltrim(line) NOT IN ('', '\r')"
+_WITHOUT_MARK = "trim(LEADING '\N{BYTE ORDER MARK}' FROM value)"
 
 
-def read_csv_folder(spark: SparkSession, folder: str, table_name: Callable[[str], str] = str) -> TextTables:
-    """Read the files that lie directly in ``folder`` and end in lower-case ``.csv``, all in one splittable scan.
+def read_csv_folder(
+    spark: SparkSession, folder: str, table_name: Callable[[str], str] = str, further_lines: DataFrame | None = None
+) -> TextTables:
+    """Read the files that lie directly in ``folder`` and end in lower-case ``.csv``.
 
-    ``table_name`` turns a file name without its ending into the name of the table.
+    ``table_name`` turns a file name without its ending into the name of the table. ``further_lines`` (``file_name``,
+    ``line``) continue the files of those names, for a writer whose tasks have each written a part.
     """
     files = FileSystem(spark, folder)
-    shards = _table_files(files.entries(folder))
-    header_lines = {stem: line for stem in shards if (line := files.first_line(shards[stem][0].path))}
-    if not header_lines:
-        return TextTables({}, local_table(spark, [], "table_id int, cells array<string>"))
-
-    listing = local_table(spark, header_lines.items(), "stem string, line string")
-    headers = dict(collect_listing(listing.selectExpr("stem", export_cells("line"))))
-    table_ids = {entry.name: table_id for table_id, stem in enumerate(headers) for entry in shards[stem]}
-    lines = _lines_after_header(spark, [entry.path for stem in headers for entry in shards[stem]])
-    encoded_names = [uri.rsplit("/", 1)[1] for uri in lines.inputFiles()]
-    owners = local_table(
-        spark, [(name, table_ids[unquote(name)]) for name in encoded_names], "file_name string, table_id int"
+    entries = _table_files(files.entries(folder))
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        first_lines = pool.map(files.first_line, [entry.path for entry in entries])
+        header_lines = {entry: line for entry, line in zip(entries, first_lines) if line}
+    listing = local_table(
+        spark,
+        [(entry.name, table_id, line) for table_id, (entry, line) in enumerate(header_lines.items())],
+        "file_name string, table_id int, line string",
     )
-    rows = lines.join(F.broadcast(owners), "file_name").selectExpr("table_id", f"{export_cells('line')} AS cells")
-    return TextTables({table_name(stem): _column_names(header) for stem, header in headers.items()}, rows)
+    headers = {
+        table_name(name.removesuffix(_ENDING)): _column_names(header)
+        for name, header in listing.selectExpr("file_name", export_cells("line")).collect()
+    }
+    lines = _lines_after_header(spark, list(header_lines))
+    if further_lines is not None:
+        lines = lines.unionByName(further_lines.where("ltrim(line) != ''"))
+    rows = lookup(lines, listing.drop("line"), ["file_name"])
+    return TextTables(headers, rows.selectExpr("table_id", f"{export_cells('line')} AS cells"))
 
 
-def _table_files(entries: list[Entry]) -> dict[str, list[Entry]]:
-    """The files of each table, first shard first."""
-    shards: dict[str, list[Entry]] = {}
-    for entry in entries:
-        match = _TABLE_FILE.fullmatch(entry.name) if entry.is_file else None
-        if match and (not match[2] or match[1] in shards):
-            if entry.name.startswith(("_", ".")):
-                raise InputError(f"Spark cannot read {entry.path}: rename it, so that it starts with neither _ nor .")
-            shards.setdefault(match[1], []).append(entry)
-    return shards
+def _table_files(entries: list[Entry]) -> list[Entry]:
+    tables = [entry for entry in entries if entry.is_file and entry.name.endswith(_ENDING)]
+    for entry in tables:
+        if entry.name.startswith(("_", ".")):
+            raise InputError(f"Spark cannot read {entry.path}: rename it, so that it starts with neither _ nor .")
+    return tables
 
 
 def _column_names(header: list[str | None]) -> tuple[str, ...]:
@@ -63,12 +71,29 @@ def _column_names(header: list[str | None]) -> tuple[str, ...]:
     return tuple(name if name and uses[name] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(header))
 
 
-def _lines_after_header(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = line_reader(spark).csv([literal_path(path) for path in paths], header=True)
-    return lines.select("line", "_metadata.file_name")
+def _lines_after_header(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    scans = [_lines_of_large_file(spark, entry) for entry in entries if entry.n_bytes > WHOLE_FILE_BYTES]
+    scans.append(_lines_of_small_files(spark, [entry for entry in entries if entry.n_bytes <= WHOLE_FILE_BYTES]))
+    return union_all(scans).selectExpr(
+        "file_name", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+    )
+
+
+def _lines_of_large_file(spark: SparkSession, entry: Entry) -> DataFrame:
+    lines = spark.read.text(literal_path(entry.path), lineSep="\n")
+    # In the scan of a single file, the rows are numbered from its beginning.
+    return (
+        lines.selectExpr(f"IF(monotonically_increasing_id() = 0, {_WITHOUT_MARK}, value) AS line")
+        .where(_IS_ROW)
+        .where("monotonically_increasing_id() > 0")
+        .select(F.lit(entry.name).alias("file_name"), "line")
+    )
 
 
-def line_reader(spark: SparkSession) -> DataFrameReader:
-    """A CSV reader that returns each whole ``line``. Unlike the text reader, it knows of headers and charsets."""
-    # No line holds a line break, so nothing is split or unquoted.
-    return spark.read.schema("line string").options(sep="\r", quote="\n", escape="\n")
+def _lines_of_small_files(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    texts = spark.read.text([literal_path(entry.path) for entry in entries], wholetext=True)
+    encoded_names = [uri.rsplit("/", 1)[1] for uri in texts.inputFiles()]
+    names = local_table(spark, [(name, unquote(name)) for name in encoded_names], "encoded string, file_name string")
+    rows = rf"filter(split({_WITHOUT_MARK}, '\n'), line -> {_IS_ROW})"
+    named = lookup(texts.selectExpr("_metadata.file_name AS encoded", "value"), names, ["encoded"])
+    return named.selectExpr("file_name", f"posexplode({rows}) AS (place, line)").where("place > 0").drop("place")

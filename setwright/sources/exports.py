@@ -7,17 +7,16 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from setwright.concurrency import run_together
 from setwright.functions.delimited import export_cells
-from setwright.literals import collect_listing, local_table
-from setwright.skew import spread_by
-from setwright.sources.csv_folder import read_csv_folder, shard_name
+from setwright.literals import local_table
+from setwright.skew import lookup
+from setwright.sources.csv_folder import read_csv_folder
 from setwright.sources.tables import read_table
 from setwright.sources.text_tables import TextTables
-from setwright.storage.files import FileSystem
+from setwright.storage.files import FileSystem, literal_path
 from setwright.storage.scratch import scratch_path
 
-SMALLEST_SHARD_BYTES = 8 << 20
-
 
 @dataclass(frozen=True)
 class ExportedTable:
@@ -36,7 +35,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> list[ExportedTable]:
         .where("endswith(file_path, '.csv') AND NOT contains(file_path, '/')")
         .withColumn("header", F.expr(export_cells("header_line")))
     )
-    return sorted(map(_exported_table, collect_listing(listing)), key=lambda table: table.name)
+    return sorted(map(_exported_table, listing.collect()), key=lambda table: table.name)
 
 
 def _exported_table(row: Row) -> ExportedTable:
@@ -49,10 +48,9 @@ def _exported_table(row: Row) -> ExportedTable:
 def parse_lines(catalog: list[ExportedTable], lines: DataFrame) -> TextTables:
     """Split the non-blank lines of the catalog's tables into cells. The rows keep ``line_id`` and ``landed_at``."""
     numbered = [(table.file_id, table_id) for table_id, table in enumerate(catalog)]
-    rows = (
-        lines.where("ltrim(line_text) != ''")
-        .join(F.broadcast(local_table(lines.sparkSession, numbered, "file_id bigint, table_id int")), "file_id")
-        .selectExpr("table_id", f"{export_cells('line_text')} AS cells", "line_id", "landed_at")
+    table_ids = local_table(lines.sparkSession, numbered, "file_id bigint, table_id int")
+    rows = lookup(lines.where("ltrim(line_text) != ''"), table_ids, ["file_id"]).selectExpr(
+        "table_id", f"{export_cells('line_text')} AS cells", "line_id", "landed_at"
     )
     return TextTables({table.name: table.columns for table in catalog}, rows)
 
@@ -66,49 +64,31 @@ def read_exports(spark: SparkSession, data_dir: str, catalog: list[ExportedTable
 def read_exports_as_files(spark: SparkSession, data_dir: str) -> TextTables:
     """Lay the exports out as a real folder of files and read that folder."""
     folder = scratch_path(spark)
-    lay_out_folder(read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "export_lines"), folder)
-    return read_csv_folder(spark, folder, table_name=unquote)
+    listing, lines = read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "export_lines")
+    return read_csv_folder(spark, folder, table_name=unquote, further_lines=lay_out_folder(listing, lines, folder))
 
 
-def lay_out_folder(listing: DataFrame, lines: DataFrame, folder: str, shard_bytes: int | None = None) -> None:
-    """Write every listed file below ``folder``, header first.
+def lay_out_folder(listing: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """Write every listed file below ``folder``, and return the scan of its parts as ``file_name`` and ``line``.
 
-    A file of more than ``shard_bytes``, by default one core's share of all bytes, is written as several shards by as
-    many tasks. A table that holds most of the database thus does not hold up the job.
+    Tasks cannot share a file, and one table may hold most of the database. So, whatever its size, a file starts with
+    its header under its listed path, and goes on in the parts that the tasks write to ``_parts/file_id=<id>``.
     """
     spark = lines.sparkSession
-    sizes = lines.groupBy("file_id").agg(F.expr("sum(octet_length(line_text) + 1) AS n_bytes"))
-    planned = collect_listing(listing.drop("declared_keys").join(sizes, "file_id", "left").fillna(0, ["n_bytes"]))
-    share = sum(file.n_bytes for file in planned) // spark.sparkContext.defaultParallelism
-    shard_bytes = shard_bytes or max(share, SMALLEST_SHARD_BYTES)
-    plan = local_table(
-        spark,
-        [(file.file_id, file.header_line, file.n_bytes // shard_bytes + 1) for file in planned],
-        "file_id bigint, header_line string, n_shards bigint",
-    )
-    headers = plan.selectExpr(
-        "file_id", "explode(sequence(0, n_shards - 1)) AS shard", "bigint(NULL) AS line_id", "header_line AS line_text"
-    )
-    # Spark's CSV reader takes a line of tabs for blank. In quotes it is the same single cell, and it is kept.
-    visible = r"""IF(line_text RLIKE r'\A *+[\x00-\x20]++\z', concat('"', line_text, '"'), line_text)"""
-    body = lines.join(F.broadcast(plan), "file_id").selectExpr(
-        "file_id", "pmod(xxhash64(line_id), n_shards) AS shard", "line_id", f"{visible} AS line_text"
-    )
+    files = FileSystem(spark, folder)
+    listed = listing.select("file_id", "file_path", "header_line").collect()
+    heads = [(file_id, _safe_path(path), header) for file_id, path, header in listed]
     parts = f"{folder}/_parts"
-    (
-        spread_by(headers.union(body), "file_id", "shard")
-        .sortWithinPartitions("file_id", "shard", F.asc_nulls_first("line_id"))
-        .drop("line_id")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_id", "shard")
-        .text(parts)
-    )
+    body = lines.select("file_id", "line_text").hint("rebalance", "file_id").write.partitionBy("file_id")
 
-    files = FileSystem(spark, folder)
-    paths = {row.file_id: _safe_path(row.file_path) for row in planned}
-    for part in files.matching(parts, "*/*/part-*"):
-        file_id, shard = re.search(r"/file_id=(-?\d+)/shard=(\d+)/[^/]+$", part).groups()
-        files.move(part, f"{folder}/{shard_name(paths[int(file_id)], int(shard))}")
+    def write_heads() -> None:
+        for _, path, header in heads:
+            files.write_text(f"{folder}/{path}", f"{header or ''}\n")
+
+    run_together(spark, lambda: body.text(parts), write_heads)
+    written = spark.read.schema("line string, file_id bigint").text(literal_path(parts), lineSep="\n")
+    names = local_table(spark, [head[:2] for head in heads], "file_id bigint, file_name string")
+    return lookup(written, names, ["file_id"]).select("file_name", "line")
 
 
 def _safe_path(file_path: str) -> str:

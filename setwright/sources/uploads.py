@@ -1,7 +1,7 @@
 """Delimited files that each have a dialect of their own, and the puzzle records in them.
 
-Files are rows with ``upload_id``, ``file_bytes`` and the columns of :class:`Dialect`, where null means the default.
-One plan reads them all, however many dialects there are.
+Files are rows with ``upload_id``, ``file_bytes`` and the columns of :class:`Dialect`, where a null or missing one means
+the default. One plan reads them all, however many dialects there are.
 """
 
 from dataclasses import asdict, dataclass
@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setwright.errors import InputError
-from setwright.functions.delimited import DialectColumns
+from setwright.functions.delimited import DialectColumns, quoted_record
 from setwright.skew import spread_by
-from setwright.sources.csv_folder import line_reader
 
 LEADING_FIELDS = ("record_id", "holder", "alphabet", "word_length", "digest")
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a delimited file is written."""
+    """How a delimited file is written. With ``strict_quotes``, only text inside quotes counts."""
 
     has_header: bool = True
     charset_name: str = "UTF-8"
@@ -27,6 +26,7 @@ class Dialect:
     quote_char: str = '"'
     escape_char: str = "\\"
     trim_leading: bool = True
+    strict_quotes: bool = False
 
     def __post_init__(self) -> None:
         characters = (self.sep_char, self.quote_char, self.escape_char)
@@ -34,8 +34,10 @@ class Dialect:
             raise InputError(f"separator, quote and escape must be three different characters, not {characters}")
 
 
+STRICT_DIALECT = Dialect(has_header=False, trim_leading=False, strict_quotes=True)
+
 _DEFAULTS = asdict(Dialect())
-_SPLITTER = DialectColumns("sep_char", "quote_char", "escape_char", "trim_leading")
+_SPLITTER = DialectColumns("sep_char", "quote_char", "escape_char", "trim_leading", "strict_quotes")
 
 
 def read_records(spark: SparkSession, path: str, dialect: Dialect, multi_line: bool = True) -> DataFrame:
@@ -49,7 +51,9 @@ def read_records(spark: SparkSession, path: str, dialect: Dialect, multi_line: b
         return delimited_records(_as_uploads(files, dialect))
     if "\n".encode(dialect.charset_name) != b"\n":
         raise InputError(f"a file in {dialect.charset_name} cannot be read line by line")
-    lines = line_reader(spark).options(header=dialect.has_header, encoding=dialect.charset_name).csv(path)
+    # Unlike the text reader, the CSV reader knows of headers and charsets. No line holds a break, so none is split.
+    reader = spark.read.schema("line string").options(sep="\r", quote="\n", escape="\n")
+    lines = reader.csv(path, header=dialect.has_header, encoding=dialect.charset_name)
     records = lines.selectExpr(
         "_metadata.file_path", "monotonically_increasing_id() + 1 AS record_no", "line AS record"
     )
@@ -57,8 +61,11 @@ def read_records(spark: SparkSession, path: str, dialect: Dialect, multi_line: b
 
 
 def _as_uploads(files: DataFrame, dialect: Dialect) -> DataFrame:
-    columns = {name: F.lit(value) for name, value in asdict(dialect).items()}
-    return files.withColumns({"upload_id": F.xxhash64("file_path"), **columns})
+    return with_dialect(files.withColumn("upload_id", F.xxhash64("file_path")), dialect)
+
+
+def with_dialect(files: DataFrame, dialect: Dialect) -> DataFrame:
+    return files.withColumns({name: F.lit(value) for name, value in asdict(dialect).items()})
 
 
 def delimited_records(uploads: DataFrame) -> DataFrame:
@@ -69,7 +76,8 @@ def delimited_records(uploads: DataFrame) -> DataFrame:
     """
     texts = _SPLITTER.records("decode(file_bytes, charset_name)")
     records = (
-        uploads.fillna(_DEFAULTS)
+        uploads.withColumns({name: F.lit(value) for name, value in _DEFAULTS.items() if name not in uploads.columns})
+        .fillna(_DEFAULTS)
         .selectExpr("* EXCEPT (file_bytes)", f"posexplode({texts}) AS (record_no, record)")
         .withColumn("record_no", F.expr("record_no + IF(has_header, 0L, 1L)"))
         .where("record_no > 0")
@@ -86,6 +94,12 @@ def _split_into_fields(records: DataFrame) -> DataFrame:
     return parsed.withColumn("fields", F.expr(f"slice(fields, 1, {last_filled})"))
 
 
+def as_strict_files(records: DataFrame) -> DataFrame:
+    """Per ``upload_id`` with records, the ``file_bytes`` that hold them in order in the ``STRICT_DIALECT``."""
+    lines = rf"listagg(concat({quoted_record('fields')}, '\n')) WITHIN GROUP (ORDER BY record_no)"
+    return records.groupBy("upload_id").agg(F.expr(f"binary({lines}) AS file_bytes"))
+
+
 def well_formed_records(records: DataFrame) -> DataFrame:
     """Type the leading fields by position and put all later ones that are neither null nor empty into ``hints``."""
     return records.where(f"{_fault()} IS NULL").selectExpr(

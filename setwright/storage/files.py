@@ -1,6 +1,7 @@
 """File metadata calls that work on every file system Spark can reach. No table data passes through here."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ class Entry:
 
     path: str
     is_file: bool
+    n_bytes: int
 
     @property
     def name(self) -> str:
@@ -46,9 +48,8 @@ class FileSystem:
         """What lies directly inside a folder, by name. A missing folder has no entries."""
         if not self.exists(folder):
             return []
-        found = [
-            Entry(item.getPath().toString(), item.isFile()) for item in self._hadoop.listStatus(self._path(folder))
-        ]
+        listed = self._hadoop.listStatus(self._path(folder))
+        found = [Entry(item.getPath().toString(), item.isFile(), item.getLen()) for item in listed]
         return sorted(found, key=lambda entry: entry.name)
 
     def matching(self, folder: str, pattern: str) -> list[str]:
@@ -81,23 +82,32 @@ class FileSystem:
             stream.close()
 
     def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file that is not blank, or None if there is none."""
-        characters = getattr(self._jvm, "java.io.InputStreamReader")(self._hadoop.open(self._path(path)), "UTF-8")
-        reader = getattr(self._jvm, "java.io.BufferedReader")(characters)
+        """The first line of a UTF-8 file that holds more than spaces, or None. Lines end at LF or CRLF."""
+        lines = getattr(self._jvm, "java.util.Scanner")(self._hadoop.open(self._path(path)), "UTF-8").useDelimiter("\n")
         try:
-            line = reader.readLine()
-            while line is not None and not line.strip(" \t"):
-                line = reader.readLine()
-            return line and line.removeprefix("\N{BYTE ORDER MARK}")
+            while lines.hasNext():
+                line = lines.next().removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")
+                if line.strip(" "):
+                    return line
+            if failure := lines.ioException():
+                raise OSError(f"cannot read {path}: {failure}")
+            return None
         finally:
-            reader.close()
+            lines.close()
 
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
-    def make_temporary(self, folder: str) -> None:
-        """Create a new folder that goes away when the application ends."""
+    def make_temporary(self, folder: str) -> Callable[[], None]:
+        """Create a new folder that goes away when the application ends, or when the returned function is called."""
         if self.exists(folder):
             raise FileExistsError(folder)
         self.make_folder(folder)
-        self._hadoop.deleteOnExit(self._path(folder))
+        made = self._path(folder)
+        self._hadoop.deleteOnExit(made)
+
+        def release() -> None:
+            self._hadoop.delete(made, True)
+            self._hadoop.cancelDeleteOnExit(made)
+
+        return release

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +13,7 @@ from setwright.errors import InputError
 from setwright.storage.files import FileSystem, literal_path
 
 _scratch_roots: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,8 +44,21 @@ def application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{application_folder(spark)}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until its scope or the application ends."""
+    return f"{_scope.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the intermediate tables that a block makes when it ends. No DataFrame may read them afterwards."""
+    folder = scratch_path(spark)
+    release = FileSystem(spark, folder).make_temporary(folder)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        release()
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import hashlib
 import json
 import struct
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -96,3 +98,32 @@ def read_report(folder, name):
 
 def text_lines(folder):
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def read_output(spark, folder, name, *columns):
+    """The sorted rows of a job's Parquet output, with nulls first."""
+    rows = rows_of(spark.read.parquet(str(Path(folder) / name)).select(*columns)).elements()
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def measured_work(spark):
+    """Yield a counter that afterwards tells the ``rows_read``, ``rows_written`` and what was shuffled in the block."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first, and those have done no work.
+    for stage_id in filter(tracker.getStageInfo, stage_ids):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        work.update(
+            rows_read=stage.inputRecords(),
+            rows_written=stage.outputRecords(),
+            rows_shuffled=stage.shuffleWriteRecords(),
+            bytes_shuffled=stage.shuffleWriteBytes(),
+        )

@@ -2,18 +2,21 @@
 
 import random
 from collections import Counter
+from dataclasses import astuple
 from pathlib import Path
-from urllib.parse import unquote
 
 import pytest
 
-from setwright.errors import InputError
+from setwright.errors import InputError, VerificationError
+from setwright.literals import local_table
 from setwright.plans import profiling, uploads
+from setwright.sources import csv_folder
+from setwright.sources import uploads as upload_source
 from setwright.sources.csv_folder import read_csv_folder
 from setwright.sources.exports import lay_out_folder, read_exports, read_exports_as_files
-from setwright.sources.tables import read_table
-from setwright.sources.uploads import Dialect
-from tests.support import at, rows_of, run_sql, sha, write_tables
+from setwright.sources.tables import SCHEMAS, read_table
+from setwright.sources.uploads import Dialect, read_records
+from tests.support import at, read_output, rows_of, run_sql, sha, text_lines, write_tables
 
 DIALECTS = [
     Dialect(),
@@ -50,7 +53,7 @@ def test_every_dialect_gives_back_the_fields_that_were_written(spark, tmp_path):
         records = [random_fields(chance, letters) for _ in range(60)] + [[letters * 5000, "end"]]
         lines = [dialect.sep_char.join(render_field(chance, field, dialect) for field in record) for record in records]
         text = "\n" + "".join(line + chance.choice(["\n", "\r\n", "\n\r\n"]) for line in lines[:-1]) + lines[-1]
-        files.append((upload_id, *vars(dialect).values(), text.encode(dialect.charset_name)))
+        files.append((upload_id, *astuple(dialect)[:-1], text.encode(dialect.charset_name)))
         for record in records[dialect.has_header :]:
             while record and record[-1] is None:
                 record.pop()
@@ -107,31 +110,81 @@ def test_a_laid_out_folder_has_each_listed_file_with_its_header_first(spark, sam
     lay_out_folder(
         read_table(spark, sample_dir, "export_files"), read_table(spark, sample_dir, "export_lines"), str(tmp_path)
     )
-    contents = """SELECT file_path,
-                      header_line || chr(10) || coalesce(string_agg(line_text || chr(10), '' ORDER BY line_id), '')
-                  FROM export_files LEFT JOIN export_lines USING (file_id) GROUP BY file_path, header_line"""
-    for path, content in rows_of(run_sql(sample_dir, contents)):
-        assert Path(tmp_path, path).read_text("utf-8") == content
-
-
-def test_large_files_are_laid_out_as_shards_and_read_as_one_table(spark, odd_dir, tmp_path):
-    listing, lines = read_table(spark, odd_dir, "export_files"), read_table(spark, odd_dir, "export_lines")
-    lay_out_folder(listing.where("file_path = 'people.csv'"), lines, str(tmp_path), shard_bytes=50)
-    assert len(list(tmp_path.glob("people.csv*"))) > 2
-    sharded = read_csv_folder(spark, str(tmp_path), unquote)
-    assert rows_of(sharded.table("people")) == rows_of(read_exports(spark, odd_dir).table("people"))
+    written = Counter()
+    listing = rows_of(run_sql(sample_dir, "SELECT file_id, file_path, header_line FROM export_files"))
+    for file_id, path, header in listing:
+        assert Path(tmp_path, path).read_text("utf-8") == f"{header}\n"
+        written.update((file_id, line) for line in text_lines(tmp_path / "_parts" / f"file_id={file_id}"))
+    lines = "SELECT file_id, line_text FROM export_lines SEMI JOIN export_files USING (file_id)"
+    assert written == rows_of(run_sql(sample_dir, lines))
+
+
+def test_one_large_table_is_laid_out_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    listing = local_table(session, [(1, "t.csv", "a", None)], SCHEMAS["export_files"])
+    lines = session.range(0, 20_000, 1, 8).selectExpr("1L AS file_id", "md5(string(id)) AS line_text")
+    tables = read_csv_folder(session, str(tmp_path), further_lines=lay_out_folder(listing, lines, str(tmp_path)))
+    assert len(list(tmp_path.glob("_parts/file_id=1/part-*"))) > 2
+    assert rows_of(tables.table("t")) == rows_of(lines.select("line_text"))
+
+
+def test_only_listed_tables_give_rows_and_their_lines_stay_whole(spark, tmp_path):
+    lines = [(1, '"x\ry";z'), (1, "\t"), (1, "  "), (1, "p;q\r"), (1, "\r"), (2, "not;a table")]
+    tables = {
+        "export_files": [(1, "t.csv", "a;b", None), (2, "t.csv.shard-00001", "a;b", None)],
+        "export_lines": [(number, *line, at()) for number, line in enumerate(lines)],
+    }
+    assert sorted(rows_of(profiling.scan_csv_directory(spark, write_tables(tmp_path, tables))).elements()) == [
+        ("t", 2, 0, "p\tq\r"),
+        ("t", 2, 0, "x\ry\tz"),
+        ("t", 2, 1, "\t\t"),
+        ("t", 2, 1, "\r\t"),
+    ]
 
 
-def test_the_folder_reader_takes_only_csv_files_that_lie_directly_in_it(spark, tmp_path):
-    (tmp_path / "a b+%.csv").write_text("\N{BYTE ORDER MARK}x;y\r\n1;2\r\n\r\nx;y\r\n", "utf-8")
+@pytest.mark.parametrize("whole_file_bytes", [0, csv_folder.WHOLE_FILE_BYTES])
+def test_the_folder_reader_takes_only_csv_files_that_lie_directly_in_it(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+    (tmp_path / "a b+%.csv").write_bytes('\N{BYTE ORDER MARK}x;y\r\n1;2\r\n\r\nx;y\r\n"c\rr";3\n\t\n  \n4'.encode())
+    (tmp_path / "a b+%.csv.shard-00001").write_text("x;y\n8;9\n")
+    (tmp_path / "late.csv").write_bytes('\N{BYTE ORDER MARK}\n \r\n"h\ri"\n5\n'.encode())
     (tmp_path / "twins.csv").write_text("x;;x\n")
     (tmp_path / "nothing.csv").write_text("")
     (tmp_path / "upper.CSV").write_text("z\n1\n")
     (tmp_path / "inner.csv").mkdir()
     (tmp_path / "inner.csv" / "deep.csv").write_text("z\n1\n")
-    tables = read_csv_folder(spark, str(tmp_path))
-    assert tables.headers == {"a b+%": ("x", "y"), "twins": ("x0", "_c1", "x2")}
-    assert sorted(rows_of(tables.table("a b+%"))) == [("1", "2"), ("x", "y")]
+    in_small_splits = spark.newSession()
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", 10)
+    tables = read_csv_folder(in_small_splits, str(tmp_path))
+    assert tables.headers == {"a b+%": ("x", "y"), "late": ("h\ri",), "twins": ("x0", "_c1", "x2")}
+    assert rows_of(tables.table("a b+%")) == Counter([("1", "2"), ("x", "y"), ("c\rr", "3"), ("\t", None), ("4", None)])
+    assert rows_of(tables.table("late")) == {("5",): 1}
+
+
+def test_strict_quotes_read_only_what_is_quoted(spark, tmp_path):
+    (tmp_path / "upload").write_text('plain;"quoted"tail;"";"a\\"b"\n')
+    for multi_line in (True, False):
+        records = read_records(spark, str(tmp_path), Dialect(has_header=False, strict_quotes=True), multi_line)
+        assert records.first().fields == [None, "quoted", "", 'a"b']
+
+
+def test_uploads_are_converted_to_files_that_survive_strict_quotes(spark, tmp_path):
+    original = "head\n1, 'é\"\\',,'',x,,\n,,\n'two\nlines'".encode("utf-16-le")
+    files = [(1, True, "UTF-16LE", ",", "'", "^", True, original), (2, *[None] * 6, b"only a header")]
+    converted = '"1";"é\\"\\\\";;"";"x"\n"two\nlines"\n'.encode()
+    result = uploads.convert_hint_files(spark, write_tables(tmp_path, {"hint_files": files}), str(tmp_path))
+    assert sorted(rows_of(result)) == [(1, 2, 5, 2, len(converted), sha(converted)), (2, 0, 0, 0, 0, sha(b""))]
+    assert read_output(spark, tmp_path, "files", "upload_id", "file_bytes", "has_header", "strict_quotes") == [
+        (1, converted, False, True),
+        (2, b"", False, True),
+    ]
+
+
+def test_a_conversion_that_changes_a_record_fails(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(upload_source, "quoted_record", lambda fields: f"array_join({fields}, ';')")
+    with pytest.raises(VerificationError):
+        uploads.convert_hint_files(spark, odd_dir)
 
 
 def test_a_folder_without_tables_has_no_rows_and_cannot_be_profiled(spark, tmp_path):
