@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, TimestampNTZType, TimestampType
 
 from setwright.errors import InputError
 from setwright.functions import binary, bits
@@ -24,11 +25,14 @@ BROADCAST_SIZE_BITS = 1 << 28
 
 GROUP_FILTER_WORDS = 16
 
-# "fingerprint" applies to well-formed packed bit sets, the others to values of any type. "sha256", the first 60 bits
-# of the digest of a value's text, is slower than "xxhash64" but lets programs outside Spark probe the filter.
+FILTER_SCHEMA = "word_idx bigint, word bigint, size_bits bigint, hash_name string"
+
+# "fingerprint" applies to well-formed packed bit sets. The others hash the text of a value of any type, so that a
+# filter of one type can be probed with another. "sha256", the first 60 bits of the digest, is slower than "xxhash64"
+# but lets programs outside Spark probe the filter.
 HASHES = {
     "fingerprint": binary.packed_fingerprint,
-    "xxhash64": lambda value: f"xxhash64({value})",
+    "xxhash64": lambda value: f"xxhash64(string({value}))",
     "sha256": lambda value: binary.hex_to_long(f"left(sha2(string({value}), 256), 15)"),
 }
 
@@ -68,6 +72,12 @@ class FilterSpec:
             raise InputError(f"filters differ in size or hash: {tuple(found[0])} and {tuple(found[1])}")
         return cls(*found[0]) if found else cls()
 
+    def require(self, filters: DataFrame) -> DataFrame:
+        """Refuse stored filters of another size or hash."""
+        if other := filters.where(f"size_bits != {self.size_bits}L OR hash_name != '{self.hash_name}'").first():
+            raise InputError(f"filters differ in size or hash: {(other.size_bits, other.hash_name)} is not {self}")
+        return filters
+
     def bucket(self, value: str) -> str:
         return bucket_of(HASHES[self.hash_name](value), self.size_bits)
 
@@ -77,8 +87,21 @@ class FilterSpec:
 
 def with_bucket(rows: DataFrame, value: str, spec: FilterSpec) -> DataFrame:
     """Add the ``bucket`` of each row whose ``value`` is not null, and drop the others."""
+    bucket = spec.bucket(_canonical(value, rows.selectExpr(value).schema[0].dataType))
     # Declaring the bucket non-null keeps later joins from pushing down a null check that would hash everything twice.
-    return rows.where(f"{value} IS NOT NULL").selectExpr("*", f"coalesce({spec.bucket(value)}, 0) AS bucket")
+    return rows.where(f"{value} IS NOT NULL").selectExpr("*", f"coalesce({bucket}, 0) AS bucket")
+
+
+def _canonical(value: str, kind: DataType) -> str:
+    """Spell equal values of different types alike: 7.00 as the integer 7, and midnight as its date."""
+    if isinstance(kind, FractionalType):
+        whole = f"try_cast({value} AS bigint)"
+        return f"IF({value} = {whole}, string({whole}), string(double({value})))"
+    if isinstance(kind, TimestampType):
+        raise InputError(f"the text of {value} depends on the session's time zone; filter by its unix_micros instead")
+    if isinstance(kind, TimestampNTZType):
+        return f"IF({value} = date({value}), string(date({value})), string({value}))"
+    return value
 
 
 def build_filters(
@@ -90,9 +113,9 @@ def build_filters(
     return spec.label(grouped.agg(*map(F.expr, totals)))
 
 
-def merge_filters(filters: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Unite the filters that agree in ``keys``. Filters that differ in size or hash are refused."""
-    spec = FilterSpec.of(filters)
+def merge_filters(filters: DataFrame, keys: Sequence[str] = (), spec: FilterSpec | None = None) -> DataFrame:
+    """Unite the filters that agree in ``keys``. Unless a ``spec`` vouches for them, unlike filters are refused."""
+    spec = spec or FilterSpec.of(filters)
     return spec.label(filters.groupBy(*keys, "word_idx").agg(F.expr("bit_or(word) AS word")))
 
 
