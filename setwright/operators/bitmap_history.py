@@ -17,10 +17,10 @@ from setwright.storage.scratch import materialize
 # The timelines of a bitmap with more changes and questions than this are cut into slices of time of about that size.
 BUSY_ROWS = 250_000
 
-# At most an hour, so that a few stray times cannot stretch the slices.
-_LONGEST_SLICE_MICROS = 3_600_000_000
+# Time is first divided into periods with equally many rows, so that a burst gets shorter slices than a quiet stretch.
+_PERIODS = 64
 
-_MICROS = "(({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND)"
+_MICROS = "((at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND)"
 
 
 def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
@@ -57,19 +57,25 @@ def look_up_as_of(catalog: DataFrame, changes: DataFrame, probes: DataFrame, bus
 
 
 def _profiles(changes: DataFrame, questions: DataFrame, busy_rows: int) -> DataFrame:
-    """Per bitmap: the levels on which it has events and, if it is busy, the length of its slices."""
-    even_slice = f"(max(micros) - min(micros)) div (count(*) div {busy_rows} + 1) + 1"
-    return (
+    """Per bitmap: the levels on which it has events and, if it is busy, its periods and the slices of each."""
+    quantiles = ", ".join(str(step / _PERIODS) for step in range(1, _PERIODS))
+    borders = f"concat(array(min(micros)), percentile_approx(micros, array({quantiles})), array(max(micros) + 1))"
+    rows = (
         changes.withColumnRenamed("changed_at", "at")
         .unionByName(questions, allowMissingColumns=True)
-        .withColumn("micros", F.expr(_MICROS.format("at")))
+        .withColumn("micros", F.expr(_MICROS))
+    )
+    levels = rows.groupBy("bitmap_id").agg(
+        F.expr(f"coalesce(max({range_tree.TOP_LEVEL}), 0) AS top_level"),
+        F.expr(f"max(IF(op = 'clear_all', {ROOT_LEVEL}, NULL)) AS clearing_level"),
+        F.expr("count(*) AS n_rows"),
+    )
+    periods = (
+        lookup(rows, levels.where(f"n_rows > {busy_rows}"), ["bitmap_id"], "left_semi")
         .groupBy("bitmap_id")
-        .agg(
-            F.expr(f"coalesce(max({range_tree.TOP_LEVEL}), 0) AS top_level"),
-            F.expr(f"max(IF(op = 'clear_all', {ROOT_LEVEL}, NULL)) AS clearing_level"),
-            F.expr(f"IF(count(*) > {busy_rows}, least({even_slice}, {_LONGEST_SLICE_MICROS}), NULL) AS slice_micros"),
-        )
+        .agg(F.expr(f"{borders} AS borders"), F.expr(f"count(*) div {busy_rows * _PERIODS} + 1 AS n_slices"))
     )
+    return levels.join(periods, "bitmap_id", "left")
 
 
 def _events(changes: DataFrame) -> DataFrame:
@@ -92,9 +98,13 @@ def _answer(questions: DataFrame, events: DataFrame, keys: list[str], profiles:
     Different tasks sort the slices of a busy bitmap. A whole slice acts like one event, so a second scan, over the
     slices, tells how each starts.
     """
-    busy = profiles.where("slice_micros IS NOT NULL").select("bitmap_id", "slice_micros")
-    timeline = lookup(events.unionByName(questions, allowMissingColumns=True), busy, ["bitmap_id"], "left").selectExpr(
-        "*", f"{_MICROS.format('at')} div slice_micros AS slice", "id IS NULL AS is_question"
+    busy = profiles.where("borders IS NOT NULL").select("bitmap_id", "borders", "n_slices")
+    slice_micros = "(borders[period + 1] - borders[period]) div n_slices + 1"
+    timeline = (
+        lookup(events.unionByName(questions, allowMissingColumns=True), busy, ["bitmap_id"], "left")
+        .selectExpr("*", f"{_MICROS} AS micros", "id IS NULL AS is_question")
+        .selectExpr("*", "array_size(filter(borders, _border -> _border <= micros)) - 1 AS period")
+        .selectExpr("*", f"period * n_slices + (micros - borders[period]) div ({slice_micros}) AS slice")
     )
     scanned = materialize(
         _scan(timeline, [*keys, "slice"], "at, id NULLS LAST")

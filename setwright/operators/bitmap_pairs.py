@@ -4,19 +4,32 @@ Bitmaps are never paired up by family. Two meet only in a *slot*, a word that bo
 has just 64 bits, the comparisons in a slot stay within a constant factor of the pairs that truly overlap there.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from setwright.functions import bits
 from setwright.operators.bitmaps import Bitmaps, explode_positions, gather_positions, signatures
 from setwright.operators.graphs import connected_components
+from setwright.operators.tiles import assign_tiles, compare_in_tiles, hosts_and_guests
 from setwright.skew import lookup, spread_by
 from setwright.storage.scratch import materialize
 
 # A slot or position that more bitmaps hold than this is crowded.
 CROWD = 512
 
+# Either side of a tile has up to so many crowds of bitmaps, where so many words count as one more bitmap.
+_TILE_CROWDS = 4
+_WORDS_PER_SEAT = 256
+
+_BEST_SCHEMA = "id bigint, other_id bigint, similarity double"
 _COHORT = ["family_id", "n_words"]
 _SLOT = [*_COHORT, "word_idx"]
+_POSITION = [*_SLOT, "pos"]
 
 
 def _comparable_words(bitmaps: Bitmaps) -> DataFrame:
@@ -27,27 +40,37 @@ def _sizes(words: DataFrame) -> DataFrame:
     return words.groupBy("bitmap_id").agg(F.expr("sum(bit_count(word)) AS n_set"))
 
 
-def _holders(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_SLOT).agg(F.expr("count(*) AS n_holders"))
+def _holders(words: DataFrame, place: Sequence[str] = _SLOT) -> DataFrame:
+    return words.groupBy(*place).agg(F.expr("count(*) AS n_holders"))
 
 
-def _meet(left: DataFrame, right: DataFrame, crowd: int) -> DataFrame:
-    """Each word of ``left`` with ``other_id`` and ``other_word`` of each word of ``right`` that it overlaps.
+def _meet(left: DataFrame, right: DataFrame, crowd: int, place: Sequence[str] = _SLOT) -> DataFrame:
+    """Each word of ``left`` with each word of ``right`` in the same ``place`` that it overlaps.
 
-    The right side of a crowded slot is cut into tiles that different tasks take, each with a copy of the left side.
+    The other word comes as ``other_id``, ``other_word`` and so on. The right side of a crowded place is cut into tiles
+    that different tasks take, each with a copy of the left side.
     """
-    tiled_slots = _holders(right).where(f"n_holders > {crowd}")
+    tiled_places = _holders(right, place).where(f"n_holders > {crowd}")
     n_tiles = f"coalesce(ceil(n_holders / {crowd}), 1)"
-    copies = lookup(left, tiled_slots, _SLOT, "left").selectExpr(
+    copies = lookup(left, tiled_places, place, "left").selectExpr(
         *left.columns, f"explode(sequence(0, {n_tiles} - 1)) AS tile"
     )
-    tiles = lookup(right, tiled_slots, _SLOT, "left").selectExpr(
-        *_SLOT, f"pmod(xxhash64(bitmap_id), {n_tiles}) AS tile", "bitmap_id AS other_id", "word AS other_word"
+    others = [f"{column} AS other_{column.removeprefix('bitmap_')}" for column in right.columns if column not in place]
+    tiles = lookup(right, tiled_places, place, "left").selectExpr(
+        *place, f"pmod(xxhash64(bitmap_id), {n_tiles}) AS tile", *others
     )
-    key = [*_SLOT, "tile"]
+    key = [*place, "tile"]
     return spread_by(copies, *key).join(spread_by(tiles, *key).hint("merge"), key).where("word & other_word != 0")
 
 
+def _shared_by(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Those of some distinct pairs (``bitmap_id``, ``other_id``) that share a slot, with their ``n_shared``."""
+    own = lookup(pairs, words.select("bitmap_id", "word_idx", "word"), ["bitmap_id"])
+    others = words.selectExpr("bitmap_id AS other_id", "word_idx", "word AS other_word")
+    both = lookup(own, others, ["other_id", "word_idx"])
+    return both.groupBy(*pairs.columns).agg(F.expr("sum(bit_count(word & other_word)) AS n_shared"))
+
+
 def _shared_counts(words: DataFrame, condition: str, crowd: int) -> DataFrame:
     met = _meet(words, words, crowd).where(condition)
     return met.groupBy("bitmap_id", "other_id").agg(F.expr("sum(bit_count(word & other_word)) AS n_shared"))
@@ -68,25 +91,26 @@ def overlaps(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
 def containments(bitmaps: Bitmaps, crowd: int = CROWD) -> DataFrame:
     """The pairs where the non-empty ``inner_id`` lies inside ``outer_id``, which has ``n_extra`` more positions.
 
-    An outer bitmap must cover every word of the inner one, so candidates come from the inner one's least shared
-    slot alone. Only they are checked word by word.
+    An outer bitmap must hold every position of the inner one, so candidates come from the inner one's rarest position
+    alone. They must also be large enough and cover that position's word; only then are they checked word by word.
     """
     words = _comparable_words(bitmaps)
-    rarest = (
-        lookup(words, _holders(words), _SLOT)
-        .groupBy("bitmap_id", *_COHORT)
-        .agg(F.expr("min(struct(n_holders, -bit_count(word) AS sparseness, word_idx, word)) AS rarest"))
+    sized = lookup(words, _sizes(words), ["bitmap_id"])
+    held = sized.selectExpr("*", f"explode({bits.positions('word', 'word_idx')}) AS pos")
+    rarest = materialize(
+        lookup(held, _holders(held, _POSITION), _POSITION)
+        .groupBy("bitmap_id", "n_set", *_COHORT)
+        .agg(F.expr("min(struct(n_holders, -bit_count(word) AS sparseness, pos, word_idx, word)) AS rarest"))
         .where("rarest.n_holders > 1")
-        .select("bitmap_id", *_COHORT, "rarest.word_idx", "rarest.word")
+        .select("bitmap_id", "n_set", *_COHORT, "rarest.word_idx", "rarest.pos", "rarest.word")
+    )
+    anchors = rarest.select(*_POSITION).distinct()
+    holders = materialize(lookup(sized, anchors, _SLOT).where(bits.has_bit("word", "pos")))
+    candidates = _meet(rarest, holders, crowd, _POSITION).where(
+        "bitmap_id != other_id AND n_set <= other_n_set AND word & ~other_word = 0"
     )
-    covering = _meet(rarest, words, crowd).where("bitmap_id != other_id AND word & ~other_word = 0")
     return (
-        _with_both(covering.select("bitmap_id", "other_id"), _sizes(words), "n_set")
-        .where("n_set <= other_n_set")
-        .join(words, "bitmap_id")
-        .join(words.selectExpr("bitmap_id AS other_id", "word_idx", "word AS other_word"), ["other_id", "word_idx"])
-        .groupBy("bitmap_id", "other_id", "n_set", "other_n_set")
-        .agg(F.expr("sum(bit_count(word & other_word)) AS n_shared"))
+        _shared_by(candidates.select("bitmap_id", "other_id", "n_set", "other_n_set"), words)
         .where("n_shared = n_set")
         .selectExpr("bitmap_id AS inner_id", "other_id AS outer_id", "other_n_set - n_set AS n_extra")
     )
@@ -116,10 +140,8 @@ def most_similar(bitmaps: Bitmaps, count: int, crowd: int = CROWD) -> DataFrame:
 def _contending_pairs(words: DataFrame, crowded_slots: DataFrame, count: int, crowd: int) -> DataFrame:
     """``n_shared`` for all pairs that can be among a bitmap's best, without pairing all holders of a position.
 
-    Bitmaps with the same crowded positions form a *kind*. To a bitmap that shares nothing else with them, the
-    members of a kind rank by size and id, so only the first few of each kind can matter. Every other contender
-    shares an uncrowded position, and those have few holders. Many copies of a bitmap, or a position that all bitmaps
-    hold, thus cost linear work.
+    Either a contender shares an uncrowded position with the bitmap, and those have few holders. Or all that they share
+    is crowded, and then it must be among the best by crowded positions alone.
     """
     crowded_positions = (
         explode_positions(lookup(words, crowded_slots, _SLOT, "left_semi"), _COHORT, "pos")
@@ -132,32 +154,66 @@ def _contending_pairs(words: DataFrame, crowded_slots: DataFrame, count: int, cr
     common = masked.selectExpr("bitmap_id", *_SLOT, "word & mask AS word").where("word != 0")
     rare = masked.selectExpr("bitmap_id", *_SLOT, "word & ~mask AS word").where("word != 0")
 
-    kinds = materialize(
-        signatures(common, ["bitmap_id", *_COHORT])
-        .join(_sizes(words), "bitmap_id")
-        .selectExpr("bitmap_id", "n_set", "concat_ws(':', family_id, n_words, content) AS kind")
-    )
-    ranked = kinds.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY n_set, bitmap_id) AS place")
-    leaders = materialize(ranked.where(f"place <= {count + 1}"))
-    samples = lookup(common, leaders.where("place = 1"), ["bitmap_id"], "left_semi")
-    between_samples = _with_both(_shared_counts(samples, "true", crowd), leaders, "kind")
-    between_kinds = materialize(between_samples.selectExpr("kind", "other_kind", "n_shared AS n_crowded"))
-
-    other_leaders = leaders.selectExpr("kind AS other_kind", "bitmap_id AS other_id")
-    with_leaders = lookup(lookup(kinds, between_kinds, ["kind"]), other_leaders, ["other_kind"])
-    pairs = (
+    pairs = materialize(
         _meet(rare, rare, crowd)
         .selectExpr("bitmap_id", "other_id", "bit_count(word & other_word) AS n_rare")
-        .union(with_leaders.selectExpr("bitmap_id", "other_id", "0 AS n_rare"))
+        .union(_best_by(common, _sizes(words), count + 1, crowd).selectExpr("*", "0 AS n_rare"))
         .where("bitmap_id != other_id")
         .groupBy("bitmap_id", "other_id")
         .agg(F.expr("sum(n_rare) AS n_rare"))
     )
-    return (
-        _with_both(pairs, kinds, "kind", "left")
-        .join(between_kinds, ["kind", "other_kind"], "left")
-        .selectExpr("bitmap_id", "other_id", "n_rare + coalesce(n_crowded, 0) AS n_shared")
+    return pairs.join(_shared_by(pairs, common), pairs.columns, "left").selectExpr(
+        "bitmap_id", "other_id", "n_rare + coalesce(n_shared, 0) AS n_shared"
+    )
+
+
+def _best_by(common: DataFrame, sizes: DataFrame, count: int, crowd: int) -> DataFrame:
+    """Each bitmap with the ``count`` most similar ones, itself among them, if they shared only their ``common`` words.
+
+    Bitmaps with the same such words form a *kind*. Its members rank by size and id, so only the first few can be among
+    anyone's best, and members of one size have the same best. These are compared in tiles that give out only winners.
+    """
+    kinds = materialize(
+        signatures(common, ["bitmap_id", *_COHORT])
+        .join(sizes, "bitmap_id")
+        .selectExpr("bitmap_id AS id", *_COHORT, "content", "n_set")
     )
+    kind = [*_COHORT, "content"]
+    place = F.row_number().over(Window.partitionBy(*kind).orderBy("n_set", "id"))
+    leaders = kinds.withColumn("place", place).where(f"place <= {count}").select("id", *_COHORT, "n_set")
+    samples = materialize(kinds.groupBy(*kind, "n_set").agg(F.expr("min(id) AS id")))
+    roles = leaders.selectExpr("*", "true AS is_host").union(samples.selectExpr(*leaders.columns, "false"))
+    contents = common.selectExpr("bitmap_id AS id", "word_idx", "word")
+    loads = contents.groupBy("id").agg(F.expr(f"1 + count(*) div {_WORDS_PER_SEAT} AS load"))
+    seats = materialize(roles.join(loads, "id").selectExpr("*", "NOT is_host AS is_guest"))
+    tiles = assign_tiles(seats, _COHORT, _TILE_CROWDS * crowd).join(kinds.select("id", "n_set"), "id")
+    found = compare_in_tiles(tiles, contents, partial(_best_in_tile, count=count), _BEST_SCHEMA)
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other_id"))
+    best = found.withColumn("rank", rank).where(f"rank <= {count}").join(samples, "id").drop("id")
+    return lookup(kinds, best, [*kind, "n_set"]).selectExpr("id AS bitmap_id", "other_id")
+
+
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    """For each guest of a tile, whose rows are words, the hosts with the highest similarity above 0."""
+    ids, sizes, slots, words = (tile[column].to_numpy() for column in ("id", "n_set", "word_idx", "word"))
+    host_rows, guest_rows = hosts_and_guests(tile)
+    number, is_host = np.empty(len(tile), np.int64), tile["is_host"].to_numpy()
+    _, firsts, number[host_rows] = np.unique(ids[host_rows], return_index=True, return_inverse=True)
+    hosts = host_rows[firsts]
+    _, firsts, number[guest_rows] = np.unique(ids[guest_rows], return_index=True, return_inverse=True)
+    guests = guest_rows[firsts]
+
+    shared = np.zeros((len(guests), len(hosts)), np.int64)
+    by_slot = np.argsort(slots, kind="stable")
+    for rows in np.split(by_slot, np.flatnonzero(np.diff(slots[by_slot])) + 1):
+        own, other = rows[~is_host[rows], None], rows[is_host[rows]]
+        shared[number[own], number[other]] += np.bitwise_count((words[own] & words[other]).view(np.uint64))
+    similarity = shared / (sizes[guests, None] + sizes[hosts] - shared)
+    is_best = np.zeros(similarity.shape, bool)
+    for _ in range(min(count, len(hosts))):
+        is_best[np.arange(len(guests)), np.where(is_best, -1, similarity).argmax(axis=1)] = True
+    own, other = np.nonzero(is_best & (shared > 0))
+    return pa.table({"id": ids[guests[own]], "other_id": ids[hosts[other]], "similarity": similarity[own, other]})
 
 
 def overlap_components(bitmaps: Bitmaps) -> DataFrame:

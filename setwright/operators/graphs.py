@@ -16,8 +16,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     covered = 1
     while not (longest := paths.where(f"hops = {covered}")).isEmpty():
         extended = (
-            longest.selectExpr("source", "target AS via")
-            .join(paths.withColumnRenamed("source", "via"), "via")
+            lookup(longest.selectExpr("source", "target AS via"), paths.withColumnRenamed("source", "via"), ["via"])
             .where("source != target")
             .selectExpr("source", "target", f"hops + {covered} AS hops")
         )

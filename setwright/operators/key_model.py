@@ -85,8 +85,8 @@ def label_inclusions(pairs: DataFrame, documented: Collection[str], keys: Collec
         spark, [(*key, True) for key in set(keys)], "dependent string, referenced string, listed boolean"
     )
     return (
-        pairs.join(F.broadcast(folds), "dependent_table", "left")
-        .join(F.broadcast(declared), ["dependent", "referenced"], "left")
+        pairs.join(folds, "dependent_table", "left")
+        .join(declared, ["dependent", "referenced"], "left")
         .selectExpr("* EXCEPT (listed)", "IF(fold IS NULL, NULL, listed IS NOT NULL) AS is_declared")
     )
 
