@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from setwright.functions import bits
 from setwright.operators.bitmap_search import IN_SPAN
-from setwright.operators.bitmaps import WORD_COLUMNS, WORD_KEY, words_from_ranges
+from setwright.operators.bitmaps import BLOCK_WORDS, WORD_COLUMNS, WORD_KEY, words_from_ranges
 from setwright.operators.range_tree import NODE_KEY, NODE_OF_POSITION, POSITION_KEY, TOP_LEVEL, covered_nodes
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
-_STAMP = "struct(changed_at AS at, change_id AS id)"
+STAMP = "struct(changed_at AS at, change_id AS id)"
+
+# The block of a ``clear_all``, which concerns all blocks of its bitmap.
+WHOLE_BITMAP = -1
 
 
 def _with_reason(catalog: DataFrame, changes: DataFrame) -> DataFrame:
@@ -38,14 +41,28 @@ def effective_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     return accepted.where("op != 'set_range' OR pos < end_pos")
 
 
+def cut_into_blocks(changes: DataFrame) -> DataFrame:
+    """Add the ``block`` that each change touches. A range over several blocks becomes one range for each."""
+    size = BLOCK_WORDS * bits.WORD_BITS
+    blocks = f"""CASE op WHEN 'clear_all' THEN array({WHOLE_BITMAP}L)
+                         WHEN 'set_range' THEN sequence(pos div {size}, (end_pos - 1) div {size})
+                         ELSE array(pos div {size}) END"""
+    return changes.selectExpr("*", f"explode({blocks}) AS block").withColumns(
+        {
+            "pos": F.expr(f"IF(op = 'set_range', greatest(pos, block * {size}), pos)"),
+            "end_pos": F.expr(f"IF(op = 'set_range', least(end_pos, (block + 1) * {size}), end_pos)"),
+        }
+    )
+
+
 def _since_last_clear(changes: DataFrame) -> DataFrame:
     """Each change once, from its bitmap's last ``clear_all`` on, with the ``top_level`` of the bitmap's ranges."""
     bulk = (
         changes.where("op IN ('clear_all', 'set_range')")
         .groupBy("bitmap_id")
-        .agg(F.expr(f"max(IF(op = 'clear_all', {_STAMP}, NULL)) AS cleared"), F.expr(f"max({TOP_LEVEL}) AS top_level"))
+        .agg(F.expr(f"max(IF(op = 'clear_all', {STAMP}, NULL)) AS cleared"), F.expr(f"max({TOP_LEVEL}) AS top_level"))
     )
-    live = lookup(changes, bulk, ["bitmap_id"], "left").where(f"cleared IS NULL OR {_STAMP} >= cleared")
+    live = lookup(changes, bulk, ["bitmap_id"], "left").where(f"cleared IS NULL OR {STAMP} >= cleared")
     return live.select(*changes.columns, "top_level").distinct()
 
 
@@ -56,11 +73,11 @@ def trim_log(changes: DataFrame) -> DataFrame:
     """
     live = _since_last_clear(changes)
     last_assignments = (
-        changes.where("op IN ('set', 'clear')").groupBy(*POSITION_KEY).agg(F.expr(f"max({_STAMP}) AS assigned"))
+        changes.where("op IN ('set', 'clear')").groupBy(*POSITION_KEY).agg(F.expr(f"max({STAMP}) AS assigned"))
     )
     return (
         lookup(live, last_assignments, POSITION_KEY, "left")
-        .where(f"op IN ('set_range', 'clear_all') OR assigned IS NULL OR {_STAMP} >= assigned")
+        .where(f"op IN ('set_range', 'clear_all') OR assigned IS NULL OR {STAMP} >= assigned")
         .select(*changes.columns)
     )
 
@@ -81,18 +98,18 @@ def apply_changes(words: DataFrame | None, changes: DataFrame) -> DataFrame:
         .selectExpr(*POSITION_KEY, "explode(sequence(0, top_level)) AS level")
         .selectExpr("*", NODE_OF_POSITION)
     )
-    last_ranges = covered_nodes(live).groupBy(*NODE_KEY).agg(F.expr(f"max({_STAMP}) AS stamp"))
+    last_ranges = covered_nodes(live).groupBy(*NODE_KEY).agg(F.expr(f"max({STAMP}) AS stamp"))
     assignments = materialize(
         lookup(contested, last_ranges, NODE_KEY)
         .selectExpr(*POSITION_KEY, "stamp", "true AS is_set")
         .union(
-            live.where("op IN ('set', 'clear')").selectExpr(*POSITION_KEY, f"{_STAMP} AS stamp", "op = 'set' AS is_set")
+            live.where("op IN ('set', 'clear')").selectExpr(*POSITION_KEY, f"{STAMP} AS stamp", "op = 'set' AS is_set")
         )
         .groupBy(*POSITION_KEY)
         .agg(F.expr("max(struct(stamp, is_set)) AS last"))
     )
     flips = lookup(live.where("op = 'flip'"), assignments, POSITION_KEY, "left").where(
-        f"last IS NULL OR {_STAMP} > last.stamp"
+        f"last IS NULL OR {STAMP} > last.stamp"
     )
 
     word_idx, bit = bits.word_index("pos"), bits.single_bit("pos")

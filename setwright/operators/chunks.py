@@ -21,7 +21,7 @@ from setwright.skew import lookup
 # The length of every chunk of a payload but the last.
 CHUNK_BYTES = 10_024
 
-# Payloads of up to this many chunks, about 80 MB, are put together as one value; larger ones in parts of this size.
+# Payloads are put together in parts of this many chunks, about 80 MB, which bounds what a task must hold.
 PART_CHUNKS = 8192
 
 TRANSFER_KEY = ["transfer_id", "n_chunks"]
@@ -88,8 +88,8 @@ def chunks_outside(chunks: DataFrame, transfers: DataFrame) -> DataFrame:
 def assemble(chunks: DataFrame, part_chunks: int = PART_CHUNKS) -> DataFrame:
     """Join the chunks of complete transfers by ``seq``; the columns are those of ``PAYLOAD_SCHEMA``.
 
-    A payload is one row unless it has more than ``part_chunks`` chunks, which bounds what a task must hold.
-    Repeated chunks are dropped before the shuffle, and the bytes are shuffled once.
+    A payload becomes numbered parts of ``part_chunks`` chunks. Repeated chunks are dropped before the shuffle, and the
+    bytes are shuffled once.
     """
     distinct = "filter(pieces, (_piece, _i) -> _i = 0 OR _piece.seq != pieces[_i - 1].seq)"
     return (
@@ -111,13 +111,10 @@ def payload_digests(parts: DataFrame) -> DataFrame:
 
     SHA-256 is sequential, so the parts of a payload that has several are streamed through it one at a time.
     """
-    carried = [*TRANSFER_KEY, "sender", "receiver"]
+    carried = [*TRANSFER_KEY, "n_parts", "sender", "receiver"]
     whole = parts.where("n_parts = 1").selectExpr(
         *carried, "bigint(length(payload)) AS n_bytes", f"{symbols.digest('payload')} AS payload_digest"
     )
-    divided = parts.where("n_parts > 1")
-    if divided.isEmpty():
-        return whole
     schema = to_arrow_schema(whole.schema)
 
     def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +128,7 @@ def payload_digests(parts: DataFrame) -> DataFrame:
                 [{**row, "n_bytes": n_bytes, "payload_digest": digest.hexdigest()}], schema
             )
 
-    in_order = divided.repartition(*TRANSFER_KEY).sortWithinPartitions(*TRANSFER_KEY, "part")
+    in_order = parts.where("n_parts > 1").repartition(*TRANSFER_KEY).sortWithinPartitions(*TRANSFER_KEY, "part")
     return whole.union(in_order.mapInArrow(digest_in_order, whole.schema))
 
 

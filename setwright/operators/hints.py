@@ -22,6 +22,7 @@ HINT_KEY = ["symbol_set", "hint_digest"]
 # The number of a record's hints; null and empty entries are none.
 HINT_COUNT = "coalesce(array_size(filter(hints, _hint -> _hint != '')), 0)"
 
+CAN_HAVE_HINTS = f"length(alphabet) > 1 AND {symbols.alphabet_fault('alphabet')} IS NULL"
 _IS_ENUMERABLE = f"length(alphabet) > 1 AND {permutation_refusal('alphabet')} IS NULL"
 
 # Takes rows with a HINT_KEY. Returns each key that resolves once, with the symbol that is `omitted`, and may

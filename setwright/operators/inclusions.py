@@ -70,10 +70,10 @@ def attribute_sets(cells: Cells, within: Sequence[str] = ()) -> DataFrame:
     return unite_words(cell_words(cells), [*within, "value"], len(cells.names), column_set="word")
 
 
-def distinct_attribute_sets(cells: Cells) -> DataFrame:
+def distinct_attribute_sets(cells: Cells, within: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``column_set``, with ``n_values``, the number of values that have exactly this set."""
     return (
-        _gather_words(cell_words(cells), ["value"], len(cells.names), column_set="word")
+        _gather_words(cell_words(cells), [*within, "value"], len(cells.names), column_set="word")
         .groupBy("column_set")
         .agg(F.expr("count(*) AS n_values"))
         .withColumn("column_set", _as_column_set("column_set", len(cells.names)))

@@ -6,11 +6,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setwright.concurrency import run_together
 from setwright.literals import array_literal, local_table
 from setwright.operators.cells import qualified_names, unpivot_cells
 from setwright.skew import lookup
 from setwright.sources.text_tables import TextTables
-from setwright.storage.scratch import materialize, read_parquet, scratch_path
+from setwright.storage.scratch import materialize, scratch_path
+from setwright.storage.workspace import Workspace
+from setwright.stores.incremental import IncrementalTable, scattered
+
+# A target is a referenced column.
+_VALUE_KEY = ["target", "value"]
 
 
 class ForeignKey(NamedTuple):
@@ -32,7 +38,7 @@ def _key_cells(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
     ids = {name: column_id for column_id, name in enumerate(cells.names)}
     roles = [(ids[name], key_id, side == 0) for key_id, key in enumerate(keys) for side, name in enumerate(key)]
     role_table = local_table(tables.rows.sparkSession, roles, "column_id int, key_id int, is_dependent boolean")
-    return cells.rows.join(F.broadcast(role_table), "column_id")
+    return lookup(cells.rows, role_table, ["column_id"])
 
 
 def _referring_values(key_cells: DataFrame) -> DataFrame:
@@ -84,58 +90,72 @@ def orphan_cells(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
     known = known_keys(tables, keys)
     key_cells = _key_cells(tables, known)
     orphan_values = materialize(_referring_values(key_cells).where("is_orphan").select("key_id", "value"))
-    return (
-        lookup(key_cells.where("is_dependent"), orphan_values, ["key_id", "value"], "left_semi")
-        .join(F.broadcast(_key_table(tables, known, known)), "key_id")
-        .selectExpr("line_id", "dependent", "referenced", "value AS cell_value")
+    orphans = lookup(key_cells.where("is_dependent"), orphan_values, ["key_id", "value"], "left_semi")
+    return lookup(orphans, _key_table(tables, known, known), ["key_id"]).selectExpr(
+        "line_id", "dependent", "referenced", "value AS cell_value"
     )
 
 
 def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
     """The lines that must go for all keys to hold: ``line_id``, ``table_id`` and the ``round_no`` of their removal.
 
-    Removing a line can take away the last copy of a value that others refer to, so removals cascade. The data is
-    parsed and shuffled once, to count the holders of each value. After that, each step only counts the removed
-    holders and scans the references for values that have none left.
+    Removing a line can take away the last copy of a value that others refer to, so removals cascade. The data is parsed
+    once, and references, holder counts and removals are all stored by value. A round then reads only the values that
+    the lines of the round before were holding.
     """
     spark = tables.rows.sparkSession
     known = known_keys(tables, keys)
-    # A line needs the values that it refers to and offers those that others may refer to. A target is a referenced
-    # column. Most values have exactly one holder, so only the other counts are stored.
+    # A line needs the values that it refers to and offers those that others may refer to.
     targets = {name: target for target, name in enumerate(sorted({key.referenced for key in known}))}
     needs = _tagged_cells(tables, [(key.dependent, targets[key.referenced]) for key in known])
     offers = _tagged_cells(tables, list(targets.items()))
     lines = materialize(tables.rows.select("line_id", "table_id", needs.alias("needs"), offers.alias("offers")))
-
-    value_key = ["target", "value"]
-    references = lines.selectExpr("line_id", "table_id", "offers", "inline(needs)")
-    unusual_holders = materialize(
+    needed = lines.selectExpr("line_id", "table_id", "offers", "inline(needs)")
+    counted = (
         lines.selectExpr("inline(offers)", "1 AS n_holders")
-        .union(references.selectExpr(*value_key, "0 AS n_holders"))
-        .groupBy(*value_key)
+        .union(needed.selectExpr(*_VALUE_KEY, "0 AS n_holders"))
+        .groupBy(*_VALUE_KEY)
         .agg(F.expr("sum(n_holders) AS n_holders"))
-        .where("n_holders != 1")
+    )
+    workspace = Workspace(spark, "dangling_lines", scratch_path(spark))
+    references, holders = run_together(
+        spark,
+        lambda: _stored_by_value(workspace, "references", needed),
+        # Most values have exactly one holder, so only the other counts are stored.
+        lambda: _stored_by_value(workspace, "holders", counted.where("n_holders != 1")),
     )
 
-    path = scratch_path(spark)
-    doomed = lookup(references, unusual_holders.where("n_holders = 0"), value_key, "left_semi")
-    round_no = 1
-    while True:
-        step = doomed.selectExpr("line_id", "table_id", "offers", f"{round_no} AS round_no").distinct()
-        step.write.mode("append").parquet(path)
-        removed = read_parquet(spark, step.schema, path)
-        vanished = materialize(
-            removed.selectExpr("inline(offers)", "round_no")
-            .groupBy(*value_key)
-            .agg(F.expr("count(*) AS n_removed"), F.expr("max(round_no) AS round_no"))
-            .where(f"round_no = {round_no}")
-            .join(unusual_holders, value_key, "left")
-            .where("n_removed = coalesce(n_holders, 1)")
-        )
-        if vanished.isEmpty():
-            return removed.drop("offers")
-        doomed = lookup(references, vanished, value_key, "left_semi").join(removed, "line_id", "left_anti")
+    def removal(vanished: DataFrame, round_no: int) -> DataFrame:
+        doomed = references.read(vanished.select(*_VALUE_KEY))
+        return doomed.selectExpr("line_id", "table_id", f"{round_no} AS round_no", "inline_outer(offers)")
+
+    removals = _stored_by_value(workspace, "removals", removal(holders.read().where("n_holders = 0"), 1))
+    latest, round_no = removals.read(), 1
+    while not (vanished := _vanished(latest, removals, holders, round_no)).isEmpty():
         round_no += 1
+        latest = removals.merge(f"round-{round_no}", removal(vanished, round_no))
+    return materialize(removals.read().groupBy("line_id", "table_id").agg(F.expr("min(round_no) AS round_no")))
+
+
+def _stored_by_value(workspace: Workspace, name: str, rows: DataFrame) -> IncrementalTable:
+    schema = rows.schema.toNullable().toDDL()
+    table = IncrementalTable(workspace, name, schema, locality=scattered(*_VALUE_KEY))
+    table.merge("start", rows)
+    return table
+
+
+def _vanished(latest: DataFrame, removals: IncrementalTable, holders: IncrementalTable, round_no: int) -> DataFrame:
+    """The values whose last holder went in this round. A line that breaks a second key later is listed again then."""
+    frontier = latest.select(*_VALUE_KEY).distinct()
+    return materialize(
+        removals.read(frontier)
+        .groupBy(*_VALUE_KEY, "line_id")
+        .agg(F.expr("min(round_no) AS round_no"))
+        .groupBy(*_VALUE_KEY)
+        .agg(F.expr("count(*) AS n_removed"), F.expr("max(round_no) AS round_no"))
+        .join(holders.read(frontier), _VALUE_KEY, "left")
+        .where(f"round_no = {round_no} AND n_removed = coalesce(n_holders, 1)")
+    )
 
 
 def _tagged_cells(tables: TextTables, tags: list[tuple[str, int]]) -> Column:

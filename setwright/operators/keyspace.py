@@ -4,7 +4,7 @@ A keyspace is first cut into units of some ten thousand candidates. Only the uni
 generates, hashes and sifts its candidates in one pass and never holds or moves them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ MAX_WORDS = 40_000_000
 
 TARGET_KEY = ["symbol_set", "word_length", "digest"]
 
+# Takes rows with a TARGET_KEY. Returns each key that has a `plaintext` once, and may return further keys.
+WordFinder = Callable[[DataFrame], DataFrame]
+
 _WORDS_PER_UNIT = 16_384
 _MOST_TAILS = 256
 _SIEVE = bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
@@ -150,10 +153,10 @@ def with_outcome(requests: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def search(requests: DataFrame) -> DataFrame:
+def search(requests: DataFrame, finder: WordFinder = find_words) -> DataFrame:
     """Search the keyspace of every request whose ``refusal`` is null; see :func:`with_outcome`."""
     requests = materialize(with_symbol_set(requests, "symbols"))
-    return with_outcome(requests, find_words(requests.where("refusal IS NULL")))
+    return with_outcome(requests, finder(requests.where("refusal IS NULL")))
 
 
 def screen_tasks(tasks: DataFrame) -> DataFrame:

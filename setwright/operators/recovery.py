@@ -25,7 +25,12 @@ def _narrow_searchable(records: DataFrame, keys: Sequence[str], matcher: HintMat
     return narrow_alphabets(screened, keys, matcher).drop("excluded").withColumnRenamed("residual", "symbols")
 
 
-def solve(records: DataFrame, keys: Sequence[str] = RECORD_KEY, matcher: HintMatcher = enumerate_hints) -> DataFrame:
+def solve(
+    records: DataFrame,
+    keys: Sequence[str] = RECORD_KEY,
+    matcher: HintMatcher = enumerate_hints,
+    finder: keyspace.WordFinder = keyspace.find_words,
+) -> DataFrame:
     """One row per ``keys`` with the ``symbols`` that the hints leave, a ``status`` and, if solved, the ``plaintext``.
 
     The status is the first that applies of ``invalid``, ``too_large`` (the alphabet), ``unresolved_hints``,
@@ -34,7 +39,7 @@ def solve(records: DataFrame, keys: Sequence[str] = RECORD_KEY, matcher: HintMat
     refusal = f"""coalesce(refusal, CASE WHEN n_unresolved > 0 THEN 'unresolved_hints'
                                          WHEN {_TOO_MANY_WORDS} THEN 'too_large' END)"""
     narrowed = _narrow_searchable(records, keys, matcher)
-    return keyspace.search(narrowed.withColumn("refusal", F.expr(refusal)))
+    return keyspace.search(narrowed.withColumn("refusal", F.expr(refusal)), finder)
 
 
 def solve_despite_bad_hints(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:

@@ -160,7 +160,7 @@ def bitmap_apply_changes(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: workspace.write("quarantine", bitmap_changes.refused_changes(marked.catalog, changes)),
     )
     changed = bitmap_changes.apply_changes(start, bitmap_changes.effective_changes(marked.catalog, changes))
-    stored.bring_to(f"changes-{len(stored.table.labels)}", changed)
+    stored.replace(f"changes-{len(stored.table.labels)}", stored.read(), changed)
     return stored.read()
 
 

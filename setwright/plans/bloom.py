@@ -1,6 +1,7 @@
 """Jobs that build, merge, probe and ship Bloom filters."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from setwright.concurrency import run_together
 from setwright.errors import VerificationError
 from setwright.functions import binary, bits
-from setwright.literals import local_table
+from setwright.literals import local_table, union_all
 from setwright.operators import bitmap_packing, bitmaps, bloom
-from setwright.operators.bloom import FilterSpec
+from setwright.operators.bloom import DEFAULT_SIZE_BITS, FilterSpec
 from setwright.operators.chunks import CHUNK_BYTES
+from setwright.skew import lookup
+from setwright.sources.increments import for_each_increment
 from setwright.sources.tables import read_table
-from setwright.storage.scratch import materialize
+from setwright.storage.scratch import materialize, read_parquet
 from setwright.storage.workspace import Workspace
+from setwright.stores.filters import FEED_FILTER_SCHEMA, FeedFilters
 
-BIT_SET_FILTER = FilterSpec(hash_name="fingerprint")
 MAIN_FEED = "feed_00"
 UNNAMED_FEED = "unknown"
-AUDITED_SIZES = (1024, 16_384, 262_144, 4_194_304, bloom.DEFAULT_SIZE_BITS)
+AUDITED_SIZES = (1024, 16_384, 262_144, 4_194_304, DEFAULT_SIZE_BITS)
+KEPT_SIZES = (8_388_608, 2_147_483_647)
 
 # At most one in 512 of the months that lack a key is read for it.
 SKIP_INDEX_BITS_PER_KEY = 512
@@ -27,47 +31,134 @@ SKIP_INDEX_BITS_PER_KEY = 512
 WELL_FORMED = f"{binary.packed_fault('packed')} IS NULL"
 
 
+def bit_set_filter(size_bits: int) -> FilterSpec:
+    """A filter whose elements are packed bit sets."""
+    return FilterSpec(size_bits, "fingerprint")
+
+
+def stored_filters(spark: SparkSession, folders: Sequence[str], spec: FilterSpec) -> DataFrame:
+    """The ``filters`` outputs of earlier runs. Those of another size or hash are refused."""
+    return spec.require(read_parquet(spark, FEED_FILTER_SCHEMA, *folders))
+
+
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "packed_sets").where(WELL_FORMED)
 
 
-def bloom_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``filters``, one per feed over its bit sets, and report how many damaged ones were skipped."""
-    workspace = Workspace(spark, "bloom_build", output_dir)
-    built = bloom.build_filters(
-        _elements(spark, data_dir).fillna({"feed": UNNAMED_FEED}), "packed", BIT_SET_FILTER, ["feed"]
-    )
+def bloom_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size_bits: int = DEFAULT_SIZE_BITS,
+    start_from: Sequence[str] = (),
+) -> DataFrame:
+    """Write ``filters``, one per feed over its bit sets, and report how many damaged ones were skipped.
+
+    They also hold all that the stored filters in the folders ``start_from`` do.
+    """
+    workspace, spec = Workspace(spark, "bloom_build", output_dir), bit_set_filter(size_bits)
+    built = bloom.build_filters(_elements(spark, data_dir).fillna({"feed": UNNAMED_FEED}), "packed", spec, ["feed"])
+    if start_from:
+        built = bloom.merge_filters(built.union(stored_filters(spark, start_from, spec)), ["feed"], spec)
     damaged = read_table(spark, data_dir, "packed_sets").where(f"NOT ({WELL_FORMED})")
     filters, n_skipped = run_together(spark, lambda: workspace.write("filters", built), damaged.count)
     workspace.report("skipped", n_skipped=n_skipped)
     return filters.select("feed", "word_idx", "word")
 
 
-def bloom_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bloom_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size_bits: int = DEFAULT_SIZE_BITS
+) -> DataFrame:
     """Write ``daily_filters`` per feed, and merge those alone into ``weekly_filters`` over all feeds."""
     workspace = Workspace(spark, "bloom_merge", output_dir)
     elements = _elements(spark, data_dir).selectExpr("*", "date(seen_at) AS seen_on")
     daily = workspace.write(
-        "daily_filters", bloom.build_filters(elements, "packed", BIT_SET_FILTER, ["feed", "seen_on"])
+        "daily_filters", bloom.build_filters(elements, "packed", bit_set_filter(size_bits), ["feed", "seen_on"])
     )
     weekly = bloom.merge_filters(daily.selectExpr("*", "trunc(seen_on, 'week') AS week_start"), ["week_start"])
     return workspace.write("weekly_filters", weekly).select("week_start", "word_idx", "word")
 
 
-def bloom_semi_join(spark: SparkSession, data_dir: str, feed: str = MAIN_FEED) -> DataFrame:
-    """The rows of all other feeds whose element may be known to one feed."""
-    elements = _elements(spark, data_dir)
+def bloom_semi_join(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str = MAIN_FEED,
+    size_bits: int = DEFAULT_SIZE_BITS,
+    start_from: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of all other feeds whose element may be known to one feed.
+
+    Given the folders of stored filters as ``start_from``, these are probed and nothing is built.
+    """
+    elements, spec = _elements(spark, data_dir), bit_set_filter(size_bits)
     is_member = F.col("feed").eqNullSafe(feed)
-    known = bloom.build_filters(elements.where(is_member), "packed", BIT_SET_FILTER)
-    passing = bloom.semi_join(elements.where(~is_member), "packed", known, BIT_SET_FILTER)
-    return passing.select("set_id", "feed", "bucket")
+    if start_from:
+        known = bloom.merge_filters(stored_filters(spark, start_from, spec).where(is_member), spec=spec)
+    else:
+        known = bloom.build_filters(elements.where(is_member), "packed", spec)
+    return bloom.semi_join(elements.where(~is_member), "packed", known, spec).select("set_id", "feed", "bucket")
+
 
+def bloom_first_seen(
+    spark: SparkSession, data_dir: str, size_bits: int = DEFAULT_SIZE_BITS, start_from: Sequence[str] = ()
+) -> DataFrame:
+    """Each element with whether its feed's filter takes it as new when elements come in the order they were seen.
+
+    The filters start empty, or as the stored ones in the folders ``start_from``.
+    """
+    elements, spec = _elements(spark, data_dir).fillna({"feed": UNNAMED_FEED}), bit_set_filter(size_bits)
+    bucketed = materialize(bloom.with_bucket(elements, "packed", spec).drop("packed"))
+    start = stored_filters(spark, start_from, spec) if start_from else None
+    flagged = bloom.flag_first_seen(bucketed, ["feed"], ["seen_at", "set_id"], start)
+    return flagged.select("set_id", "feed", "bucket", "is_new")
+
+
+def upsert_bloom_filters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sizes: Sequence[int] = KEPT_SIZES
+) -> DataFrame:
+    """Keep the feeds' filters current at several sizes, each in a subfolder, as :func:`keep_filters` does."""
+    workspace = Workspace(spark, "upsert_bloom_filters", output_dir)
+    runs = (
+        partial(keep_filters, Workspace(spark, workspace.job, workspace.path(f"{size}-bits")), data_dir, size)
+        for size in sorted(set(sizes))
+    )
+    return union_all(run_together(spark, *runs))
 
-def bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each element with whether its feed's filter takes it as new when elements come in the order they were seen."""
-    elements = _elements(spark, data_dir).fillna({"feed": UNNAMED_FEED})
-    bucketed = materialize(bloom.with_bucket(elements, "packed", BIT_SET_FILTER).drop("packed"))
-    return bloom.flag_first_seen(bucketed, ["feed"], ["seen_at", "set_id"]).select("set_id", "feed", "bucket", "is_new")
+
+def keep_filters(workspace: Workspace, data_dir: str, size_bits: int, start_from: Sequence[str] = ()) -> DataFrame:
+    """Add the elements of new files, and the filters in ``start_from``, to the stored filter of each feed.
+
+    Publishes them as ``filters`` and their union as ``union``. Then probes the table against them, and returns per feed
+    its set bits, its rows, the rows that another feed may know too (``n_elsewhere``), and the bits of the union.
+    """
+    spark, spec = workspace.spark, bit_set_filter(size_bits)
+    store = FeedFilters(workspace, spec)
+    if start_from:
+        store.absorb(read_parquet(spark, FEED_FILTER_SCHEMA, *start_from))
+
+    def load(label: str, rows: DataFrame) -> None:
+        store.load(label, rows.where(WELL_FORMED).fillna({"feed": UNNAMED_FEED}))
+
+    for_each_increment(workspace, data_dir, "packed_sets", "seen_at", load, store.table.labels)
+    filters = workspace.write("filters", store.table.read())
+    union = workspace.write("union", bloom.merge_filters(filters, spec=spec))
+    n_merged = union.selectExpr("coalesce(sum(bit_count(word)), 0)").first()[0]
+
+    buckets = bloom.set_buckets(filters, ["feed"])
+    holders = buckets.groupBy("bucket").agg(F.expr("count(*) AS n_feeds"))
+    probes = bloom.with_bucket(_elements(spark, data_dir).fillna({"feed": UNNAMED_FEED}), "packed", spec)
+    probed = (
+        lookup(probes.groupBy("feed", "bucket").count(), holders, ["bucket"])
+        .groupBy("feed")
+        .agg(F.expr("sum(count) AS n_rows"), F.expr("sum(IF(n_feeds > 1, count, 0)) AS n_elsewhere"))
+    )
+    return (
+        buckets.groupBy(F.expr(f"{size_bits}L AS size_bits"), "feed")
+        .agg(F.expr("count(*) AS n_set"), F.expr("sum(bucket) AS bucket_sum"))
+        .join(probed, "feed", "left")
+        .fillna(0)
+        .selectExpr("size_bits", "* EXCEPT (size_bits)", f"{n_merged}L AS n_merged")
+    )
 
 
 def bloom_size_audit(
@@ -101,7 +192,11 @@ def bloom_distinct_estimate(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def bloom_prefilter_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, priority: str = "1-URGENT"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    priority: str = "1-URGENT",
+    size_bits: int = DEFAULT_SIZE_BITS,
 ) -> DataFrame:
     """Write a ``filter`` of the orders of one priority and the line items that pass it, ``passing_rows``.
 
@@ -109,8 +204,8 @@ def bloom_prefilter_rows(
     """
     workspace = Workspace(spark, "bloom_prefilter_rows", output_dir)
     members = read_table(spark, data_dir, "orders").where(F.col("o_orderpriority") == priority)
-    stored = workspace.write("filter", bloom.build_filters(members, "bigint(o_orderkey)", FilterSpec()))
-    passing = bloom.semi_join(read_table(spark, data_dir, "lineitem"), "bigint(l_orderkey)", stored).drop("bucket")
+    stored = workspace.write("filter", bloom.build_filters(members, "o_orderkey", FilterSpec(size_bits)))
+    passing = bloom.semi_join(read_table(spark, data_dir, "lineitem"), "l_orderkey", stored).drop("bucket")
     return workspace.write("passing_rows", passing).groupBy("l_orderkey").agg(F.expr("count(*) AS n_rows"))
 
 
@@ -119,24 +214,27 @@ def bloom_skip_index(spark: SparkSession, data_dir: str, output_dir: str | None
     shipped = (
         read_table(spark, data_dir, "lineitem")
         .where("l_shipdate IS NOT NULL")
-        .selectExpr("bigint(l_partkey) AS part", "trunc(date(l_shipdate), 'month') AS ship_month")
+        .selectExpr("l_partkey AS part", "trunc(date(l_shipdate), 'month') AS ship_month")
     )
     spec = FilterSpec.sized_for(shipped.selectExpr("approx_count_distinct(part)").first()[0], SKIP_INDEX_BITS_PER_KEY)
     workspace = Workspace(spark, "bloom_skip_index", output_dir)
     filters = workspace.write("monthly_filters", bloom.build_filters(shipped, "part", spec, ["ship_month"]))
     parts = read_table(spark, data_dir, "part").select("p_partkey")
-    return bloom.matching_filters(parts, "bigint(p_partkey)", filters, ["ship_month"])
+    return bloom.matching_filters(parts, "p_partkey", filters, ["ship_month"])
 
 
-def ship_bloom_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ship_bloom_filter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size_bits: int = DEFAULT_SIZE_BITS
+) -> DataFrame:
     """Build one filter of all elements, write it packed as ``chunks``, and fail unless they restore it exactly."""
-    built = materialize(bloom.build_filters(_elements(spark, data_dir), "packed", BIT_SET_FILTER))
+    spec = bit_set_filter(size_bits)
+    built = materialize(bloom.build_filters(_elements(spark, data_dir), "packed", spec))
     catalog = bitmaps.with_word_count(
-        local_table(spark, [(0, BIT_SET_FILTER.size_bits)], "bitmap_id bigint, capacity bigint")
+        local_table(spark, [(0, spec.size_bits)], "bitmap_id bigint, capacity bigint")
     )
     words = built.selectExpr("0L AS bitmap_id", f"{bits.word_count('size_bits')} AS n_words", "word_idx", "word")
     packed = bitmap_packing.pack_into_chunks(bitmaps.Bitmaps(catalog, words), CHUNK_BYTES)
-    chunks = Workspace(spark, "ship_bloom_filter", output_dir).write("chunks", BIT_SET_FILTER.label(packed))
+    chunks = Workspace(spark, "ship_bloom_filter", output_dir).write("chunks", spec.label(packed))
     if difference := bitmaps.differing_bits(words, bitmap_packing.unpack_chunks(chunks, CHUNK_BYTES)).first():
         raise VerificationError(f"the restored filter differs from the built one in word {difference.word_idx}")
     return chunks.selectExpr("seq", "length(chunk) AS n_bytes", "sha2(chunk, 256) AS chunk_digest")

@@ -27,6 +27,16 @@ SELECT set_id, coalesce(feed, 'unknown') AS feed, bucket,
        row_number() OVER (PARTITION BY coalesce(feed, 'unknown'), bucket ORDER BY seen_at, set_id) = 1 AS is_new
 FROM elements"""
 
+KEPT_FILTERS = f"""{_ELEMENTS}, placed AS (
+    SELECT size_bits, coalesce(feed, 'unknown') AS feed, code % size_bits AS bit, count(*) AS n_rows
+    FROM elements, (SELECT unnest([8388608, 2147483647])::BIGINT AS size_bits) GROUP BY ALL
+)
+SELECT size_bits, feed, count(*) AS n_set, sum(bit)::BIGINT AS bucket_sum, sum(n_rows)::BIGINT AS n_rows,
+       sum(n_rows * (n_feeds > 1)::INT)::BIGINT AS n_elsewhere, max(n_merged) AS n_merged
+FROM (SELECT *, count(*) OVER (PARTITION BY size_bits, bit) AS n_feeds,
+             count(DISTINCT bit) OVER (PARTITION BY size_bits) AS n_merged FROM placed)
+GROUP BY size_bits, feed"""
+
 SIZE_AUDIT = f"""{_ELEMENTS}, tested AS (
     SELECT size_bits, is_member, code % size_bits AS bit,
            bool_or(is_member) OVER (PARTITION BY size_bits, code % size_bits) AS passes

@@ -10,12 +10,11 @@ from setwright.sources.tables import read_table
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
 from setwright.stores.incremental import IncrementalTable
+from setwright.stores.recovery_results import SETTLED_SCHEMA
 
 # About a minute of work, which is the most that a stop can cost.
 WORDS_PER_CORE_AND_WAVE = 100_000_000
 
-FINISHED_SCHEMA = "symbol_set string, word_length int, digest string, plaintext string"
-
 
 def _set_refused_aside(workspace: Workspace, requests: DataFrame, refusal: str) -> DataFrame:
     """Write the distinct requests that have a refusal to ``refused``, and return the others."""
@@ -49,7 +48,7 @@ def match_keyspace(
     ``finished_keyspaces``; a run in the same output folder searches only what is missing there.
     """
     workspace = Workspace(spark, "match_keyspace", output_dir)
-    finished = IncrementalTable(workspace, "finished_keyspaces", FINISHED_SCHEMA)
+    finished = IncrementalTable(workspace, "finished_keyspaces", SETTLED_SCHEMA)
     tasks = keyspace.with_symbol_set(keyspace.screen_tasks(read_table(spark, data_dir, "search_tasks")), "symbols")
     targets = tasks.where("refusal IS NULL").select(*keyspace.TARGET_KEY).distinct()
     unfinished = materialize(targets.join(finished.read(), keyspace.TARGET_KEY, "left_anti"))

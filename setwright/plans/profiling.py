@@ -7,30 +7,26 @@ from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.literals import array_literal
-from setwright.operators import bloom, column_sketches, inclusions
+from setwright.operators import column_filters, column_sketches, inclusions
 from setwright.operators.cells import (
     Cells,
     bare_names,
     column_statistics,
     qualified_names,
     shortest_names,
-    table_value_index,
     unpivot_cells,
 )
+from setwright.operators.composite_inclusions import composite_inclusions
 from setwright.operators.graphs import shortest_hops
-from setwright.sources.exports import parse_lines, read_catalog, read_exports, read_exports_as_files
-from setwright.sources.increments import rows_after, time_increments
+from setwright.sources.exports import read_catalog, read_exports, read_exports_as_files
+from setwright.sources.increments import for_each_increment
 from setwright.sources.tables import read_table
 from setwright.storage.workspace import Workspace
-from setwright.stores.attribute_sets import value_index
+from setwright.stores.attribute_sets import ValueIndex
 
 MIN_CONTAINMENT = Fraction(9, 10)
 MIN_SIMILARITY = Fraction(1, 2)
 
-# A pair that fails by a single value passes the column filters with a probability of at most 1 in 64.
-FILTER_BITS_PER_VALUE = 64
-SMALLEST_FILTER_BITS = 1 << 20
-
 
 def write_inclusion_report(cells: Cells, workspace: Workspace) -> DataFrame:
     """Write all inclusions between some columns to ``inclusions`` and, as sorted lines of text, to ``report``."""
@@ -95,6 +91,19 @@ def discover_inds_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def discover_composite_inds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the inclusions over several columns to ``inclusions``, and list those that hold only in their parts too."""
+    matches = composite_inclusions(read_exports(spark, data_dir))
+    Workspace(spark, "discover_composite_inds", output_dir).write("inclusions", matches.where("n_missing = 0"))
+    return matches.selectExpr(
+        "array_join(dependent, ', ') AS dependent",
+        "array_join(referenced, ', ') AS referenced",
+        "n_combinations",
+        "n_missing",
+        "n_missing = 0 AS holds",
+    )
+
+
 def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inclusions into unique columns, with the share of the referenced values that is in use."""
     cells = unpivot_cells(read_exports(spark, data_dir))
@@ -148,33 +157,23 @@ def ind_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_table_attribute_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep ``value_index``, each table's values with their columns, current. Only newly landed lines are read."""
-    index = value_index(Workspace(spark, "upsert_table_attribute_sets", output_dir))
-    catalog = read_catalog(spark, data_dir)
-    new_lines = rows_after(read_table(spark, data_dir, "export_lines"), "landed_at", index.labels)
-    for increment in time_increments(new_lines, "landed_at"):
-        index.merge(increment.label, table_value_index(parse_lines(catalog, increment.rows)))
-    return index.read().selectExpr(
+    """Keep ``value_index``, each table's values with their columns, current. Only new files are read."""
+    workspace = Workspace(spark, "upsert_table_attribute_sets", output_dir)
+    index = ValueIndex(workspace, read_catalog(spark, data_dir))
+    for_each_increment(workspace, data_dir, "export_lines", "landed_at", index.load, index.lines.labels)
+    return index.table.read().selectExpr(
         "table_name", "cell_value", "array_join(columns, ', ') AS column_list", "n_cells", "first_landed"
     )
 
 
 def approx_discover_inds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``column_filters``, one Bloom filter per column, and list the inclusions that they cannot refute.
-
-    A column can be included in another only if its set bits are, so the exact algorithm runs with buckets in place
-    of values. The filters are sized for the longest table.
-    """
+    """Write ``column_filters``, one Bloom filter per column, and list the inclusions that they cannot refute."""
     cells = unpivot_cells(read_exports(spark, data_dir)).nulls_as_text()
     table_lengths = read_table(spark, data_dir, "export_lines").groupBy("file_id").count()
-    most_rows = table_lengths.selectExpr("max(count)").first()[0]
-    spec = bloom.FilterSpec.sized_for(most_rows or 0, FILTER_BITS_PER_VALUE, SMALLEST_FILTER_BITS)
+    n_blocks = column_filters.blocks_for(table_lengths.selectExpr("coalesce(max(count), 0)").first()[0])
     workspace = Workspace(spark, "approx_discover_inds", output_dir)
-    filters = _write_per_column(
-        workspace, "column_filters", cells, bloom.build_filters(cells.rows, "value", spec, ["column_id"])
-    )
-    buckets = bloom.set_buckets(filters, ["column_id"]).withColumnRenamed("bucket", "value")
-    return inclusions.discover_inclusions(Cells(cells.names, buckets)).select("dependent", "referenced")
+    filters = _write_per_column(workspace, "column_filters", cells, column_filters.build_filters(cells, n_blocks))
+    return column_filters.unrefuted_inclusions(cells.names, filters)
 
 
 def approx_similar_columns(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from setwright.operators import hints, recovery
 from setwright.operators.keyspace import permutation_refusal
 from setwright.operators.recovery import RECORD_KEY
-from setwright.sources.increments import time_increments
+from setwright.sources.increments import for_each_increment
 from setwright.sources.tables import read_table
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
@@ -86,9 +86,9 @@ def recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_recovery_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``results`` current, one row per record id, while new and replaced records are loaded in increments."""
-    results = CurrentResults(Workspace(spark, "upsert_recovery_results", output_dir))
-    for increment in time_increments(_read(spark, data_dir), "issued_at"):
-        results.load(increment.label, increment.rows)
+    workspace = Workspace(spark, "upsert_recovery_results", output_dir)
+    results = CurrentResults(workspace)
+    for_each_increment(workspace, data_dir, "hint_records", "issued_at", results.load, results.table.labels)
     return results.table.read()
 
 
@@ -131,8 +131,8 @@ def flatten_hints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leave_one_out_alphabets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alphabet that can have hints, once without each of its symbols."""
-    return hints.leave_one_out(hints.enumerable_alphabets(_read(spark, data_dir)))
+    """Each alphabet that can have hints, however large, once without each of its symbols."""
+    return hints.leave_one_out(_read(spark, data_dir).select("alphabet").where(hints.CAN_HAVE_HINTS).distinct())
 
 
 def match_hint_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +148,13 @@ def attach_hint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record with a usable alphabet, the symbols that its hints rule out and the number of hints that fail to."""
-    return _narrowed(spark, data_dir).select(*RECORD_KEY, "n_hints", "n_unresolved", "excluded")
+    """For every record, the symbols that its hints rule out and the number of hints that fail to.
+
+    Under an alphabet that is faulty or too large to enumerate, no hint resolves.
+    """
+    return hints.narrow_alphabets(_read(spark, data_dir), RECORD_KEY).select(
+        *RECORD_KEY, "n_hints", "n_unresolved", "excluded"
+    )
 
 
 def filter_resolved_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,10 @@ WHERE digest IS NOT NULL GROUP BY digest HAVING count(*) > 1"""
 
 FLAT_HINTS = f"{_HINTS} FROM flat"
 
-LEAVE_ONE_OUT = f"{_HINTS} FROM subsets"
+LEAVE_ONE_OUT = f"""{_HINTS}
+SELECT *, replace(alphabet, omitted, '') AS kept_symbols
+FROM (SELECT DISTINCT alphabet, unnest(string_split(alphabet, '')) AS omitted
+      FROM records WHERE has_alphabet AND length(alphabet) > 1)"""
 
 MATCHED_HINTS = f"""{_HINTS}
 SELECT DISTINCT alphabet, hint_digest, hint_text, omitted FROM attached WHERE omitted IS NOT NULL"""
@@ -98,7 +101,7 @@ SELECT DISTINCT alphabet, hint_digest, hint_text, omitted FROM attached WHERE om
 ATTACHED_HINTS = f"{_HINTS} SELECT record_id, issued_at, hint_no, hint_digest, hint_text, omitted FROM attached"
 
 EXCLUDED_SYMBOLS = f"""{_HINTS}
-SELECT record_id, issued_at, n_hints, n_unresolved, excluded FROM narrowed WHERE is_usable"""
+SELECT record_id, issued_at, n_hints, n_unresolved, coalesce(excluded, '') AS excluded FROM narrowed"""
 
 RESOLVED_RECORDS = f"""{_HINTS}
 SELECT record_id, issued_at, holder, alphabet, word_length, digest FROM narrowed WHERE is_usable AND n_unresolved = 0"""

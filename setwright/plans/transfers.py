@@ -7,13 +7,13 @@ from setwright.concurrency import run_together
 from setwright.errors import VerificationError
 from setwright.functions import symbols
 from setwright.operators import chunks as chunking
-from setwright.operators.chunks import CHUNK_BYTES, PAYLOAD_SCHEMA, TRANSFER_KEY
-from setwright.sources.increments import time_increments
+from setwright.operators.chunks import CHUNK_BYTES, PART_CHUNKS, TRANSFER_KEY
+from setwright.sources.increments import for_each_increment
 from setwright.sources.tables import SCHEMAS, read_table
 from setwright.storage.scratch import materialize, read_parquet
 from setwright.storage.workspace import Workspace
 from setwright.stores.chunk_store import ChunkStore
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.transfers import Deliveries
 
 
 def chunk_payloads(
@@ -33,16 +33,20 @@ def chunk_payloads(
 
 
 def transfer_payloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    part_chunks: int = PART_CHUNKS,
 ) -> DataFrame:
-    """Send payloads through the table ``chunks`` and append them to ``delivered``, a folder per receiver.
+    """Send payloads through the table ``chunks`` into ``payload_parts``, a folder per receiver, and ``delivered``.
 
     Nothing is delivered if a chunk is missing, and a rerun sends only the payloads that have not been delivered.
     """
     workspace = Workspace(spark, "transfer_payloads", output_dir)
-    delivered = IncrementalTable(workspace, "delivered", PAYLOAD_SCHEMA, folder_by="receiver")
+    deliveries = Deliveries(workspace, part_chunks, folder_by="receiver")
     payloads = read_table(spark, data_dir, "payloads").withColumnRenamed("payload_id", "transfer_id")
-    waiting = delivered.unseen(payloads, ["transfer_id"]).where("payload IS NOT NULL")
+    waiting = deliveries.table.unseen(payloads, ["transfer_id"]).where("payload IS NOT NULL")
 
     sent, n_waiting = run_together(
         spark, lambda: workspace.write("chunks", chunking.split_payloads(waiting, chunk_bytes)), waiting.count
@@ -51,36 +55,46 @@ def transfer_payloads(
     if n_complete != n_waiting:
         raise VerificationError(f"only {n_complete} of {n_waiting} payloads were written with all their chunks")
     if n_waiting:
-        delivered.merge(f"delivery-{len(delivered.labels)}", chunking.assemble(sent).hint("rebalance", "receiver"))
+        deliveries.deliver(f"run-{len(deliveries.table.labels)}", sent)
 
-    received = chunking.payload_digests(delivered.read()).selectExpr("*", "'delivered' AS status")
+    received = deliveries.table.read().selectExpr("* EXCEPT (n_parts)", "'delivered' AS status")
     rejected = payloads.where("payload IS NULL").selectExpr("transfer_id", "sender", "receiver", "'rejected' AS status")
     return rejected.unionByName(received, allowMissingColumns=True).withColumnRenamed("transfer_id", "payload_id")
 
 
 def reassemble_payloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, carried_over: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    carried_over: str | None = None,
+    part_chunks: int = PART_CHUNKS,
 ) -> DataFrame:
-    """Write the complete transfers to ``payloads``, and say of every transfer how far it is.
+    """Add the complete transfers to ``delivered`` and ``payload_parts``, and say of every transfer how far it is.
 
-    Chunks that don't count go to ``quarantine``, and those of incomplete transfers to ``pending_chunks``. Give that
-    folder to a later run as ``carried_over`` to finish them.
+    Chunks that don't count go to ``quarantine``, and those of incomplete transfers to ``pending_chunks``. The next run
+    in the same folder takes them up; a run in another folder does so if given them as ``carried_over``.
     """
     workspace = Workspace(spark, "reassemble_payloads", output_dir)
-    chunks = read_table(spark, data_dir, "payload_chunks")
-    if carried_over:
-        chunks = chunks.union(materialize(read_parquet(spark, SCHEMAS["payload_chunks"], carried_over)))
+    deliveries = Deliveries(workspace, part_chunks)
+    chunks = arrived = read_table(spark, data_dir, "payload_chunks")
+    kept = [carried_over] if carried_over else []
+    if workspace.files.exists(workspace.path("pending_chunks")):
+        kept.append(workspace.path("pending_chunks"))
+    if kept:
+        chunks = chunks.union(materialize(read_parquet(spark, SCHEMAS["payload_chunks"], *kept)))
+    chunks = deliveries.table.unseen(chunks, TRANSFER_KEY)
     incomplete = materialize(
         chunking.transfer_progress(chunks).where("NOT is_complete").select(*TRANSFER_KEY, "n_received", "n_bytes")
     )
-    pending = chunking.counted_chunks(chunking.chunks_of(chunks, incomplete))
-    payloads, *_ = run_together(
+    run_together(
         spark,
-        lambda: workspace.write("payloads", chunking.assemble(chunking.chunks_outside(chunks, incomplete))),
-        lambda: workspace.write("pending_chunks", pending.dropDuplicates([*TRANSFER_KEY, "seq"])),
-        lambda: workspace.write("quarantine", chunking.stray_chunks(chunks)),
+        lambda: deliveries.deliver(f"run-{len(deliveries.table.labels)}", chunking.chunks_outside(chunks, incomplete)),
+        lambda: workspace.write("quarantine", chunking.stray_chunks(arrived)),
     )
-    complete = chunking.payload_digests(payloads).selectExpr(
+    # Only now, after the delivery, may the kept chunks that it needed be let go.
+    pending = chunking.counted_chunks(chunking.chunks_of(chunks, incomplete))
+    workspace.write("pending_chunks", pending.dropDuplicates([*TRANSFER_KEY, "seq"]))
+    complete = deliveries.table.read().selectExpr(
         *TRANSFER_KEY, "'complete' AS status", "n_chunks AS n_received", "n_bytes", "payload_digest"
     )
     return complete.unionByName(incomplete.selectExpr("*", "'incomplete' AS status"), allowMissingColumns=True)
@@ -109,9 +123,8 @@ def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_digest_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the payloads into a store that keeps each distinct chunk once, check it, and show each chunk's uses."""
-    store = ChunkStore(Workspace(spark, "chunk_digest_store", output_dir))
-    payloads = read_table(spark, data_dir, "payloads")
-    for increment in time_increments(payloads, "sent_at"):
-        store.load(increment.label, increment.rows)
-    store.verify(payloads)
+    workspace = Workspace(spark, "chunk_digest_store", output_dir)
+    store = ChunkStore(workspace)
+    for_each_increment(workspace, data_dir, "payloads", "sent_at", store.load, store.manifests.labels)
+    store.verify(read_table(spark, data_dir, "payloads"))
     return store.usage()

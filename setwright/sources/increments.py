@@ -1,46 +1,70 @@
-"""Cutting a table into increments of time, for jobs that load it piece by piece.
+"""Loading a growing table piece by piece, each of its files once.
 
-The bounds of an increment reach the scan as filters, so files that hold other times only are skipped.
+Rows may be any time late, so progress is kept by file and not by time. The files that a run finds unread form a *load*,
+which is recorded before any of it is read and then cut into increments of time.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
-from typing import NamedTuple
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-INCREMENTS = 2
-
+from setwright.sources.tables import SCHEMAS, table_path
+from setwright.storage.files import literal_path
+from setwright.storage.scratch import read_parquet, scratch_scope
+from setwright.storage.workspace import Workspace
 
-class Increment(NamedTuple):
-    """The rows of one stretch of time."""
+INCREMENTS = 2
 
-    label: str
-    rows: DataFrame
+_FILE_SCHEMA = "path string, length bigint, modified bigint"
 
 
-def time_increments(rows: DataFrame, time: str, count: int = INCREMENTS) -> list[Increment]:
-    """Cut rows into ``count`` equal stretches of the column ``time``.
+def for_each_increment(
+    workspace: Workspace,
+    data_dir: str,
+    name: str,
+    time: str,
+    load: Callable[[str, DataFrame], object],
+    finished: Collection[str],
+) -> None:
+    """Call ``load(label, rows)`` for each increment of a table whose label is not among the ``finished`` ones.
 
-    A label names the end of its stretch and the size of the table. An unchanged table thus gives the same labels
-    again, and one that has gained rows, however late, gives new ones.
+    An increment that is repeated after a stop has the same label and rows. A file that was rewritten counts as new.
     """
-    first, last, n_rows = rows.selectExpr(f"min({time})", f"max({time})", "count(*)").first()
-    if first is None:
-        return []
-    increments = []
-    for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-        label = f"{end.isoformat(timespec='microseconds').replace(':', '')}-of-{n_rows}"
-        increments.append(Increment(label, rows.where(f"{time} <= {_literal(end)}")))
-        rows = rows.where(f"{time} > {_literal(end)}")
-    return increments
+    for number, folder in enumerate(_planned_loads(workspace, table_path(data_dir, name))):
+        labels = [f"load-{number}-part-{part}" for part in range(INCREMENTS)]
+        if labels[-1] in finished:
+            continue
+        files = [row.path for row in read_parquet(workspace.spark, _FILE_SCHEMA, folder).collect()]
+        rows = read_parquet(workspace.spark, SCHEMAS[name], *files)
+        for label, increment in zip(labels, _cut_by_time(rows, time), strict=True):
+            if label not in finished:
+                with scratch_scope(workspace.spark):
+                    load(label, increment)
 
 
-def rows_after(rows: DataFrame, time: str, labels: Sequence[str]) -> DataFrame:
-    """The rows that are later than the end of every labelled increment."""
-    ends = [datetime.strptime(label.partition("-of-")[0], "%Y-%m-%dT%H%M%S.%f") for label in labels]
-    return rows.where(f"{time} > {_literal(max(ends))}") if ends else rows
+def _planned_loads(workspace: Workspace, table: str) -> list[str]:
+    """The folders that list the files of each load, oldest first, after adding one for the files that none lists."""
+    spark = workspace.spark
+    loads = [entry.path for entry in workspace.files.entries(workspace.path("loads"))]
+    unread = (
+        spark.read.format("binaryFile")
+        .load(literal_path(table))
+        .selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+    )
+    if loads:
+        unread = unread.exceptAll(read_parquet(spark, _FILE_SCHEMA, *loads))
+    if not unread.isEmpty():
+        loads.append(workspace.path(f"loads/{len(loads):09d}"))
+        workspace.files.move(workspace.prepare(unread.write.format("parquet")), loads[-1])
+    return loads
 
 
-def _literal(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+def _cut_by_time(rows: DataFrame, time: str) -> list[DataFrame]:
+    """Equal stretches of the column ``time``, the last of which also takes the rows without one."""
+    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
+    increments = []
+    for step in range(1, INCREMENTS):
+        end = f"TIMESTAMP_NTZ '{first + (last - first) * step // INCREMENTS}'" if first else "NULL"
+        increments.append(rows.where(f"{time} <= {end}"))
+        rows = rows.where(f"{time} > {end} OR {time} IS NULL")
+    return [*increments, rows]

@@ -4,19 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.operators import inclusions
-from setwright.operators.cells import Cells, merge_value_indexes
+from setwright.operators.cells import Cells, merge_value_indexes, table_value_index
+from setwright.sources.exports import ExportedTable, parse_lines
 from setwright.storage.workspace import Workspace
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.incremental import IncrementalTable, near, scattered
 
 _COLUMN_SET = "array<struct<word_idx: int, word: bigint>>"
 _MOVE_SCHEMA = f"value string, old {_COLUMN_SET}, new {_COLUMN_SET}"
 _COUNT_SCHEMA = f"column_set {_COLUMN_SET}, n_values bigint"
+_INDEX_SCHEMA = (
+    "table_name string, cell_value string, columns array<string>, n_cells bigint, first_landed timestamp_ntz"
+)
 
 
-def value_index(workspace: Workspace) -> IncrementalTable:
-    """The table ``value_index``: per table and value, the columns that hold it, how often, and since when."""
-    schema = "table_name string, cell_value string, columns array<string>, n_cells bigint, first_landed timestamp_ntz"
-    return IncrementalTable(workspace, "value_index", schema, merge_value_indexes)
+class ValueIndex:
+    """The table ``value_index``: per table and value, the columns that hold it, how often, and since when.
+
+    ``indexed_lines`` has the ids of the lines in it, so that none counts twice if it comes again in another file.
+    """
+
+    def __init__(self, workspace: Workspace, catalog: list[ExportedTable]):
+        self._catalog = catalog
+        self.table = IncrementalTable(workspace, "value_index", _INDEX_SCHEMA, merge_value_indexes)
+        self.lines = IncrementalTable(workspace, "indexed_lines", "line_id bigint", locality=near("line_id"))
+
+    def load(self, label: str, lines: DataFrame) -> None:
+        new_lines = self.lines.unseen(lines, ["line_id"])
+        self.table.merge(label, table_value_index(parse_lines(self._catalog, new_lines)))
+        self.lines.merge(label, new_lines)
 
 
 def _latest_moves(moves: DataFrame) -> DataFrame:
@@ -37,7 +52,7 @@ class AttributeSetStore:
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
-        self._moves = IncrementalTable(workspace, "value_moves", _MOVE_SCHEMA, _latest_moves)
+        self._moves = IncrementalTable(workspace, "value_moves", _MOVE_SCHEMA, _latest_moves, scattered("value"))
         self._counts = IncrementalTable(workspace, "set_counts", _COUNT_SCHEMA, _add_counts)
 
     def add(self, label: str, cells: Cells) -> DataFrame:

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwright.concurrency import run_together
 from setwright.operators import bitmap_changes, bitmaps
-from setwright.operators.bitmaps import WORD_COLUMNS, WORD_KEY, WORD_SCHEMA
+from setwright.operators.bitmap_changes import STAMP, WHOLE_BITMAP
+from setwright.operators.bitmaps import BLOCK_OF_WORD, WORD_COLUMNS, WORD_KEY, WORD_SCHEMA
+from setwright.skew import lookup
 from setwright.sources.tables import SCHEMAS
+from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.incremental import IncrementalTable, scattered
+
+_BLOCK_KEY = ["bitmap_id", "block"]
+_LOG_SCHEMA = f"{SCHEMAS['bit_changes']}, block bigint"
+_CLOCK_SCHEMA = "bitmap_id bigint, block bigint, latest struct<at: timestamp_ntz, id: bigint>"
 
 
 def _unite_marked(words: DataFrame) -> DataFrame:
@@ -27,7 +35,9 @@ class MarkedWords:
 
 
 def _latest_words(words: DataFrame) -> DataFrame:
-    latest = words.groupBy(*WORD_KEY).agg(F.expr("max_by(word, version) AS word"), F.expr("max(version) AS version"))
+    latest = words.groupBy(*_BLOCK_KEY, "word_idx").agg(
+        F.expr("max_by(word, version) AS word"), F.expr("max(version) AS version")
+    )
     return latest.where("word != 0")
 
 
@@ -36,45 +46,96 @@ class StoredWords:
     for each word that it deletes."""
 
     def __init__(self, workspace: Workspace):
-        self.table = IncrementalTable(workspace, "words", f"{WORD_SCHEMA}, version int", _latest_words)
+        schema = f"{WORD_SCHEMA}, block bigint, version int"
+        self.table = IncrementalTable(workspace, "words", schema, _latest_words, scattered(*_BLOCK_KEY))
 
-    def read(self) -> DataFrame:
-        """The current non-zero words."""
-        return self.table.read().drop("version")
+    def read(self, blocks: DataFrame | None = None) -> DataFrame:
+        """The current non-zero words, or those of some (``bitmap_id``, ``block``)."""
+        return self.table.read(blocks).select(*WORD_COLUMNS)
 
     def start_with(self, words: DataFrame) -> DataFrame:
         """Store the first state, unless an earlier run has, and return it as it was stored."""
-        return self.table.merge("start", words.selectExpr(*WORD_COLUMNS, "0 AS version"))
+        return self._merge("start", words)
 
-    def bring_to(self, label: str, words: DataFrame, bitmap_ids: DataFrame | None = None) -> None:
-        """Make all bitmaps, or those with the given ids, hold exactly ``words``. Only what differs is written."""
-        version = len(self.table.labels)
+    def replace(self, label: str, stored: DataFrame, words: DataFrame) -> None:
+        """Put ``words`` in the place of some ``stored`` ones. Only what differs is written."""
         differing = (
-            self.table.unfolded(bitmap_ids)
-            .union(words.selectExpr(*WORD_COLUMNS, f"{version} AS version"))
+            stored.selectExpr(*WORD_KEY, "0L AS word", "word AS stored")
+            .union(words.selectExpr(*WORD_COLUMNS, "0L AS stored"))
             .groupBy(*WORD_KEY)
-            .agg(
-                F.expr(f"bit_or(IF(version = {version}, word, 0)) AS word"),
-                F.expr(f"coalesce(max_by(word, version) FILTER (WHERE version < {version}), 0) AS stored"),
-            )
-            .where("word != stored")
+            .agg(F.expr("bit_or(word) AS word"), F.expr("bit_or(stored) AS stored"))
         )
-        self.table.merge(label, differing.selectExpr(*WORD_COLUMNS, f"{version} AS version"))
+        self._merge(label, differing.where("word != stored"))
+
+    def _merge(self, label: str, words: DataFrame) -> DataFrame:
+        version = len(self.table.labels)
+        return self.table.merge(
+            label, words.selectExpr(*WORD_COLUMNS, f"{BLOCK_OF_WORD} AS block", f"{version} AS version")
+        )
+
+
+def _latest_stamps(clocks: DataFrame) -> DataFrame:
+    return clocks.groupBy(*_BLOCK_KEY).agg(F.expr("max(latest) AS latest"))
 
 
 class ChangingBitmaps:
     """Bitmaps that start empty and take changes late, twice and in any order.
 
-    A late change may belong anywhere in the past, so the changes that can still matter are kept in the table ``log``.
+    ``clocks`` has the latest change of each block. Changes after that are applied to the block's stored words. A late
+    change may belong anywhere in the past, so its block alone is worked out anew from the table ``log``.
     """
 
     def __init__(self, workspace: Workspace, catalog: DataFrame):
         self._catalog = catalog
-        self._log = IncrementalTable(workspace, "log", SCHEMAS["bit_changes"], bitmap_changes.trim_log)
+        self.log = IncrementalTable(workspace, "log", _LOG_SCHEMA, bitmap_changes.trim_log, scattered(*_BLOCK_KEY))
+        self._clocks = IncrementalTable(workspace, "clocks", _CLOCK_SCHEMA, _latest_stamps, scattered("bitmap_id"))
         self.words = StoredWords(workspace)
 
     def load(self, label: str, changes: DataFrame) -> None:
-        """Log the changes, work out anew the bitmaps that they touch, and publish their words."""
-        logged = self._log.merge(label, bitmap_changes.effective_changes(self._catalog, changes))
-        touched = logged.select("bitmap_id").distinct()
-        self.words.bring_to(label, bitmap_changes.apply_changes(None, self._log.unfolded(touched)), touched)
+        """Publish the words that the changes lead to. Log and clocks follow, so a retry finds them as they were."""
+        pieces = materialize(bitmap_changes.cut_into_blocks(bitmap_changes.effective_changes(self._catalog, changes)))
+        if label not in self.words.table.labels:
+            self._update_words(label, pieces)
+        run_together(
+            changes.sparkSession,
+            lambda: self.log.merge(label, pieces),
+            lambda: self._clocks.merge(label, _latest_stamps(pieces.selectExpr("*", f"{STAMP} AS latest"))),
+        )
+
+    def _update_words(self, label: str, pieces: DataFrame) -> None:
+        blocks = materialize(self._touched_blocks(pieces))
+        stored = self.words.read(blocks.select(*_BLOCK_KEY))
+        start = lookup(stored.selectExpr("*", f"{BLOCK_OF_WORD} AS block"), blocks.where("continues"), _BLOCK_KEY)
+        replayed = self.log.unfolded(blocks.where("is_late").select(*_BLOCK_KEY))
+        due = lookup(pieces.union(replayed), blocks, _BLOCK_KEY).where(f"cleared IS NULL OR {STAMP} > cleared")
+        self.words.replace(label, stored, bitmap_changes.apply_changes(start, due.select(*pieces.columns)))
+
+    def _touched_blocks(self, pieces: DataFrame) -> DataFrame:
+        """The blocks that get changes or a new ``clear_all``, with when their bitmap was last ``cleared``.
+
+        A block either ``continues`` from its stored words, ``is_late`` and needs its log, or starts empty.
+        """
+        clocks = self._clocks.unfolded(pieces.select("bitmap_id").distinct())
+        of_bitmap = "OVER (PARTITION BY bitmap_id)"
+        return (
+            clocks.unionByName(pieces.selectExpr(*_BLOCK_KEY, f"{STAMP} AS new"), allowMissingColumns=True)
+            .groupBy(*_BLOCK_KEY)
+            .agg(F.expr("max(latest) AS latest"), F.expr("min(new) AS first_new"), F.expr("max(new) AS last_new"))
+            .selectExpr(
+                "*",
+                f"max(IF(block = {WHOLE_BITMAP}, latest, NULL)) {of_bitmap} AS was_cleared",
+                f"max(IF(block = {WHOLE_BITMAP}, greatest(latest, last_new), NULL)) {of_bitmap} AS cleared",
+            )
+            .where(f"block != {WHOLE_BITMAP} AND (first_new IS NOT NULL OR NOT cleared <=> was_cleared)")
+            .selectExpr(
+                "*",
+                "latest IS NOT NULL AND (cleared IS NULL OR latest > cleared) AS has_history",
+                "cleared <=> was_cleared AND first_new > latest AS is_in_order",
+            )
+            .selectExpr(
+                *_BLOCK_KEY,
+                "cleared",
+                "has_history AND is_in_order AS continues",
+                "has_history AND NOT is_in_order AS is_late",
+            )
+        )

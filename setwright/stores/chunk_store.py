@@ -8,26 +8,30 @@ from setwright.functions import symbols
 from setwright.operators.chunks import split_payloads
 from setwright.skew import lookup
 from setwright.storage.workspace import Workspace
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.incremental import IncrementalTable, near, scattered
 
 _DIGEST = symbols.digest("chunk")
+_INDEX_SCHEMA = "chunk_digest string, n_bytes int"
+_MANIFEST_SCHEMA = "payload_id bigint, seq int, n_chunks int, chunk_digest string"
 
 
 class ChunkStore:
-    """``chunks`` has the bytes per ``chunk_digest``, and ``manifests`` lists each payload's digests by ``seq``."""
+    """``chunks`` has the bytes per ``chunk_digest``, and ``manifests`` lists each payload's digests by ``seq``.
+
+    Loads look digests up in ``chunk_index``, so stored bytes are neither read nor rewritten.
+    """
 
     def __init__(self, workspace: Workspace):
-        self.chunks = IncrementalTable(workspace, "chunks", "chunk_digest string, n_bytes int, chunk binary")
-        self.manifests = IncrementalTable(
-            workspace, "manifests", "payload_id bigint, seq int, n_chunks int, chunk_digest string"
-        )
+        self.chunks = IncrementalTable(workspace, "chunks", f"{_INDEX_SCHEMA}, chunk binary")
+        self._index = IncrementalTable(workspace, "chunk_index", _INDEX_SCHEMA, locality=scattered("chunk_digest"))
+        self.manifests = IncrementalTable(workspace, "manifests", _MANIFEST_SCHEMA, locality=near("payload_id"))
 
     def load(self, label: str, payloads: DataFrame) -> None:
         """Add the payloads that have no manifest yet. Chunks go in first, so no manifest ever names a missing one."""
         unknown = self.manifests.unseen(payloads, ["payload_id"])
         pieces = split_payloads(unknown).selectExpr("*", f"{_DIGEST} AS chunk_digest", "length(chunk) AS n_bytes")
-        distinct = pieces.select("chunk_digest", "n_bytes", "chunk").dropDuplicates(["chunk_digest"])
-        self.chunks.merge(label, distinct.join(self.chunks.read(), "chunk_digest", "left_anti"))
+        new = self._index.unseen(pieces.select("chunk_digest", "n_bytes", "chunk"), ["chunk_digest"])
+        self._index.merge(label, self.chunks.merge(label, new.dropDuplicates(["chunk_digest"])))
         self.manifests.merge(label, pieces)
 
     def restore_chunks(self) -> DataFrame:
@@ -62,4 +66,4 @@ class ChunkStore:
             .groupBy("chunk_digest")
             .agg(F.expr("count(*) AS n_uses"), F.expr("count(DISTINCT payload_id) AS n_payloads"))
         )
-        return self.chunks.read().select("chunk_digest", "n_bytes").join(uses, "chunk_digest")
+        return self._index.read().join(uses, "chunk_digest")

@@ -3,62 +3,76 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setwright.functions import binary
 from setwright.operators import bloom
 from setwright.operators.hints import enumerable_alphabets, possible_hints
 from setwright.operators.keyspace import with_symbol_set
+from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.incremental import IncrementalTable, scattered
+
+_HINT_SCHEMA = "alphabet string, omitted string, hint_digest binary"
+_ALPHABET_SCHEMA = "alphabet string, symbol_set string, increment string"
 
 
 class HintDigestStore:
     """The table ``hint_digests``: ``alphabet``, ``omitted`` and the 32 bytes of ``hint_digest``.
 
-    All rows of an alphabet are added by one increment, so an alphabet is either complete or absent.
+    ``alphabets`` says which increment holds each alphabet, so that a lookup opens no other. An alphabet is listed
+    first, and all its hints follow at once; what a stop left unfinished is completed before any use.
     """
 
     def __init__(self, workspace: Workspace):
-        self.table = IncrementalTable(workspace, "hint_digests", "alphabet string, omitted string, hint_digest binary")
+        self.table = IncrementalTable(
+            workspace, "hint_digests", _HINT_SCHEMA, locality=scattered("alphabet"), clustered=True
+        )
+        self._alphabets = IncrementalTable(workspace, "alphabets", _ALPHABET_SCHEMA, locality=scattered("symbol_set"))
 
     def add_alphabets(self, rows: DataFrame) -> None:
         """Add the hints of those values of ``alphabet`` that are not stored yet."""
-        stored = self.table.read().select("alphabet").distinct()
-        missing = materialize(enumerable_alphabets(rows).join(stored, "alphabet", "left_anti"))
+        self._add(with_symbol_set(enumerable_alphabets(rows), "alphabet"), ["symbol_set", "alphabet"])
+
+    def _add(self, alphabets: DataFrame, identity: list[str]) -> None:
+        missing = materialize(self._alphabets.unseen(alphabets, identity))
         if not missing.isEmpty():
-            hints = possible_hints(missing).withColumn("hint_digest", F.unhex("hint_digest"))
-            self.table.merge(f"load-{len(self.table.labels)}", hints)
+            label = f"load-{len(self._alphabets.labels)}"
+            self._alphabets.merge(label, missing.withColumn("increment", F.lit(label)))
+        for label in self._alphabets.labels[len(self.table.labels) :]:
+            hints = possible_hints(self._alphabets.increments(label)).withColumn("hint_digest", F.unhex("hint_digest"))
+            self.table.merge(label, hints)
 
     def match(self, wanted: DataFrame) -> DataFrame:
-        """A hint matcher that looks hints up, after adding the sets of symbols that no stored alphabet has."""
-        unknown = wanted.select("symbol_set").distinct().join(self._spellings(), "symbol_set", "left_anti")
-        self.add_alphabets(unknown.toDF("alphabet"))
-        stored = self.table.read().join(self._spellings(), "alphabet")
+        """A hint matcher that reads the hints of the wanted sets of symbols only, after adding those that are new."""
+        symbol_sets = materialize(wanted.select("symbol_set").distinct())
+        self._add(symbol_sets.selectExpr("symbol_set AS alphabet", "symbol_set"), ["symbol_set"])
+        spellings = materialize(self._alphabets.read(symbol_sets).dropDuplicates(["symbol_set"]))
+        labels = [row.increment for row in spellings.select("increment").distinct().collect()]
+        stored = self.table.increments(*labels, keys=spellings.select("alphabet"))
         spec = bloom.FilterSpec()
         matches = bloom.semi_join(stored, "hint_digest", bloom.build_filters(wanted, "unhex(hint_digest)", spec), spec)
-        return matches.selectExpr("symbol_set", "lower(hex(hint_digest)) AS hint_digest", "omitted")
-
-    def _spellings(self) -> DataFrame:
-        """One stored ``alphabet`` per ``symbol_set``."""
-        alphabets = with_symbol_set(self.table.read().select("alphabet").distinct(), "alphabet")
-        return materialize(alphabets.groupBy("symbol_set").agg(F.expr("min(alphabet) AS alphabet")))
+        return lookup(matches, spellings, ["alphabet"]).selectExpr(
+            "symbol_set", "lower(hex(hint_digest)) AS hint_digest", "omitted"
+        )
 
     def summary(self) -> DataFrame:
         """Per alphabet and omitted symbol: the number of stored digests, and the smallest and largest in hex.
 
-        Spark sorts all rows to find the minimum of a binary column, so those that cannot win are just counted. From
-        nine symbols on, a group has at least 40,320 digests, and the chance that none starts with byte 0, or none
-        with byte 255, is below 2^-220, less than that of a SHA-256 collision among an alphabet's hints.
+        Spark would sort all rows to find the minimum of a binary column. So the extremes of the first bytes, taken as a
+        number, are found first, and only the digests that start with those are compared in full.
         """
-        contends = "length(alphabet) < 9 OR hint_digest < X'01' OR hint_digest >= X'FF'"
+        group = ["alphabet", "omitted"]
+        hints = self.table.read().selectExpr("*", f"{binary.hex_to_long('hex(substr(hint_digest, 1, 4))')} AS lead")
+        extremes = hints.groupBy(*group).agg(
+            F.expr("count(*) AS n_digests"), F.expr("array(min(lead), max(lead)) AS leads")
+        )
         return (
-            self.table.read()
-            .groupBy("alphabet", "omitted", F.expr(f"IF({contends}, lower(hex(hint_digest)), '') AS contender"))
-            .count()
-            .groupBy("alphabet", "omitted")
+            hints.join(materialize(extremes.selectExpr("* EXCEPT (leads)", "explode(leads) AS lead")), [*group, "lead"])
+            .groupBy(*group)
             .agg(
                 F.expr("replace(alphabet, omitted, '') AS kept_symbols"),
-                F.expr("sum(count) AS n_digests"),
-                F.expr("min(nullif(contender, '')) AS min_digest"),
-                F.expr("max(contender) AS max_digest"),
+                F.expr("max(n_digests) AS n_digests"),
+                F.expr("lower(hex(min(hint_digest))) AS min_digest"),
+                F.expr("lower(hex(max(hint_digest))) AS max_digest"),
             )
         )

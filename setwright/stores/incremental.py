@@ -14,15 +14,27 @@ from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace, parquet_writer
 
 FEWEST_TO_COMPACT = 4
-_MOST_UNCOMPACTED = 200
 
-# From this size on, a read by key first passes the table through a Bloom filter of the keys, so that the rows which
-# nobody asks for are not shuffled even if the keys are too many to broadcast.
-PREFILTER_FROM_BYTES = 256 << 20
+# Below this size, scanning a table is faster than working out which parts of it a read by key needs.
+PREFILTER_FROM_BYTES = 32 << 20
 
+# The least that a read by key fetches.
+ROW_GROUP_BYTES = 2 << 20
+
+_MOST_LISTED_PLACES = 20_000
 _SNAPSHOT = "snapshot"
 
 
+def near(id_column: str) -> str:
+    """A locality for ids that are mostly given out in order, so that a batch has ids that lie close together."""
+    return f"shiftright({id_column}, 8)"
+
+
+def scattered(*columns: str) -> str:
+    """A locality for keys without any order: one of 65,536 places."""
+    return f"shiftright(xxhash64({', '.join(columns)}), 48)"
+
+
 class _Commit(NamedTuple):
     label: str
     path: str
@@ -32,9 +44,12 @@ class IncrementalTable:
     """A table whose increments are merged by ``fold``; without a ``fold`` they are appended.
 
     ``fold`` turns any number of rows per key into the key's current row, or into none to delete it. Merging an
-    increment writes that increment only, to a new numbered folder, and readers fold what they need. Once the
-    increments outweigh the last snapshot they are folded into a new one, so the cost of a merge follows the size of
-    the increment and not that of the table.
+    increment writes that increment only, to a new numbered folder, and readers fold what they need. Once the newest
+    folders outweigh an older one they are all rewritten as one snapshot, so readers open only a logarithmic number.
+
+    A table that is read by key has a ``locality``: an expression of the key by which rows are sorted into Parquet row
+    groups, so that a read skips the groups without any of its keys. Rows are written exactly once, and
+    never sorted, in a table with neither ``fold`` nor ``locality``, and in one whose rows come ``clustered`` already.
 
     A folder counts once Spark has marked it as complete. An interrupted merge therefore leaves no trace, and one
     that is repeated under the same label does nothing. A table has one writer at a time.
@@ -46,6 +61,8 @@ class IncrementalTable:
         name: str,
         schema: str,
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        locality: str | None = None,
+        clustered: bool = False,
         folder_by: str | None = None,
     ):
         self._spark = workspace.spark
@@ -53,6 +70,8 @@ class IncrementalTable:
         self.path = workspace.path(name)
         self._schema = schema
         self._fold = fold
+        self._locality = locality
+        self._is_sorted = locality is not None and not clustered
         self._folder_by = folder_by
         self._empty = local_table(self._spark, [], schema)
         folders = [marker.removesuffix("/_SUCCESS") for marker in workspace.files.matching(self.path, "*/_SUCCESS")]
@@ -63,7 +82,7 @@ class IncrementalTable:
     @property
     def labels(self) -> list[str]:
         """The labels of all increments merged so far, oldest first."""
-        return [commit.label for commit in self._commits if commit.label != _SNAPSHOT]
+        return [commit.label for commit in self._commits if not commit.label.startswith(_SNAPSHOT)]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match one of the distinct ``keys``. Later merges don't affect the result."""
@@ -73,14 +92,7 @@ class IncrementalTable:
 
     def unfolded(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows that :meth:`read` would fold, for a reader whose next step has the same effect."""
-        live = self._live()
-        rows = self._scan(live)
-        if keys is None:
-            return rows
-        if self._bytes(live) >= PREFILTER_FROM_BYTES:
-            key, spec = f"struct({', '.join(keys.columns)})", bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
-            rows = bloom.semi_join(rows, key, bloom.build_filters(keys, key, spec), spec)
-        return lookup(rows, keys, keys.columns, "left_semi").select(*self._empty.columns)
+        return self._matching(self._live(), keys)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose ``keys`` the table does not have.
@@ -92,24 +104,54 @@ class IncrementalTable:
         seen = materialize(self.read(rows.select(*keys).distinct()).select(*keys))
         return lookup(rows, seen, keys, "left_anti").select(*rows.columns)
 
+    def increments(self, *labels: str, keys: DataFrame | None = None) -> DataFrame:
+        """Some increments as they were stored, or their rows that match one of the distinct ``keys``."""
+        return self._matching([commit for commit in self._commits if commit.label in labels], keys)
+
     def merge(self, label: str, rows: DataFrame) -> DataFrame:
         """Merge an increment unless one with this label is in already. Return the increment as it was stored."""
         if label not in self.labels:
             self._commit(label, rows)
-            if self._compaction_is_due():
-                self._commit(_SNAPSHOT, self.read())
-        return self._scan([commit for commit in self._commits if commit.label == label])
+            if self._fold or self._is_sorted:
+                self._compact()
+        return self.increments(label)
 
-    def _live(self) -> list[_Commit]:
-        snapshots = [number for number, commit in enumerate(self._commits) if commit.label == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
+    def _matching(self, commits: list[_Commit], keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return self._scan(commits)
+        can_skip = self._locality and self._bytes(commits) >= PREFILTER_FROM_BYTES
+        rows = self._likely_rows(commits, keys) if can_skip else self._scan(commits)
+        return lookup(rows, keys, keys.columns, "left_semi").select(*self._empty.columns)
 
-    def _compaction_is_due(self) -> bool:
+    def _likely_rows(self, commits: list[_Commit], keys: DataFrame) -> DataFrame:
+        """The rows at the places of some keys. If those are too many to list, a Bloom filter thins out their range."""
+        places = keys.to(self._empty.select(*keys.columns).schema).selectExpr(f"{self._locality} AS place").dropna()
+        listed = [str(row.place) for row in places.distinct().take(_MOST_LISTED_PLACES + 1)]
+        if len(listed) <= _MOST_LISTED_PLACES:
+            return self._scan(commits if listed else [], f"_place IN ({', '.join(listed)})")
+        lowest, highest = places.selectExpr("min(place)", "max(place)").first()
+        key, spec = f"struct({', '.join(keys.columns)})", bloom.FilterSpec(bloom.BROADCAST_SIZE_BITS)
+        in_range = self._scan(commits, f"_place BETWEEN {lowest} AND {highest}")
+        return bloom.semi_join(in_range, key, bloom.build_filters(keys, key, spec), spec)
+
+    def _live(self) -> list[_Commit]:
+        """``snapshot`` replaces all folders before it, and ``snapshot-2`` all but the oldest two."""
+        live: list[_Commit] = []
+        for commit in self._commits:
+            if commit.label.startswith(_SNAPSHOT):
+                del live[int(commit.label.partition("-")[2] or 0) :]
+            live.append(commit)
+        return live
+
+    def _compact(self) -> None:
         live = self._live()
-        increments = [commit for commit in live if commit.label != _SNAPSHOT]
-        if self._fold is None or len(increments) < FEWEST_TO_COMPACT:
-            return False
-        return len(increments) >= _MOST_UNCOMPACTED or self._bytes(increments) >= self._bytes(live[:1])
+        for n_kept in range(len(live) - FEWEST_TO_COMPACT + 1):
+            oldest, *newer = live[n_kept:]
+            if self._bytes(newer) >= self._bytes([oldest]):
+                # A fold forgets deletions, which is safe only if no older folder remains.
+                rows = self._scan([oldest, *newer]) if n_kept else self.read()
+                self._commit(f"{_SNAPSHOT}-{n_kept}" if n_kept else _SNAPSHOT, rows)
+                return
 
     def _bytes(self, commits: list[_Commit]) -> int:
         return sum(self._folder_bytes(commit.path) for commit in commits)
@@ -117,12 +159,17 @@ class IncrementalTable:
     def _commit(self, label: str, rows: DataFrame) -> None:
         path = f"{self.path}/{self._next_number:09d}-{label}"
         self._next_number += 1
-        writer = parquet_writer(rows.to(self._empty.schema), self._folder_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        rows, options = rows.to(self._empty.schema), {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self._locality:
+            rows = rows.selectExpr("*", f"bigint({self._locality}) AS _place")
+            rows = rows.hint("rebalance", "_place").sortWithinPartitions("_place") if self._is_sorted else rows
+            options["parquet.block.size"] = ROW_GROUP_BYTES
+        parquet_writer(rows, self._folder_by).options(**options).save(path)
         self._commits.append(_Commit(label, path))
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], places: str | None = None) -> DataFrame:
         if not commits:
             return self._empty
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(literal_path(commit.path) for commit in commits))
+        reader = self._spark.read.schema(f"{self._schema}, _place bigint" if places else self._schema)
+        rows = reader.parquet(*(literal_path(commit.path) for commit in commits), recursiveFileLookup=True)
+        return rows.where(places).drop("_place") if places else rows

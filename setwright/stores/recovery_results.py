@@ -1,14 +1,17 @@
 """What digest searches have found so far."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.operators import keyspace, recovery
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.incremental import IncrementalTable, near, scattered
 
 RESULT_SCHEMA = "record_id bigint, issued_at timestamp_ntz, status string, plaintext string"
+SETTLED_SCHEMA = "symbol_set string, word_length int, digest string, plaintext string"
 _LEDGER_SCHEMA = "digest string, n_tasks bigint, plaintext string, solved_at timestamp_ntz"
 
 
@@ -16,22 +19,40 @@ class CurrentResults:
     """The table ``results``: one row per ``record_id``, for the latest version of the record that has been loaded."""
 
     def __init__(self, workspace: Workspace):
-        self.table = IncrementalTable(workspace, "results", RESULT_SCHEMA, recovery.latest_versions)
+        self.table = IncrementalTable(workspace, "results", RESULT_SCHEMA, recovery.latest_versions, near("record_id"))
 
     def load(self, label: str, records: DataFrame) -> None:
         """Solve the records that are new or newer than their stored result, and merge their results in."""
         if label in self.table.labels:
             return
-        stored = self.table.read().selectExpr("record_id", "issued_at AS stored_at")
+        stored = self.table.read(records.select("record_id").distinct())
         newer = (
             recovery.latest_versions(records.drop("holder"))
-            .join(stored, "record_id", "left")
+            .join(stored.selectExpr("record_id", "issued_at AS stored_at"), "record_id", "left")
             .where("stored_at IS NULL OR stored_at < issued_at")
             .drop("stored_at")
         )
         self.table.merge(label, recovery.solve(materialize(newer)))
 
 
+class SettledTargets:
+    """The table ``settled``: each digest that was sought in a keyspace, with its plaintext or, if it has none, null."""
+
+    def __init__(self, workspace: Workspace):
+        self._table = IncrementalTable(workspace, "settled", SETTLED_SCHEMA, locality=scattered("digest"))
+
+    def find(self, label: str, targets: DataFrame) -> DataFrame:
+        """A word finder that searches only for the targets that no earlier increment has settled."""
+        targets = targets.select(*keyspace.TARGET_KEY).distinct()
+        unsettled = self._table.unseen(targets, keyspace.TARGET_KEY)
+        self._table.merge(label, unsettled.join(keyspace.find_words(unsettled), keyspace.TARGET_KEY, "left"))
+        return self._table.read(targets)
+
+
+def _add_changes(changes: DataFrame) -> DataFrame:
+    return changes.selectExpr("sum(n_pending) AS n_pending")
+
+
 def _merge_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("digest").agg(
         F.expr("sum(n_tasks) AS n_tasks"), F.expr("min(plaintext) AS plaintext"), F.expr("min(solved_at) AS solved_at")
@@ -39,19 +60,32 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
 
 
 class DigestLedger:
-    """The table ``ledger``: every digest that a search task has asked for, and its plaintext once that is found."""
+    """The table ``ledger``: every digest that a search task has asked for, and its plaintext once that is found.
+
+    ``backlog_changes`` has what each increment added to the number of pending digests or took from it.
+    """
 
     def __init__(self, workspace: Workspace):
-        self.table = IncrementalTable(workspace, "ledger", _LEDGER_SCHEMA, _merge_entries)
+        self.table = IncrementalTable(workspace, "ledger", _LEDGER_SCHEMA, _merge_entries, scattered("digest"))
+        self._backlog = IncrementalTable(workspace, "backlog_changes", "n_pending bigint", _add_changes)
+        self._settled = SettledTargets(workspace)
 
     def load(self, label: str, tasks: DataFrame) -> None:
         """Search the tasks' keyspaces, and merge the outcome in by digest."""
         if label in self.table.labels:
             return
-        entries = keyspace.search(keyspace.screen_tasks(tasks.where("digest IS NOT NULL"))).selectExpr(
+        requests = keyspace.screen_tasks(tasks.where("digest IS NOT NULL"))
+        outcomes = keyspace.search(requests, partial(self._settled.find, label)).selectExpr(
             "digest", "1L AS n_tasks", "plaintext", "IF(status = 'solved', queued_at, NULL) AS solved_at"
         )
-        self.table.merge(label, _merge_entries(entries))
+        entries = materialize(_merge_entries(outcomes))
+        before = self.table.read(entries.select("digest")).selectExpr("digest", "solved_at IS NULL AS was_pending")
+        change = "count_if(solved_at IS NULL AND was_pending IS NOT FALSE) - count_if(was_pending) AS n_pending"
+        self._backlog.merge(label, entries.join(before, "digest", "left").selectExpr(change))
+        self.table.merge(label, entries)
+
+    def n_pending(self) -> int:
+        return sum(row.n_pending for row in self._backlog.read().collect())
 
     def read(self) -> DataFrame:
         """Per ``digest``: ``n_tasks``, ``status``, ``plaintext`` and when the first successful task was queued."""

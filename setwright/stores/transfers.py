@@ -9,32 +9,62 @@ from setwright.operators.chunks import PAYLOAD_SCHEMA, TRANSFER_KEY
 from setwright.sources.tables import SCHEMAS
 from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
-from setwright.stores.incremental import IncrementalTable
+from setwright.stores.incremental import IncrementalTable, near
 
+_DELIVERY_SCHEMA = (
+    "transfer_id bigint, n_chunks int, n_parts int, sender string, receiver string, n_bytes bigint, "
+    "payload_digest string"
+)
 _RECEIPT_SCHEMA = "transfer_id bigint, n_chunks int, seq int, sent_at timestamp_ntz, n_bytes int"
 _TIMEOUT_SCHEMA = "transfer_id bigint, n_chunks int, started_at timestamp_ntz, n_in_time int, version int"
 
 
+class Deliveries:
+    """``delivered`` has one row per payload, with length and digest, and ``payload_parts`` its bytes by ``part``.
+
+    The parts go in first, so no delivery ever lacks one. With ``folder_by`` they lie in a folder per value.
+    """
+
+    def __init__(self, workspace: Workspace, part_chunks: int, folder_by: str | None = None):
+        self._part_chunks = part_chunks
+        self._folder_by = folder_by
+        self.parts = IncrementalTable(workspace, "payload_parts", PAYLOAD_SCHEMA, folder_by=folder_by)
+        self.table = IncrementalTable(workspace, "delivered", _DELIVERY_SCHEMA, locality=near("transfer_id"))
+        self._announce()
+
+    def deliver(self, label: str, chunks: DataFrame) -> None:
+        """Deliver the payloads of some complete transfers."""
+        parts = chunking.assemble(chunks, self._part_chunks)
+        self.parts.merge(label, parts.hint("rebalance", self._folder_by) if self._folder_by else parts)
+        self._announce()
+
+    def _announce(self) -> None:
+        """Add the rows for all parts that have none yet, including those that a stopped run has left."""
+        for label in self.parts.labels[len(self.table.labels) :]:
+            self.table.merge(label, chunking.payload_digests(self.parts.increments(label)))
+
+
 class Reception:
-    """``delivered`` has each complete payload once. Other chunks lie in ``waiting``, and not in executor memory."""
+    """Delivers each payload once it is complete. Other chunks lie in ``waiting``, and not in executor memory."""
 
-    def __init__(self, workspace: Workspace):
-        self.delivered = IncrementalTable(workspace, "delivered", PAYLOAD_SCHEMA)
-        self.waiting = IncrementalTable(workspace, "waiting", SCHEMAS["payload_chunks"], self._undelivered)
+    def __init__(self, workspace: Workspace, part_chunks: int):
+        self.deliveries = Deliveries(workspace, part_chunks)
+        self.waiting = IncrementalTable(
+            workspace, "waiting", SCHEMAS["payload_chunks"], self._undelivered, near("transfer_id")
+        )
 
     def _undelivered(self, chunks: DataFrame) -> DataFrame:
-        return chunking.chunks_outside(chunks, self.delivered.read())
+        return self.deliveries.table.unseen(chunks, TRANSFER_KEY)
 
     def load(self, label: str, chunks: DataFrame) -> None:
         """Deliver the transfers that these chunks complete, and keep the chunks of those that are still unfinished."""
         fresh = self._undelivered(chunks)
-        earlier = self.waiting.unfolded(fresh.select(*TRANSFER_KEY).distinct())
-        progress = materialize(chunking.transfer_progress(fresh.union(earlier)).select(*TRANSFER_KEY, "is_complete"))
-        complete = chunking.chunks_of(chunks.union(self.waiting.unfolded()), progress.where("is_complete"))
+        so_far = fresh.union(self.waiting.unfolded(fresh.select(*TRANSFER_KEY).distinct()))
+        progress = materialize(chunking.transfer_progress(so_far).select(*TRANSFER_KEY, "is_complete"))
         unfinished = chunking.chunks_of(chunks, progress.where("NOT is_complete"))
         run_together(
             chunks.sparkSession,
-            lambda: self.delivered.merge(label, chunking.assemble(complete)),
+            lambda: self.deliveries.deliver(label, chunking.chunks_of(so_far, progress.where("is_complete"))),
             lambda: self.waiting.merge(label, unfinished.dropDuplicates([*TRANSFER_KEY, "seq"])),
         )
 
@@ -62,7 +92,9 @@ class Timeouts:
     def __init__(self, workspace: Workspace, minutes: int):
         workspace.pin("minutes", minutes)
         self._minutes = minutes
-        self._receipts = IncrementalTable(workspace, "receipts", _RECEIPT_SCHEMA, lambda rows: rows.distinct())
+        self._receipts = IncrementalTable(
+            workspace, "receipts", _RECEIPT_SCHEMA, lambda rows: rows.distinct(), near("transfer_id")
+        )
         self._timeouts = IncrementalTable(workspace, "timeouts", _TIMEOUT_SCHEMA, _standing_timeouts)
 
     def load(self, label: str, chunks: DataFrame) -> None:

@@ -1,74 +1,73 @@
 """Reading a stored table as a stream, and driving that stream to its end."""
 
-import hashlib
+import json
 import math
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from urllib.parse import unquote
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from setwright.sources.tables import SCHEMAS, read_table, table_path
+from setwright.sources.tables import SCHEMAS, read_table
 from setwright.storage.files import literal_path
-from setwright.storage.scratch import is_local, read_parquet
+from setwright.storage.scratch import scratch_scope
 from setwright.storage.workspace import Workspace, parquet_writer
 
 BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
+# By default a file stream silently skips a new file whose timestamp is a week older than that of the newest.
+_MAX_FILE_AGE = "36500d"
+
 
 def stream_table(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     """A table as a file stream with its declared schema, in several micro-batches.
 
-    A file is the smallest thing that a file stream can take. A table of enough files is therefore streamed where it
-    lies, and only one of very few files is first cut into smaller ones in the workspace's ``inbox``. Later runs
-    keep to the first run's choice, so that no row is read twice.
+    Files are streamed where they lie. But a file is the smallest thing that a stream can take, so if the very first
+    run finds fewer files than batches, their rows come from smaller copies in the workspace's ``inbox``.
     """
-    spark = workspace.spark
-    files = read_table(spark, data_dir, name).inputFiles()
-    source, n_files = table_path(data_dir, name), len(files)
-    inbox = workspace.path("inbox")
-    is_first_run = not workspace.files.exists(workspace.path("checkpoint"))
-    if workspace.files.exists(inbox) or (is_first_run and 0 < n_files < BATCHES):
-        for file in files:
-            _cut_into_inbox(workspace, unquote(file), SCHEMAS[name])
-        source, n_files = inbox, len(workspace.files.matching(inbox, "*/part-*"))
-    files_per_batch = min(max(math.ceil(n_files / BATCHES), 1), MOST_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(literal_path(source), recursiveFileLookup=source == inbox)
-
-
-def _cut_into_inbox(workspace: Workspace, file: str, schema: str) -> None:
-    target = workspace.path(f"inbox/{hashlib.sha256(file.encode()).hexdigest()[:16]}")
-    if not workspace.files.exists(target):
-        rows = read_parquet(workspace.spark, schema, file)
-        writer = parquet_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES))
-        workspace.files.move(workspace.prepare(writer), target)
-
-
-@contextmanager
-def _partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the partition count that it starts with, and the default of 200 is too many for one machine."""
-    setting = "spark.sql.shuffle.partitions"
-    with ExitStack() as restore:
-        if is_local(spark) and spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-            restore.callback(spark.conf.unset, setting)
-        yield
+    table = read_table(workspace.spark, data_dir, name)
+    n_files, inbox = len(table.inputFiles()), workspace.path("inbox")
+    has_started = workspace.files.exists(inbox) or workspace.files.exists(workspace.path("checkpoint"))
+    if n_files < BATCHES and not has_started:
+        _cut_into_inbox(workspace, table, inbox)
+
+    def file_stream(pattern: str, n_waiting: int) -> DataFrame:
+        files_per_batch = min(max(math.ceil(n_waiting / BATCHES), 1), MOST_FILES_PER_BATCH)
+        reader = workspace.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+        return reader.schema(SCHEMAS[name]).parquet(pattern)
+
+    # Only as a pattern may a stream's path name a file as well as a folder.
+    in_place = file_stream(f"{literal_path(data_dir.rstrip('/'))}/{{{name}.parquet}}", n_files)
+    if not workspace.files.exists(inbox):
+        return in_place
+    copied = json.loads(workspace.files.first_line(f"{inbox}/_copied.json"))
+    copies = file_stream(literal_path(inbox), len(workspace.files.matching(inbox, "part-*")))
+    return copies.union(in_place.where(~F.col("_metadata.file_path").isin(copied)))
+
+
+def _cut_into_inbox(workspace: Workspace, table: DataFrame, inbox: str) -> None:
+    n_rows = dict(table.groupBy("_metadata.file_path").count().collect())
+    folder = workspace.prepare(
+        parquet_writer(table).option("maxRecordsPerFile", math.ceil(sum(n_rows.values()) / BATCHES))
+    )
+    workspace.files.write_text(f"{folder}/_copied.json", json.dumps(list(n_rows)) + "\n")
+    workspace.files.move(folder, inbox)
 
 
 def run_to_end(workspace: Workspace, writer: DataStreamWriter) -> None:
     """Process all input that the workspace's checkpoint has not seen yet."""
-    with _partitions_for_one_machine(workspace.spark):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=workspace.path("checkpoint"))
-    query.awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=workspace.path("checkpoint")).awaitTermination()
 
 
 def for_each_batch(workspace: Workspace, data_dir: str, name: str, load: Callable[[str, DataFrame], object]) -> None:
-    """Stream a table into ``load(label, rows)``. A batch that is repeated after a stop has the same label and rows."""
+    """Stream a table into ``load(label, rows)``. A batch that is repeated after a stop has the same label and rows.
+
+    The intermediate tables of a batch are released when it ends.
+    """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        load(f"batch-{batch_id}", rows)
+        with scratch_scope(workspace.spark):
+            load(f"batch-{batch_id}", rows)
 
     run_to_end(workspace, stream_table(workspace, data_dir, name).writeStream.foreachBatch(handle))

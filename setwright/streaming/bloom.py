@@ -1,21 +1,33 @@
 """Approximate removal of repeats from a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from setwright.operators.bloom import with_bucket
-from setwright.plans.bloom import BIT_SET_FILTER, WELL_FORMED
+from setwright.operators.bloom import DEFAULT_SIZE_BITS, set_buckets, with_bucket
+from setwright.plans.bloom import WELL_FORMED, bit_set_filter, stored_filters
 from setwright.storage.workspace import Workspace
 from setwright.streaming.batches import run_to_end, stream_table
 
 
-def stream_bloom_first_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_bloom_first_seen(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size_bits: int = DEFAULT_SIZE_BITS,
+    start_from: Sequence[str] = (),
+) -> DataFrame:
     """Append to ``kept`` each element that finds its bucket clear in a filter shared by all feeds.
 
     The filter is the stream's state: one key per set bucket, spread over the cluster and bounded by the filter's
-    size. It is checkpointed with each batch, and the file sink commits each batch once.
+    size. It is checkpointed with each batch, and the file sink commits each batch once. The buckets of the stored
+    filters in the folders ``start_from`` count as set from the beginning.
     """
-    workspace = Workspace(spark, "stream_bloom_first_seen", output_dir)
+    workspace, spec = Workspace(spark, "stream_bloom_first_seen", output_dir), bit_set_filter(size_bits)
+    workspace.pin("size_bits", size_bits)
     elements = stream_table(workspace, data_dir, "packed_sets").where(WELL_FORMED)
-    kept = with_bucket(elements, "packed", BIT_SET_FILTER).dropDuplicates(["bucket"])
+    kept = with_bucket(elements, "packed", spec).dropDuplicates(["bucket"])
+    if start_from:
+        kept = kept.join(set_buckets(stored_filters(spark, start_from, spec), []), "bucket", "left_anti")
     run_to_end(workspace, kept.writeStream.format("parquet").option("path", workspace.path("kept")))
     return workspace.read("kept", "bucket bigint, set_id bigint")

@@ -1,13 +1,14 @@
 """Digest searches over streams of puzzle records and of search tasks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from setwright.operators import recovery
-from setwright.operators.hints import enumerate_hints
 from setwright.storage.workspace import Workspace
 from setwright.stores.hint_digests import HintDigestStore
-from setwright.stores.incremental import IncrementalTable
-from setwright.stores.recovery_results import RESULT_SCHEMA, DigestLedger
+from setwright.stores.incremental import IncrementalTable, near
+from setwright.stores.recovery_results import RESULT_SCHEMA, DigestLedger, SettledTargets
 from setwright.streaming.batches import for_each_batch
 
 
@@ -16,20 +17,18 @@ def stream_recover_from_hints(
 ) -> DataFrame:
     """Solve records as they arrive and append each to ``results`` once, however often it comes.
 
-    By default each batch enumerates the hints of its alphabets, which is about as fast as reading them from local
-    disk. Given ``hint_table_dir``, the output folder of ``build_hint_digest_table``, batches look their hints up
-    there and add the alphabets that are new.
+    An alphabet's hints are enumerated once and kept in ``hint_digests``, and no target is searched for twice. With
+    ``hint_table_dir``, such as the output folder of ``build_hint_digest_table``, the hints are kept there instead.
     """
     workspace = Workspace(spark, "stream_recover_from_hints", output_dir)
-    results = IncrementalTable(workspace, "results", RESULT_SCHEMA)
-    matcher = enumerate_hints
-    if hint_table_dir:
-        matcher = HintDigestStore(Workspace(spark, workspace.job, hint_table_dir)).match
+    results = IncrementalTable(workspace, "results", RESULT_SCHEMA, locality=near("record_id"))
+    hints = HintDigestStore(Workspace(spark, workspace.job, hint_table_dir) if hint_table_dir else workspace)
+    settled = SettledTargets(workspace)
 
     def load(label: str, records: DataFrame) -> None:
         if label not in results.labels:
             unseen = results.unseen(records.drop("holder"), recovery.RECORD_KEY)
-            results.merge(label, recovery.solve(unseen, matcher=matcher))
+            results.merge(label, recovery.solve(unseen, matcher=hints.match, finder=partial(settled.find, label)))
 
     for_each_batch(workspace, data_dir, "hint_records", load)
     return results.read()
@@ -42,7 +41,7 @@ def stream_search_backlog(spark: SparkSession, data_dir: str, output_dir: str |
 
     def load(label: str, tasks: DataFrame) -> None:
         ledger.load(label, tasks)
-        workspace.report("backlog", batch=label, n_pending=ledger.read().where("status = 'pending'").count())
+        workspace.report("backlog", batch=label, n_pending=ledger.n_pending())
 
     for_each_batch(workspace, data_dir, "search_tasks", load)
     return ledger.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setwright.operators.chunks import TRANSFER_KEY, payload_digests
+from setwright.operators.chunks import PART_CHUNKS, TRANSFER_KEY
 from setwright.storage.workspace import Workspace
 from setwright.stores.transfers import Reception, Timeouts
 from setwright.streaming.batches import for_each_batch
@@ -10,13 +10,15 @@ from setwright.streaming.batches import for_each_batch
 TIMEOUT_MINUTES = 10
 
 
-def stream_reassemble_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each payload to ``delivered`` once, when it is complete, and list the rest in ``incomplete``."""
+def stream_reassemble_payloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, part_chunks: int = PART_CHUNKS
+) -> DataFrame:
+    """Add each payload to ``delivered`` and ``payload_parts`` once it is complete; list the rest in ``incomplete``."""
     workspace = Workspace(spark, "stream_reassemble_payloads", output_dir)
-    reception = Reception(workspace)
+    reception = Reception(workspace, part_chunks)
     for_each_batch(workspace, data_dir, "payload_chunks", reception.load)
     workspace.write("incomplete", reception.incomplete())
-    return payload_digests(reception.delivered.read()).select(*TRANSFER_KEY, "n_bytes", "payload_digest")
+    return reception.deliveries.table.read().select(*TRANSFER_KEY, "n_bytes", "payload_digest")
 
 
 def stream_transfer_timeouts(

@@ -7,8 +7,9 @@ from setwright.operators import bitmap_packing, bloom
 from setwright.operators.bloom import FilterSpec
 from setwright.plans import bloom as jobs
 from setwright.plans import bloom_sql
+from setwright.storage.workspace import Workspace
 from setwright.streaming.bloom import stream_bloom_first_seen
-from tests.support import read_report, rows_of, run_sql, sha
+from tests.support import at, pack, read_output, read_report, rows_of, run_sql, sha, write_tables
 
 
 @pytest.mark.parametrize("size_bits", [1000, bloom.DEFAULT_SIZE_BITS, 2**40])
@@ -19,6 +20,45 @@ def test_a_filter_of_any_size_keeps_all_members_once_and_few_others(spark, size_
     assert len(passed) - 100 <= 2 * 1900 * 100 / size_bits
 
 
+@pytest.mark.parametrize("hash_name", ["xxhash64", "sha256"])
+def test_a_filter_keeps_its_members_whatever_type_they_are_probed_as(spark, hash_name):
+    spec, numbers = FilterSpec(hash_name=hash_name), spark.range(-500, 500)
+    day = "date_add(DATE '2025-01-01', int(id))"
+    probes = {
+        "id": [f"CAST(id AS {kind})" for kind in ("int", "smallint", "decimal(9, 2)", "double", "string")],
+        "id / 4": ["CAST(id / 4 AS decimal(9, 3))", "float(id / 4)"],
+        day: [f"CAST({day} AS timestamp_ntz)"],
+    }
+    for member, spellings in probes.items():
+        members = bloom.build_filters(numbers, member, spec)
+        assert {bloom.semi_join(numbers, probe, members, spec).count() for probe in spellings} == {1000}
+
+
+def test_jobs_take_a_size_and_go_on_from_stored_filters(spark, tmp_path):
+    # A bit set of one small word has the fingerprint 1234 XOR that word.
+    def feed(name, *elements):
+        rows = [(number, source, pack(bucket ^ 1234), at()) for number, (source, bucket) in enumerate(elements)]
+        return write_tables(tmp_path / name, {"packed_sets": rows})
+
+    monday, tuesday = feed("monday", ("feed_00", 1), ("b", 2)), feed("tuesday", ("b", 101), ("b", 2), ("feed_00", 3))
+    jobs.bloom_build(spark, monday, str(tmp_path), size_bits=100)
+    options = {"size_bits": 100, "start_from": [str(tmp_path / "filters")]}
+    assert sorted(rows_of(jobs.bloom_build(spark, tuesday, **options))) == [("b", 0, 0b110), ("feed_00", 0, 0b1010)]
+    assert list(rows_of(jobs.bloom_semi_join(spark, tuesday, **options))) == [(0, "b", 1)]
+    assert [row[-1] for row in sorted(rows_of(jobs.bloom_first_seen(spark, tuesday, **options)))] == [True, False, True]
+    assert sorted(rows_of(stream_bloom_first_seen(spark, tuesday, **options))) == [(3, 2)]
+
+    kept = Workspace(spark, "test", str(tmp_path / "kept"))
+    for _ in range(2):
+        figures = sorted(rows_of(jobs.keep_filters(kept, tuesday, **options)))
+        assert figures == [(100, "b", 2, 3, 2, 1, 3), (100, "feed_00", 2, 4, 1, 0, 3)]
+    assert read_output(spark, kept.root, "union", "word", "size_bits", "hash_name") == [(0b1110, 100, "fingerprint")]
+    with pytest.raises(InputError, match="differ"):
+        jobs.bloom_build(spark, tuesday, start_from=options["start_from"])
+    with pytest.raises(InputError, match="other filter_settings"):
+        jobs.keep_filters(kept, tuesday, size_bits=101)
+
+
 def test_the_portable_hash_can_be_computed_without_spark(spark):
     built = bloom.build_filters(spark.range(50), "id", FilterSpec(2048, "sha256"))
     assert set(rows_of(bloom.set_buckets(built, []))) == {(int(sha(str(i))[:15], 16) % 2048,) for i in range(50)}

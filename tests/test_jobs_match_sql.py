@@ -101,6 +101,7 @@ STATEMENTS = {
     bloom.bloom_merge: bloom_sql.WEEKLY_FILTERS,
     bloom.bloom_semi_join: bloom_sql.MAYBE_KNOWN,
     bloom.bloom_first_seen: bloom_sql.FIRST_SEEN,
+    bloom.upsert_bloom_filters: bloom_sql.KEPT_FILTERS,
     bloom.bloom_size_audit: bloom_sql.SIZE_AUDIT,
     bloom.ship_bloom_filter: bloom_sql.SHIPPED_CHUNKS,
     transfers.chunk_payloads: transfers_sql.PAYLOAD_CHUNKS,

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from setwright.concurrency import run_together
 from setwright.literals import local_table
 from setwright.operators import keyspace
 from setwright.plans import (
     bitmaps,
     bitmaps_sql,
+    bloom,
+    bloom_sql,
     keyspaces,
     keyspaces_sql,
     profiling,
@@ -21,10 +24,12 @@ from setwright.plans import (
     transfers_sql,
 )
 from setwright.sources.tables import SCHEMAS
+from setwright.storage.scratch import materialize
 from setwright.storage.workspace import Workspace
 from setwright.stores import incremental
 from setwright.stores.incremental import IncrementalTable
 from setwright.stores.recovery_results import CurrentResults
+from setwright.streaming.batches import for_each_batch
 from setwright.streaming.bitmaps import stream_bitmap_build, stream_bitmap_changes
 from setwright.streaming.bloom import stream_bloom_first_seen
 from setwright.streaming.profiling import stream_discover_inds
@@ -44,7 +49,8 @@ def run_until_stopped(spark):
     merge, countdowns = IncrementalTable.merge, {}
 
     def merge_then_stop(table, label, rows):
-        n_left = next(countdowns.get(Path(table.path).parent, itertools.repeat(1)))
+        watched = [folder for folder in Path(table.path).parents if folder in countdowns]
+        n_left = next(countdowns[watched[0]]) if watched else 1
         stored = merge(table, label, rows) if n_left >= 0 else None
         if n_left <= 0:
             raise Stopped("stopped on purpose")
@@ -64,18 +70,21 @@ def run_until_stopped(spark):
         yield run
 
 
-# Jobs that keep two tables are stopped between the two merges of their second increment.
+# Jobs that keep several tables are stopped between the merges of their second increment.
 RESUMABLE = {
-    profiling.upsert_table_attribute_sets: (1, profiling_sql.TABLE_VALUE_INDEX),
+    profiling.upsert_table_attribute_sets: (3, profiling_sql.TABLE_VALUE_INDEX),
     recovery.upsert_recovery_results: (1, recovery_sql.LATEST_OUTCOMES),
     bitmaps.bitmap_apply_changes: (2, bitmaps_sql.CHANGED_WORDS),
-    transfers.chunk_digest_store: (3, transfers_sql.CHUNK_USAGE),
+    bloom.upsert_bloom_filters: (1, bloom_sql.KEPT_FILTERS),
+    transfers.reassemble_payloads: (1, transfers_sql.TRANSFER_STATUS),
+    transfers.transfer_payloads: (1, transfers_sql.DELIVERIES),
+    transfers.chunk_digest_store: (4, transfers_sql.CHUNK_USAGE),
     stream_discover_inds: (3, profiling_sql.SIZED_INCLUSIONS),
-    stream_recover_from_hints: (2, recovery_sql.OUTCOMES),
-    stream_search_backlog: (2, keyspaces_sql.DIGEST_LEDGER),
+    stream_recover_from_hints: (5, recovery_sql.OUTCOMES),
+    stream_search_backlog: (5, keyspaces_sql.DIGEST_LEDGER),
     stream_bitmap_build: (2, bitmaps_sql.DATED_WORDS),
-    stream_bitmap_changes: (3, bitmaps_sql.WORDS_FROM_CHANGES),
-    stream_reassemble_payloads: (3, transfers_sql.COMPLETE_TRANSFERS),
+    stream_bitmap_changes: (5, bitmaps_sql.WORDS_FROM_CHANGES),
+    stream_reassemble_payloads: (5, transfers_sql.COMPLETE_TRANSFERS),
     stream_transfer_timeouts: (3, transfers_sql.TIMEOUTS),
 }
 
@@ -143,6 +152,38 @@ def test_the_value_index_takes_in_lines_that_land_after_a_run(spark, tmp_path):
         assert_matches_sql(index, data_dir, profiling_sql.TABLE_VALUE_INDEX)
 
 
+def test_the_value_index_counts_late_tied_and_rewritten_lines_once(spark, tmp_path, run_until_stopped):
+    def lines(*landings):
+        return [(line_id, 1, value, at(days=day)) for line_id, value, day in landings]
+
+    data_dir = write_tables(tmp_path / "data 1%", {"export_files": [(1, "t.csv", "a", None)]})
+    add_file(data_dir, "export_lines", lines((1, "x", 1), (2, "y", 3)))
+    run_until_stopped(1, profiling.upsert_table_attribute_sets, data_dir, tmp_path / "out")
+    add_file(data_dir, "export_lines", lines((3, "y", 2), (4, "tied", 3), (5, "x", 4)))
+    profiling.upsert_table_attribute_sets(spark, data_dir, str(tmp_path / "out"))
+    add_file(data_dir, "export_lines", lines((1, "x", 1), (6, "late", 0)))
+    assert sorted(rows_of(profiling.upsert_table_attribute_sets(spark, data_dir, str(tmp_path / "out")))) == [
+        ("t", "late", "a", 1, at(days=0)),
+        ("t", "tied", "a", 1, at(days=3)),
+        ("t", "x", "a", 2, at(days=1)),
+        ("t", "y", "a", 2, at(days=2)),
+    ]
+
+
+def test_a_one_file_table_comes_in_several_batches_whose_intermediate_tables_are_released(spark, odd_dir):
+    n_rows, files = [], []
+
+    def load(label, tasks):
+        (kept,) = run_together(spark, lambda: materialize(tasks))
+        n_rows.append(kept.count())
+        files.extend(Path(file.removeprefix("file://")) for file in kept.inputFiles())
+        assert files[-1].exists()
+
+    for_each_batch(Workspace(spark, "test"), odd_dir, "search_tasks", load)
+    assert sorted(n_rows) == [5, 6, 6]
+    assert not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("n_files", [1, 4])
 def test_a_restarted_stream_picks_up_new_files_and_remembers_its_filter(spark, tmp_path, n_files):
     data_dir, output_dir = str(tmp_path / "data"), str(tmp_path / "out")
@@ -152,7 +193,7 @@ def test_a_restarted_stream_picks_up_new_files_and_remembers_its_filter(spark, t
     add_file(data_dir, "packed_sets", [(10, None, pack(0), at()), (11, None, pack(11), at())])
     kept = stream_bloom_first_seen(spark, data_dir, output_dir)
     assert sorted(row.set_id for row in kept.collect()) == [*range(n_files), 11]
-    assert (tmp_path / "out" / "inbox").exists() == (n_files == 1)
+    assert len(list(tmp_path.glob("out/inbox/**/part-*"))) == (n_files == 1)
 
 
 def test_a_stream_reads_no_row_twice_when_old_files_have_expired(spark, tmp_path):

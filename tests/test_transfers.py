@@ -11,7 +11,9 @@ from setwright.plans import transfers, transfers_sql
 from setwright.sources.tables import SCHEMAS, read_table
 from setwright.storage.workspace import Workspace
 from setwright.stores.chunk_store import ChunkStore
-from tests.support import assert_matches_sql, at, rows_of, sha, write_tables
+from setwright.stores.transfers import Deliveries
+from setwright.streaming.transfers import stream_reassemble_payloads
+from tests.support import assert_matches_sql, at, read_output, rows_of, sha, write_tables
 
 
 @pytest.mark.parametrize("part_chunks", [3, chunking.PART_CHUNKS])
@@ -40,10 +42,10 @@ def test_a_payload_of_twenty_mebibytes_arrives_unchanged(spark, tmp_path):
 def test_a_rerun_delivers_nothing_twice(spark, odd_dir, tmp_path):
     transfers.transfer_payloads(spark, odd_dir, str(tmp_path))
     assert_matches_sql(transfers.transfer_payloads(spark, odd_dir, str(tmp_path)), odd_dir, transfers_sql.DELIVERIES)
-    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "delivered"))
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "payload_parts"))
     sent = read_table(spark, odd_dir, "payloads").where("payload IS NOT NULL").drop("sent_at")
     assert rows_of(written.select("transfer_id", "sender", "receiver", "payload")) == rows_of(sent)
-    assert list(tmp_path.glob("delivered/*/folder=north"))
+    assert list(tmp_path.glob("payload_parts/*/folder=north"))
 
 
 def test_nothing_is_delivered_if_a_chunk_is_missing(spark, odd_dir, tmp_path, monkeypatch):
@@ -52,6 +54,7 @@ def test_nothing_is_delivered_if_a_chunk_is_missing(spark, odd_dir, tmp_path, mo
     with pytest.raises(VerificationError):
         transfers.transfer_payloads(spark, odd_dir, str(tmp_path))
     assert not (tmp_path / "delivered").exists()
+    assert not (tmp_path / "payload_parts").exists()
 
 
 def test_a_later_run_finishes_a_transfer_from_the_chunks_kept(spark, tmp_path):
@@ -68,6 +71,45 @@ def test_a_later_run_finishes_a_transfer_from_the_chunks_kept(spark, tmp_path):
     assert list(rows_of(second)) == [(1, 2, "complete", 2, 2, sha("ab"))]
 
 
+def test_runs_in_one_folder_finish_each_other_s_transfers_and_keep_earlier_payloads(spark, tmp_path):
+    days = [[(1, 1, 2, b"b"), (2, 0, 1, b"whole")], [(1, 0, 2, b"a"), (3, 0, 2, b"half")], [(1, 0, 2, b"a")]]
+    for day, chunks in enumerate(days):
+        rows = [(*chunk[:3], "west", "east", chunk[3], at()) for chunk in chunks]
+        data_dir = write_tables(tmp_path / str(day), {"payload_chunks": rows})
+        status = transfers.reassemble_payloads(spark, data_dir, str(tmp_path / "out"))
+    assert sorted(rows_of(status).elements()) == [
+        (1, 2, "complete", 2, 2, sha("ab")),
+        (2, 1, "complete", 1, 5, sha("whole")),
+        (3, 2, "incomplete", 1, 4, None),
+    ]
+    assert read_output(spark, tmp_path, "out/payload_parts/*", "transfer_id", "payload") == [(1, b"ab"), (2, b"whole")]
+    assert read_output(spark, tmp_path, "out/pending_chunks", "transfer_id", "chunk") == [(3, b"half")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [transfers.transfer_payloads, transfers.reassemble_payloads, stream_reassemble_payloads],
+    ids=lambda job: job.__name__,
+)
+def test_a_payload_of_many_parts_is_one_delivery(spark, tmp_path, job):
+    pieces = [random.Random(seq).randbytes(chunking.CHUNK_BYTES) for seq in range(5)]
+    values = {1: b"".join(pieces), 2: b"small"}
+    chunks = [(1, seq, 5, pieces[seq]) for seq in (3, 0, 4, 1, 2, 0)]
+    tables = {
+        "payloads": [(number, "west", "east", value, at()) for number, value in values.items()],
+        "payload_chunks": [(*chunk[:3], "west", "east", chunk[3], at()) for chunk in [*chunks, (2, 0, 1, b"small")]],
+    }
+    job(spark, write_tables(tmp_path / "data", tables), str(tmp_path), part_chunks=2)
+    deliveries = Deliveries(Workspace(spark, "reader", str(tmp_path)), part_chunks=2)
+    delivered = deliveries.table.read().select("transfer_id", "n_parts", "sender", "receiver", "payload_digest")
+    assert sorted(rows_of(delivered).elements()) == [
+        (1, 3, "west", "east", sha(values[1])),
+        (2, 1, "west", "east", sha(values[2])),
+    ]
+    parts = deliveries.parts.read().orderBy("transfer_id", "part").collect()
+    assert b"".join(row.payload for row in parts) == values[1] + values[2]
+
+
 def test_the_chunk_store_keeps_bytes_once_and_notices_a_payload_it_cannot_restore(spark, tmp_path):
     def payloads(*values):
         return local_table(spark, [(i, None, "east", value, at()) for i, value in values], SCHEMAS["payloads"])
