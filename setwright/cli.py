@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from setwright import jobs
 from setwright.errors import InputError, VerificationError
+from setwright.operators.bloom import DEFAULT_SIZE_BITS
 from setwright.operators.cells import bare_names, qualified_names, shortest_names, unpivot_cells
+from setwright.plans.bloom import keep_filters
 from setwright.plans.profiling import write_inclusion_report
 from setwright.plans.uploads import recover_records
 from setwright.sources.csv_folder import read_csv_folder
@@ -53,22 +55,33 @@ def _recover(arguments: argparse.Namespace) -> None:
         quote_char=arguments.quote,
         escape_char=arguments.escape,
         trim_leading=arguments.trim_leading,
+        strict_quotes=arguments.strict_quotes,
     )
     workspace = _open_workspace(arguments, "recover")
     results = recover_records(read_records(workspace.spark, arguments.path, dialect, arguments.multi_line), workspace)
     results.groupBy("status").count().orderBy("status").show()
 
 
+def _keep_filters(arguments: argparse.Namespace) -> None:
+    workspace = _open_workspace(arguments, "filters")
+    figures = keep_filters(workspace, arguments.data_dir, arguments.size_bits, arguments.start_from)
+    workspace.write("answer", figures).orderBy("feed").show()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs.all_jobs()[arguments.job]
+    options = jobs.parse_options(job, arguments.option)
     workspace = _open_workspace(arguments, arguments.job)
-    options = {"output_dir": workspace.root} if jobs.takes_output_dir(job) else {}
+    if jobs.takes_output_dir(job):
+        options["output_dir"] = workspace.root
     workspace.write("answer", job(workspace.spark, arguments.data_dir, **options)).show()
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in jobs.all_jobs().items():
         print(f"{name:28} {jobs.summary(job)}")
+        if options := jobs.option_names(job):
+            print(f"{'':28} Options: {', '.join(options)}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     recover.add_argument("--quote", default=Dialect.quote_char)
     recover.add_argument("--escape", default=Dialect.escape_char)
     recover.add_argument("--trim-leading", action=argparse.BooleanOptionalAction, default=Dialect.trim_leading)
+    recover.add_argument("--strict-quotes", action="store_true", help="ignore all text outside quotes")
     recover.add_argument(
         "--multi-line",
         action=argparse.BooleanOptionalAction,
@@ -102,9 +116,18 @@ def _parser() -> argparse.ArgumentParser:
     )
     recover.set_defaults(action=_recover)
 
+    filters = commands.add_parser("filters", parents=[common], help="add new bit sets to each feed's Bloom filter")
+    filters.add_argument("data_dir", help="the folder of the Parquet tables")
+    filters.add_argument("--size-bits", type=int, default=DEFAULT_SIZE_BITS, help="default: %(default)s")
+    filters.add_argument(
+        "--start-from", action="append", default=[], metavar="FOLDER", help="the 'filters' of another run; repeatable"
+    )
+    filters.set_defaults(action=_keep_filters)
+
     run = commands.add_parser("run", parents=[common], help="run a job and write what it returns to 'answer'")
     run.add_argument("job", choices=jobs.all_jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder of the Parquet tables")
+    run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="as 'jobs' lists; repeatable")
     run.set_defaults(action=_run)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)

@@ -3,11 +3,14 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import NoneType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from setwright import plans, streaming
+from setwright.errors import InputError
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -32,5 +35,24 @@ def takes_output_dir(job: Callable[..., DataFrame]) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
+def option_names(job: Callable[..., DataFrame]) -> list[str]:
+    return [name for name in list(inspect.signature(job).parameters)[2:] if name != "output_dir"]
+
+
+def parse_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into arguments of the types that a job declares. For a list, repeat the name."""
+    options: dict = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in option_names(job):
+            raise InputError(f"{job.__name__} has no option {name}; it has {', '.join(option_names(job)) or 'none'}")
+        declared = inspect.signature(job).parameters[name].annotation
+        kind = next((member for member in get_args(declared) if member is not NoneType), declared)
+        try:
+            options[name] = [*options.get(name, []), kind(text)] if get_origin(declared) is Sequence else kind(text)
+        except ValueError as error:
+            raise InputError(f"{text!r} is no value for {name}") from error
+    return options
+
+
 def summary(job: Callable[..., DataFrame]) -> str:
     return inspect.getdoc(job).splitlines()[0]

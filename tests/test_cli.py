@@ -3,7 +3,7 @@
 import pytest
 
 from setwright.cli import main
-from tests.support import read_report, sha, text_lines
+from tests.support import read_output, read_report, sha, text_lines, write_tables
 
 
 def test_profile_prints_and_writes_the_report(spark, tmp_path, capsys):
@@ -35,6 +35,24 @@ def test_run_writes_what_a_job_returns(spark, odd_dir, tmp_path):
     assert tuple(spark.read.parquet(str(tmp_path / "answer")).where("bitmap_id = 2").first()) == (2, 3, False, 65, 2)
 
 
+def test_run_passes_options_of_the_declared_types(spark, odd_dir, tmp_path, capsys):
+    options = ["--option", "sizes=64", "--option", "sizes=128", "--option", "feed=feed_01"]
+    assert main(["run", "bloom_size_audit", odd_dir, "--output", str(tmp_path), *options]) == 0
+    assert read_output(spark, tmp_path, "answer", "size_bits") == [(64,), (128,)]
+    assert main(["run", "bloom_build", odd_dir, "--option", "colour=red"]) == 1
+    assert main(["run", "bloom_build", odd_dir, "--option", "size_bits=many"]) == 1
+    assert "it has size_bits, start_from" in capsys.readouterr().err
+
+
+def test_filters_have_the_given_size_and_start_from_those_of_another_run(spark, odd_dir, tmp_path):
+    nothing = write_tables(tmp_path / "nothing", {"packed_sets": []})
+    assert main(["filters", odd_dir, "--output", str(tmp_path / "a"), "--size-bits", "999"]) == 0
+    again = ["filters", nothing, "--start-from", str(tmp_path / "a" / "filters")]
+    assert main([*again, "--output", str(tmp_path / "b"), "--size-bits", "999"]) == 0
+    assert read_output(spark, tmp_path, "b/filters", "*") == read_output(spark, tmp_path, "a/filters", "*") != []
+    assert main(again) == 1
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "bitmap_lookup                For each probe, whether its bit is set." in capsys.readouterr().out
