@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
-    return {
-        name: job for module in modules for name, job in vars(module).items() if _is_job(name, job, module.__name__)
-    }
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {name: job for name, job in vars(module).items() if _is_job(name, job, module.__name__)}
 
 
 def _is_job(name: str, value: object, module: str) -> bool:

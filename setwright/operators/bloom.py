@@ -150,6 +150,12 @@ def semi_join(
     return joined.where(bits.has_bit(word, "bucket")).select(*rows.columns, "bucket")
 
 
+def prefilter(rows: DataFrame, value: str, members: DataFrame) -> DataFrame:
+    """Ahead of an exact join with a stored table, drop at least seven in eight of the rows whose ``value`` it lacks."""
+    spec = FilterSpec.sized_for(members.count(), bits_per_element=8)
+    return semi_join(rows, value, build_filters(members, value, spec), spec).drop("bucket")
+
+
 def set_buckets(filters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per filter and ``bucket`` that is set in it."""
     return explode_positions(filters, keys, "bucket")

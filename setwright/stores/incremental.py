@@ -97,11 +97,14 @@ class IncrementalTable:
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose ``keys`` the table does not have.
 
-        The keys on both sides are found first. They are normally few, so the rows, however wide, need no shuffle.
+        Of a large table, the keys on both sides are found first. They are normally few, so wide rows need no shuffle.
         """
         if not self._commits:
             return rows
-        seen = materialize(self.read(rows.select(*keys).distinct()).select(*keys))
+        if self._bytes(self._live()) < PREFILTER_FROM_BYTES:
+            seen = self.read().select(*keys)
+        else:
+            seen = materialize(self.read(rows.select(*keys).distinct()).select(*keys))
         return lookup(rows, seen, keys, "left_anti").select(*rows.columns)
 
     def increments(self, *labels: str, keys: DataFrame | None = None) -> DataFrame:
