@@ -4,6 +4,8 @@ Each stage takes the session, its predecessor's documents and the data folder. A
 were given. Null and empty texts, null sources, repeated rows, empty tables and further columns are all accepted.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = workspace.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the Parquet tables 'documents' and 'labels'")
+    parser.add_argument("output_dir", help="gets a subfolder for each stage")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data_dir, arguments.output_dir)

@@ -5,6 +5,7 @@ The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``d
 """
 
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from setwright.llm.embedding_dedup import near_duplicate_classes
 from setwright.llm.licenses import scan_licenses
 from setwright.llm.line_templates import drop_template_lines
 from setwright.llm.ngram_join import jaccard_classes
-from setwright.llm.token_store import write_store
+from setwright.llm.token_store import TokenStore, write_store
 from setwright.llm.top_k import top_k_search
 from setwright.sources.tables import read_table
 from setwright.storage.workspace import Workspace
@@ -38,9 +39,9 @@ def store_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to the token store ``tokens``, and read back each one's place, length and checksum."""
-    root = Workspace(spark, "store_token_ids", output_dir).path("tokens")
-    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    store = write_store(read_table(spark, data_dir, "documents"), root, tokenizer, END_OF_DOCUMENT_ID)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    writer = SimpleNamespace(save=lambda root: write_store(docs, root, tokenizer, END_OF_DOCUMENT_ID))
+    store = TokenStore(spark, Workspace(spark, "store_token_ids", output_dir).save("tokens", writer))
     return store.read().selectExpr(
         "doc_id", "start", "length(packed_ids) div 4 AS n_tokens", "crc32(packed_ids) AS ids_crc32"
     )

@@ -215,7 +215,5 @@ def _seats(candidates: DataFrame) -> DataFrame:
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidates' texts. A Bloom filter drops nearly all others before they are shuffled."""
-    spec = bloom.FilterSpec.sized_for(candidates.count(), bits_per_element=8)
-    likely = bloom.semi_join(texts, "id", bloom.build_filters(candidates, "id", spec), spec).drop("bucket")
-    found = likely.distinct().join(candidates, ["id", "text_hash"])
+    found = bloom.prefilter(texts, "id", candidates).distinct().join(candidates, ["id", "text_hash"])
     return found.select("id", "n_copies", "bands", "text")

@@ -10,6 +10,8 @@ from tokenizers import Tokenizer
 
 from setwright.literals import local_table
 from setwright.llm import jobs, jobs_sql
+from setwright.llm.__main__ import main
+from setwright.llm.token_store import TokenStore
 from tests.llm.support import VECTORS, by_id
 from tests.support import assert_matches_sql
 
@@ -42,6 +44,13 @@ def test_stored_token_ids(spark, larger_dir, corpus):
     assert sorted(map(tuple, jobs.store_token_ids(many_shards, larger_dir).collect())) == list(expected)
 
 
+def test_a_rerun_from_the_command_line_replaces_the_token_store(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        main(["store_token_ids", sample_dir, str(tmp_path)])
+    n_bytes = TokenStore(spark, str(tmp_path / "tokens")).read().selectExpr("sum(length(packed_ids))").first()[0]
+    assert n_bytes == 4 * spark.read.parquet(str(tmp_path / "answer")).selectExpr("sum(n_tokens)").first()[0]
+
+
 def test_piece_digests(spark, larger_dir, corpus):
     library = SentencePieceProcessor(model_file=jobs.piece_model())
     found = by_id(jobs.piece_round_trip(spark, larger_dir))
