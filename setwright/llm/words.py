@@ -42,18 +42,23 @@ class Words:
         return pc.index_in(self.distinct, value_set=vocabulary).fill_null(-1).to_numpy()
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """Split non-null texts at runs of the given ASCII characters."""
+def split_words(texts: pa.Array, separators: bytes, detached: bytes = b"") -> Words:
+    """Split non-null texts at runs of some ASCII characters, and between an ASCII letter and a ``detached`` one."""
     content, text_bounds = bytes_of(texts)
-    is_letter = bytes(code not in separators for code in range(256))
-    in_word = np.frombuffer(content.tobytes().translate(is_letter), bool)
+    in_word = ~_is_among(content, separators)
     after_break = np.concatenate([[True], ~in_word])
+    if detached:
+        after_break[1:-1] |= _is_among(content[:-1], string.ascii_letters.encode()) & _is_among(content[1:], detached)
     after_break[text_bounds] = True
     begins = in_word & after_break[:-1]
     bounds = np.searchsorted(np.flatnonzero(begins), text_bounds)
     return Words.cut(content[in_word], np.flatnonzero(begins[in_word]), bounds)
 
 
+def _is_among(content: np.ndarray, characters: bytes) -> np.ndarray:
+    return np.frombuffer(content.tobytes().translate(bytes(code in characters for code in range(256))), bool)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The words of non-null texts in lower case and without ASCII punctuation."""
     return split_words(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERIC)
@@ -75,10 +80,10 @@ class WordCache:
         if self._n_bytes > self._max_bytes:
             self._known, self._n_bytes = {}, 0
         spellings = words.spellings()
-        new = [word for word in spellings if word not in self._known]
-        for word, translation in zip(new, self._translate(new), strict=True):
-            self._known[word] = translation
-            self._n_bytes += len(word) + len(translation) + self._ENTRY_OVERHEAD
-        translations = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        content, word_bounds = bytes_of(translations.take(words.codes))
+        translations = list(map(self._known.get, spellings))
+        new = [code for code, translation in enumerate(translations) if translation is None]
+        for code, translation in zip(new, self._translate([spellings[code] for code in new]), strict=True):
+            translations[code] = self._known[spellings[code]] = translation
+            self._n_bytes += len(spellings[code]) + len(translation) + self._ENTRY_OVERHEAD
+        content, word_bounds = bytes_of(pa.array(translations, pa.large_binary()).take(words.codes))
         return binary_array(content, word_bounds[words.bounds])

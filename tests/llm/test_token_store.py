@@ -2,14 +2,17 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from setwright.errors import InputError, VerificationError
 from setwright.literals import local_table
 from setwright.llm.jobs import tokenizer_file
-from setwright.llm.token_store import TokenStore, write_store
+from setwright.llm.token_store import TokenStore, _Encoder, write_store
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, long_text, prose, with_clashes
 
 WORDS = "word_bpe_49k.json"
@@ -37,6 +40,19 @@ def test_ids_equal_those_of_whole_texts_and_follow_each_other(spark, tmp_path, n
     assert stored(store) == list(zip(range(len(ids)), np.cumsum([0, *map(len, ids)]), ids))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return _Encoder(tokenizer_file(WORDS), 2), Tokenizer.from_file(tokenizer_file(WORDS))
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text() | st.text("aSt'.,!?;:<|1 \né\u0301\u0338Σİ"))
+def test_encoding_word_by_word_changes_no_id(encoders, text):
+    by_word, whole = encoders
+    (serialized,) = by_word.serialize(pa.array([text]))
+    assert np.frombuffer(serialized, "<u2").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_null_and_repeated_ids_are_all_stored(spark, tmp_path):
     docs = local_table(spark, [(5, "a", None), (None, None, None), (5, "a", None), (-1, "", None)], DOCUMENTS)
     store = write_store(docs, str(tmp_path), tokenizer_file(WORDS), 2)
