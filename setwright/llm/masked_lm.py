@@ -3,16 +3,13 @@
 A small network predicts a word from the words on both sides of it. A document's score is the sum, over all its words,
 of the log-probability of each word given its neighbours. Fluent text scores high, and junk or shuffled text low.
 
-The embeddings of the neighbours feed one hidden layer, which first predicts a class of words and then a word of that
-class. Words outside the vocabulary stand as one of a few tokens chosen by their ending, whose probability is spread
-evenly over the different words that it stands for in the corpus. The vocabulary is counted over all documents, and all
+Words outside the vocabulary stand as one of a few tokens chosen by their ending, whose probability is spread evenly
+over the different words that it stands for in the corpus. The vocabulary is counted over all documents, and all
 documents are trained on: every task runs gradient descent on its part, and the results are averaged after each round.
 """
 
-import copy
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +20,8 @@ from pyspark.sql import functions as F
 from setwright.deployment import share
 from setwright.llm.batches import bytes_of, map_slices, run_sums, slices, with_computed
 from setwright.llm.columns import text_of
-from setwright.llm.words import plain_words
+from setwright.llm.window_network import WindowNetwork
+from setwright.llm.words import Words, plain_words
 from setwright.storage.scratch import materialize
 
 _ENDINGS = 64
@@ -44,7 +42,7 @@ class TrainingPlan:
     vocabulary_size: int = 4096
     window: int = 2
     embedding_size: int = 16
-    hidden_size: int = 32
+    width: int = 32
     n_classes: int = 32
     epochs: int = 1
     rounds: int = 3
@@ -54,132 +52,65 @@ class TrainingPlan:
     seed: int = 0
 
 
-class MaskedModel:
-    """A vocabulary with its network. All weights lie in the one vector ``parameters``.
-
-    Tokens are the words of the vocabulary and the endings of other words, numbered from the most frequent on.
-    """
+class Vocabulary:
+    """The tokens: some words, and the endings of all others, numbered from the most frequent on."""
 
-    def __init__(self, plan: TrainingPlan, words: pa.Array, counts: np.ndarray, n_rare_words: np.ndarray):
-        """``counts`` has the occurrences of the ``words`` and then of the other words with each ending."""
-        self.plan = plan
+    def __init__(self, words: pa.Array, counts: np.ndarray, n_rare_words: np.ndarray):
+        """``counts`` has the occurrences of the ``words``, and then those of the ``n_rare_words`` with each ending."""
         self._words = words
         by_frequency = np.argsort(-counts, kind="stable")
         self._token_of = np.argsort(by_frequency).astype(np.int32)
-        self._spelling_cost = np.concatenate([np.zeros(len(words)), np.log1p(n_rare_words)])[by_frequency]
-        frequencies = counts[by_frequency] + 1.0
-
-        # Classes of equal mass in the square roots of the frequencies keep the softmax of a typical word small.
-        mass = np.cumsum(np.sqrt(frequencies))
-        last_tokens = np.searchsorted(mass, np.linspace(0, mass[-1], plan.n_classes + 1)[1:])
-        self._class_bounds = np.unique([0, *last_tokens + 1])
-        self._class_of = np.repeat(np.arange(len(self._class_bounds) - 1, dtype=np.int16), np.diff(self._class_bounds))
-
-        n_tokens, n_classes = len(frequencies), len(self._class_bounds) - 1
-        self._shapes = {
-            "embeddings": (n_tokens + 1, plan.embedding_size),
-            "hidden": (2 * plan.window * plan.embedding_size, plan.hidden_size),
-            "classes": (n_classes, plan.hidden_size),
-            "class_bias": (n_classes, 1),
-            "tokens": (n_tokens, plan.hidden_size),
-            "token_bias": (n_tokens, 1),
-        }
-        self.parameters = np.zeros(sum(map(np.prod, self._shapes.values())), np.float32)
-        # With these biases and no output weights, the untrained network is the unigram model.
-        layers, random = self._layers(self.parameters), np.random.default_rng(plan.seed)
-        layers["token_bias"][:, 0] = np.log(frequencies / frequencies.sum())
-        layers["class_bias"][:, 0] = np.log(run_sums(frequencies, self._class_bounds) / frequencies.sum())
-        layers["embeddings"][:] = random.normal(0, 0.3, self._shapes["embeddings"])
-        layers["hidden"][:] = random.normal(0, len(layers["hidden"]) ** -0.5, self._shapes["hidden"])
-
-    def _layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        parts = np.split(vector, np.cumsum([np.prod(shape) for shape in self._shapes.values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)}
-
-    def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of all texts with padding around each, the places of the real ones, and each text's bounds."""
-        words = plain_words(texts)
+        self.frequencies = counts[by_frequency] + 1.0
+        self.spelling_costs = np.concatenate([np.zeros(len(words)), np.log1p(n_rare_words)])[by_frequency]
+
+    def tokens(self, words: Words) -> np.ndarray:
         known = words.places_in(self._words)
-        tokens = self._token_of[np.where(known >= 0, known, len(self._words) + _endings(words.distinct))]
-        padding = self.plan.window * np.repeat(np.arange(1, len(texts) + 1), words.counts)
-        places = np.arange(len(words.codes)) + padding
-        stream = np.full(len(places) + self.plan.window * (len(texts) + 1), len(self._token_of), np.int32)
-        stream[places] = tokens[words.codes]
-        return stream, places, words.bounds
-
-    def predict(self, stream: np.ndarray, places: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The log-probability of the token at each place. The gradient of their sum is added to ``gradient``."""
-        layers = self._layers(self.parameters)
-        order = np.argsort(self._class_of[stream[places]], kind="stable")
-        targets = stream[places[order]]
-        classes = self._class_of[targets]
-        sides = np.delete(np.arange(-self.plan.window, self.plan.window + 1), self.plan.window)
-        neighbours = stream[places[order, None] + sides]
-        context = layers["embeddings"].take(neighbours, axis=0).reshape(len(places), -1)
-        hidden = np.maximum(context @ layers["hidden"], 0)
-
-        # Each softmax is (its weights, its biases, its outputs, the examples that it judges, their right outputs).
-        softmaxes = [("classes", "class_bias", slice(None), slice(None), classes)]
-        example_bounds = np.searchsorted(classes, np.arange(len(self._class_bounds)))
-        for (low, high), (start, end) in zip(pairwise(self._class_bounds), pairwise(example_bounds)):
-            if end > start and high - low > 1:
-                members = slice(start, end)
-                softmaxes.append(("tokens", "token_bias", slice(low, high), members, targets[members] - low))
-
-        log_probabilities = np.zeros(len(places))
-        slopes = None if gradient is None else self._layers(gradient)
-        hidden_slope = np.zeros_like(hidden) if slopes else None
-        for weights, bias, outputs, examples, right in softmaxes:
-            logits = layers[weights][outputs] @ hidden[examples].T
-            logits += layers[bias][outputs]
-            logits -= logits.max(axis=0)
-            chosen = right, np.arange(len(right))
-            log_probabilities[examples] += logits[chosen]
-            odds = np.exp(logits, out=logits)
-            totals = odds.sum(axis=0)
-            log_probabilities[examples] -= np.log(totals)
-            if slopes:
-                errors = odds / -totals
-                errors[chosen] += 1
-                slopes[weights][outputs] += errors @ hidden[examples]
-                slopes[bias][outputs] += errors.sum(axis=1, keepdims=True)
-                hidden_slope[examples] += errors.T @ layers[weights][outputs]
-        if slopes:
-            hidden_slope *= hidden > 0
-            slopes["hidden"] += context.T @ hidden_slope
-            cells = neighbours[:, :, None] * self.plan.embedding_size + np.arange(self.plan.embedding_size)
-            np.add.at(slopes["embeddings"].reshape(-1), cells.ravel(), (hidden_slope @ layers["hidden"].T).ravel())
-        in_order = np.empty_like(log_probabilities)
-        in_order[order] = log_probabilities
-        return in_order
+        return self._token_of[np.where(known >= 0, known, len(self._words) + _endings(words.distinct))][words.codes]
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A vocabulary with its network and that network's weights."""
+
+    plan: TrainingPlan
+    vocabulary: Vocabulary
+    network: WindowNetwork
+    parameters: np.ndarray
+
+    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For every word, the tokens on both its sides, with padding beyond the ends of its text, and its own."""
+        window, tokens = self.plan.window, self.vocabulary.tokens(words)
+        places = np.arange(len(tokens)) + window * np.repeat(np.arange(1, len(words.bounds)), words.counts)
+        padded = np.full(len(tokens) + window * len(words.bounds), len(self.vocabulary.frequencies), np.int32)
+        padded[places] = tokens
+        return np.column_stack([padded[places + step] for step in range(-window, window + 1) if step]), tokens
 
     def score(self, texts: pa.Array) -> list:
         """The number of words of each text, and the sum of their conditional log-probabilities."""
-        stream, places, bounds = self.tokenize(texts)
-        log_probabilities = -self._spelling_cost[stream[places]]
-        for first in range(0, len(places), _SCORING_BATCH):
+        words = plain_words(texts)
+        neighbours, tokens = self.examples(words)
+        scores = -self.vocabulary.spelling_costs[tokens]
+        for first in range(0, len(tokens), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
-            log_probabilities[batch] += self.predict(stream, places[batch])
-        return [np.diff(bounds), run_sums(log_probabilities, bounds)]
+            scores[batch] += self.network.log_probabilities(self.parameters, neighbours[batch], tokens[batch])
+        return [words.counts, run_sums(scores, words.bounds)]
 
     def learn(self, batches: Iterator[pa.RecordBatch], round_number: int) -> Iterator[pa.RecordBatch]:
-        """Run AdaGrad over one partition on a copy, and give the number of steps and the change times that number."""
-        local = copy.copy(self)
-        local.parameters = self.parameters.copy()
+        """Run AdaGrad over one partition, and give the number of steps and the change of weights times that number."""
+        parameters, squares, n_steps = self.parameters.copy(), np.ones_like(self.parameters), 0
         random = np.random.default_rng([self.plan.seed, round_number, TaskContext.get().partitionId()])
-        squares, n_steps = np.ones_like(self.parameters), 0
         rate = np.float32(self.plan.learning_rate / np.sqrt(1 + round_number))
         for texts in (part for batch in batches for part in slices(batch.column(0))):
-            stream, places, _ = self.tokenize(texts)
-            masked = random.permutation(places[random.random(len(places)) < self.plan.mask_rate])
+            neighbours, tokens = self.examples(plain_words(texts))
+            masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < self.plan.mask_rate))
             for first in range(0, len(masked), self.plan.batch_size):
-                gradient = np.zeros_like(self.parameters)
-                local.predict(stream, masked[first : first + self.plan.batch_size], gradient)
+                batch, gradient = masked[first : first + self.plan.batch_size], np.zeros_like(parameters)
+                self.network.log_probabilities(parameters, neighbours[batch], tokens[batch], gradient)
                 squares += gradient * gradient
-                local.parameters += rate * gradient / np.sqrt(squares)
+                parameters += rate * gradient / np.sqrt(squares)
                 n_steps += 1
         if n_steps:
-            change = np.round((local.parameters - self.parameters) / _UPDATE_UNIT).astype(np.int64)
+            change = np.round((parameters - self.parameters) / _UPDATE_UNIT).astype(np.int64)
             yield pa.record_batch({"n_steps": [n_steps], "change": [change * n_steps]})
 
 
@@ -202,28 +133,34 @@ def train_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan(), text: str
     to which all endings are equally likely.
     """
     texts = docs.select(text_of(text).alias("text"))
-    model = _unigram_model(texts, plan)
+    vocabulary = _count_vocabulary(texts, plan.vocabulary_size)
+    network = WindowNetwork(vocabulary.frequencies, 2 * plan.window, plan.embedding_size, plan.width, plan.n_classes)
+    model = MaskedModel(plan, vocabulary, network, network.initial_parameters(plan.seed))
     for round_number in range(plan.epochs * plan.rounds):
-        shared = share(docs.sparkSession, model)
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == round_number % plan.rounds)
-        updates = part.mapInArrow(
-            lambda batches: shared.value.learn(batches, round_number), "n_steps bigint, change array<bigint>"
-        )
-        averages = (
-            updates.selectExpr("n_steps", "posexplode(change) AS (position, change)")
-            .groupBy("position")
-            .agg(F.expr("sum(change) / sum(n_steps) AS change"))
-            .toArrow()
-        )
-        model.parameters[averages["position"].to_numpy()] += _UPDATE_UNIT * averages["change"].to_numpy()
-        shared.unpersist()
+        model = _train_round(model, part, round_number)
     return model
 
 
-def _unigram_model(texts: DataFrame, plan: TrainingPlan) -> MaskedModel:
+def _train_round(model: MaskedModel, texts: DataFrame, round_number: int) -> MaskedModel:
+    shared = share(texts.sparkSession, model)
+    averages = (
+        texts.mapInArrow(lambda rows: shared.value.learn(rows, round_number), "n_steps bigint, change array<bigint>")
+        .selectExpr("n_steps", "posexplode(change) AS (position, change)")
+        .groupBy("position")
+        .agg(F.expr("sum(change) / sum(n_steps) AS change"))
+        .toArrow()
+    )
+    shared.unpersist()
+    parameters = model.parameters.copy()
+    parameters[averages["position"].to_numpy()] += _UPDATE_UNIT * averages["change"].to_numpy()
+    return replace(model, parameters=parameters)
+
+
+def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     partial_counts = map_slices(texts, F.col("text"), _word_counts, "word binary, ending int, count bigint")
     counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    frequent = counts.orderBy(F.desc("count"), "word").limit(plan.vocabulary_size).toArrow()
+    frequent = counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
     rare = np.zeros((_ENDINGS, 2), np.int64)
     for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         rare[ending] = totals
@@ -231,7 +168,7 @@ def _unigram_model(texts: DataFrame, plan: TrainingPlan) -> MaskedModel:
     for ending, count in zip(frequent["ending"].to_numpy(), frequent_counts):
         rare[ending] -= count, 1
     words = frequent["word"].combine_chunks().cast(pa.large_binary())
-    return MaskedModel(plan, words, np.concatenate([frequent_counts, rare[:, 0]]), rare[:, 1])
+    return Vocabulary(words, np.concatenate([frequent_counts, rare[:, 0]]), rare[:, 1])
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:

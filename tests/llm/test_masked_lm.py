@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 
 from setwright.llm.masked_lm import TrainingPlan, score_documents, train_model
+from setwright.llm.words import plain_words
+from setwright.sources.tables import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, long_text, prose, with_clashes
 
 PHRASES = [prose(seed, 5) for seed in range(20)]
@@ -30,25 +32,39 @@ def test_unseen_fluent_text_beats_the_same_words_shuffled(spark, model):
 
 
 def test_a_word_is_predicted_from_both_sides_and_not_from_itself(model):
-    stream, places, _ = model.tokenize(pa.array([PHRASES[0]]))
+    neighbours, tokens = model.examples(plain_words(pa.array(["before", PHRASES[0], "", "after"])))
+    padding = len(model.vocabulary.frequencies)
+    assert neighbours[3].tolist() == tokens[[1, 2, 4, 5]].tolist()
+    assert neighbours[1].tolist() == [padding, padding, *tokens[2:4]]
 
-    def middle_word_after(place, token):
-        changed = stream.copy()
-        changed[places[place]] = token
-        return np.exp(model.predict(changed, places[2:3]))[0]
+    def distribution(sides):
+        every_token = np.arange(padding)
+        return np.exp(model.network.log_probabilities(model.parameters, np.tile(sides, (padding, 1)), every_token))
 
-    assert sum(middle_word_after(2, token) for token in range(stream[0])) == pytest.approx(1, abs=1e-4)
-    for side in (1, 3):
-        assert middle_word_after(side, stream[places[side]]) > middle_word_after(side, stream[places[2]])
+    assert distribution(neighbours[3]).sum() == pytest.approx(1, abs=1e-4)
+    for side in (1, 2):
+        disturbed = np.where(np.arange(4) == side, tokens[3], neighbours[3])
+        assert distribution(neighbours[3])[tokens[3]] > distribution(disturbed)[tokens[3]]
 
 
-def test_the_gradient_is_the_slope_of_the_likelihood(model, monkeypatch):
-    stream, places, _ = model.tokenize(pa.array([prose(5, 10), fluent(1)]))
+def test_the_gradient_is_the_slope_of_the_likelihood(model):
+    examples = model.examples(plain_words(pa.array([prose(5, 10), fluent(1)])))
     gradient = np.zeros_like(model.parameters)
-    before = model.predict(stream, places, gradient).sum()
+    before = model.network.log_probabilities(model.parameters, *examples, gradient).sum()
     nudge = 2e-3 * gradient / np.linalg.norm(gradient)
-    monkeypatch.setattr(model, "parameters", model.parameters + nudge)
-    assert model.predict(stream, places).sum() - before == pytest.approx(gradient @ nudge, rel=0.02)
+    after = model.network.log_probabilities(model.parameters + nudge, *examples).sum()
+    assert after - before == pytest.approx(gradient @ nudge, rel=0.02)
+
+
+def test_held_out_documents_are_likelier_than_under_word_counts_alone(spark, largest_dir):
+    docs = read_table(spark, largest_dir, "documents")
+
+    def per_word(plan):
+        scored = score_documents(docs.where("doc_id % 5 = 0"), train_model(docs.where("doc_id % 5 > 0"), plan))
+        return scored.selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
+
+    trained, counted = per_word(TrainingPlan()), per_word(TrainingPlan(epochs=0))
+    assert trained > counted + 0.3
 
 
 def test_odd_repeated_and_long_texts(spark, model):
