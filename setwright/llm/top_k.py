@@ -22,6 +22,9 @@ from setwright.storage.scratch import materialize
 
 _BOUNDS_PER_BLOCK = 1 << 21
 
+# The shares of the lists after which bounds are compared: early for clear winners, and late for close ones.
+_CHECKED_AFTER = (1 / 16, 1 / 4, 3 / 4, 15 / 16, 63 / 64, 255 / 256, 1)
+
 
 def top_k_search(
     candidates: DataFrame,
@@ -99,34 +102,31 @@ class SortedLists:
         # them exactly below 2^53; beyond that they are Python's own integers.
         largest = int(np.abs(queries).max(initial=0)) * int(np.abs(self._values).max(initial=0)) * dimensions
         exact = np.float64 if (largest + 1) * n_rows < 1 << 53 else object
-        weights, penalty = queries.astype(exact) * n_rows, np.arange(n_rows).astype(exact)
+        weights = queries.astype(exact) * n_rows
+        signed = np.hstack([np.maximum(weights, 0), np.minimum(weights, 0)])
 
         winners, depths = np.empty((len(queries), k), np.int64), np.empty(len(queries), np.int64)
-        pending = np.arange(len(queries))
+        pending, viable = np.arange(len(queries)), np.arange(n_rows)
         for depth, floors, ceilings in self._read(exact):
-            signed = np.hstack([np.maximum(weights[pending], 0), np.minimum(weights[pending], 0)])
-            lower = signed @ np.hstack([floors, ceilings]).T - penalty
-            upper = signed @ np.hstack([ceilings, floors]).T - penalty
-            lower.partition(n_rows - k, axis=1)
-            can_qualify = upper >= lower[:, [n_rows - k]]
+            lower = signed[pending] @ np.hstack([floors[viable], ceilings[viable]]).T - viable
+            upper = signed[pending] @ np.hstack([ceilings[viable], floors[viable]]).T - viable
+            lower.partition(-k, axis=1)
+            can_qualify = upper >= lower[:, [-k]]
             is_settled = can_qualify.sum(axis=1) == k
-            winners[pending[is_settled]] = np.nonzero(can_qualify[is_settled])[1].reshape(-1, k)
+            winners[pending[is_settled]] = viable[np.nonzero(can_qualify[is_settled])[1]].reshape(-1, k)
             depths[pending[is_settled]] = depth
-            pending = pending[~is_settled]
+            pending, viable = pending[~is_settled], viable[can_qualify[~is_settled].any(axis=0)]
             if not len(pending):
                 break
         return winners, depths
 
     def _read(self, exact: type) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Read all lists from both ends. After each stretch, give the least and most that every component can be.
-
-        Stretches grow fourfold at first and shrink again towards the middle, where the last queries settle.
-        """
+        """Read all lists from both ends. After each stretch, give the least and most that every component can be."""
         n_rows = len(self._values)
         middle = (n_rows + 1) // 2
         seen, is_read = np.zeros_like(self._values), np.zeros(self._values.shape, bool)
         done = 0
-        for depth in sorted({max(1, middle * sixteenths // 16) for sixteenths in (1, 4, 12, 15, 16)}):
+        for depth in sorted({max(1, int(middle * share)) for share in _CHECKED_AFTER}):
             for stretch in (slice(done, depth), slice(n_rows - depth, n_rows - done)):
                 np.put_along_axis(seen, self._rows[stretch], self._values[stretch], axis=0)
                 np.put_along_axis(is_read, self._rows[stretch], True, axis=0)
