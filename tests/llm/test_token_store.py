@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from setwright.errors import InputError, VerificationError
 from setwright.literals import local_table
 from setwright.llm.jobs import tokenizer_file
-from setwright.llm.token_store import TokenStore, _Encoder, write_store
+from setwright.llm.token_ids import IdSerializer
+from setwright.llm.token_store import TokenStore, write_store
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, long_text, prose, with_clashes
 
 WORDS = "word_bpe_49k.json"
@@ -42,7 +43,7 @@ def test_ids_equal_those_of_whole_texts_and_follow_each_other(spark, tmp_path, n
 
 @pytest.fixture(scope="module")
 def encoders():
-    return _Encoder(tokenizer_file(WORDS), 2), Tokenizer.from_file(tokenizer_file(WORDS))
+    return IdSerializer(tokenizer_file(WORDS), 2), Tokenizer.from_file(tokenizer_file(WORDS))
 
 
 @settings(deadline=None, max_examples=500)
@@ -80,6 +81,13 @@ def test_the_dictionary_shrinks_short_documents(spark, short_documents):
     assert sum(shard.stat().st_size for shard in (short_documents / "shards").iterdir()) < 0.9 * alone
 
 
+def test_what_a_lost_task_left_behind_is_never_read(spark, short_documents, tmp_path):
+    copy = Path(shutil.copytree(short_documents, tmp_path / "copy"))
+    # Deliberately cut off for the test.
+    (copy / "shards" / "00000000-lost.bin").write_bytes(next((copy / "shards").iterdir()).read_bytes()[:999])
+    assert stored(TokenStore(spark, str(copy))) == stored(TokenStore(spark, str(short_documents)))
+
+
 def test_another_dictionary_is_refused(spark, short_documents, tmp_path):
     copy = Path(shutil.copytree(short_documents, tmp_path / "copy"))
     # Deliberately corrupted for the test.
