@@ -131,7 +131,8 @@ def dangling_lines(tables: TextTables, keys: list[ForeignKey]) -> DataFrame:
 
     removals = _stored_by_value(workspace, "removals", removal(holders.read().where("n_holders = 0"), 1))
     latest, round_no = removals.read(), 1
-    while not (vanished := _vanished(latest, removals, holders, round_no)).isEmpty():
+    while not latest.isEmpty():
+        vanished = _vanished(latest, removals, holders, round_no)
         round_no += 1
         latest = removals.merge(f"round-{round_no}", removal(vanished, round_no))
     return materialize(removals.read().groupBy("line_id", "table_id").agg(F.expr("min(round_no) AS round_no")))
@@ -147,7 +148,7 @@ def _stored_by_value(workspace: Workspace, name: str, rows: DataFrame) -> Increm
 def _vanished(latest: DataFrame, removals: IncrementalTable, holders: IncrementalTable, round_no: int) -> DataFrame:
     """The values whose last holder went in this round. A line that breaks a second key later is listed again then."""
     frontier = latest.select(*_VALUE_KEY).distinct()
-    return materialize(
+    return (
         removals.read(frontier)
         .groupBy(*_VALUE_KEY, "line_id")
         .agg(F.expr("min(round_no) AS round_no"))
