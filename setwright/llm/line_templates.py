@@ -52,8 +52,8 @@ def drop_template_lines(
     Every row is kept, repeated ones too, and equal texts get equal results. A null text stays null with 0 lines, and an
     empty one stays empty with 1 line. Columns with the names of the new ones are replaced.
     """
-    occurrences = _occurrences(docs, rules, text, keep_first_by)
-    dropped = lookup(occurrences, _recurring(occurrences, rules), ["template"])
+    occurrences, _ = _parse(docs, rules, text, keep_first_by)
+    dropped = lookup(occurrences, _recurring(occurrences, rules), ["template_key"])
     if keep_first_by:
         dropped = dropped.where("digest != first_digest")
     per_text = materialize(dropped.groupBy("digest").agg(F.expr("flatten(collect_list(line_numbers)) AS dropped")))
@@ -71,7 +71,9 @@ def drop_template_lines(
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules(), text: str = "text") -> DataFrame:
     """The ``template`` and ``n_documents`` of everything that :func:`drop_template_lines` would drop, for review."""
-    return _recurring(_occurrences(docs, rules, text, None), rules).select("template", "n_documents")
+    occurrences, templates = _parse(docs, rules, text, None)
+    spelled = templates.select("template_key", "template").distinct()
+    return _recurring(occurrences, rules).join(spelled, "template_key").select("template", "n_documents")
 
 
 def _digest(text: str) -> Column:
@@ -82,17 +84,18 @@ def _masked(tokens: str) -> str:
     return f"transform({tokens}, token -> IF(token RLIKE '[0-9]', '{WILDCARD}', token))"
 
 
-def _occurrences(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> DataFrame:
-    """One row per ``template`` and ``digest`` of a text that has it, with the ``line_numbers`` and ``rank``."""
+def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> tuple[DataFrame, DataFrame]:
+    """The ``line_numbers`` and ``rank`` per ``template_key`` and ``digest`` of a text, and the templates of lines."""
     rank = F.col(rank_by) if rank_by else F.lit(0)
     texts = docs.select(_digest(text).alias("digest"), rank.alias("rank"), F.col(text).alias("text"))
     lines = materialize(_in_busy_leaves(_routed_lines(texts, rules), rules))
-    templated = lookup(lines.drop("leaf", "tokens"), _templates(lines, rules), ["line_key"])
-    return materialize(
-        templated.groupBy("template", "digest").agg(
-            F.expr("collect_set(line_number) AS line_numbers"), F.expr("min(rank) AS rank")
-        )
+    templates = materialize(_templates(lines, rules).withColumn("template_key", _digest("template")))
+    occurrences = (
+        lookup(lines, templates, ["line_key"])
+        .groupBy("template_key", "digest")
+        .agg(F.expr("collect_set(line_number) AS line_numbers"), F.expr("min(rank) AS rank"))
     )
+    return materialize(occurrences), templates
 
 
 def _routed_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -114,9 +117,8 @@ def _in_busy_leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """
     counts = lines.select("leaf", "digest").distinct().groupBy("leaf").count()
     busy = materialize(counts.where(F.col("count") >= rules.min_documents).select("leaf"))
-    spec = bloom.FilterSpec.sized_for(busy.count(), bits_per_element=8)
     return (
-        bloom.semi_join(lines, "leaf", bloom.build_filters(busy, "leaf", spec), spec)
+        bloom.prefilter(lines, "leaf", busy)
         .selectExpr("digest", "rank", "line_number", "leaf", f"{_masked('tokens')} AS tokens")
         .selectExpr("*", "unhex(md5(array_join(tokens, ' '))) AS line_key")
     )
@@ -129,29 +131,29 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     its best supported tokens, as many as the similarity asks for, and all that tie with the last of them.
     """
     n_texts = lines.select("line_key", "digest").distinct().groupBy("line_key").count()
-    slots = (
-        lines.select("line_key", "leaf", "tokens")
-        .distinct()
-        .join(n_texts, "line_key")
-        .selectExpr("line_key", "leaf", "count", "size(tokens) AS n_tokens", "posexplode(tokens) AS (position, token)")
+    distinct = materialize(lines.select("line_key", "leaf", "tokens").distinct().join(n_texts, "line_key"))
+    slots = distinct.selectExpr("*", "size(tokens) AS n_tokens").selectExpr(
+        "line_key", "leaf", "count", "n_tokens", "posexplode(tokens) AS (position, token)"
     )
-    slot = ["leaf", "position", "token"]
-    supports = slots.groupBy(*slot).agg(F.expr("sum(count) AS support")).where(f"support >= {rules.min_documents}")
+    slots = slots.withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    supports = slots.groupBy("slot").agg(F.expr("sum(count) AS support"))
+    supports = materialize(supports.where(f"support >= {rules.min_documents}"))
+
     n_needed = f"int(ceil(n_tokens * {rules.similarity}BD))"
+    gap = f"repeat('{WILDCARD} ', slot.position - coalesce(get(kept, i - 1).position + 1, 0))"
+    ending = f"repeat(' {WILDCARD}', n_tokens - 1 - element_at(kept, -1).position)"
+    template = f"array_join(transform(kept, (slot, i) -> {gap} || slot.token), ' ') || {ending}"
     return (
-        lookup(slots, supports, slot, "left")
+        lookup(bloom.prefilter(slots, "slot", supports), supports, ["slot"])
         .groupBy("line_key", "n_tokens")
-        .agg(F.expr("sort_array(collect_list(struct(position, token, coalesce(support, 0) AS support))) AS slots"))
+        .agg(F.expr("sort_array(collect_list(struct(position, token, support))) AS slots"))
         .selectExpr("*", f"explode(slice(sort_array(slots.support, false), {n_needed}, 1)) AS cut")
-        .where("cut > 0")
-        .selectExpr(
-            "line_key",
-            f"array_join(transform(slots, slot -> IF(slot.support >= cut, slot.token, '{WILDCARD}')), ' ') AS template",
-        )
+        .selectExpr("*", "filter(slots, slot -> slot.support >= cut) AS kept")
+        .selectExpr("line_key", f"{template} AS template")
     )
 
 
 def _recurring(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:
     first = "min(struct(rank IS NULL, rank, digest)).digest AS first_digest"
-    counted = occurrences.groupBy("template").agg(F.expr("count(*) AS n_documents"), F.expr(first))
+    counted = occurrences.groupBy("template_key").agg(F.expr("count(*) AS n_documents"), F.expr(first))
     return counted.where(f"n_documents >= {rules.min_documents}")

@@ -57,5 +57,13 @@ def test_two_templates_in_one_leaf_stay_apart(spark):
     }
 
 
+def test_a_variable_field_may_end_a_line_of_any_length(spark):
+    texts = [f"This page was written by {name}\n{prose(1, 30_000)} {name}" for name in NAMES]
+    assert {row.template for row in recurring_templates(documents(spark, texts)).collect()} == {
+        "This page was written by <*>",
+        f"{prose(1, 30_000)} <*>",
+    }
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
