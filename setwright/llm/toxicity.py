@@ -8,6 +8,7 @@ One insult would vanish in the mean of a long text. A document is therefore as t
 training as well, where only documents have labels.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from setwright.llm.batches import bounds_of, run_sums, with_computed
+from setwright.llm.batches import run_sums, with_computed
 from setwright.llm.columns import bounded_sample, text_of
 from setwright.llm.words import plain_words
 
@@ -62,15 +63,17 @@ class _Bags:
     def __init__(self, texts: pa.Array, plan: TrainingPlan):
         self._plan = plan
         self._words = plain_words(texts)
-        self._buckets, self._owners = _subwords(self._words.spellings(), plan)
-        self._bag_sizes = np.bincount(self._owners, minlength=len(self._words.distinct))
+        self._subwords = list(_subwords(self._words.spellings(), plan))
+        sizes = sum(np.bincount(owners, minlength=len(self._words.distinct)) for _, owners in self._subwords)
+        self._bag_sizes = np.maximum(sizes, 1)
         full_ends = np.arange(len(self._words.codes)) + plan.passage_words
         self._passage_ends = np.minimum(full_ends, self._per_word(self._words.bounds[1:]))
 
     def highest_means(self, bucket_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Average a value per bucket over each passage. Gives each text's highest mean, and which passages have it."""
-        sums = np.bincount(self._owners, bucket_values[self._buckets], len(self._bag_sizes))
-        running = np.concatenate([[0], np.cumsum((sums / np.maximum(self._bag_sizes, 1))[self._words.codes])])
+        n_bags = len(self._bag_sizes)
+        sums = sum(np.bincount(owners, bucket_values[buckets], n_bags) for buckets, owners in self._subwords)
+        running = np.concatenate([[0], np.cumsum((sums / self._bag_sizes)[self._words.codes])])
         # Rounding removes the trace that earlier texts leave in the running sum.
         means = np.round((running[self._passage_ends] - running[:-1]) / self._plan.passage_words, 5)
         has_words = self._words.counts > 0
@@ -83,28 +86,28 @@ class _Bags:
         n_ties = run_sums(is_highest.astype(np.int64), self._words.bounds)
         starting = is_highest * self._per_word(text_slopes / np.maximum(n_ties, 1)) / self._plan.passage_words
         word_slopes = np.cumsum(starting - np.bincount(self._passage_ends, starting, len(starting) + 1)[:-1])
-        bag_slopes = np.bincount(self._words.codes, word_slopes, len(self._bag_sizes)) / np.maximum(self._bag_sizes, 1)
-        return np.bincount(self._buckets, bag_slopes[self._owners], 1 << self._plan.bucket_bits)
+        bag_slopes = np.bincount(self._words.codes, word_slopes, len(self._bag_sizes)) / self._bag_sizes
+        n_buckets = 1 << self._plan.bucket_bits
+        return sum(np.bincount(buckets, bag_slopes[owners], n_buckets) for buckets, owners in self._subwords)
 
     def document_counts(self, labels: np.ndarray) -> np.ndarray:
         """For each label and bucket, the number of texts that have both."""
         counts = np.zeros((2, 1 << self._plan.bucket_bits), np.int32)
-        by_word = self._buckets[np.argsort(self._owners, kind="stable")]
-        bags = pa.LargeListArray.from_arrays(bounds_of(self._bag_sizes), by_word)
-        for label, (start, end) in zip(labels, pairwise(self._words.bounds)):
-            counts[label, bags.take(self._words.codes[start:end]).flatten().to_numpy()] += 1
+        for buckets, owners in self._subwords:
+            bags = pa.LargeListArray.from_arrays(np.searchsorted(owners, np.arange(len(self._bag_sizes) + 1)), buckets)
+            for label, (start, end) in zip(labels, pairwise(self._words.bounds)):
+                counts[label, bags.take(self._words.codes[start:end]).flatten().to_numpy()] += 1
         return counts
 
     def _per_word(self, per_text: np.ndarray) -> np.ndarray:
         return np.repeat(per_text, self._words.counts)
 
 
-def _subwords(words: list[bytes], plan: TrainingPlan) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every character n-gram of some words, and the number of its word. ``<`` and ``>`` mark the ends."""
-    marked = b"".join([b"<%b>" % word for word in words]).decode()
+def _subwords(words: list[bytes], plan: TrainingPlan) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the bucket of every character n-gram and the number of its word. ``<`` and ``>`` mark word ends."""
+    marked = (b"<%b>" % b"><".join(words) if words else b"").decode()
     characters = np.frombuffer(marked.encode("utf-32-le"), "<u4")
     word_of = np.cumsum(characters == ord("<"), dtype=np.int32) - 1
-    buckets, owners = [], []
     hashes = np.zeros(len(characters), np.uint32)
     for length in range(1, max(plan.ngram_lengths) + 1):
         last_characters = characters[length - 1 :]
@@ -112,9 +115,7 @@ def _subwords(words: list[bytes], plan: TrainingPlan) -> tuple[np.ndarray, np.nd
         hashes = ((hashes ^ (hashes >> 15)) + last_characters) * _HASH_MULTIPLIER
         if length in plan.ngram_lengths:
             is_inside = word_of[: len(hashes)] == word_of[length - 1 :]
-            buckets.append(hashes[is_inside] >> (32 - plan.bucket_bits))
-            owners.append(word_of[: len(hashes)][is_inside])
-    return np.concatenate(buckets), np.concatenate(owners)
+            yield hashes[is_inside] >> (32 - plan.bucket_bits), word_of[: len(hashes)][is_inside]
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,7 @@ def train_classifier(
     """Learn from the documents to which ``labels`` gives 0 (clean) or 1 (toxic), within the bounds of the ``plan``.
 
     Other and null labels, null ids and other columns are ignored. A text counts once per label, however often it is
-    repeated. Without any example, every text scores 0.5.
+    repeated, and of several texts with one id only the first in sort order. Without examples, all texts score 0.5.
     """
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
     clean, toxic = (bounded_sample(labelled.where(f"label = {value}"), "id", plan.max_examples) for value in (0, 1))
@@ -158,6 +159,8 @@ def train_classifier(
     examples = (
         texts.join(F.broadcast(clean.union(toxic)), "id")
         .where(F.octet_length("text") <= plan.max_text_bytes)
+        .groupBy("id", "label")
+        .agg(F.min("text").alias("text"))
         .select("label", "text")
         .distinct()
         .withColumn("bytes_so_far", bytes_so_far)
@@ -181,16 +184,13 @@ def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
     priors = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     embeddings = np.zeros((1 << plan.bucket_bits, plan.embedding_size), np.float32)
     model = Classifier(plan, embeddings, softmax, np.log(priors))
-    counts = bags.document_counts(labels)
-    toxic_shares = (counts[1] + _PRIOR_DOCUMENTS * priors[1]) / (counts.sum(axis=0) + _PRIOR_DOCUMENTS)
-    evidence = np.maximum(toxic_shares - priors[1], 0) ** 2
-    evidence /= max(evidence.max(), 1e-9)
+    evidence = _evidence(bags.document_counts(labels), priors[1])
 
     subword_steps, softmax_steps, bias_steps = _RmsProp(), _RmsProp(), _RmsProp()
-    for decay in np.linspace(1, 0, plan.steps, endpoint=False):
+    for decay in np.linspace(1, 0, plan.steps, endpoint=False, dtype=np.float32):
         probabilities, is_decisive = model.probabilities(bags, random.random(len(evidence)) >= plan.dropout)
         errors = labels - probabilities
-        slopes = bags.backward(errors, is_decisive)
+        slopes = bags.backward(errors, is_decisive).astype(np.float32)
         direction = model.softmax @ _TOWARDS_TOXIC
         softmax_step = plan.softmax_rate * softmax_steps.scale(slopes @ model.embeddings)
         subword_step = plan.embedding_rate * evidence * subword_steps.scale(slopes)
@@ -200,6 +200,13 @@ def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
     return model
 
 
+def _evidence(document_counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """How clearly each bucket is confined to toxic documents, from 0 to 1 for the clearest."""
+    shares = (document_counts[1] + _PRIOR_DOCUMENTS * toxic_share) / (document_counts.sum(axis=0) + _PRIOR_DOCUMENTS)
+    excess = np.maximum(shares - toxic_share, 0) ** 2
+    return (excess / max(excess.max(), 1e-9)).astype(np.float32)
+
+
 class _RmsProp:
     """Divides each slope by the root of a moving average of its squares."""
 
