@@ -151,8 +151,13 @@ def semi_join(
 
 
 def prefilter(rows: DataFrame, value: str, members: DataFrame) -> DataFrame:
-    """Ahead of an exact join with a stored table, drop at least seven in eight of the rows whose ``value`` it lacks."""
+    """Drop at least seven in eight of the rows whose ``value`` a stored table lacks, if possible without a shuffle.
+
+    If the members are too many for a filter that may be broadcast, this is an exact semi-join.
+    """
     spec = FilterSpec.sized_for(members.count(), bits_per_element=8)
+    if spec.size_bits > BROADCAST_SIZE_BITS:
+        return lookup(rows, members.select(value), [value], "left_semi").select(*rows.columns)
     return semi_join(rows, value, build_filters(members, value, spec), spec).drop("bucket")
 
 

@@ -59,6 +59,13 @@ def test_jobs_take_a_size_and_go_on_from_stored_filters(spark, tmp_path):
         jobs.keep_filters(kept, tuesday, size_bits=101)
 
 
+@pytest.mark.parametrize("broadcast_bits", [1, bloom.BROADCAST_SIZE_BITS])
+def test_the_prefilter_keeps_all_members_whether_or_not_it_can_be_broadcast(spark, monkeypatch, broadcast_bits):
+    monkeypatch.setattr(bloom, "BROADCAST_SIZE_BITS", broadcast_bits)
+    rows = spark.range(1000).selectExpr("-id AS other", "id")
+    assert rows_of(bloom.prefilter(rows, "id", spark.range(100))) == rows_of(rows.where("id < 100"))
+
+
 def test_the_portable_hash_can_be_computed_without_spark(spark):
     built = bloom.build_filters(spark.range(50), "id", FilterSpec(2048, "sha256"))
     assert set(rows_of(bloom.set_buckets(built, []))) == {(int(sha(str(i))[:15], 16) % 2048,) for i in range(50)}
