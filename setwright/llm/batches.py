@@ -15,7 +15,7 @@ from setwright.deployment import share
 from setwright.llm.columns import with_fields
 
 # Working arrays are some tens of times larger than their text, so a batch is worked on in slices of this many bytes.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 Computation = Callable[[pa.Array], Sequence[Sequence]]
 
@@ -60,6 +60,7 @@ def _slice_by_slice(
         for batch in batches:
             for part in slices(batch):
                 yield pa.record_batch(list(shared.value(part)), schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return run
 

@@ -9,7 +9,7 @@ import heapq
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,6 +26,7 @@ from setwright.llm.words import WordCache, Words
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _ID = np.dtype("<i4")
+_CACHE_BYTES = 48 << 20
 
 # Control ids spell nothing but do end a run of byte pieces. While decoding they stand as a byte that UTF-8 never uses.
 _CONTROL = b"\xff"
@@ -100,7 +101,7 @@ class _Vocabulary:
         self._surfaces = pa.array(map(self._surface, range(len(pieces)), pieces), pa.large_binary())
         adds_space = library.normalize("a").startswith(_SPACE_MARK)
         self._drops_space = np.array([adds_space and piece.startswith(_SPACE_MARK) for piece in pieces])
-        self._cache = WordCache(lambda segments: map(self._segment_ids, segments))
+        self._cache = WordCache(_CACHE_BYTES)
 
         neighbours = [(ord(left), ord(right)) for piece in ordinary for left, right in pairwise(piece)]
         joining = np.unique(np.array(neighbours, np.int64))
@@ -111,7 +112,8 @@ class _Vocabulary:
             self._can_join[self._symbol_of[left], self._symbol_of[right]] = True
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        content, byte_bounds = bytes_of(self._cache.translate(self._segments(self.library.normalize(texts))))
+        segments = self._segments(self.library.normalize(texts))
+        content, byte_bounds = bytes_of(self._cache.translate(segments, partial(map, self._segment_ids)))
         bounds = byte_bounds // _ID.itemsize
         edges = np.column_stack([bounds[:-1], bounds[1:]]).ravel()
         marks = np.tile([self.library.bos_id(), self.library.eos_id()], len(texts))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from setwright.llm.batches import binary_array
 from setwright.llm.words import WHITESPACE, WordCache, split_words
 
+_CACHE_BYTES = 128 << 20
 _WORDS_PER_CALL = 512
 
 # The ids of some words, end to end, and the bounds of each word in them.
@@ -31,6 +32,7 @@ class IdSerializer:
 
     def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text("utf-8")
+        self._cache = WordCache(_CACHE_BYTES)
         tokenizer = self._load()
         vocabulary = tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
@@ -54,13 +56,9 @@ class IdSerializer:
     def _tokenizer(self) -> Tokenizer:
         return self._load()
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._word_ids)
-
     def serialize(self, texts: pa.Array) -> list[bytes]:
         if self._works_by_word:
-            bodies = self._cache.translate(split_words(texts, WHITESPACE, _DETACHED)).to_pylist()
+            bodies = self._cache.translate(split_words(texts, WHITESPACE, _DETACHED), self._word_ids).to_pylist()
         else:
             encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             bodies = (np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings)

@@ -65,24 +65,28 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 class WordCache:
-    """Remembers what ``translate`` made of each word. It starts afresh once it holds more than ``max_bytes``."""
+    """Remembers the translations of words, in about ``max_bytes`` of memory.
+
+    When it is full it forgets the newer half of them, since frequent words are the first to be seen.
+    """
 
     _ENTRY_OVERHEAD = 130
 
-    def __init__(self, translate: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 128 << 20):
-        self._translate = translate
+    def __init__(self, max_bytes: int):
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._n_bytes = 0
 
-    def translate(self, words: Words) -> pa.Array:
+    def translate(self, words: Words, translate_new: Callable[[list[bytes]], Iterable[bytes]]) -> pa.Array:
         """For each text, the translations of its words, end to end."""
         if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
+            while self._n_bytes > self._max_bytes // 2:
+                word, translation = self._known.popitem()
+                self._n_bytes -= len(word) + len(translation) + self._ENTRY_OVERHEAD
         spellings = words.spellings()
         translations = list(map(self._known.get, spellings))
         new = [code for code, translation in enumerate(translations) if translation is None]
-        for code, translation in zip(new, self._translate([spellings[code] for code in new]), strict=True):
+        for code, translation in zip(new, translate_new([spellings[code] for code in new]), strict=True):
             translations[code] = self._known[spellings[code]] = translation
             self._n_bytes += len(spellings[code]) + len(translation) + self._ENTRY_OVERHEAD
         content, word_bounds = bytes_of(pa.array(translations, pa.large_binary()).take(words.codes))

@@ -22,9 +22,10 @@ def test_words_never_run_across_texts(texts):
 @settings(deadline=None)
 @given(st.lists(TEXTS, max_size=4))
 def test_a_cache_that_overflows_still_translates_everything(batches_of_texts):
-    cache = WordCache(lambda words: [word.replace(b"a", b"") for word in words], max_bytes=300)
+    cache = WordCache(max_bytes=300)
     for texts in batches_of_texts:
-        translated = cache.translate(split_words(pa.array(texts, pa.string()), WHITESPACE))
+        words = split_words(pa.array(texts, pa.string()), WHITESPACE)
+        translated = cache.translate(words, lambda new: [word.replace(b"a", b"") for word in new])
         assert translated.to_pylist() == [re.sub(r"[a\s]", "", text).encode() for text in texts]
 
 
