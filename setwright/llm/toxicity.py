@@ -8,6 +8,7 @@ One insult would vanish in the mean of a long text. A document is therefore as t
 training as well, where only documents have labels.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from setwright.deployment import ship_package
 from setwright.llm.batches import run_sums, with_computed
 from setwright.llm.columns import bounded_sample, text_of
 from setwright.llm.words import plain_words
@@ -34,7 +36,7 @@ _PRIOR_DOCUMENTS = 10
 class TrainingPlan:
     """The shape of the classifier, and how it learns.
 
-    It is fitted in the application, on a bounded sample that is chosen by hashes: per label, at most ``max_examples``
+    It is fitted by one task, on a bounded sample that is chosen by hashes: per label, at most ``max_examples``
     different texts of up to ``max_text_bytes`` each and ``max_bytes`` together. The rates are step sizes of RMSProp.
     Each step hides the share ``dropout`` of all subwords, as misspellings would, so that the rest must be enough.
     """
@@ -152,6 +154,7 @@ def train_classifier(
     Other and null labels, null ids and other columns are ignored. A text counts once per label, however often it is
     repeated, and of several texts with one id only the first in sort order. Without examples, all texts score 0.5.
     """
+    ship_package(docs.sparkSession)
     labelled = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
     clean, toxic = (bounded_sample(labelled.where(f"label = {value}"), "id", plan.max_examples) for value in (0, 1))
     texts = docs.select(F.col(id_column).alias("id"), text_of(text).alias("text"))
@@ -165,10 +168,16 @@ def train_classifier(
         .distinct()
         .withColumn("bytes_so_far", bytes_so_far)
         .where(F.col("bytes_so_far") <= plan.max_bytes)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("bytes_so_far", "ascending")])
     )
-    return fit(examples["text"].combine_chunks(), examples["label"].to_numpy(), plan)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            sample = pa.Table.from_batches(batches).sort_by([("label", "ascending"), ("bytes_so_far", "ascending")])
+            classifier = fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), plan)
+            yield pa.record_batch({"classifier": [pickle.dumps(classifier)]})
+
+    fitted = examples.coalesce(1).mapInArrow(fit_in_task, "classifier binary").collect()
+    return pickle.loads(fitted[0].classifier) if fitted else fit(pa.array([], pa.string()), np.zeros(0, int), plan)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
