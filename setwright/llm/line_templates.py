@@ -144,7 +144,7 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     ending = f"repeat(' {WILDCARD}', n_tokens - 1 - element_at(kept, -1).position)"
     template = f"array_join(transform(kept, (slot, i) -> {gap} || slot.token), ' ') || {ending}"
     return (
-        lookup(bloom.prefilter(slots, "slot", supports), supports, ["slot"])
+        lookup(slots, supports, ["slot"])
         .groupBy("line_key", "n_tokens")
         .agg(F.expr("sort_array(collect_list(struct(position, token, support))) AS slots"))
         .selectExpr("*", f"explode(slice(sort_array(slots.support, false), {n_needed}, 1)) AS cut")
