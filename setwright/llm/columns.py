@@ -44,8 +44,8 @@ def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unwrap(wrapped: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """The caller's columns again, plus ``columns``, which replace any that have the same names."""
+    """The caller's columns again, plus ``columns``, which are added as by :func:`with_fields`."""
     holder = f"fields_{uuid.uuid4().hex}"
     added = F.struct(*(value.alias(name) for name, value in columns.items()))
-    rows = wrapped.select("original.*", added.alias(holder))
+    rows = wrapped.select("original.*", F.explode(F.array(added)).alias(holder))
     return rows.withColumns({name: F.col(holder)[name] for name in columns}).drop(holder)

@@ -42,6 +42,12 @@ def test_templates_go_and_everything_else_stays(spark):
     assert not re.search("Python|Pandas|Arrow", cleaned._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_again_for_every_line(spark, tmp_path):
+    documents(spark, pages()[0]).write.parquet(str(tmp_path / "docs"))
+    filtered = drop_template_lines(spark.read.parquet(str(tmp_path / "docs"))).where("text != ''")
+    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_the_first_document_can_keep_its_lines(spark):
     rows = [(None, "shared line\na", None), (7, "shared line\nb", None), (3, "c\nshared line", None)]
     docs = local_table(spark, [*rows, rows[1], (9, "shared line", None)], DOCUMENTS)
