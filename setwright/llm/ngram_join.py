@@ -160,8 +160,9 @@ def drop_near_copies(
     linked, members = _classes(docs, banding, id_column, text, tile_documents)
     affected = materialize(linked.join(members, "id").where("id != class_id OR n_rows > 1").drop("digest", "n_links"))
     rows = wrap(docs, id=F.col(id_column).cast("bigint"), text_hash=F.xxhash64(text_of(text)))
-    single = lookup(rows, affected.select("id"), ["id"], "left_anti").select("original")
-    repeated = lookup(rows, affected.where("id = class_id"), ["id", "text_hash"], "left_semi")
+    # Written apart, each list has a measured size. The second is normally tiny, and then costs no shuffle of the rows.
+    single = lookup(rows, materialize(affected.select("id")), ["id"], "left_anti").select("original")
+    repeated = lookup(rows, materialize(affected.where("id = class_id")), ["id", "text_hash"], "left_semi")
     return single.union(repeated.dropDuplicates(["id"]).select("original")).select("original.*")
 
 
