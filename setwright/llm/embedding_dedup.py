@@ -7,6 +7,7 @@ first spreads every vector evenly over the blocks.
 
 The range join lays a grid over a block's first coordinates. A vector is a host in its own cell and a guest in the cells
 within its reach. A candidate belongs to the first block that finds it, and is verified there on the original vectors.
+In a crowded cell, vectors are first verified against its median, which settles a tight group without pairing it up.
 """
 
 import math
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from setwright.deployment import ship_package
 from setwright.errors import InputError
+from setwright.llm.cliques import link_buckets, open_meetings
 from setwright.llm.columns import is_finite_vector
-from setwright.llm.links import LINK_SUMMARY, classes, summarize_links
-from setwright.operators.tiles import assign_tiles, compare_in_tiles, counted_meetings, hosts_and_guests, matrix_of
+from setwright.llm.links import classes, summarize_links
+from setwright.operators.tiles import hosts_and_guests, matrix_of
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
@@ -32,7 +34,7 @@ _SEATS = "scope bigint, block bigint, cell bigint, id bigint, is_host boolean"
 _ROWS_PER_STEP = 1024
 _ODD_MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
-# Added to squared distances, so that rounding can only add candidates.
+# With this margin, rounding can only add candidates and only keep a vector out of a clique.
 _SLACK = 1e-9
 
 
@@ -73,15 +75,17 @@ def near_duplicate_classes(
     join = _PigeonholeJoin(threshold, block_width)
     scoped = _with_scopes(representatives, block_width, tile_vectors)
     ship_package(vectors.sparkSession)
-    seats = materialize(scoped.mapInArrow(join.seats, _SEATS)).selectExpr("*", "1 AS load", "true AS is_guest")
-    tiles = assign_tiles(seats, ["scope", "block", "cell"], tile_vectors)
-    contents = representatives.select("id", "n_copies", "vector")
-    linked = classes(members, representatives, compare_in_tiles(tiles, contents, join.verify, LINK_SUMMARY))
-    return linked.select(
+    seats = materialize(scoped.mapInArrow(join.seats, _SEATS)).selectExpr("*", "1 AS load")
+    summaries = link_buckets(seats, ["scope", "block", "cell"], _contents, representatives, join, tile_vectors)
+    return classes(members, representatives, summaries).select(
         F.col("id").alias(id_column), "n_links", F.expr("class_id AS component_id"), F.expr("id = class_id AS kept")
     )
 
 
+def _contents(representatives: DataFrame) -> DataFrame:
+    return representatives.select("id", "n_copies", "clique", "vector")
+
+
 def _with_scopes(representatives: DataFrame, block_width: int, tile_vectors: int) -> DataFrame:
     """Number the groups of comparable vectors (``scope``), and give larger ones a grid with more ``n_axes``.
 
@@ -133,7 +137,7 @@ class _PigeonholeJoin:
         hosts, guests = hosts_and_guests(tile)
         vectors = _scaled(matrix_of(tile["vector"]))
         *earlier, (block, budget) = self._blocks(vectors)[: tile["tile"][0]["block"].as_py() + 1]
-        found = counted_meetings(tile, hosts, guests) & _are_within(block[hosts], block[guests], budget)
+        found = open_meetings(tile, hosts, guests) & _are_within(block[hosts], block[guests], budget)
         for block, budget in earlier:
             hosts, guests, found = _trimmed(hosts, guests, found)
             found &= ~_are_within(block[hosts], block[guests], budget)
@@ -143,6 +147,14 @@ class _PigeonholeJoin:
         host_numbers, guest_numbers = np.nonzero(found)
         return summarize_links(tile, hosts[host_numbers], guests[guest_numbers])
 
+    def are_central(self, tile: pa.Table, panel: np.ndarray, guests: np.ndarray) -> np.ndarray:
+        """Which guests are within half the threshold's angle of the panel's median direction."""
+        vectors = _scaled(matrix_of(tile["vector"]))
+        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        centre = np.median(directions[panel], axis=0)
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2)
+        return directions[guests] @ centre > half_angle_cosine * np.linalg.norm(centre) + _SLACK
+
 
 def _uniform_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Small batches whose rows agree in ``dimensions`` and ``n_axes``."""

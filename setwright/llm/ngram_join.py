@@ -4,11 +4,12 @@ Documents with the same set are folded into one. The others are shuffled as band
 are candidates. Near copies share many buckets, so each candidate picks its fullest bucket as its *home*, and a home's
 residents visit the fuller homes with which they share any bucket. Every candidate pair thereby meets exactly once, and
 a text travels to a few tiles instead of one per band. In the tile, pairs are verified on their full n-gram sets.
+In a crowded bucket, sets are first verified against its median, which settles a tight group without pairing it up.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.llm.batches import with_computed
+from setwright.llm.cliques import link_buckets, open_meetings
 from setwright.llm.columns import text_of, wrap
-from setwright.llm.links import LINK_SUMMARY, classes, summarize_links
+from setwright.llm.links import classes, summarize_links
 from setwright.llm.words import WHITESPACE, split_words
 from setwright.operators import bloom
-from setwright.operators.tiles import assign_tiles, compare_in_tiles, counted_meetings, hosts_and_guests, matrix_of
+from setwright.operators.tiles import hosts_and_guests, matrix_of
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
@@ -33,6 +35,9 @@ _NGRAMS_PER_SEAT = 1000
 _CHUNK = 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Keeps rounding from admitting a set to a clique.
+_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -98,7 +103,7 @@ class Banding:
         """The links between a tile's hosts and guests that share a band and reach the threshold."""
         hosts, guests = hosts_and_guests(tile)
         bands = matrix_of(tile["bands"])
-        is_candidate = (bands[hosts, None] == bands[guests]).any(axis=2) & counted_meetings(tile, hosts, guests)
+        is_candidate = (bands[hosts, None] == bands[guests]).any(axis=2) & open_meetings(tile, hosts, guests)
         host_numbers, guest_numbers = np.nonzero(is_candidate)
         left, right = hosts[host_numbers], guests[guest_numbers]
         if len(left):
@@ -110,6 +115,19 @@ class Banding:
             left, right = left[is_link], right[is_link]
         return summarize_links(tile, left, right)
 
+    def are_central(self, tile: pa.Table, panel: np.ndarray, guests: np.ndarray) -> np.ndarray:
+        """Which guests are so near the n-grams that most of the panel has that any two of them reach the threshold.
+
+        Against a centre of ``c`` n-grams, two sets have a similarity of at least ``(c - missing) / (c + extra)``, with
+        the missing and extra n-grams of both added up. Each set may use half of what that allows.
+        """
+        sets = self.ngram_sets(tile["text"].combine_chunks())
+        ngrams, n_holders = np.unique(np.concatenate([sets[row] for row in panel]), return_counts=True)
+        centre = ngrams[2 * n_holders > len(panel)]
+        shared = np.array([len(np.intersect1d(sets[row], centre, assume_unique=True)) for row in guests], np.int64)
+        missing, extra = len(centre) - shared, np.array([len(sets[row]) for row in guests]) - shared
+        return missing + self.threshold * extra + _SLACK <= (1 - self.threshold) * len(centre) / 2
+
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """For every two different sets, the elements they share: a matrix product over the elements that several have."""
@@ -182,8 +200,8 @@ def _classes(
         members.groupBy("digest", "size", "bands").agg(F.expr("min(id) AS id"), F.expr("count(*) AS n_copies"))
     )
     candidates = _candidates(representatives, members)
-    tiles = assign_tiles(_seats(candidates), ["bucket"], tile_documents)
-    summaries = compare_in_tiles(tiles, _with_texts(candidates, texts), banding.verify, LINK_SUMMARY)
+    with_texts = partial(_with_texts, texts=texts)
+    summaries = link_buckets(_seats(candidates), ["bucket"], with_texts, candidates, banding, tile_documents)
     return classes(members, representatives, summaries), members.drop("size", "bands")
 
 
@@ -211,10 +229,10 @@ def _seats(candidates: DataFrame) -> DataFrame:
     )
     residents = candidates.selectExpr("id", "home", f"1 + size div {_NGRAMS_PER_SEAT} AS load")
     seats = lookup(residents, visits, ["home"])
-    return materialize(seats.selectExpr("bucket", "id", "load", "bucket = home AS is_host", "true AS is_guest"))
+    return materialize(seats.selectExpr("bucket", "id", "load", "bucket = home AS is_host"))
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidates' texts. A Bloom filter drops nearly all others before they are shuffled."""
     found = bloom.prefilter(texts, "id", candidates).distinct().join(candidates, ["id", "text_hash"])
-    return found.select("id", "n_copies", "bands", "text")
+    return found.select("id", "n_copies", "clique", "bands", "text")
