@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from setwright import jobs
+from setwright.deployment import application
 from setwright.errors import InputError, VerificationError
 from setwright.operators.bloom import DEFAULT_SIZE_BITS
 from setwright.operators.cells import bare_names, qualified_names, shortest_names, unpivot_cells
@@ -23,7 +24,7 @@ NAMINGS = {"bare": bare_names, "shortest": shortest_names, "qualified": qualifie
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName(f"setwright {arguments.command}")
+    builder = application(arguments.command)
     if arguments.cores:
         builder = builder.master(f"local[{arguments.cores}]")
     if arguments.partitions:

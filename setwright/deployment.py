@@ -1,4 +1,4 @@
-"""Getting code and models to the executors' Python workers."""
+"""Starting an application, and getting code and models to the executors' Python workers."""
 
 import io
 import threading
@@ -16,6 +16,11 @@ _supplied_applications: set[str] = set()
 _lock = threading.Lock()
 
 
+def application(name: str) -> SparkSession.Builder:
+    """The session of a command-line job. It serves no web page."""
+    return SparkSession.builder.appName(f"setwright {name}").config("spark.ui.enabled", "false")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, where it need not be installed."""
     context = spark.sparkContext
