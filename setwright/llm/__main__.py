@@ -3,8 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
+from setwright.deployment import application
 from setwright.jobs import jobs_in, takes_output_dir
 from setwright.llm import jobs
 from setwright.storage.workspace import Workspace
@@ -16,7 +15,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="the folder of the Parquet tables")
     parser.add_argument("output_dir", help="the result goes to 'answer' in this folder")
     arguments = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"setwright {arguments.job}").getOrCreate()
+    spark = application(arguments.job).getOrCreate()
     job = jobs_in(jobs)[arguments.job]
     options = {"output_dir": arguments.output_dir} if takes_output_dir(job) else {}
     Workspace(spark, arguments.job, arguments.output_dir).write("answer", job(spark, arguments.data_dir, **options))
