@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setwright.deployment import application
 from setwright.llm import jobs, mixing, sentence_pieces, toxicity
 from setwright.llm.columns import unwrap, wrap
 from setwright.llm.line_templates import drop_template_lines
@@ -75,4 +76,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with the Parquet tables 'documents' and 'labels'")
     parser.add_argument("output_dir", help="gets a subfolder for each stage")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data_dir, arguments.output_dir)
+    run(application("corpus pipeline").getOrCreate(), arguments.data_dir, arguments.output_dir)
