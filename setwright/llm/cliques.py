@@ -44,11 +44,10 @@ def link_buckets(
     """Summarise the links between the hosts of each bucket and all who have a seat in it.
 
     ``seats`` has the ``keys`` of a bucket, ``id``, ``load`` and ``is_host``. ``rows`` has each ``id`` once, and
-    ``contents_of`` turns some of them into ``id``, ``n_copies``, ``clique`` and what the ``similarity`` compares.
+    ``contents_of`` gives for some of them ``id``, ``n_copies``, their ``clique`` and what the ``similarity`` compares.
     """
     alone = rows.withColumn("clique", F.col("id"))
-    crowds = seats.where("is_host").groupBy(*keys).agg(F.expr("count(*) AS crowd"), F.expr("sum(load) AS crowd_load"))
-    crowds = materialize(crowds.where(f"crowd_load > {max_load} AND crowd > {_PANEL_SIZE}"))
+    crowds = crowded_buckets(seats, keys, max_load)
     if crowds.isEmpty():
         tiles = assign_tiles(seats.withColumn("is_guest", F.lit(True)), keys, max_load)
         return compare_in_tiles(tiles, contents_of(alone), similarity.verify, LINK_SUMMARY)
@@ -67,6 +66,12 @@ def link_buckets(
     return compare_in_tiles(tiles, contents_of(labelled), similarity.verify, LINK_SUMMARY).unionByName(members)
 
 
+def crowded_buckets(seats: DataFrame, keys: Sequence[str], max_load: int) -> DataFrame:
+    """The buckets whose hosts outnumber a panel and overflow a tile, with the number of those hosts as ``crowd``."""
+    sizes = seats.where("is_host").groupBy(*keys).agg(F.expr("count(*) AS crowd"), F.expr("sum(load) AS load"))
+    return materialize(sizes.where(f"crowd > {_PANEL_SIZE} AND load > {max_load}").drop("load"))
+
+
 def open_meetings(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
     """The meetings that count for their pair, and that no clique has settled already."""
     cliques = tile["clique"].to_numpy()

@@ -4,7 +4,10 @@ Documents with the same set are folded into one. The others are shuffled as band
 are candidates. Near copies share many buckets, so each candidate picks its fullest bucket as its *home*, and a home's
 residents visit the fuller homes with which they share any bucket. Every candidate pair thereby meets exactly once, and
 a text travels to a few tiles instead of one per band. In the tile, pairs are verified on their full n-gram sets.
-In a crowded bucket, sets are first verified against its median, which settles a tight group without pairing it up.
+
+Two exact shortcuts thin out crowded buckets. Texts that are there only for a common passage leave, because too many of
+their n-grams are theirs alone. The others are verified against the bucket's median, which settles a tight group of
+near copies without pairing it up.
 """
 
 import math
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.llm.batches import with_computed
-from setwright.llm.cliques import link_buckets, open_meetings
+from setwright.llm.cliques import crowded_buckets, link_buckets, open_meetings
 from setwright.llm.columns import text_of, wrap
 from setwright.llm.links import classes, summarize_links
 from setwright.llm.words import WHITESPACE, split_words
@@ -83,6 +86,10 @@ class Banding:
         ngrams.sort()
         return ngrams[np.concatenate([[True], ngrams[1:] != ngrams[:-1]])]
 
+    def set_column(self, texts: pa.Array) -> list:
+        """The n-gram sets in Spark's signed integers."""
+        return [[ngrams.view(np.int64) for ngrams in self.ngram_sets(texts)]]
+
     def signatures(self, texts: pa.Array) -> list:
         """For each text, the digest and size of its n-gram set, and its band hashes."""
         n_bands, n_rows = self.shape
@@ -200,8 +207,8 @@ def _classes(
         members.groupBy("digest", "size", "bands").agg(F.expr("min(id) AS id"), F.expr("count(*) AS n_copies"))
     )
     candidates = _candidates(representatives, members)
-    with_texts = partial(_with_texts, texts=texts)
-    summaries = link_buckets(_seats(candidates), ["bucket"], with_texts, candidates, banding, tile_documents)
+    seats = _without_loners(_seats(candidates), candidates, texts, banding, tile_documents)
+    summaries = link_buckets(seats, ["bucket"], partial(_contents, texts=texts), candidates, banding, tile_documents)
     return classes(members, representatives, summaries), members.drop("size", "bands")
 
 
@@ -232,7 +239,33 @@ def _seats(candidates: DataFrame) -> DataFrame:
     return materialize(seats.selectExpr("bucket", "id", "load", "bucket = home AS is_host"))
 
 
+def _without_loners(
+    seats: DataFrame, candidates: DataFrame, texts: DataFrame, banding: Banding, tile_documents: int
+) -> DataFrame:
+    """Unseat from crowded buckets each text that shares too few n-grams with all others there to link with any."""
+    crowds = crowded_buckets(seats, ["bucket"], tile_documents)
+    if crowds.isEmpty():
+        return seats
+    seated = lookup(seats, crowds, ["bucket"], "left")
+    crowded = materialize(candidates.select("id", "text_hash", "size").join(seated.where("crowd > 0"), "id", "semi"))
+    sets = with_computed(_with_texts(crowded, texts), F.col("text"), banding.set_column, "ngrams array<bigint>")
+    loners = (
+        sets.selectExpr("id", "explode(ngrams) AS ngram")
+        .groupBy("ngram")
+        .agg(F.expr("min(id) AS id"), F.expr("count(*) AS n_holders"))
+        .where("n_holders = 1")
+        .groupBy("id")
+        .agg(F.expr("count(*) AS n_own"))
+        .join(crowded, "id")
+        .where(F.expr("(size - n_own) / size") < banding.threshold)
+    )
+    return materialize(seated.join(loners, "id", "left").where("crowd IS NULL OR n_own IS NULL").select(*seats.columns))
+
+
+def _contents(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    return _with_texts(candidates, texts).select("id", "n_copies", "clique", "bands", "text")
+
+
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidates' texts. A Bloom filter drops nearly all others before they are shuffled."""
-    found = bloom.prefilter(texts, "id", candidates).distinct().join(candidates, ["id", "text_hash"])
-    return found.select("id", "n_copies", "clique", "bands", "text")
+    return bloom.prefilter(texts, "id", candidates).distinct().join(candidates, ["id", "text_hash"])
