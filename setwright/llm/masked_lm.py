@@ -3,13 +3,17 @@
 A small network predicts a word from the words on both sides of it. A document's score is the sum, over all its words,
 of the log-probability of each word given its neighbours. Fluent text scores high, and junk or shuffled text low.
 
-Words outside the vocabulary stand as one of a few tokens chosen by their ending, whose probability is spread evenly
-over the different words that it stands for in the corpus. The vocabulary is counted over all documents, and all
-documents are trained on: every task runs gradient descent on its part, and the results are averaged after each round.
+The vocabulary is a table of all words of the corpus with their counts. The most frequent ones are tokens of the network.
+Any other word is predicted in two steps: the network gives the probability of its ending, and the word's own count
+gives its share of that ending. As a neighbour, such a word adds embeddings picked by a hash of its whole spelling.
+
+All documents are trained on: every task runs gradient descent on its part, and the results are averaged after each
+round.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setwright.deployment import share
-from setwright.llm.batches import bytes_of, map_slices, run_sums, slices, with_computed
-from setwright.llm.columns import text_of
-from setwright.llm.window_network import WindowNetwork
+from setwright.llm.batches import bounds_of, bytes_of, map_slices, run_sums, slices, with_computed
+from setwright.llm.columns import text_of, unwrap, wrap
+from setwright.llm.window_network import HASH_BITS, WindowNetwork
 from setwright.llm.words import Words, plain_words
+from setwright.skew import lookup
 from setwright.storage.scratch import materialize
 
+# The counts of this many rare words are sent to every task. That spares most of the join and changes no score.
+BROADCAST_COUNTS = 1 << 17
+
 _ENDINGS = 64
 _SCORING_BATCH = 8192
+_UPDATE_BLOCK = 1024
 
 # Updates are summed as integers of this unit, so that the order in which tasks finish cannot change the model.
 _UPDATE_UNIT = 2.0**-16
+# The same holds for the logarithms of word counts and the scores.
+_LOG_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -36,7 +47,8 @@ class TrainingPlan:
     """The shape of the network, and how it learns.
 
     Each of the ``rounds`` of an epoch reads another part of the documents, and masks the share ``mask_rate`` of their
-    words, one at a time, to predict them from ``window`` words on either side.
+    words, one at a time, to predict them from ``window`` words on either side. ``vocabulary_size`` words are
+    predicted in one step, and all others in two.
     """
 
     vocabulary_size: int = 4096
@@ -55,63 +67,79 @@ class TrainingPlan:
 class Vocabulary:
     """The tokens: some words, and the endings of all others, numbered from the most frequent on."""
 
-    def __init__(self, words: pa.Array, counts: np.ndarray, n_rare_words: np.ndarray):
-        """``counts`` has the occurrences of the ``words``, and then those of the ``n_rare_words`` with each ending."""
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        """``counts`` has the occurrences of the ``words``, and then those of all other words with each ending."""
         self._words = words
         by_frequency = np.argsort(-counts, kind="stable")
         self._token_of = np.argsort(by_frequency).astype(np.int32)
         self.frequencies = counts[by_frequency] + 1.0
-        self.spelling_costs = np.concatenate([np.zeros(len(words)), np.log1p(n_rare_words)])[by_frequency]
+        self.is_ending = by_frequency >= len(words)
 
-    def tokens(self, words: Words) -> np.ndarray:
+    def encode(self, words: Words) -> np.ndarray:
+        """The token of each word. If that is only its ending, a hash of the whole word lies above its 32 bits."""
         known = words.places_in(self._words)
-        return self._token_of[np.where(known >= 0, known, len(self._words) + _endings(words.distinct))][words.codes]
+        tokens = self._token_of[np.where(known >= 0, known, len(self._words) + _endings(words.distinct))]
+        return (tokens + np.where(known >= 0, 0, _hashes(words.distinct) << 32))[words.codes]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary with its network and that network's weights."""
+    """A vocabulary with its network and that network's weights.
+
+    ``rare_words`` has every ``word`` that is not a token, with its ``log_count``. Tasks get the model without it.
+    """
 
     plan: TrainingPlan
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
+    rare_words: DataFrame | None = None
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For every word, the tokens on both its sides, with padding beyond the ends of its text, and its own."""
-        window, tokens = self.plan.window, self.vocabulary.tokens(words)
-        places = np.arange(len(tokens)) + window * np.repeat(np.arange(1, len(words.bounds)), words.counts)
-        padded = np.full(len(tokens) + window * len(words.bounds), len(self.vocabulary.frequencies), np.int32)
-        padded[places] = tokens
-        return np.column_stack([padded[places + step] for step in range(-window, window + 1) if step]), tokens
-
-    def score(self, texts: pa.Array) -> list:
-        """The number of words of each text, and the sum of their conditional log-probabilities."""
+        """For every word, the words on both its sides, with padding beyond the ends of its text, and its own token."""
+        window, encoded = self.plan.window, self.vocabulary.encode(words)
+        places = np.arange(len(encoded)) + window * np.repeat(np.arange(1, len(words.bounds)), words.counts)
+        padded = np.full(len(encoded) + window * len(words.bounds), len(self.vocabulary.frequencies), np.int64)
+        padded[places] = encoded
+        neighbours = np.column_stack([padded[places + step] for step in range(-window, window + 1) if step])
+        return neighbours, encoded.astype(np.int32)
+
+    def score(self, texts: pa.Array, at_hand: pa.Array, log_counts: np.ndarray) -> list:
+        """The number of words of each text, the sum of their conditional log-probabilities, and its pending words.
+
+        These are the rare words whose ``log_counts`` are not ``at_hand``, and have yet to be added to the sum.
+        """
         words = plain_words(texts)
         neighbours, tokens = self.examples(words)
-        scores = -self.vocabulary.spelling_costs[tokens]
+        is_rare, places = self.vocabulary.is_ending[tokens], words.places_in(at_hand)[words.codes]
+        scores = _LOG_UNIT * np.append(log_counts, 0)[places] - is_rare * np.log(self.vocabulary.frequencies)[tokens]
         for first in range(0, len(tokens), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
             scores[batch] += self.network.log_probabilities(self.parameters, neighbours[batch], tokens[batch])
-        return [words.counts, run_sums(scores, words.bounds)]
+        is_pending = is_rare & (places < 0)
+        spellings = words.distinct.take(words.codes[is_pending]).cast(pa.binary())
+        pending = pa.ListArray.from_arrays(bounds_of(is_pending)[words.bounds], spellings)
+        return [words.counts, run_sums(scores, words.bounds), pending]
 
     def learn(self, batches: Iterator[pa.RecordBatch], round_number: int) -> Iterator[pa.RecordBatch]:
-        """Run AdaGrad over one partition, and give the number of steps and the change of weights times that number."""
+        """Run AdaGrad over one partition. Give the number of steps, and each block's change times that number."""
         parameters, squares, n_steps = self.parameters.copy(), np.ones_like(self.parameters), 0
+        gradient = np.zeros_like(parameters)
         random = np.random.default_rng([self.plan.seed, round_number, TaskContext.get().partitionId()])
         rate = np.float32(self.plan.learning_rate / np.sqrt(1 + round_number))
         for texts in (part for batch in batches for part in slices(batch.column(0))):
             neighbours, tokens = self.examples(plain_words(texts))
             masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < self.plan.mask_rate))
             for first in range(0, len(masked), self.plan.batch_size):
-                batch, gradient = masked[first : first + self.plan.batch_size], np.zeros_like(parameters)
+                batch = masked[first : first + self.plan.batch_size]
                 self.network.log_probabilities(parameters, neighbours[batch], tokens[batch], gradient)
-                squares += gradient * gradient
-                parameters += rate * gradient / np.sqrt(squares)
+                self.network.ascend(parameters, squares, gradient, neighbours[batch], rate)
                 n_steps += 1
         if n_steps:
             change = np.round((parameters - self.parameters) / _UPDATE_UNIT).astype(np.int64)
-            yield pa.record_batch({"n_steps": [n_steps], "change": [change * n_steps]})
+            starts = np.arange(0, len(change), _UPDATE_BLOCK)
+            blocks = pa.ListArray.from_arrays(np.append(starts, len(change)), change * n_steps)
+            yield pa.record_batch({"start": starts, "n_steps": np.full(len(starts), n_steps), "change": blocks})
 
 
 def _endings(words: pa.Array) -> np.ndarray:
@@ -121,6 +149,16 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (31 * before_last + content[bounds[1:] - 1]) % _ENDINGS
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of all bytes of each word, which is never 0."""
+    content, bounds = bytes_of(words)
+    positions = np.arange(1, len(content) + 1) - np.repeat(bounds[:-1], np.diff(bounds))
+    mixed = (positions << 8 | content).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return np.maximum(run_sums(mixed, bounds) >> (64 - HASH_BITS), 1).astype(np.int64)
+
+
 def _word_counts(texts: pa.Array) -> list:
     words = plain_words(texts)
     return [words.distinct, _endings(words.distinct), np.bincount(words.codes, minlength=len(words.distinct))]
@@ -129,54 +167,91 @@ def _word_counts(texts: pa.Array) -> list:
 def train_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan(), text: str = "text") -> MaskedModel:
     """Train on every whole text. Null and empty texts add nothing, and repeated rows count each time.
 
-    Only the vocabulary and one vector of weights per round reach the application. A table without words gives a model
-    to which all endings are equally likely.
+    Only the tokens and one vector of weights per round reach the application; the other words stay in a scratch table.
+    A table without words gives a model to which all endings are equally likely.
     """
     texts = docs.select(text_of(text).alias("text"))
-    vocabulary = _count_vocabulary(texts, plan.vocabulary_size)
+    vocabulary, rare_words = _count_vocabulary(texts, plan.vocabulary_size)
     network = WindowNetwork(vocabulary.frequencies, 2 * plan.window, plan.embedding_size, plan.width, plan.n_classes)
     model = MaskedModel(plan, vocabulary, network, network.initial_parameters(plan.seed))
     for round_number in range(plan.epochs * plan.rounds):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(plan.rounds)) == round_number % plan.rounds)
         model = _train_round(model, part, round_number)
-    return model
+    return replace(model, rare_words=rare_words)
 
 
 def _train_round(model: MaskedModel, texts: DataFrame, round_number: int) -> MaskedModel:
     shared = share(texts.sparkSession, model)
+    schema = "start bigint, n_steps bigint, change array<bigint>"
     averages = (
-        texts.mapInArrow(lambda rows: shared.value.learn(rows, round_number), "n_steps bigint, change array<bigint>")
-        .selectExpr("n_steps", "posexplode(change) AS (position, change)")
-        .groupBy("position")
-        .agg(F.expr("sum(change) / sum(n_steps) AS change"))
+        texts.mapInArrow(lambda rows: shared.value.learn(rows, round_number), schema)
+        .repartition("start")
+        .mapInArrow(_average_blocks, "start bigint, change array<double>")
         .toArrow()
     )
     shared.unpersist()
     parameters = model.parameters.copy()
-    parameters[averages["position"].to_numpy()] += _UPDATE_UNIT * averages["change"].to_numpy()
+    for start, change in zip(averages["start"].to_numpy(), averages["change"].to_numpy()):
+        parameters[start : start + _UPDATE_BLOCK] += _UPDATE_UNIT * change
     return replace(model, parameters=parameters)
 
 
-def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
+def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps, sums = {}, {}
+    for batch in batches:
+        for start, n_steps, change in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+            steps[start], sums[start] = steps.get(start, 0) + n_steps, sums.get(start, 0) + change
+    if sums:
+        yield pa.record_batch({"start": list(sums), "change": [sums[start] / steps[start] for start in sums]})
+
+
+def _count_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+    """The tokens, among them the ``size`` most frequent words, and the table of all other words."""
     partial_counts = map_slices(texts, F.col("text"), _word_counts, "word binary, ending int, count bigint")
     counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    frequent = counts.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    rare = np.zeros((_ENDINGS, 2), np.int64)
-    for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
-        rare[ending] = totals
-    frequent_counts = frequent["count"].to_numpy()
-    for ending, count in zip(frequent["ending"].to_numpy(), frequent_counts):
-        rare[ending] -= count, 1
-    words = frequent["word"].combine_chunks().cast(pa.large_binary())
-    return Vocabulary(words, np.concatenate([frequent_counts, rare[:, 0]]), rare[:, 1])
+    frequent = materialize(counts.orderBy(F.desc("count"), "word").limit(size))
+    rare = materialize(counts.join(frequent.select("word"), "word", "left_anti"))
+    ending_counts = np.zeros(_ENDINGS, np.int64)
+    for ending, total in rare.groupBy("ending").agg(F.sum("count")).collect():
+        ending_counts[ending] = total
+    tokens = frequent.toArrow().sort_by("word")
+    words = tokens["word"].combine_chunks().cast(pa.large_binary())
+    vocabulary = Vocabulary(words, np.concatenate([tokens["count"].to_numpy(), ending_counts]))
+    return vocabulary, rare.select("word", F.rint(F.log("count") / _LOG_UNIT).cast("bigint").alias("log_count"))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (the sum over all words) and ``pseudo_perplexity`` (lower is more fluent).
 
-    Words are compared in lower case and without ASCII punctuation. A null, empty or wordless text has a likelihood of 0
-    and a null perplexity. Every row is kept, repeated ones too, and columns of these names are replaced. Equal texts
-    get equal scores up to rounding in single precision.
+    Words are compared in lower case and without ASCII punctuation, and one that the model has never seen is scored as
+    if seen once. A null, empty or wordless text has a likelihood of 0 and a null perplexity. Every row is kept,
+    repeated ones too, and columns of these names are replaced. Equal texts get equal scores.
     """
-    scored = with_computed(docs, text_of(text), model.score, "n_words bigint, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-log_likelihood, n_words))"))
+    wrapped = wrap(docs, text=text_of(text), digest=F.unhex(F.md5(text_of(text))))
+    per_text = _score_texts(wrapped.select("digest", "text"), model)
+    results = {
+        "n_words": F.col("n_words"),
+        "log_likelihood": F.col("log_likelihood"),
+        "pseudo_perplexity": F.expr("exp(try_divide(-log_likelihood, n_words))"),
+    }
+    return unwrap(lookup(wrapped.drop("text"), per_text, ["digest"], "left"), results)
+
+
+def _score_texts(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """The ``n_words`` and ``log_likelihood`` of each distinct ``digest``."""
+    at_hand = model.rare_words.orderBy(F.desc("log_count"), "word").limit(BROADCAST_COUNTS).toArrow()
+    score = partial(
+        replace(model, rare_words=None).score,
+        at_hand=at_hand["word"].combine_chunks().cast(pa.large_binary()),
+        log_counts=at_hand["log_count"].to_numpy(),
+    )
+    scored = with_computed(texts, F.col("text"), score, "n_words bigint, subtotal double, pending array<binary>")
+    scored = materialize(scored.groupBy("digest", "n_words", "pending").agg(F.expr("max(subtotal) AS subtotal")))
+    looked_up = (
+        lookup(scored.selectExpr("digest", "explode(pending) AS word"), model.rare_words, ["word"])
+        .groupBy("digest")
+        .agg((F.sum("log_count") * _LOG_UNIT).alias("rest"))
+    )
+    return scored.join(looked_up, "digest", "left").selectExpr(
+        "digest", "n_words", "subtotal + coalesce(rest, 0) AS log_likelihood"
+    )

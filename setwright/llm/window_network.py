@@ -10,6 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Each half of a word's hash picks a row of embeddings, so words that meet in one row still differ in the other.
+_ROW_BITS = 15
+HASH_BITS = 2 * _ROW_BITS
+
 
 class _Layers(NamedTuple):
     """Views into a vector of parameters, or of their slopes. The outputs are all tokens and then all classes."""
@@ -18,12 +22,14 @@ class _Layers(NamedTuple):
     hidden: np.ndarray
     outputs: np.ndarray
     biases: np.ndarray
+    hashed: np.ndarray
 
 
 class WindowNetwork:
     """The shape of the network. Its weights are one flat vector, so that tasks can copy, change and average them.
 
-    Tokens are numbered from the most frequent on. One more number than there are tokens stands for padding.
+    Tokens are numbered from the most frequent on. One more number than there are tokens stands for padding. A
+    neighbour whose token stands for many words has the hash of its own word above the token's 32 bits.
     """
 
     def __init__(self, frequencies: np.ndarray, n_neighbours: int, embedding_size: int, width: int, n_classes: int):
@@ -40,6 +46,7 @@ class WindowNetwork:
             (n_neighbours * embedding_size, width),
             (n_outputs, width),
             (n_outputs, 1),
+            (1 << _ROW_BITS, embedding_size),
         ]
 
     def initial_parameters(self, seed: int) -> np.ndarray:
@@ -59,7 +66,10 @@ class WindowNetwork:
         layers, slopes = self._layers(parameters), None if gradient is None else self._layers(gradient)
         by_class = np.argsort(self._class_of[targets], kind="stable")
         neighbours, targets = neighbours[by_class], targets[by_class]
-        context = layers.embeddings.take(neighbours, axis=0).reshape(len(targets), -1)
+        tokens, (places, rows) = neighbours.astype(np.int32).ravel(), _hashed_rows(neighbours)
+        context = layers.embeddings.take(tokens, axis=0)
+        context[places] += layers.hashed.take(rows, axis=0).sum(axis=0)
+        context = context.reshape(len(targets), -1)
         hidden = np.maximum(context @ layers.hidden, 0)
 
         results, hidden_slopes = np.zeros(len(targets)), np.zeros_like(hidden)
@@ -80,9 +90,28 @@ class WindowNetwork:
         if slopes:
             hidden_slopes *= hidden > 0
             slopes.hidden[:] += context.T @ hidden_slopes
-            _add_to_rows(slopes.embeddings, neighbours, hidden_slopes @ layers.hidden.T)
+            context_slopes = (hidden_slopes @ layers.hidden.T).reshape(len(tokens), -1)
+            _add_to_rows(slopes.embeddings, tokens, context_slopes)
+            for half in rows:
+                _add_to_rows(slopes.hashed, half, context_slopes.take(places, axis=0))
         return results
 
+    def ascend(
+        self, parameters: np.ndarray, squares: np.ndarray, gradient: np.ndarray, neighbours: np.ndarray, rate: float
+    ) -> None:
+        """Take a step of AdaGrad and clear ``gradient``. Only the hashed rows of ``neighbours`` need a visit."""
+        weights, sums, slopes = (self._layers(vector).hashed for vector in (parameters, squares, gradient))
+        rows = _hashed_rows(neighbours)[1].ravel()
+        row_slopes = slopes.take(rows, axis=0)
+        sums[rows] = row_sums = sums.take(rows, axis=0) + row_slopes * row_slopes
+        weights[rows] = weights.take(rows, axis=0) + rate * row_slopes / np.sqrt(row_sums)
+        slopes[rows] = 0
+
+        rest = slice(-slopes.size)
+        squares[rest] += gradient[rest] * gradient[rest]
+        parameters[rest] += rate * gradient[rest] / np.sqrt(squares[rest])
+        gradient[rest] = 0
+
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For targets sorted by class, each softmax as its outputs, the examples that it judges, and their answers."""
         classes = self._class_of[targets]
@@ -97,6 +126,13 @@ class WindowNetwork:
         return _Layers(*(part.reshape(shape) for shape, part in zip(self._shapes, parts)))
 
 
+def _hashed_rows(neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat places of the neighbours that have a hash, and the rows that its first and its second half pick."""
+    hashes = neighbours.ravel() >> 32
+    places = np.flatnonzero(hashes)
+    return places, np.stack(np.divmod(hashes[places], 1 << _ROW_BITS))
+
+
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. Addressing single cells is several times faster in numpy than whole rows."""
     cells = rows[..., None] * matrix.shape[1] + np.arange(matrix.shape[1])

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from setwright.llm import masked_lm
 from setwright.llm.masked_lm import TrainingPlan, score_documents, train_model
 from setwright.llm.words import plain_words
 from setwright.sources.tables import read_table
@@ -67,6 +68,19 @@ def test_held_out_documents_are_likelier_than_under_word_counts_alone(spark, lar
     assert trained > counted + 0.3
 
 
+@pytest.mark.parametrize("n_broadcast", [0, 2, 100])
+def test_every_rare_word_is_as_likely_as_its_own_count(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(masked_lm, "BROADCAST_COUNTS", n_broadcast, raising=False)
+    counts = {"walking": 40, "singing": 9, "reading": 3, "sailing": 2, "rowing": 1}
+    corpus = documents(spark, [f"the {word} " * count for word, count in counts.items()])
+    counted = train_model(corpus, TrainingPlan(vocabulary_size=1, epochs=0))
+    texts = [*counts, "skiing", *["reading walking reading sailing"] * 2]
+    scored = by_id(score_documents(documents(spark, texts), counted))
+    total = counted.vocabulary.frequencies.sum()
+    expected = [sum(np.log(counts.get(word, 1) / total) for word in text.split()) for text in texts]
+    assert [scored[number].log_likelihood for number in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+
+
 def test_odd_repeated_and_long_texts(spark, model):
     texts = [*ODD_TEXTS, *reversed(ODD_TEXTS), long_text()]
     scored = by_id(score_documents(with_clashes(documents(spark, texts), "n_words", "log_likelihood"), model))
