@@ -7,8 +7,8 @@ The vocabulary is a table of all words of the corpus with their counts. The most
 Any other word is predicted in two steps: the network gives the probability of its ending, and the word's own count
 gives its share of that ending. As a neighbour, such a word adds embeddings picked by a hash of its whole spelling.
 
-All documents are trained on: every task runs gradient descent on its part, and the results are averaged after each
-round.
+Every position of every document is trained on: each task runs gradient descent on its part, and the results are
+averaged after each round.
 """
 
 from collections.abc import Iterator
@@ -46,9 +46,9 @@ _LOG_UNIT = 2.0**-24
 class TrainingPlan:
     """The shape of the network, and how it learns.
 
-    Each of the ``rounds`` of an epoch reads another part of the documents, and masks the share ``mask_rate`` of their
-    words, one at a time, to predict them from ``window`` words on either side. ``vocabulary_size`` words are
-    predicted in one step, and all others in two.
+    Each of the ``rounds`` of an epoch reads another part of the documents, and masks all their words, one at a time,
+    to predict them from ``window`` words on either side. ``vocabulary_size`` words are predicted in one step, and all
+    others in two.
     """
 
     vocabulary_size: int = 4096
@@ -58,7 +58,6 @@ class TrainingPlan:
     n_classes: int = 32
     epochs: int = 1
     rounds: int = 3
-    mask_rate: float = 0.15
     batch_size: int = 1024
     learning_rate: float = 0.1
     seed: int = 0
@@ -129,7 +128,7 @@ class MaskedModel:
         rate = np.float32(self.plan.learning_rate / np.sqrt(1 + round_number))
         for texts in (part for batch in batches for part in slices(batch.column(0))):
             neighbours, tokens = self.examples(plain_words(texts))
-            masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < self.plan.mask_rate))
+            masked = random.permutation(len(tokens))
             for first in range(0, len(masked), self.plan.batch_size):
                 batch = masked[first : first + self.plan.batch_size]
                 self.network.log_probabilities(parameters, neighbours[batch], tokens[batch], gradient)

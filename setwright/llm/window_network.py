@@ -4,7 +4,6 @@ The embeddings of the neighbours, side by side, feed one hidden layer. That laye
 then a token of that class, which is exact and costs a small fraction of one softmax over all tokens.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,12 +15,14 @@ HASH_BITS = 2 * _ROW_BITS
 
 
 class _Layers(NamedTuple):
-    """Views into a vector of parameters, or of their slopes. The outputs are all tokens and then all classes."""
+    """Views into a vector of parameters, or of their slopes.
+
+    The outputs are all tokens and then all classes, each with its bias in the last column.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     outputs: np.ndarray
-    biases: np.ndarray
     hashed: np.ndarray
 
 
@@ -44,17 +45,17 @@ class WindowNetwork:
         self._shapes = [
             (len(frequencies) + 1, embedding_size),
             (n_neighbours * embedding_size, width),
-            (n_outputs, width),
-            (n_outputs, 1),
+            (n_outputs, width + 1),
             (1 << _ROW_BITS, embedding_size),
         ]
+        self._layer_bounds = [0, *np.cumsum(np.prod(self._shapes, axis=1)).tolist()]
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Weights with which the network is the unigram model: its outputs are biases alone."""
         parameters = np.zeros(sum(map(np.prod, self._shapes)), np.float32)
         layers, random = self._layers(parameters), np.random.default_rng(seed)
         frequencies = np.concatenate([self._frequencies, np.bincount(self._class_of, self._frequencies)])
-        layers.biases[:, 0] = np.log(frequencies / self._frequencies.sum())
+        layers.outputs[:, -1] = np.log(frequencies / self._frequencies.sum())
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
         return parameters
@@ -70,25 +71,29 @@ class WindowNetwork:
         context = layers.embeddings.take(tokens, axis=0)
         context[places] += layers.hashed.take(rows, axis=0).sum(axis=0)
         context = context.reshape(len(targets), -1)
-        hidden = np.maximum(context @ layers.hidden, 0)
-
-        results, hidden_slopes = np.zeros(len(targets)), np.zeros_like(hidden)
-        for outputs, examples, right_outputs in self._choices(targets):
-            logits = layers.outputs[outputs] @ hidden[examples].T
-            logits += layers.biases[outputs]
-            logits -= logits.max(axis=0)
-            right = right_outputs, np.arange(len(right_outputs))
-            odds = np.exp(logits)
-            totals = odds.sum(axis=0)
-            results[by_class[examples]] += logits[right] - np.log(totals)
-            if slopes:
-                errors = odds / -totals
-                errors[right] += 1
-                slopes.outputs[outputs] += errors @ hidden[examples]
-                slopes.biases[outputs] += errors.sum(axis=1, keepdims=True)
-                hidden_slopes[examples] += errors.T @ layers.outputs[outputs]
+        hidden = np.ones((len(targets), layers.outputs.shape[1]), np.float32)
+        hidden[:, :-1] = np.maximum(context @ layers.hidden, 0)
+
+        # All softmaxes lie end to end in one array, because a call to numpy costs more than the work on one class.
+        choices, sizes, answers = self._choices(targets)
+        starts = np.cumsum(sizes) - sizes
+        blocks = [hidden[examples].dot(layers.outputs[outputs].T).ravel() for outputs, examples in choices]
+        logits = np.concatenate(blocks)
+        logits -= np.repeat(np.maximum.reduceat(logits, starts), sizes)
+        odds = np.exp(logits)
+        totals = np.add.reduceat(odds, starts)
+        results = np.empty(len(targets))
+        results[by_class] = (logits[starts + answers] - np.log(totals)).reshape(2, -1).sum(axis=0, dtype=float)
         if slopes:
-            hidden_slopes *= hidden > 0
+            remaining, hidden_slopes = odds * np.repeat(-1 / totals, sizes), np.zeros_like(hidden)
+            remaining[starts + answers] += 1
+            for outputs, examples in choices:
+                inputs, weights = hidden[examples], layers.outputs[outputs]
+                errors = remaining[: len(inputs) * len(weights)].reshape(len(inputs), -1)
+                remaining = remaining[errors.size :]
+                slopes.outputs[outputs] += errors.T.dot(inputs)
+                hidden_slopes[examples] += errors.dot(weights)
+            hidden_slopes = (hidden_slopes * (hidden > 0))[:, :-1]
             slopes.hidden[:] += context.T @ hidden_slopes
             context_slopes = (hidden_slopes @ layers.hidden.T).reshape(len(tokens), -1)
             _add_to_rows(slopes.embeddings, tokens, context_slopes)
@@ -112,17 +117,22 @@ class WindowNetwork:
         parameters[rest] += rate * gradient[rest] / np.sqrt(squares[rest])
         gradient[rest] = 0
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For targets sorted by class, each softmax as its outputs, the examples that it judges, and their answers."""
-        classes = self._class_of[targets]
-        yield slice(len(self._frequencies), None), slice(None), classes
+    def _choices(self, targets: np.ndarray) -> tuple[list[tuple[slice, slice]], np.ndarray, np.ndarray]:
+        """For targets sorted by class, each softmax as its outputs and the examples that it judges.
+
+        Also the number of outputs and the right one for every choice of a class, and then of a token.
+        """
+        classes, class_sizes = self._class_of[targets], np.diff(self._class_bounds)
         example_bounds = np.searchsorted(classes, np.arange(len(self._class_bounds)))
-        for (low, high), (start, end) in zip(pairwise(self._class_bounds), pairwise(example_bounds)):
-            if end > start and high - low > 1:
-                yield slice(low, high), slice(start, end), targets[start:end] - low
+        choices = [(slice(len(self._frequencies), None), slice(None))]
+        for outputs, (start, end) in zip(pairwise(self._class_bounds.tolist()), pairwise(example_bounds.tolist())):
+            if end > start:
+                choices.append((slice(*outputs), slice(start, end)))
+        sizes = np.concatenate([np.full(len(targets), len(class_sizes)), class_sizes[classes]])
+        return choices, sizes, np.concatenate([classes, targets - self._class_bounds[classes]])
 
     def _layers(self, vector: np.ndarray) -> _Layers:
-        parts = np.split(vector, np.cumsum([np.prod(shape) for shape in self._shapes]))
+        parts = (vector[start:end] for start, end in pairwise(self._layer_bounds))
         return _Layers(*(part.reshape(shape) for shape, part in zip(self._shapes, parts)))
 
 

@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,18 @@ def test_a_word_is_predicted_from_both_sides_and_not_from_itself(model):
         assert distribution(neighbours[3])[tokens[3]] > distribution(disturbed)[tokens[3]]
 
 
+def test_every_position_is_trained_on_once(model):
+    texts = pa.array([fluent(1), "", prose(2, 300), "one"])
+    with (
+        mock.patch.object(masked_lm, "TaskContext") as context,
+        mock.patch.object(model.network, "log_probabilities") as predict,
+    ):
+        context.get().partitionId.return_value = 0
+        list(model.learn([pa.record_batch({"text": texts})], 0))
+    seen = [row for call in predict.call_args_list for row in np.column_stack(call.args[1:3]).tolist()]
+    assert sorted(seen) == sorted(np.column_stack(model.examples(plain_words(texts))).tolist())
+
+
 def test_the_gradient_is_the_slope_of_the_likelihood(model):
     examples = model.examples(plain_words(pa.array([prose(5, 10), fluent(1)])))
     gradient = np.zeros_like(model.parameters)
@@ -81,6 +94,15 @@ def test_every_rare_word_is_as_likely_as_its_own_count(spark, monkeypatch, n_bro
     assert [scored[number].log_likelihood for number in range(len(texts))] == pytest.approx(expected, rel=1e-5)
 
 
+def test_rare_neighbours_with_one_ending_predict_different_words(spark):
+    corpus = documents(spark, ["walking home", "singing loud", "home", "loud"] * 500).coalesce(1)
+    trained = train_model(corpus, TrainingPlan(vocabulary_size=2, rounds=1, batch_size=16))
+    texts = ["walking home", "singing loud", "walking loud", "singing home"]
+    scored = by_id(score_documents(documents(spark, texts), trained))
+    likelihoods = [scored[number].log_likelihood for number in range(4)]
+    assert min(likelihoods[:2]) > max(likelihoods[2:]) + 1
+
+
 def test_odd_repeated_and_long_texts(spark, model):
     texts = [*ODD_TEXTS, *reversed(ODD_TEXTS), long_text()]
     scored = by_id(score_documents(with_clashes(documents(spark, texts), "n_words", "log_likelihood"), model))
