@@ -4,9 +4,12 @@ Lines are parsed as a log parser does it (He et al., "Drain", 2017). Tokens with
 depth routes each line to a leaf by its number of tokens and its leading tokens. Within a leaf, a line's template keeps
 the tokens that most other lines have at the same position and turns the rest into wildcards. This is decided by counts,
 not by the order of arrival, so it needs only aggregations and joins, and gives the same result in every run.
+
+A long line is not repeated word for word by chance, so two texts suffice for it, unless they are near copies.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +32,34 @@ class TemplateRules:
     They have the same number of tokens and the same ``leading_tokens``, agree in the share ``similarity`` of all their
     tokens, and occur in ``min_documents`` different texts. Copies of a whole text count once, so that they are left to
     document deduplication instead of being emptied.
+
+    A line of ``long_tokens`` tokens or ``long_chars`` characters already recurs if two texts have the very same tokens.
+    Here near copies count once too: texts linked, directly or through others with that line, by a Jaccard similarity of
+    ``copy_similarity`` between their lower-cased n-grams of ``ngram_words`` words.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
+    long_tokens: int = 5
+    long_chars: int = 40
+    copy_similarity: float = 0.8
+    ngram_words: int = 5
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
             raise InputError(f"templates need two or more documents and a similarity in (0, 1], not {self}")
+        if min(self.long_tokens, self.long_chars, self.ngram_words) < 1 or not 0 < self.copy_similarity <= 1:
+            raise InputError(f"long lines need positive lengths and a similarity of copies in (0, 1], not {self}")
+
+
+class _Parsed(NamedTuple):
+    """Occurrences are the ``line_numbers`` and ``rank`` per ``template_key`` and ``digest`` of a text."""
+
+    occurrences: DataFrame
+    long_occurrences: DataFrame
+    near_copies: DataFrame
+    spellings: DataFrame
 
 
 def drop_template_lines(
@@ -48,15 +70,22 @@ def drop_template_lines(
     Lines end at LF and tokens at ASCII white space. Blank lines, lines in which every token has a digit, and lines that
     repeat only within one text always stay. With ``keep_first_by``, each template stays in the one text with the
     smallest value in that column (nulls last, ties by a hash of the text), so nothing leaves the corpus altogether.
+    Near copies then also keep their long lines if, without them, document deduplication might not recognise them.
 
     Every row is kept, repeated ones too, and equal texts get equal results. A null text stays null with 0 lines, and an
     empty one stays empty with 1 line. Columns with the names of the new ones are replaced.
     """
-    occurrences, _ = _parse(docs, rules, text, keep_first_by)
-    dropped = lookup(occurrences, _recurring(occurrences, rules), ["template_key"])
+    parsed = _parse(docs, rules, text, keep_first_by)
+    dropped = lookup(parsed.occurrences, _recurring(parsed.occurrences, rules.min_documents), ["template_key"])
+    long_dropped = parsed.long_occurrences.join(_recurring_long_lines(parsed), "template_key")
     if keep_first_by:
         dropped = dropped.where("digest != first_digest")
-    per_text = materialize(dropped.groupBy("digest").agg(F.expr("flatten(collect_list(line_numbers)) AS dropped")))
+        long_dropped = _sparing_near_copies(long_dropped.where("digest != first_digest"), parsed.near_copies, rules)
+    per_text = materialize(
+        dropped.unionByName(long_dropped.drop("n_tokens"))
+        .groupBy("digest")
+        .agg(F.expr("array_distinct(flatten(collect_list(line_numbers))) AS dropped"))
+    )
 
     marked = lookup(wrap(docs, digest=_digest(text)), per_text, ["digest"], "left")
     original = F.col("original")[text]
@@ -71,9 +100,9 @@ def drop_template_lines(
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules(), text: str = "text") -> DataFrame:
     """The ``template`` and ``n_documents`` of everything that :func:`drop_template_lines` would drop, for review."""
-    occurrences, templates = _parse(docs, rules, text, None)
-    spelled = templates.select("template_key", "template").distinct()
-    return _recurring(occurrences, rules).join(spelled, "template_key").select("template", "n_documents")
+    parsed = _parse(docs, rules, text, None)
+    recurring = _recurring(parsed.occurrences, rules.min_documents).unionByName(_recurring_long_lines(parsed))
+    return lookup(parsed.spellings, recurring, ["template_key"]).select("template", "n_documents").distinct()
 
 
 def _digest(text: str) -> Column:
@@ -84,18 +113,28 @@ def _masked(tokens: str) -> str:
     return f"transform({tokens}, token -> IF(token RLIKE '[0-9]', '{WILDCARD}', token))"
 
 
-def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> tuple[DataFrame, DataFrame]:
-    """The ``line_numbers`` and ``rank`` per ``template_key`` and ``digest`` of a text, and the templates of lines."""
+def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> _Parsed:
     rank = F.col(rank_by) if rank_by else F.lit(0)
     texts = docs.select(_digest(text).alias("digest"), rank.alias("rank"), F.col(text).alias("text"))
-    lines = materialize(_in_busy_leaves(_routed_lines(texts, rules), rules))
+    routed = _routed_lines(texts, rules).withColumn("template", F.array_join("tokens", " "))
+    is_long = (F.size("tokens") >= rules.long_tokens) | (F.length("template") >= rules.long_chars)
+    routed = routed.withColumns({"template_key": F.when(is_long, _digest("template")), "n_tokens": F.size("tokens")})
+    places = materialize(routed.drop("tokens", "template"))
+
+    lines = materialize(_in_busy_leaves(routed, places, rules))
     templates = materialize(_templates(lines, rules).withColumn("template_key", _digest("template")))
     occurrences = (
         lookup(lines, templates, ["line_key"])
         .groupBy("template_key", "digest")
         .agg(F.expr("collect_set(line_number) AS line_numbers"), F.expr("min(rank) AS rank"))
     )
-    return materialize(occurrences), templates
+    long_occurrences = materialize(_shared_long_lines(places, rules))
+    return _Parsed(
+        materialize(occurrences),
+        long_occurrences,
+        materialize(_near_copies(long_occurrences, texts, rules)),
+        templates.select("template_key", "template").union(routed.select("template_key", "template")),
+    )
 
 
 def _routed_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -110,12 +149,12 @@ def _routed_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _in_busy_leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+def _in_busy_leaves(lines: DataFrame, places: DataFrame, rules: TemplateRules) -> DataFrame:
     """The masked lines of leaves that enough texts reach, which leaves out nearly all prose before it is shuffled.
 
     Lines that pass the Bloom filter by chance do no harm: no template of their leaf can recur.
     """
-    counts = lines.select("leaf", "digest").distinct().groupBy("leaf").count()
+    counts = places.select("leaf", "digest").distinct().groupBy("leaf").count()
     busy = materialize(counts.where(F.col("count") >= rules.min_documents).select("leaf"))
     return (
         bloom.prefilter(lines, "leaf", busy)
@@ -153,7 +192,83 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _recurring(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:
+def _recurring(occurrences: DataFrame, min_documents: int) -> DataFrame:
     first = "min(struct(rank IS NULL, rank, digest)).digest AS first_digest"
     counted = occurrences.groupBy("template_key").agg(F.expr("count(*) AS n_documents"), F.expr(first))
-    return counted.where(f"n_documents >= {rules.min_documents}")
+    return counted.where(f"n_documents >= {min_documents}")
+
+
+def _shared_long_lines(places: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The occurrences and ``n_tokens`` of long lines that several texts have, but too few to make them a template."""
+    long_lines = places.where("template_key IS NOT NULL")
+    counts = long_lines.select("template_key", "digest").distinct().groupBy("template_key").count()
+    return (
+        lookup(long_lines, counts.where(f"count > 1 AND count < {rules.min_documents}"), ["template_key"])
+        .groupBy("template_key", "digest", "n_tokens")
+        .agg(F.expr("collect_set(line_number) AS line_numbers"), F.expr("min(rank) AS rank"))
+    )
+
+
+def _pairs(long_occurrences: DataFrame) -> DataFrame:
+    """For each long line, every pair of ``one`` and an ``other`` of the few texts that have it."""
+    ones, others = (long_occurrences.selectExpr("template_key", f"digest AS {side}") for side in ("one", "other"))
+    return ones.join(others, "template_key").where("one < other")
+
+
+def _near_copies(long_occurrences: DataFrame, texts: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The pairs that are near copies, with their ``slack``: how many more n-grams they share than they have to."""
+    wanted = long_occurrences.selectExpr("xxhash64(digest) AS key").distinct()
+    likely = bloom.prefilter(texts.selectExpr("xxhash64(digest) AS key", "digest", "text"), "key", wanted)
+    words = r"transform(regexp_extract_all(lower(text), '\\S+', 0), word -> xxhash64(word))"
+    starts = f"sequence(1, greatest(size(words) - {rules.ngram_words} + 1, 1))"
+    ngrams = f"array_distinct(transform({starts}, start -> xxhash64(slice(words, start, {rules.ngram_words}))))"
+    sets = materialize(
+        lookup(likely, wanted, ["key"], "left_semi")
+        .distinct()
+        .selectExpr("digest", f"explode(array({words})) AS words")
+        .selectExpr("digest", f"explode(array({ngrams})) AS ngrams")
+        .withColumn("size", F.size("ngrams"))
+    )
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        for side in ("one", "other"):
+            pairs = lookup(pairs, sets.selectExpr(f"digest AS {side}", f"{column} AS {side}_{column}"), [side])
+        return pairs
+
+    # Sizes come first, so that a huge text does not travel to each of the small ones that it quotes.
+    share = f"{rules.copy_similarity}BD"
+    sized = with_both(_pairs(long_occurrences).select("one", "other").distinct(), "size")
+    alike = sized.where(f"least(one_size, other_size) >= {share} * greatest(one_size, other_size)")
+    return (
+        with_both(alike, "ngrams")
+        .selectExpr("*", "explode(array(size(array_intersect(one_ngrams, other_ngrams)))) AS n_shared")
+        .selectExpr("one", "other", f"n_shared - {share} * (one_size + other_size - n_shared) AS slack")
+        .where("slack >= 0")
+    )
+
+
+def _recurring_long_lines(parsed: _Parsed) -> DataFrame:
+    """The long lines whose texts are not all one group of near copies."""
+    linked = lookup(_pairs(parsed.long_occurrences), parsed.near_copies, ["one", "other"])
+    links = linked.groupBy("template_key").agg(F.expr("collect_list(array(one, other)) AS links"))
+    grown = "array_union(reached, flatten(filter(links, link -> arrays_overlap(link, reached))))"
+    first_group = f"aggregate(links, array(first_digest), (reached, step) -> {grown})"
+    counted = _recurring(parsed.long_occurrences, 2).join(links, "template_key", "left")
+    return counted.where(f"links IS NULL OR size({first_group}) < n_documents").drop("links")
+
+
+def _sparing_near_copies(dropped: DataFrame, near_copies: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The ``dropped`` long lines, except those of near copies whose slack they might use up.
+
+    A line takes along the n-grams that touch it, and new ones form across its gap.
+    """
+    dropped = materialize(dropped)
+    loss = f"sum(size(line_numbers) * (n_tokens + {2 * (rules.ngram_words - 1)})) AS loss"
+    sides = near_copies.selectExpr("*", "explode(array(one, other)) AS digest")
+    at_risk = (
+        lookup(sides, dropped.groupBy("digest").agg(F.expr(loss)), ["digest"])
+        .groupBy("one", "other", "slack")
+        .agg(F.expr("sum(loss) AS loss"))
+        .where("loss > slack")
+    )
+    return dropped.join(at_risk.selectExpr("explode(array(one, other)) AS digest"), "digest", "left_anti")

@@ -71,5 +71,16 @@ def test_a_variable_field_may_end_a_line_of_any_length(spark):
     }
 
 
+def test_a_long_line_recurs_in_two_texts_unless_they_are_near_copies(spark):
+    quoted, unspaced, body, passage = prose("quoted", 5), "空白なし" * 10, prose("body", 100), prose("passage", 80)
+    own = [prose(seed, 20) for seed in range(6)]
+    sharing = [f"{line}\n{text}" for line, text in zip([quoted, unspaced, passage] * 2, own)]
+    # The outer two are near copies only of the one between them.
+    chain = [f"{prose('head', 20)}\n{body}", body, f"{body}\n{prose('tail', 20)}"]
+    rows = by_id(drop_template_lines(documents(spark, sharing + chain)))
+    assert [rows[number].text for number in range(9)] == own + chain
+    assert [rows[number].n_dropped for number in range(9)] == [1] * 6 + [0] * 3
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []

@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from setwright.literals import local_table
 from setwright.llm.jobs import piece_model
-from tests.llm.support import DOCUMENTS, long_text, prose, with_clashes
+from tests.llm.support import DOCUMENTS, documents, long_text, prose, with_clashes
 
 FOOTER = "Subscribe to our newsletter"
 
@@ -53,6 +53,17 @@ def test_one_document_of_each_group_stays(stages):
     assert removed(stages["line_dedup"], stages["near_duplicates"]) == {40: 1, 301: 1, 302: 1, 304: 1}
 
 
+def test_near_copies_that_share_long_lines_with_another_text_are_still_recognised(spark):
+    quoted, passage, own, body = prose("quoted", 8), prose("passage", 200), prose("own", 10), prose("body", 300)
+    texts = [f"{quoted}\n{passage}\n{prose('first', 200)}"]
+    texts += [f"{passage}\n{own}", f"{passage}\n{prose('edited', 10)}", f"{body}\n{quoted}", f"{body}\n{quoted}\nend"]
+    cleaned = corpus_pipeline.remove_boilerplate(spark, documents(spark, texts), "")
+    cleaned = [row.text for row in sorted(cleaned.collect())]
+    assert cleaned == [*texts[:3], body, f"{body}\nend"]
+    kept = corpus_pipeline.remove_near_copies(spark, documents(spark, cleaned), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 3]
+
+
 def test_the_mix_repeats_documents_and_every_copy_is_encoded(stages):
     assert max(Counter(row.doc_id for row in stages["source_mix"]).values()) == 2
     library = SentencePieceProcessor(model_file=piece_model())
