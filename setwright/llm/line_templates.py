@@ -67,10 +67,12 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove the lines of recurring templates from ``text``, and add ``n_lines`` (before) and ``n_dropped``.
 
-    Lines end at LF and tokens at ASCII white space. Blank lines, lines in which every token has a digit, and lines that
-    repeat only within one text always stay. With ``keep_first_by``, each template stays in the one text with the
-    smallest value in that column (nulls last, ties by a hash of the text), so nothing leaves the corpus altogether.
-    Near copies then also keep their long lines if, without them, document deduplication might not recognise them.
+    Lines end at LF and tokens at ASCII white space. Blank lines and lines that repeat only within one text always stay.
+    A line in which every token has a digit is not masked, so it matches only lines with the very same tokens.
+
+    With ``keep_first_by``, each template stays in the one text with the smallest value in that column (nulls last, ties
+    by a hash of the text), so nothing leaves the corpus altogether. Near copies then also keep their long lines if,
+    without them, document deduplication might not recognise them.
 
     Every row is kept, repeated ones too, and equal texts get equal results. A null text stays null with 0 lines, and an
     empty one stays empty with 1 line. Columns with the names of the new ones are replaced.
@@ -110,7 +112,8 @@ def _digest(text: str) -> Column:
 
 
 def _masked(tokens: str) -> str:
-    return f"transform({tokens}, token -> IF(token RLIKE '[0-9]', '{WILDCARD}', token))"
+    """Some masked ``tokens`` of a line. One that would be nothing but wildcards has all its tokens as they are."""
+    return f"IF(maskable, transform({tokens}, token -> IF(token RLIKE '[0-9]', '{WILDCARD}', token)), tokens)"
 
 
 def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> _Parsed:
@@ -119,7 +122,7 @@ def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None
     routed = _routed_lines(texts, rules).withColumn("template", F.array_join("tokens", " "))
     is_long = (F.size("tokens") >= rules.long_tokens) | (F.length("template") >= rules.long_chars)
     routed = routed.withColumns({"template_key": F.when(is_long, _digest("template")), "n_tokens": F.size("tokens")})
-    places = materialize(routed.drop("tokens", "template"))
+    places = materialize(routed.drop("tokens", "template", "maskable"))
 
     lines = materialize(_in_busy_leaves(routed, places, rules))
     templates = materialize(_templates(lines, rules).withColumn("template_key", _digest("template")))
@@ -142,10 +145,12 @@ def _routed_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     leading = _masked(f"slice(tokens, 1, {rules.leading_tokens})")
     return (
         texts.selectExpr("digest", "rank", "posexplode(split(text, '\\n')) AS (line_number, line)")
-        .where(F.col("line").rlike(_TOKEN_WITHOUT_DIGITS))
+        .where(F.col("line").rlike(r"\S"))
+        .withColumn("maskable", F.col("line").rlike(_TOKEN_WITHOUT_DIGITS))
         # The generator keeps later filters on the leaf from splitting the line again.
-        .selectExpr("digest", "rank", "line_number", r"explode(array(regexp_extract_all(line, '\\S+', 0))) AS tokens")
+        .selectExpr("*", r"explode(array(regexp_extract_all(line, '\\S+', 0))) AS tokens")
         .selectExpr("*", f"xxhash64(size(tokens), {leading}) AS leaf")
+        .drop("line")
     )
 
 

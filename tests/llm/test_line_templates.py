@@ -82,5 +82,13 @@ def test_a_long_line_recurs_in_two_texts_unless_they_are_near_copies(spark):
     assert [rows[number].n_dropped for number in range(9)] == [1] * 6 + [0] * 3
 
 
+def test_lines_with_a_digit_in_every_token_recur_only_verbatim(spark):
+    # The addresses and the footer are made up for the test.
+    shared = "https://example.com/v2/terms\n版权所有2024年"
+    own = [f"https://example.com/v{number}/faq\n1 2 3 4 {number}" + "\n4 4" * (number < 4) for number in range(6)]
+    rows = by_id(drop_template_lines(documents(spark, [f"{text}\n{shared}" for text in own])))
+    assert [(rows[number].text, rows[number].n_dropped) for number in range(6)] == [(text, 2) for text in own]
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
