@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from setwright.deployment import share
 from setwright.llm.batches import bounds_of, bytes_of, map_slices, run_sums, slices, with_computed
 from setwright.llm.columns import text_of, unwrap, wrap
-from setwright.llm.window_network import HASH_BITS, WindowNetwork
+from setwright.llm.window_network import HASH_BITS, AdaGrad, WindowNetwork
 from setwright.llm.words import Words, plain_words
 from setwright.skew import lookup
 from setwright.storage.scratch import materialize
@@ -122,20 +122,19 @@ class MaskedModel:
 
     def learn(self, batches: Iterator[pa.RecordBatch], round_number: int) -> Iterator[pa.RecordBatch]:
         """Run AdaGrad over one partition. Give the number of steps, and each block's change times that number."""
-        parameters, squares, n_steps = self.parameters.copy(), np.ones_like(self.parameters), 0
-        gradient = np.zeros_like(parameters)
         random = np.random.default_rng([self.plan.seed, round_number, TaskContext.get().partitionId()])
-        rate = np.float32(self.plan.learning_rate / np.sqrt(1 + round_number))
+        optimizer = AdaGrad(self.network, self.parameters, self.plan.learning_rate / np.sqrt(1 + round_number))
+        n_steps = 0
         for texts in (part for batch in batches for part in slices(batch.column(0))):
             neighbours, tokens = self.examples(plain_words(texts))
             masked = random.permutation(len(tokens))
+            neighbours, tokens = neighbours.take(masked, axis=0), tokens.take(masked)
             for first in range(0, len(masked), self.plan.batch_size):
-                batch = masked[first : first + self.plan.batch_size]
-                self.network.log_probabilities(parameters, neighbours[batch], tokens[batch], gradient)
-                self.network.ascend(parameters, squares, gradient, neighbours[batch], rate)
+                batch = slice(first, first + self.plan.batch_size)
+                self.network.log_probabilities(optimizer.parameters, neighbours[batch], tokens[batch], optimizer)
                 n_steps += 1
         if n_steps:
-            change = np.round((parameters - self.parameters) / _UPDATE_UNIT).astype(np.int64)
+            change = np.round((optimizer.parameters - self.parameters) / _UPDATE_UNIT).astype(np.int64)
             starts = np.arange(0, len(change), _UPDATE_BLOCK)
             blocks = pa.ListArray.from_arrays(np.append(starts, len(change)), change * n_steps)
             yield pa.record_batch({"start": starts, "n_steps": np.full(len(starts), n_steps), "change": blocks})

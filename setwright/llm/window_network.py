@@ -4,6 +4,8 @@ The embeddings of the neighbours, side by side, feed one hidden layer. That laye
 then a token of that class, which is exact and costs a small fraction of one softmax over all tokens.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +15,10 @@ import numpy as np
 _ROW_BITS = 15
 HASH_BITS = 2 * _ROW_BITS
 
+# About so many outputs are updated at a time, while their weights and slopes are still in the processor's cache.
+_UPDATE_ROWS = 400
+_CACHE_LINE_BYTES = 64
+
 
 class _Layers(NamedTuple):
     """Views into a vector of parameters, or of their slopes.
@@ -26,6 +32,12 @@ class _Layers(NamedTuple):
     hashed: np.ndarray
 
 
+# Is handed, and may use up, the slopes of some distinct rows of a named layer.
+_Follower = Callable[[str, slice | np.ndarray, np.ndarray], None]
+# One softmax: its outputs, the examples that it judges, and a number for each pair of these.
+_Block = tuple[slice, slice, np.ndarray]
+
+
 class WindowNetwork:
     """The shape of the network. Its weights are one flat vector, so that tasks can copy, change and average them.
 
@@ -39,9 +51,11 @@ class WindowNetwork:
         mass = np.cumsum(np.sqrt(frequencies))
         last_tokens = np.searchsorted(mass, np.linspace(0, mass[-1], n_classes + 1)[1:])
         self._class_bounds = np.unique([0, *last_tokens + 1])
-        class_sizes = np.diff(self._class_bounds)
+        self._class_sizes = class_sizes = np.diff(self._class_bounds)
         self._class_of = np.repeat(np.arange(len(class_sizes), dtype=np.int16), class_sizes)
         n_outputs = len(frequencies) + len(class_sizes)
+        self._softmax_outputs = [slice(*bounds) for bounds in pairwise([*self._class_bounds.tolist(), n_outputs])]
+        self._largest_softmax = max(*class_sizes.tolist(), len(class_sizes))
         self._shapes = [
             (len(frequencies) + 1, embedding_size),
             (n_neighbours * embedding_size, width),
@@ -53,7 +67,7 @@ class WindowNetwork:
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Weights with which the network is the unigram model: its outputs are biases alone."""
         parameters = np.zeros(sum(map(np.prod, self._shapes)), np.float32)
-        layers, random = self._layers(parameters), np.random.default_rng(seed)
+        layers, random = self.layers(parameters), np.random.default_rng(seed)
         frequencies = np.concatenate([self._frequencies, np.bincount(self._class_of, self._frequencies)])
         layers.outputs[:, -1] = np.log(frequencies / self._frequencies.sum())
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
@@ -61,89 +75,169 @@ class WindowNetwork:
         return parameters
 
     def log_probabilities(
-        self, parameters: np.ndarray, neighbours: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
+        self,
+        parameters: np.ndarray,
+        neighbours: np.ndarray,
+        targets: np.ndarray,
+        gradient: "np.ndarray | AdaGrad | None" = None,
     ) -> np.ndarray:
-        """Of each target, given its row of neighbours. The gradient of their sum is added to ``gradient``."""
-        layers, slopes = self._layers(parameters), None if gradient is None else self._layers(gradient)
-        by_class = np.argsort(self._class_of[targets], kind="stable")
-        neighbours, targets = neighbours[by_class], targets[by_class]
-        tokens, (places, rows) = neighbours.astype(np.int32).ravel(), _hashed_rows(neighbours)
-        context = layers.embeddings.take(tokens, axis=0)
-        context[places] += layers.hashed.take(rows, axis=0).sum(axis=0)
-        context = context.reshape(len(targets), -1)
-        hidden = np.ones((len(targets), layers.outputs.shape[1]), np.float32)
-        hidden[:, :-1] = np.maximum(context @ layers.hidden, 0)
+        """Of each target, given its row of neighbours.
 
-        # All softmaxes lie end to end in one array, because a call to numpy costs more than the work on one class.
-        choices, sizes, answers = self._choices(targets)
-        starts = np.cumsum(sizes) - sizes
-        blocks = [hidden[examples].dot(layers.outputs[outputs].T).ravel() for outputs, examples in choices]
-        logits = np.concatenate(blocks)
-        logits -= np.repeat(np.maximum.reduceat(logits, starts), sizes)
-        odds = np.exp(logits)
-        totals = np.add.reduceat(odds, starts)
+        The gradient of their sum is added to ``gradient`` if that is a vector. An optimizer takes a step along it.
+        """
+        layers = self.layers(parameters)
+        by_class = self._class_of.take(targets).argsort(kind="stable")
+        neighbours, targets = neighbours.take(by_class, axis=0).ravel(), targets.take(by_class)
+        tokens, (places, rows) = neighbours & 0xFFFFFFFF, _hashed_rows(neighbours)
+        context = _embedded(layers, tokens, places, rows).reshape(len(targets), -1)
+        hidden = np.ones((len(targets), layers.outputs.shape[1]), np.float32)
+        np.matmul(context, layers.hidden, out=hidden[:, :-1])
+        np.maximum(hidden, np.zeros(hidden.shape, np.float32), out=hidden)
         results = np.empty(len(targets))
-        results[by_class] = (logits[starts + answers] - np.log(totals)).reshape(2, -1).sum(axis=0, dtype=float)
-        if slopes:
-            remaining, hidden_slopes = odds * np.repeat(-1 / totals, sizes), np.zeros_like(hidden)
-            remaining[starts + answers] += 1
-            for outputs, examples in choices:
-                inputs, weights = hidden[examples], layers.outputs[outputs]
-                errors = remaining[: len(inputs) * len(weights)].reshape(len(inputs), -1)
-                remaining = remaining[errors.size :]
-                slopes.outputs[outputs] += errors.T.dot(inputs)
-                hidden_slopes[examples] += errors.dot(weights)
-            hidden_slopes = (hidden_slopes * (hidden > 0))[:, :-1]
-            slopes.hidden[:] += context.T @ hidden_slopes
-            context_slopes = (hidden_slopes @ layers.hidden.T).reshape(len(tokens), -1)
-            _add_to_rows(slopes.embeddings, tokens, context_slopes)
-            for half in rows:
-                _add_to_rows(slopes.hashed, half, context_slopes.take(places, axis=0))
+        results[by_class], errors = self._predict(layers.outputs, hidden, targets, with_errors=gradient is not None)
+        if gradient is None:
+            return results
+
+        follow = gradient.ascend if isinstance(gradient, AdaGrad) else partial(_add_slopes, self.layers(gradient))
+        hidden_slopes = self._through_outputs(layers.outputs, hidden, errors, follow)
+        del errors, hidden
+        weight_slopes = context.T @ hidden_slopes
+        slopes = np.matmul(hidden_slopes, layers.hidden.T, out=context).reshape(len(tokens), -1)
+        follow("hidden", slice(None), weight_slopes)
+        follow("hashed", *_summed_by_row(rows, slopes.take(np.concatenate([places, places]), axis=0), 1 << _ROW_BITS))
+        follow("embeddings", *_summed_by_row(tokens, slopes, len(layers.embeddings)))
         return results
 
-    def ascend(
-        self, parameters: np.ndarray, squares: np.ndarray, gradient: np.ndarray, neighbours: np.ndarray, rate: float
-    ) -> None:
-        """Take a step of AdaGrad and clear ``gradient``. Only the hashed rows of ``neighbours`` need a visit."""
-        weights, sums, slopes = (self._layers(vector).hashed for vector in (parameters, squares, gradient))
-        rows = _hashed_rows(neighbours)[1].ravel()
-        row_slopes = slopes.take(rows, axis=0)
-        sums[rows] = row_sums = sums.take(rows, axis=0) + row_slopes * row_slopes
-        weights[rows] = weights.take(rows, axis=0) + rate * row_slopes / np.sqrt(row_sums)
-        slopes[rows] = 0
-
-        rest = slice(-slopes.size)
-        squares[rest] += gradient[rest] * gradient[rest]
-        parameters[rest] += rate * gradient[rest] / np.sqrt(squares[rest])
-        gradient[rest] = 0
+    def layers(self, vector: np.ndarray) -> _Layers:
+        """The parts of a vector that has a number for each weight."""
+        parts = (vector[start:end] for start, end in pairwise(self._layer_bounds))
+        return _Layers(*(part.reshape(shape) for shape, part in zip(self._shapes, parts)))
+
+    def _predict(
+        self, weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray, with_errors: bool
+    ) -> tuple[np.ndarray, list[_Block]]:
+        """The log-probabilities of targets that are sorted by class, and if wanted the slopes of all their logits."""
+        choices, sizes, answers = self._choices(targets)
+        starts = sizes.cumsum() - sizes
+        answers += starts
+        # All softmaxes lie end to end in one array, because a call to numpy costs more than the work on one class.
+        odds, blocks, end = np.empty(starts[-1] + sizes[-1], np.float32), [], 0
+        for outputs, examples in choices:
+            n_examples, n_outputs = examples.stop - examples.start, outputs.stop - outputs.start
+            start, end = end, end + n_examples * n_outputs
+            block = odds[start:end].reshape(n_examples, n_outputs)
+            blocks.append((outputs, examples, hidden[examples].dot(weights[outputs].T, block)))
+        odds -= np.maximum.reduceat(odds, starts).repeat(sizes)
+        right_logits = odds.take(answers)
+        totals = np.add.reduceat(np.exp(odds, out=odds), starts)
+        right_logits -= np.log(totals)
+        results = np.add(right_logits[: len(targets)], right_logits[len(targets) :], dtype=float)
+        if not with_errors:
+            return results, []
+        odds *= (-1 / totals).repeat(sizes)
+        odds[answers] += 1
+        return results, blocks
+
+    def _through_outputs(
+        self, weights: np.ndarray, hidden: np.ndarray, errors: list[_Block], follow: _Follower
+    ) -> np.ndarray:
+        """Hand on the slopes of the output layer, and return those of the hidden layer before its activation."""
+        from_tokens, from_classes = np.empty_like(hidden), np.empty_like(hidden)
+        pending, first = np.empty((_UPDATE_ROWS + self._largest_softmax, hidden.shape[1]), np.float32), 0
+        for outputs, examples, block in errors:
+            is_last, n_pending = outputs.stop == len(weights), outputs.stop - first
+            block.dot(weights[outputs], from_classes if is_last else from_tokens[examples])
+            block.T.dot(hidden[examples], pending[outputs.start - first : n_pending])
+            if is_last or n_pending >= _UPDATE_ROWS:
+                follow("outputs", slice(first, outputs.stop), pending[:n_pending])
+                first = outputs.stop
+        from_classes += from_tokens
+        from_classes *= hidden > 0
+        return from_classes[:, :-1]
 
     def _choices(self, targets: np.ndarray) -> tuple[list[tuple[slice, slice]], np.ndarray, np.ndarray]:
         """For targets sorted by class, each softmax as its outputs and the examples that it judges.
 
-        Also the number of outputs and the right one for every choice of a class, and then of a token.
+        Also the number of outputs and the right one for every choice of a token, and then of a class.
         """
-        classes, class_sizes = self._class_of[targets], np.diff(self._class_bounds)
-        example_bounds = np.searchsorted(classes, np.arange(len(self._class_bounds)))
-        choices = [(slice(len(self._frequencies), None), slice(None))]
-        for outputs, (start, end) in zip(pairwise(self._class_bounds.tolist()), pairwise(example_bounds.tolist())):
-            if end > start:
-                choices.append((slice(*outputs), slice(start, end)))
-        sizes = np.concatenate([np.full(len(targets), len(class_sizes)), class_sizes[classes]])
-        return choices, sizes, np.concatenate([classes, targets - self._class_bounds[classes]])
-
-    def _layers(self, vector: np.ndarray) -> _Layers:
-        parts = (vector[start:end] for start, end in pairwise(self._layer_bounds))
-        return _Layers(*(part.reshape(shape) for shape, part in zip(self._shapes, parts)))
+        classes = self._class_of.take(targets).astype(np.intp)
+        bounds = classes.searchsorted(np.arange(len(self._class_bounds))).tolist()
+        choices = list(zip(self._softmax_outputs, [*map(slice, bounds, bounds[1:]), slice(0, len(targets))]))
+        sizes = np.concatenate([self._class_sizes.take(classes), np.full(len(targets), len(self._class_sizes))])
+        return choices, sizes, np.concatenate([targets - self._class_bounds.take(classes), classes])
+
+
+class AdaGrad:
+    """Gradient ascent on a copy of a network's ``parameters``. A step visits only the embeddings that were used."""
+
+    def __init__(self, network: WindowNetwork, parameters: np.ndarray, rate: float):
+        self.parameters = _aligned(parameters)
+        self._weights = network.layers(self.parameters)
+        self._squares = network.layers(_aligned(np.ones_like(parameters)))
+        self._rate = np.float32(rate)
+
+    def ascend(self, layer: str, rows: slice | np.ndarray, slopes: np.ndarray) -> None:
+        """Move some distinct rows of a layer along their ``slopes``, which this uses up."""
+        weights, squares = getattr(self._weights, layer), getattr(self._squares, layer)
+        is_range = isinstance(rows, slice)
+        sums = squares[rows] if is_range else squares.take(rows, axis=0)
+        spare = slopes * slopes
+        sums += spare
+        slopes *= self._rate
+        slopes /= np.sqrt(sums, out=spare)
+        if is_range:
+            weights[rows] += slopes
+        else:
+            _put_rows(squares, rows, sums)
+            del sums, spare
+            slopes += weights.take(rows, axis=0)
+            _put_rows(weights, rows, slopes)
+
+
+def _add_slopes(gradient: _Layers, layer: str, rows: slice | np.ndarray, slopes: np.ndarray) -> None:
+    getattr(gradient, layer)[rows] += slopes
+
+
+def _embedded(layers: _Layers, tokens: np.ndarray, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The embedding of each token, plus two hashed ``rows`` at each of the ``places``."""
+    context = layers.embeddings.take(tokens, axis=0)
+    own = layers.hashed.take(rows[: len(places)], axis=0)
+    own += layers.hashed.take(rows[len(places) :], axis=0)
+    own += context.take(places, axis=0)
+    _put_rows(context, places, own)
+    return context
+
+
+def _aligned(vector: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that fetching one embedding does not fetch two lines."""
+    room = np.empty(vector.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = room[-room.ctypes.data % _CACHE_LINE_BYTES :][: vector.nbytes].view(vector.dtype)
+    copy[:] = vector
+    return copy
 
 
 def _hashed_rows(neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The flat places of the neighbours that have a hash, and the rows that its first and its second half pick."""
-    hashes = neighbours.ravel() >> 32
-    places = np.flatnonzero(hashes)
-    return places, np.stack(np.divmod(hashes[places], 1 << _ROW_BITS))
-
-
-def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. Addressing single cells is several times faster in numpy than whole rows."""
-    cells = rows[..., None] * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.reshape(-1), cells.ravel(), values.ravel())
+    """The places of the neighbours that have a hash, and the rows that all first and then all second halves pick."""
+    places = (neighbours > 0xFFFFFFFF).nonzero()[0]
+    hashes = neighbours.take(places) >> 32
+    return places, np.concatenate([hashes >> _ROW_BITS, hashes & ((1 << _ROW_BITS) - 1)])
+
+
+def _summed_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sums of their ``values``, which this uses up. Only repeats are added one by one."""
+    places, first_place = np.arange(len(rows), dtype=np.int32), np.empty(n_rows, np.int32)
+    first_place.put(rows[::-1], places[::-1])
+    owners = first_place.take(rows)
+    firsts, repeats = (owners == places).nonzero()[0], (owners != places).nonzero()[0]
+    # Single cells are several times faster to address than whole rows, and a complex cell holds two numbers.
+    matrix = values if values.shape[1] % 2 else values.view(np.complex64)
+    targets = owners.take(repeats).astype(np.intp)
+    for sums, repeated in zip(matrix.T, matrix.take(repeats, axis=0).T):
+        np.add.at(sums, targets, repeated)
+    return rows.take(firsts), values.take(firsts, axis=0)
+
+
+def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, but faster, since each row is copied as one item."""
+    row = np.dtype((np.void, matrix.shape[1] * matrix.itemsize))
+    matrix.view(row).put(rows, values.view(row))

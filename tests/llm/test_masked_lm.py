@@ -70,6 +70,23 @@ def test_the_gradient_is_the_slope_of_the_likelihood(model):
     assert after - before == pytest.approx(gradient @ nudge, rel=0.02)
 
 
+def test_a_step_is_plain_adagrad_but_skips_the_embeddings_that_it_did_not_use():
+    known = plain_words(pa.array([prose("known", 3000)])).distinct
+    vocabulary = masked_lm.Vocabulary(known, np.arange(len(known) + 64, 0, -1))
+    network = masked_lm.WindowNetwork(vocabulary.frequencies, 4, 16, 8, 32)
+    start = np.random.default_rng(0).normal(0, 0.3, len(network.initial_parameters(0))).astype(np.float32)
+    untrained = masked_lm.MaskedModel(TrainingPlan(), vocabulary, network, start)
+    texts = pa.array([prose("known", 10), prose("unknown", 10)] * 3)
+    gradient = np.zeros_like(start)
+    network.log_probabilities(start, *untrained.examples(plain_words(texts)), gradient)
+    with mock.patch.object(masked_lm, "TaskContext") as context, mock.patch.object(np, "sqrt", wraps=np.sqrt) as root:
+        context.get().partitionId.return_value = 0
+        (update,) = untrained.learn([pa.record_batch({"text": texts})], 0)
+    change = update["change"].flatten().to_numpy() * 2.0**-16
+    assert np.abs(change - 0.1 * gradient / np.sqrt(1 + gradient**2)).max() < 2e-5
+    assert sum(np.size(call.args[0]) for call in root.call_args_list) < 16 * len(known)
+
+
 def test_held_out_documents_are_likelier_than_under_word_counts_alone(spark, largest_dir):
     docs = read_table(spark, largest_dir, "documents")
 
