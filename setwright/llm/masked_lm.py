@@ -17,12 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setwright.deployment import share
-from setwright.llm.batches import bounds_of, bytes_of, map_slices, run_sums, slices, with_computed
+from setwright.deployment import share, ship_package
+from setwright.llm.batches import bounds_of, bytes_of, run_sums, slices, with_computed
 from setwright.llm.columns import text_of, unwrap, wrap
 from setwright.llm.window_network import HASH_BITS, AdaGrad, WindowNetwork
 from setwright.llm.words import Words, plain_words
@@ -110,7 +111,7 @@ class MaskedModel:
         """
         words = plain_words(texts)
         neighbours, tokens = self.examples(words)
-        is_rare, places = self.vocabulary.is_ending[tokens], words.places_in(at_hand)[words.codes]
+        is_rare, places = self.vocabulary.is_ending[tokens], _places_among_many(words, at_hand)[words.codes]
         scores = _LOG_UNIT * np.append(log_counts, 0)[places] - is_rare * np.log(self.vocabulary.frequencies)[tokens]
         for first in range(0, len(tokens), _SCORING_BATCH):
             batch = slice(first, first + _SCORING_BATCH)
@@ -157,9 +158,24 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.maximum(run_sums(mixed, bounds) >> (64 - HASH_BITS), 1).astype(np.int64)
 
 
-def _word_counts(texts: pa.Array) -> list:
-    words = plain_words(texts)
-    return [words.distinct, _endings(words.distinct), np.bincount(words.codes, minlength=len(words.distinct))]
+def _places_among_many(words: Words, many: pa.Array) -> np.ndarray:
+    """The position of each distinct word among ``many`` distinct ones, or -1, without a hash table of those."""
+    codes = pc.index_in(many, value_set=words.distinct).fill_null(-1).to_numpy()
+    places, found = np.full(len(words.distinct), -1), np.flatnonzero(codes >= 0)
+    places[codes[found]] = found
+    return places
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word once per batch. Adding up the slices here is much cheaper than handing all their rows to Spark."""
+    for batch in batches:
+        counted = [(words.distinct, np.bincount(words.codes)) for words in map(plain_words, slices(batch.column(0)))]
+        if counted:
+            spellings, counts = zip(*counted)
+            merged = pa.concat_arrays(spellings).dictionary_encode()
+            totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
+            words = merged.dictionary
+            yield pa.record_batch({"word": words.cast(pa.binary()), "ending": _endings(words), "count": totals})
 
 
 def train_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan(), text: str = "text") -> MaskedModel:
@@ -205,7 +221,8 @@ def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _count_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
     """The tokens, among them the ``size`` most frequent words, and the table of all other words."""
-    partial_counts = map_slices(texts, F.col("text"), _word_counts, "word binary, ending int, count bigint")
+    ship_package(texts.sparkSession)
+    partial_counts = texts.mapInArrow(_word_counts, "word binary, ending int, count bigint")
     counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     frequent = materialize(counts.orderBy(F.desc("count"), "word").limit(size))
     rare = materialize(counts.join(frequent.select("word"), "word", "left_anti"))

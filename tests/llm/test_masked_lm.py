@@ -3,9 +3,10 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from setwright.llm import masked_lm
+from setwright.llm import batches, masked_lm
 from setwright.llm.masked_lm import TrainingPlan, score_documents, train_model
 from setwright.llm.words import plain_words
 from setwright.sources.tables import read_table
@@ -111,6 +112,22 @@ def test_every_rare_word_is_as_likely_as_its_own_count(spark, monkeypatch, n_bro
     assert [scored[number].log_likelihood for number in range(len(texts))] == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_batch_reports_each_word_once_however_many_slices_it_has(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_SIZE", 10)
+    texts = pa.array(["One two, two", "", "!" * 30, "three TWO one"] * 5)
+    counted = masked_lm._word_counts(pa.record_batch({"text": part}) for part in (texts, texts[:0], texts[1:3]))
+    rows = [(row["word"], row["count"]) for batch in counted for row in batch.to_pylist()]
+    assert rows == [(b"one", 10), (b"two", 15), (b"three", 5)]
+
+
+def test_scoring_builds_no_table_of_all_broadcast_words_for_each_slice(model):
+    at_hand = pa.array([f"word{number}" for number in range(1000)], pa.large_binary())
+    with mock.patch.object(pc, "index_in", wraps=pc.index_in) as search:
+        _, _, pending = model.score(pa.array(["word7 elsewhere word999"]), at_hand, np.zeros(1000, np.int64))
+    assert pending.to_pylist() == [[b"elsewhere"]]
+    assert max(len(call.kwargs["value_set"]) for call in search.call_args_list) <= model.plan.vocabulary_size
+
+
 def test_rare_neighbours_with_one_ending_predict_different_words(spark):
     corpus = documents(spark, ["walking home", "singing loud", "home", "loud"] * 500).coalesce(1)
     trained = train_model(corpus, TrainingPlan(vocabulary_size=2, rounds=1, batch_size=16))
