@@ -11,18 +11,27 @@ A long line is not repeated word for word by chance, so two texts suffice for it
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setwright.errors import InputError
 from setwright.llm.columns import unwrap, wrap
 from setwright.operators import bloom
-from setwright.skew import lookup
-from setwright.storage.scratch import materialize
+from setwright.skew import lookup, spread_by
+from setwright.storage.scratch import materialize, materialize_alone
 
 WILDCARD = "<*>"
 
+# A leaf of up to so many lines is parsed by one task, and a fuller one is spread over many. That changes no template.
+LINES_PER_LEAF = 2000
+# There, a line counts as one more for each of so many tokens.
+_TOKENS_PER_LINE = 256
+# The lines of a crowded leaf are cut into runs of so many tokens.
+_TOKENS_PER_RUN = 8
+
 _TOKEN_WITHOUT_DIGITS = r"(?<!\S)[^\s\d]++(?!\S)"
+_TOKEN_WITH_DIGITS = r"(?<!\S)[^\s\d]*+\d\S*+"
+_IRREGULAR_GAPS = ("  ", "\t", "\v", "\f", "\r")
 
 
 @dataclass(frozen=True)
@@ -111,21 +120,20 @@ def _digest(text: str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _masked(tokens: str) -> str:
+def _masked(tokens: Column) -> Column:
     """Some masked ``tokens`` of a line. One that would be nothing but wildcards has all its tokens as they are."""
-    return f"IF(maskable, transform({tokens}, token -> IF(token RLIKE '[0-9]', '{WILDCARD}', token)), tokens)"
+    return F.when(F.col("maskable"), F.regexp_replace(tokens, _TOKEN_WITH_DIGITS, WILDCARD)).otherwise(F.col("line"))
 
 
 def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None) -> _Parsed:
     rank = F.col(rank_by) if rank_by else F.lit(0)
     texts = docs.select(_digest(text).alias("digest"), rank.alias("rank"), F.col(text).alias("text"))
-    routed = _routed_lines(texts, rules).withColumn("template", F.array_join("tokens", " "))
-    is_long = (F.size("tokens") >= rules.long_tokens) | (F.length("template") >= rules.long_chars)
-    routed = routed.withColumns({"template_key": F.when(is_long, _digest("template")), "n_tokens": F.size("tokens")})
-    places = materialize(routed.drop("tokens", "template", "maskable"))
+    is_long = (F.col("n_tokens") >= rules.long_tokens) | (F.length("line") >= rules.long_chars)
+    routed = _routed_lines(texts, rules).withColumn("template_key", F.when(is_long, _digest("line")))
+    places = materialize(routed.drop("line", "maskable"))
 
     lines = materialize(_in_busy_leaves(routed, places, rules))
-    templates = materialize(_templates(lines, rules).withColumn("template_key", _digest("template")))
+    templates = materialize_alone(docs.sparkSession, lambda: _templates(lines, rules))
     occurrences = (
         lookup(lines, templates, ["line_key"])
         .groupBy("template_key", "digest")
@@ -135,36 +143,40 @@ def _parse(docs: DataFrame, rules: TemplateRules, text: str, rank_by: str | None
     return _Parsed(
         materialize(occurrences),
         long_occurrences,
-        materialize(_near_copies(long_occurrences, texts, rules)),
-        templates.select("template_key", "template").union(routed.select("template_key", "template")),
+        materialize_alone(docs.sparkSession, lambda: _near_copies(long_occurrences, texts, rules)),
+        templates.select("template_key", "template").union(routed.select("template_key", "line")),
     )
 
 
 def _routed_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line with its ``tokens`` and its ``leaf``: a hash of its path through the tree."""
-    leading = _masked(f"slice(tokens, 1, {rules.leading_tokens})")
+    """Each ``line``, with single spaces between its ``n_tokens``, and its ``leaf``: a hash of its path in the tree."""
+    line = F.col("line")
+    is_regular = F.is_valid_utf8(line)
+    for gap in _IRREGULAR_GAPS:
+        is_regular &= ~line.contains(gap)
+    spaced = F.trim(F.when(is_regular, line).otherwise(F.regexp_replace(line, r"\s+", " ")))
     return (
         texts.selectExpr("digest", "rank", "posexplode(split(text, '\\n')) AS (line_number, line)")
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("maskable", F.col("line").rlike(_TOKEN_WITHOUT_DIGITS))
-        # The generator keeps later filters on the leaf from splitting the line again.
-        .selectExpr("*", r"explode(array(regexp_extract_all(line, '\\S+', 0))) AS tokens")
-        .selectExpr("*", f"xxhash64(size(tokens), {leading}) AS leaf")
-        .drop("line")
+        # The generator keeps later filters on the leaf from spacing the line again.
+        .withColumn("line", F.explode(F.array(spaced)))
+        .where("line != ''")
+        .withColumn("maskable", line.rlike(_TOKEN_WITHOUT_DIGITS))
+        .selectExpr("*", "octet_length(line) - octet_length(replace(line, ' ', '')) + 1 AS n_tokens")
+        .withColumn("leaf", F.xxhash64("n_tokens", _masked(F.substring_index(line, " ", rules.leading_tokens))))
     )
 
 
 def _in_busy_leaves(lines: DataFrame, places: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The masked lines of leaves that enough texts reach, which leaves out nearly all prose before it is shuffled.
+    """The masked lines of leaves that enough texts reach, which leaves out most prose before it is shuffled.
 
     Lines that pass the Bloom filter by chance do no harm: no template of their leaf can recur.
     """
     counts = places.select("leaf", "digest").distinct().groupBy("leaf").count()
     busy = materialize(counts.where(F.col("count") >= rules.min_documents).select("leaf"))
     return (
-        bloom.prefilter(lines, "leaf", busy)
-        .selectExpr("digest", "rank", "line_number", "leaf", f"{_masked('tokens')} AS tokens")
-        .selectExpr("*", "unhex(md5(array_join(tokens, ' '))) AS line_key")
+        bloom.prefilter(lines.withColumn("leaf", F.explode(F.array("leaf"))), "leaf", busy)
+        .select("digest", "rank", "line_number", "leaf", "n_tokens", _masked(F.col("line")).alias("line"))
+        .withColumn("line_key", _digest("line"))
     )
 
 
@@ -174,26 +186,72 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     A token's support is the number of lines of different texts that have it at its position in the leaf. A line keeps
     its best supported tokens, as many as the similarity asks for, and all that tie with the last of them.
     """
-    n_texts = lines.select("line_key", "digest").distinct().groupBy("line_key").count()
-    distinct = materialize(lines.select("line_key", "leaf", "tokens").distinct().join(n_texts, "line_key"))
-    slots = distinct.selectExpr("*", "size(tokens) AS n_tokens").selectExpr(
-        "line_key", "leaf", "count", "n_tokens", "posexplode(tokens) AS (position, token)"
-    )
-    slots = slots.withColumn("slot", F.xxhash64("leaf", "position", "token"))
-    supports = slots.groupBy("slot").agg(F.expr("sum(count) AS support"))
-    supports = materialize(supports.where(f"support >= {rules.min_documents}"))
+    loads = lines.groupBy("leaf").agg(F.expr(f"sum(1 + n_tokens div {_TOKENS_PER_LINE}) AS load"))
+    crowded = materialize(loads.where(f"load > {LINES_PER_LEAF}").select("leaf"))
+    supported = _supported_in_small_leaves(lookup(lines, crowded, ["leaf"], "left_anti"), rules)
+    if not crowded.isEmpty():
+        supported = supported.union(_supported_in_crowded_leaves(lookup(lines, crowded, ["leaf"], "left_semi"), rules))
 
     n_needed = f"int(ceil(n_tokens * {rules.similarity}BD))"
     gap = f"repeat('{WILDCARD} ', slot.position - coalesce(get(kept, i - 1).position + 1, 0))"
     ending = f"repeat(' {WILDCARD}', n_tokens - 1 - element_at(kept, -1).position)"
     template = f"array_join(transform(kept, (slot, i) -> {gap} || slot.token), ' ') || {ending}"
     return (
-        lookup(slots, supports, ["slot"])
-        .groupBy("line_key", "n_tokens")
-        .agg(F.expr("sort_array(collect_list(struct(position, token, support))) AS slots"))
-        .selectExpr("*", f"explode(slice(sort_array(slots.support, false), {n_needed}, 1)) AS cut")
+        supported.selectExpr("*", f"explode(slice(sort_array(slots.support, false), {n_needed}, 1)) AS cut")
         .selectExpr("*", "filter(slots, slot -> slot.support >= cut) AS kept")
         .selectExpr("line_key", f"{template} AS template")
+        .withColumn("template_key", _digest("template"))
+    )
+
+
+def _supported_in_small_leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each line's supported ``slots``. The lines are shuffled once, whole, and every later step stays in their leaf.
+
+    The larger a corpus, the more of its prose shares a leaf by chance, so these tokens must not travel one by one.
+    """
+    return (
+        spread_by(lines, "leaf")
+        .groupBy("line_key", "leaf", "n_tokens", "line")
+        .agg(F.expr("count(DISTINCT digest) AS count"))
+        .selectExpr("line_key", "leaf", "n_tokens", "count", "posexplode(split(line, ' ')) AS (position, token)")
+        .withColumn("slot", F.xxhash64("leaf", "position", "token"))
+        .withColumn("support", F.sum("count").over(Window.partitionBy("slot", "leaf")))
+        .where(f"support >= {rules.min_documents}")
+        .groupBy("line_key", "leaf", "n_tokens")
+        .agg(F.expr("sort_array(collect_list(struct(position, token, support))) AS slots"))
+    )
+
+
+def _supported_in_crowded_leaves(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each line's supported ``slots``, from counts that many tasks share.
+
+    Such lines mostly differ in a few tokens, so they are cut into runs, and each distinct run is looked up only once.
+    """
+    n_texts = lines.select("line_key", "digest").distinct().groupBy("line_key").count()
+    cut = f"regexp_extract_all(line, '[^ ]++(?: [^ ]++){{0,{_TOKENS_PER_RUN - 1}}}', 0)"
+    runs = materialize(
+        lines.select("line_key", "leaf", "n_tokens", "line")
+        .dropDuplicates(["line_key"])
+        .join(n_texts, "line_key")
+        .selectExpr("line_key", "leaf", "n_tokens", "count", f"posexplode({cut}) AS (number, run)")
+        .withColumn("run_key", F.xxhash64("leaf", "number", "run"))
+    )
+    slots = (
+        materialize(runs.groupBy("run_key", "leaf", "number", "run").agg(F.expr("sum(count) AS count")))
+        .selectExpr("run_key", "leaf", "number", "count", "posexplode(split(run, ' ')) AS (place, token)")
+        .withColumn("position", F.col("number") * _TOKENS_PER_RUN + F.col("place"))
+        .withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    )
+    supports = slots.groupBy("slot").agg(F.expr("sum(count) AS support")).where(f"support >= {rules.min_documents}")
+    per_run = (
+        lookup(slots, supports, ["slot"])
+        .groupBy("run_key")
+        .agg(F.expr("collect_list(struct(position, token, support)) AS slots"))
+    )
+    return (
+        lookup(runs, per_run, ["run_key"])
+        .groupBy("line_key", "leaf", "n_tokens")
+        .agg(F.expr("sort_array(flatten(collect_list(slots))) AS slots"))
     )
 
 
@@ -222,14 +280,16 @@ def _pairs(long_occurrences: DataFrame) -> DataFrame:
 
 def _near_copies(long_occurrences: DataFrame, texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """The pairs that are near copies, with their ``slack``: how many more n-grams they share than they have to."""
-    wanted = long_occurrences.selectExpr("xxhash64(digest) AS key").distinct()
+    wanted = long_occurrences.select("digest").distinct().withColumn("key", F.xxhash64("digest"))
     likely = bloom.prefilter(texts.selectExpr("xxhash64(digest) AS key", "digest", "text"), "key", wanted)
     words = r"transform(regexp_extract_all(lower(text), '\\S+', 0), word -> xxhash64(word))"
     starts = f"sequence(1, greatest(size(words) - {rules.ngram_words} + 1, 1))"
     ngrams = f"array_distinct(transform({starts}, start -> xxhash64(slice(words, start, {rules.ngram_words}))))"
     sets = materialize(
-        lookup(likely, wanted, ["key"], "left_semi")
-        .distinct()
+        likely.select("digest", "text")
+        # The join takes over the partitions of this aggregation, so the texts are shuffled only once.
+        .dropDuplicates(["digest"])
+        .join(wanted.select("digest"), "digest")
         .selectExpr("digest", f"explode(array({words})) AS words")
         .selectExpr("digest", f"explode(array({ngrams})) AS ngrams")
         .withColumn("size", F.size("ngrams"))

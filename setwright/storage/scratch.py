@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -75,3 +75,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, rows.schema, path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release the intermediate tables that it has made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return read_parquet(spark, rows.schema, path)

@@ -1,8 +1,12 @@
 import re
 
+import pytest
+
 from setwright.literals import local_table
+from setwright.llm import line_templates
 from setwright.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, long_text, prose, with_clashes
+from tests.support import measured_work
 
 # Names made up for the test.
 NAMES = ["Ada", "Bo", "Cy", "Di", "Ed", "Flo"]
@@ -90,5 +94,36 @@ def test_lines_with_a_digit_in_every_token_recur_only_verbatim(spark):
     assert [(rows[number].text, rows[number].n_dropped) for number in range(6)] == [(text, 2) for text in own]
 
 
+def test_prose_that_shares_a_leaf_is_not_shuffled_token_by_token(spark):
+    texts = [f"It was {prose(seed, 198)}" for seed in range(200)]
+    with measured_work(spark) as work:
+        rows = drop_template_lines(documents(spark, texts)).collect()
+    assert sorted(row.text for row in rows) == sorted(texts)
+    assert work["rows_shuffled"] < 20 * len(texts)
+
+
+@pytest.mark.parametrize("lines_per_leaf", [0, 16])
+def test_crowded_leaves_give_the_same_templates(spark, monkeypatch, lines_per_leaf):
+    monkeypatch.setattr(line_templates, "LINES_PER_LEAF", lines_per_leaf)
+    gaps = [" ", "  ", "\t", "\v", "\f", "\r"]
+    texts = [f"{text}\n{gap}Build{gap}v{number}b{gap}" for number, (text, gap) in enumerate(zip(pages()[0], gaps))]
+    assert dict(recurring_templates(documents(spark, texts * 2)).collect()) == {
+        "Page <*> of <*>": 6,
+        "Posted by <*> in the forum today": 6,
+        "All rights reserved.": 6,
+        "Build <*>": 6,
+    }
+
+
+def test_a_crowd_of_nearly_equal_lines_is_not_shuffled_token_by_token(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "LINES_PER_LEAF", 100, raising=False)
+    before, after = prose("before", 100), prose("after", 102)
+    texts = [f"{before} {'x' * length} {after}" for length in range(1, 201)]
+    with measured_work(spark) as work:
+        templates = recurring_templates(documents(spark, texts)).collect()
+    assert dict(templates) == {f"{before} <*> {after}": 200}
+    assert work["rows_shuffled"] < 100 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
