@@ -1,5 +1,7 @@
 """Running array code over a column in Arrow batches of bounded size."""
 
+import ctypes
+import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -19,6 +21,9 @@ SLICE_SIZE = 1 << 20
 
 Computation = Callable[[pa.Array], Sequence[Sequence]]
 
+# Only the GNU C library has this function, and keeps freed arrays until it is called.
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of an array of texts or lists, each at most one value larger than ``SLICE_SIZE``."""
@@ -58,13 +63,21 @@ def _slice_by_slice(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                yield pa.record_batch(list(shared.value(part)), schema=schema)
-            pa.default_memory_pool().release_unused()
+            release_memory()
+            yield from (pa.record_batch(list(shared.value(part)), schema=schema) for part in slices(batch))
+            del batch
+        release_memory()
 
     return run
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would else stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))
+
+
 def bounds_of(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from setwright.deployment import ship_package
-from setwright.llm.batches import run_sums, with_computed
+from setwright.llm.batches import release_memory, run_sums, slices, with_computed
 from setwright.llm.columns import bounded_sample, text_of
-from setwright.llm.words import plain_words
+from setwright.llm.words import Words, plain_words
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -64,7 +64,7 @@ class _Bags:
 
     def __init__(self, texts: pa.Array, plan: TrainingPlan):
         self._plan = plan
-        self._words = plain_words(texts)
+        self._words = Words.joined([plain_words(part) for part in slices(texts)] or [plain_words(texts)])
         self._subwords = list(_subwords(self._words.spellings(), plan))
         sizes = sum(np.bincount(owners, minlength=len(self._words.distinct)) for _, owners in self._subwords)
         self._bag_sizes = np.maximum(sizes, 1)
@@ -75,9 +75,14 @@ class _Bags:
         """Average a value per bucket over each passage. Gives each text's highest mean, and which passages have it."""
         n_bags = len(self._bag_sizes)
         sums = sum(np.bincount(owners, bucket_values[buckets], n_bags) for buckets, owners in self._subwords)
-        running = np.concatenate([[0], np.cumsum((sums / self._bag_sizes)[self._words.codes])])
+        running = np.zeros(len(self._words.codes) + 1)
+        np.cumsum((sums / self._bag_sizes)[self._words.codes], out=running[1:])
+        means = running[self._passage_ends]
+        means -= running[:-1]
+        del running
+        means /= self._plan.passage_words
         # Rounding removes the trace that earlier texts leave in the running sum.
-        means = np.round((running[self._passage_ends] - running[:-1]) / self._plan.passage_words, 5)
+        means.round(5, out=means)
         has_words = self._words.counts > 0
         highest = np.zeros(len(has_words))
         highest[has_words] = np.maximum.reduceat(means, self._words.bounds[:-1][has_words])
@@ -86,8 +91,10 @@ class _Bags:
     def backward(self, text_slopes: np.ndarray, is_highest: np.ndarray) -> np.ndarray:
         """Turn a slope per result of :meth:`highest_means` into a slope per bucket. Passages that tie share it."""
         n_ties = run_sums(is_highest.astype(np.int64), self._words.bounds)
-        starting = is_highest * self._per_word(text_slopes / np.maximum(n_ties, 1)) / self._plan.passage_words
-        word_slopes = np.cumsum(starting - np.bincount(self._passage_ends, starting, len(starting) + 1)[:-1])
+        changes = self._per_word(text_slopes / np.maximum(n_ties, 1) / self._plan.passage_words)
+        changes *= is_highest
+        changes -= np.bincount(self._passage_ends, changes, len(changes) + 1)[:-1]
+        word_slopes = np.cumsum(changes, out=changes)
         bag_slopes = np.bincount(self._words.codes, word_slopes, len(self._bag_sizes)) / self._bag_sizes
         n_buckets = 1 << self._plan.bucket_bits
         return sum(np.bincount(buckets, bag_slopes[owners], n_buckets) for buckets, owners in self._subwords)
@@ -173,7 +180,11 @@ def train_classifier(
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             sample = pa.Table.from_batches(batches).sort_by([("label", "ascending"), ("bytes_so_far", "ascending")])
-            classifier = fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), plan)
+            sample_texts, sample_labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+            del batches, sample
+            classifier = fit(sample_texts, sample_labels, plan)
+            del sample_texts
+            release_memory()
             yield pa.record_batch({"classifier": [pickle.dumps(classifier)]})
 
     fitted = examples.coalesce(1).mapInArrow(fit_in_task, "classifier binary").collect()
@@ -187,6 +198,7 @@ def fit(texts: pa.Array, labels: np.ndarray, plan: TrainingPlan) -> Classifier:
     memorise some rare word of each toxic document instead of finding what they have in common.
     """
     bags = _Bags(texts, plan)
+    release_memory()
     random = np.random.default_rng(plan.seed)
     softmax = random.standard_normal((plan.embedding_size, 2), np.float32)
     softmax /= np.linalg.norm(softmax[:, 1] - softmax[:, 0])

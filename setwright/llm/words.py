@@ -1,14 +1,14 @@
 """Texts as sequences of numbered words, so that costly work is done once per distinct word."""
 
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from setwright.llm.batches import binary_array, bytes_of
+from setwright.llm.batches import binary_array, bounds_of, bytes_of
 
 WHITESPACE = string.whitespace.encode()
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -28,6 +28,16 @@ class Words:
         encoded = binary_array(content, np.append(starts, len(content))).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Words"]) -> "Words":
+        """The texts of one or more parts, numbered as if they had been split all at once."""
+        if len(parts) == 1:
+            return parts[0]
+        merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        numbers, firsts = merged.indices.to_numpy(), bounds_of([len(part.distinct) for part in parts])
+        codes = np.concatenate([numbers[first:][part.codes] for first, part in zip(firsts, parts)])
+        return cls(merged.dictionary, codes, bounds_of(np.concatenate([part.counts for part in parts])))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""

@@ -1,9 +1,12 @@
 import re
 from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from setwright.llm import batches
 from setwright.llm.words import WHITESPACE, WordCache, split_words
@@ -34,3 +37,22 @@ def test_slices_are_bounded_and_complete():
     parts = [part.to_pylist() for part in batches.slices(pa.array(texts))]
     assert [text for part in parts for text in part] == texts
     assert all(sum(map(len, part[1:])) <= batches.SLICE_SIZE for part in parts)
+
+
+def resident_megabytes():
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+
+class Wasteful:
+    """Fills 200 MB with small arrays and keeps a few of them, which stops the heap from shrinking by itself."""
+
+    def __call__(self, texts):
+        arrays = [np.ones(50_000, np.uint8) for _ in range(4000)]
+        self.kept = arrays[::-100]
+        return [[resident_megabytes()]]
+
+
+def test_a_task_hands_its_working_memory_back(spark):
+    run = batches._slice_by_slice(spark.range(0), Wasteful(), StructType.fromDDL("peak bigint"))
+    (result,) = run([pa.array(["text"])])
+    assert resident_megabytes() < result["peak"][0].as_py() - 150
